@@ -9,11 +9,12 @@ from tarnhouse.functions.text import empty_as_null, matches
 
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*://"
 _ORIGIN = rf"{_SCHEME}[^/?#]+"
+_HOST = rf"\A{_SCHEME}(?:[^/?#]*@)?\[?+((?<=\[)[^\]/?#]*|[^/?#:]*)"
 
 
 def host(url: Column) -> Column:
-    """The host in lower case, without user or port; null if there is none."""
-    return empty_as_null(F.lower(F.regexp_extract(url, rf"\A{_SCHEME}(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^/?#:]*)", 1)))
+    """The host in lower case, without user, port or the brackets of an IPv6 address; null if there is none."""
+    return empty_as_null(F.lower(F.regexp_extract(url, _HOST, 1)))
 
 
 def without_fragment(url: Column) -> Column:
