@@ -56,7 +56,8 @@ def is_object(value: Column) -> Column:
 
 
 def string(value: Column, path: str | None = None) -> Column:
-    return F.when(_type_text(value, path) == "STRING", _as("string", value, path))
+    # Any value casts to a string, but only a string casts to bytes.
+    return _as("binary", value, path).cast("string")
 
 
 def boolean(value: Column, path: str | None = None) -> Column:
@@ -70,7 +71,7 @@ def integer(value: Column, path: str | None = None) -> Column:
 
 def number(value: Column, path: str | None = None) -> Column:
     """Any number, as a double."""
-    return F.when(_type_text(value, path).rlike("^(?:BIGINT|DECIMAL|DOUBLE)"), _as("double", value, path))
+    return F.when(~_type_text(value, path).isin("STRING", "BOOLEAN"), _as("double", value, path))
 
 
 def _named_type(value: Column, names: dict[str, str]) -> Column:

@@ -27,17 +27,18 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str], n_slices: int |
     """
     n_slices = n_slices or min(4 * task_count(rows.sparkSession), MAX_SLICES)
     parts = (F.col(part) if isinstance(part, str) else part for part in order)
-    position = F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
-    sample = rows.select(position.alias("cut")).orderBy(F.xxhash64("cut")).limit(n_slices - 1)
-    written = [row[0] for row in sample.select(F.to_json("cut", _EXACT_TIMES)).collect()]
-    cut_type = ArrayType(sample.schema["cut"].dataType)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(written)}]"), cut_type, _EXACT_TIMES))
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
-
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(n_slices.bit_length()))))
-    return rows.withColumn("slice", F.aggregate(steps, F.lit(0), bisect))
+    placed = rows.withColumn("_place", F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts))))
+    sample = placed.select("_place").orderBy(F.xxhash64("_place")).limit(n_slices - 1)
+    cuts = [row[0] for row in sample.orderBy("_place").select(F.to_json("_place", _EXACT_TIMES)).collect()]
+
+    # A binary search, unrolled into one projection per step so that Spark can compile it. Each step is given only
+    # the cuts that it can come to compare with, and appends one bit to the slice number.
+    sliced, cut_list = placed.withColumn("slice", F.lit(0)), ArrayType(sample.schema["_place"].dataType)
+    for step in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[2**step - 1 :: 2 ** (step + 1)])}]"), cut_list, _EXACT_TIMES)
+        is_past = F.get(middles, "slice") <= F.col("_place")
+        sliced = sliced.withColumn("slice", F.when(is_past, F.expr("2 * slice + 1")).otherwise(F.expr("2 * slice")))
+    return sliced.drop("_place")
 
 
 def runs(
