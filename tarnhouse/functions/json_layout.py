@@ -7,37 +7,18 @@ numbers and drop repeated names. This moves white space alone, in a small Arrow
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_TOKEN = re.compile(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|\{\s*\}|\[\s*\]|[{}\[\],:]|[^\s{}\[\],:"]++')
-
-
-def indent_text(text: str, width: int = 4) -> str:
-    """Valid JSON with every member and element on a line of its own, and every value written as it was."""
-    pieces, margin = [], "\n"
-    for token in _TOKEN.findall(text):
-        first = token[0]
-        if first == '"':
-            pieces.append(token)
-        elif first == ":":
-            pieces.append(": ")
-        elif first == ",":
-            pieces.append("," + margin)
-        elif first in "}]":
-            margin = margin[:-width]
-            pieces.append(margin + first)
-        elif first not in "{[":
-            pieces.append(token)
-        elif len(token) == 1:
-            margin += " " * width
-            pieces.append(first + margin)
-        else:
-            pieces.append(first + token[-1])
-    return "".join(pieces)
+INDENT = " " * 4
+
+_NAME_OR_SCALAR = re.compile(r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^\s{}\[\],:"]++)')
+_PUNCTUATION = re.compile(r"\{\s*\}|\[\s*\]|\S")
 
 
 def indented(text: Column) -> Column:
@@ -45,6 +26,33 @@ def indented(text: Column) -> Column:
 
     @F.arrow_udf(StringType())
     def indent_json(texts: pa.Array) -> pa.Array:
-        return pa.array(map(indent_text, texts.to_pylist()), pa.string())
+        return pa.array(indent_texts(texts.to_pylist()), pa.string())
 
     return indent_json(text)
+
+
+def indent_texts(texts: Iterable[str]) -> Iterator[str]:
+    """Each valid JSON text with every member and element on a line of its own, and every value written as it was."""
+    # The documents of one API have few different shapes, so each shape is laid out once.
+    lay_out = cache(_lay_out)
+    for text in texts:
+        pieces = _NAME_OR_SCALAR.split(text)
+        pieces[::2] = lay_out(tuple(pieces[::2]))
+        yield "".join(pieces)
+
+
+def _lay_out(gaps: tuple[str, ...]) -> list[str]:
+    """The punctuation between the names and scalars of one document, with its line breaks and margins."""
+    depth = 0
+
+    def spaced(mark: str) -> str:
+        nonlocal depth
+        if mark in ("}", "]"):
+            depth -= 1
+            return f"\n{INDENT * depth}{mark}"
+        if mark in ("{", "[", ","):
+            depth += mark != ","
+            return f"{mark}\n{INDENT * depth}"
+        return ": " if mark == ":" else mark[0] + mark[-1]
+
+    return ["".join(map(spaced, _PUNCTUATION.findall(gap))) for gap in gaps]

@@ -10,6 +10,8 @@ from tarnhouse.functions.text import matches
 # The folder value that stands for null in `name=value` partition paths.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+MAX_NAME_BYTES = 255
+
 
 def base_name(key: Column) -> Column:
     return F.substring_index(key, "/", -1)
@@ -49,10 +51,10 @@ def sharded(name: Column) -> Column:
 
 
 def file_name_for(text: Column) -> Column:
-    """A file name for any text: the text itself if it is a plain name, else a readable part of it and its hash."""
+    """A file name that no other text has: the text itself if a file can have it, else a part of it and its hash."""
+    is_unfit = text.rlike(r"[/\p{Cntrl}]|\A\.{0,2}\z|~\p{XDigit}{64}\z") | (F.octet_length(text) > MAX_NAME_BYTES)
     readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), 1, 80)
-    is_plain = matches(text, r"[\p{L}\p{N}][\p{L}\p{N} ._()-]*") & (F.octet_length(text) <= 200)
-    return F.when(is_plain, text).otherwise(F.concat_ws("~", readable, F.sha2(text, 256)))
+    return F.when(is_unfit, F.concat_ws("~", readable, F.sha2(text, 256))).otherwise(text)
 
 
 def partition_value(text: Column) -> Column:

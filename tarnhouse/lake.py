@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 
 from tarnhouse.session import scratch_folder
 from tarnhouse.storage.datasets import Dataset
+from tarnhouse.storage.layouts import LooseObjects, ObjectStore, PackedObjects
 from tarnhouse.storage.s3 import S3Credentials
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Three zones, each a URI: bronze holds raw input, silver cleaned records and gold finished datasets."""
+    """Three zones, each a URI: bronze holds raw input, silver cleaned records and gold finished datasets.
+
+    With `pack_objects`, bronze keeps files, pages and API documents as rows of Parquet files rather than as a
+    file each. Choose that for many small objects, and keep to one choice for the life of a lake.
+    """
 
     spark: SparkSession
     bronze: str
@@ -22,21 +27,26 @@ class Lake:
     gold: str
     database: str = "gold"
     credentials: S3Credentials | None = None
+    pack_objects: bool = False
 
     def __post_init__(self) -> None:
         if self.credentials is not None:
             self.credentials.apply(self.spark)
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str, database: str = "gold") -> Lake:
+    def under(cls, spark: SparkSession, root: str, database: str = "gold", pack_objects: bool = False) -> Lake:
         """A lake whose zones are the folders bronze, silver and gold of `root`."""
         root = root.rstrip("/")
-        return cls(spark, f"{root}/bronze", f"{root}/silver", f"{root}/gold", database)
+        return cls(spark, f"{root}/bronze", f"{root}/silver", f"{root}/gold", database, pack_objects=pack_objects)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
+    def scratch(cls, spark: SparkSession, pack_objects: bool = False) -> Lake:
         """An empty lake in shared scratch space with a database of its own, for a run that must not meet others."""
-        return cls.under(spark, scratch_folder(spark, "lake"), f"gold_{uuid.uuid4().hex[:12]}")
+        return cls.under(spark, scratch_folder(spark, "lake"), f"gold_{uuid.uuid4().hex[:12]}", pack_objects)
+
+    def objects(self, name: str) -> ObjectStore:
+        """The objects in the bronze folder `name`."""
+        return (PackedObjects if self.pack_objects else LooseObjects)(self.in_bronze(name))
 
     def in_bronze(self, name: str) -> Dataset:
         return Dataset(self.spark, self.bronze, name)

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import numbers
-from tarnhouse.functions.text import decode_utf8, matches
+from tarnhouse.functions.text import decode_utf8, empty_as_null, matches, quote_name
 from tarnhouse.operators.reshape import computed_once
 
 LARGE_FILE_BYTES = 256 << 10
+LINES_PER_BLOCK = 2_000
 
 # The types that a CSV column can get, from the first choice to the last.
 CSV_TYPES = ("int", "bigint", "double", "boolean", "date", "timestamp", "string")
 
-_HEADER = r"\A((?:\r?\n)*+)([^\n]*?)(?=\r?\n|\r?\z)"
+# A byte order mark, the empty lines before the header and the header; and one field after its comma.
+_HEADER = r"\A\uFEFF?+((?:\r?\n)*+)([^\n]*?)(?=\r?\n|\r?\z)"
 _CSV_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 
 
@@ -22,46 +26,57 @@ def describe_text(files: DataFrame) -> DataFrame:
     """Replace `content` with `size_bytes`, `is_utf8` and, for valid text, `n_chars`, `n_lines` and `first_line`."""
     content, text = F.col("content"), F.col("text")
     decoded = computed_once(files, "text", F.when(F.is_valid_utf8(content.cast("string")), decode_utf8(content)))
+    n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     open_last_line = (text != "") & ~text.endswith("\n")
     return decoded.withColumns(
         {
             "size_bytes": F.octet_length(content).cast("bigint"),
             "is_utf8": text.isNotNull(),
             "n_chars": F.length(text).cast("bigint"),
-            "n_lines": F.regexp_count(text, F.lit("\n")) + open_last_line.cast("bigint"),
+            "n_lines": n_breaks + open_last_line.cast("bigint"),
             "first_line": F.regexp_replace(F.substring_index(text, "\n", 1), r"\r\z", ""),
         }
     ).drop("content", "text")
 
 
-def record_lines(blocks: DataFrame, has_header: Column) -> DataFrame:
-    """Replace `content` with one row per non-empty `line` and its `line_no`, from 1.
+def as_line_blocks(files: DataFrame) -> DataFrame:
+    """Add `block_no`, from 0. A large file becomes several rows of whole lines, shuffled so that many tasks share it."""
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    block = rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_BLOCK}}}+"
+    blocks = F.regexp_extract_all(F.col("content").cast("string"), F.lit(block), 0).cast("array<binary>")
+    others = [name for name in files.columns if name != "content"]
+    cut = files.where(is_large).select(*others, F.posexplode(blocks).alias("block_no", "content"))
+    whole = files.where(~is_large).withColumn("block_no", F.lit(0))
+    return whole.unionByName(cut.repartition(*others, "block_no"))
 
-    Where `has_header` holds, the first non-empty line is left out.
-    """
-    text = decode_utf8(F.col("content"))
-    body = F.when(has_header, F.regexp_replace(text, _HEADER, "$1")).otherwise(text)
-    lines = blocks.select("*", F.posexplode(F.split(body, r"\r?\n|\r\z")).alias("line_no", "line"))
-    return lines.drop("content").where("line <> ''").withColumn("line_no", F.col("line_no") + 1)
 
+def record_lines(blocks: DataFrame) -> DataFrame:
+    """Replace `content` with one row per non-empty `line` after the header, and its `line_no` in its block from 1."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    body = F.when(F.col("block_no") == 0, F.regexp_replace(text, _HEADER, "$1")).otherwise(text)
+    # Splitting at one fixed character is several times faster than splitting at a pattern.
+    lines = F.split(F.replace(F.concat(body, F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
+    numbered = blocks.select("*", F.posexplode(lines).alias("line_no", "line"))
+    return numbered.drop("content").where("line <> ''").withColumn("line_no", F.col("line_no") + 1)
 
-def record_lines_of_files(files: DataFrame) -> DataFrame:
-    """`record_lines` for whole files. The lines of large ones are shuffled, so that many tasks parse them."""
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    small = record_lines(files.where(~is_large), F.lit(True))
-    large = record_lines(files.where(is_large), F.lit(True))
-    return small.union(large.repartition("line_no"))
 
+def record_lines_of_files(files: DataFrame) -> DataFrame:
+    """`record_lines` for whole files, with `line_no` counted from the start of the file."""
+    lines = record_lines(as_line_blocks(files))
+    return lines.withColumn("line_no", F.col("block_no") * LINES_PER_BLOCK + F.col("line_no")).drop("block_no")
 
-def csv_fields(line: Column) -> Column:
-    """The fields of a CSV line, however many there are, with their quotes removed."""
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inner).otherwise(field)
+def with_csv_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the fields of each `line` as text. Missing and empty ones are null, and surplus ones are dropped.
 
-    written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(written, unquote)).otherwise(F.split(line, ","))
+    Only lines with quotes go through the CSV parser, which costs far more than splitting at commas.
+    """
+    line = F.col("line")
+    schema = ", ".join(f"{quote_name(name)} string" for name in names)
+    split = lines.withColumn("_plain", F.when(~line.contains('"'), F.split(line, ",")))
+    plain = F.struct(*(empty_as_null(F.get("_plain", index)).alias(name) for index, name in enumerate(names)))
+    fields = F.when(F.col("_plain").isNotNull(), plain).otherwise(F.from_csv(line, schema, {"escape": '"'}))
+    return computed_once(split, "_fields", fields).select(*lines.columns, "_fields.*")
 
 
 def infer_csv_schemas(files: DataFrame) -> DataFrame:
@@ -70,28 +85,36 @@ def infer_csv_schemas(files: DataFrame) -> DataFrame:
     Spark's own inference gives one schema per read; this gives one per file, for any number of files, in one
     job. Each value yields the set of types it fits, and a column gets the first type that is in all its sets.
     """
-    files = files.where(F.is_valid_utf8(F.col("content").cast("string"))).select("file_path", "content")
-    headers = computed_once(files, "header", F.regexp_extract(decode_utf8(F.col("content")), _HEADER, 2))
-    columns = headers.where("header <> ''").select(
-        "file_path", F.posexplode(csv_fields(F.col("header"))).alias("position", "col_name")
-    )
+    text = F.col("content").cast("string")
+    files = files.where(F.is_valid_utf8(text)).select("file_path", "content")
+    headers = computed_once(files, "line", F.regexp_extract(text, _HEADER, 2)).where("line <> ''")
     values = (
-        record_lines_of_files(files)
-        .select("file_path", F.posexplode(csv_fields(F.col("line"))).alias("position", "field"))
+        _one_row_per_field(record_lines_of_files(files))
         .where("field <> ''")
         .groupBy("file_path", "position")
         .agg(F.count("*").alias("n_values"), F.bit_and(_fitting_types(F.col("field"))).alias("fits"))
     )
     choices = (f"WHEN (fits & {_type_set(name)}) > 0 THEN '{name}'" for name in CSV_TYPES)
-    return columns.join(values, ["file_path", "position"], "left").selectExpr(
+    columns = _one_row_per_field(headers).join(values, ["file_path", "position"], "left")
+    return columns.selectExpr(
         "file_path",
         "position + 1 AS col_no",
-        "col_name",
+        "field AS col_name",
         "coalesce(n_values, 0) AS n_values",
         f"CASE {' '.join(choices)} ELSE 'string' END AS inferred_type",
     )
 
 
+def _one_row_per_field(lines: DataFrame) -> DataFrame:
+    """The `position` and unquoted text of each `field` of each line, however many fields that has."""
+    line, field = F.col("line"), F.col("field")
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    written = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    fields = lines.select("file_path", F.posexplode(written).alias("position", "field"))
+    return fields.withColumn("field", F.when(field.like('"%"'), unquoted).otherwise(field))
+
+
 def _type_set(*names: str) -> int:
     return sum(1 << CSV_TYPES.index(name) for name in names)
 
@@ -99,11 +122,13 @@ def _type_set(*names: str) -> int:
 def _fitting_types(field: Column) -> Column:
     day = r"\d{4}-\d\d-\d\d"
     is_timestamp = matches(field, rf"{day} \d\d:\d\d:\d\d") & field.try_cast("timestamp_ntz").isNotNull()
+    is_boolean = (F.octet_length(field) <= 5) & F.lower(field).isin("true", "false")
+    # Numbers and times start with a character that sorts before the letters, which spares words every pattern.
     return (
-        F.when(numbers.parse_integer(field, "int").isNotNull(), _type_set("int", "bigint", "double"))
+        F.when(field >= "A", F.when(is_boolean, _type_set("boolean")).otherwise(_type_set("string")))
+        .when(numbers.parse_integer(field, "int").isNotNull(), _type_set("int", "bigint", "double"))
         .when(numbers.parse_integer(field, "bigint").isNotNull(), _type_set("bigint", "double"))
         .when(matches(field, numbers.DECIMAL), _type_set("double"))
-        .when(matches(field, "(?i)true|false"), _type_set("boolean"))
         .when(matches(field, day) & field.try_cast("date").isNotNull(), _type_set("date"))
         .when(is_timestamp, _type_set("timestamp"))
         .otherwise(_type_set("string"))

@@ -45,7 +45,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and context.master.partition("[")[0] != "local":
+        if configured is None and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tarnhouse-"))
     return context.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""Datasets: plain folders of data files that are replaced without ever being left half written.
+"""Datasets: plain folders of data files that are changed without ever being left half written.
 
 Spark's own overwrite empties the target before it writes, so a failed job loses the old rows and a job
 cannot read what it replaces. Here new files are written to `_staging` beside the dataset, marked ready,
@@ -8,21 +8,23 @@ Each dataset must have one writer at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.storage import folders
 
-# Markers that declare a staged write complete, and say whether it replaces everything, its partitions or nothing.
+# Markers that declare a staged write complete. The second lists the files or partitions that the write displaces.
 WHOLE_READY = "_WHOLE_READY"
-PARTITIONS_READY = "_PARTITIONS_READY"
-ADDITIONS_READY = "_ADDITIONS_READY"
+PART_READY = "_PART_READY"
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Dataset:
     def partition_columns(self) -> list[str]:
         """The names in the `name=value` folders that lead to the data files, outermost first."""
         names, folder = [], self.uri
-        while partition := folders.first_child_like(self.spark, folder, "*=*"):
+        while partition := next((entry for entry in self._entries(folder) if "=" in entry), None):
             names.append(unquote(partition.partition("=")[0]))
             folder = f"{folder}/{partition}"
         return names
@@ -57,93 +59,113 @@ class Dataset:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.uri)
 
-    def read_partitions(self, schema: StructType, column: str, values: Iterable[object]) -> DataFrame:
-        """The rows of some integer or date partitions, found without listing the files of the others."""
-        present = set(folders.children(self.spark, self.uri)) & {f"{column}={value}" for value in values}
-        if not present:
+    def read_paths(self, paths: Collection[str], schema: StructType | str) -> DataFrame:
+        """The rows of some files or partition folders, named relative to the dataset."""
+        if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        paths = [f"{self.uri}/{partition}" for partition in sorted(present)]
-        return self.spark.read.schema(schema).option("basePath", self.uri).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.uri)
+        return reader.parquet(*(f"{self.uri}/{path}" for path in sorted(paths)))
+
+    def read_partitions(self, column: str, values: Iterable[object], schema: StructType | str) -> DataFrame:
+        """The rows of some integer or date partitions, found without listing the files of the others."""
+        return self.read_paths(self._entries(self.uri) & {f"{column}={value}" for value in values}, schema)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the dataset with `rows` as Parquet, and return them as read from their new files."""
-        self.replace_with(lambda staged: _write_parquet(rows, staged, partition_by))
+        self.replace_with(partial(_write_parquet, rows, partition_by))
         return self.read(rows.schema)
 
-    def append_to_partitions(self, rows: DataFrame, column: str) -> None:
-        """Add `rows` to their partitions as new Parquet files.
-
-        Spark's own append would also commit whatever the tasks of a killed job left in the folder.
-        """
-        self._stage_and_install(lambda staged: _write_parquet(rows, staged, [column]), ADDITIONS_READY)
-
     def replace_with(self, write: Callable[[str], None]) -> None:
         """Replace the dataset with whatever `write` puts into the folder that it is given."""
-        self._stage_and_install(write, WHOLE_READY)
+        staged = self._stage(write)
+        self._commit(staged, displaced=self._entries(self.uri))
 
-    def overwrite_partitions(self, rows: DataFrame, column: str, also: Iterable[object] = ()) -> None:
-        """Replace the partitions that `rows` fall into and leave the others untouched.
+    def overwrite_partitions(self, rows: DataFrame, column: str) -> None:
+        """Replace the partitions that `rows` fall into and leave the others untouched."""
+        staged = self._stage(partial(_write_parquet, rows, [column]))
+        self._commit(staged, displaced=self._entries(staged) & self._entries(self.uri))
 
-        The integer or date partitions in `also` are replaced even if no row falls into them.
-        """
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add `rows` as new files. Spark's own append would also commit what a killed job left in the folder."""
+        self._commit(self._stage(partial(_write_parquet, rows, partition_by)), displaced=set())
 
-        def write(staged: str) -> None:
-            _write_parquet(rows, staged, [column])
-            written = set(folders.children(self.spark, staged))
-            for partition in {f"{column}={value}" for value in also} - written:
-                folders.make(self.spark, f"{staged}/{partition}")
+    def replace_files(self, paths: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of some data files, named relative to the dataset."""
+        self._commit(self._stage(partial(_write_parquet, rows, self.partition_columns())), displaced=set(paths))
 
-        self._stage_and_install(write, PARTITIONS_READY)
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], schema: StructType | str) -> None:
+        """Rewrite only the files in which some row has the values of a row of `keys`.
+
+        `change` is given all rows of those files and returns the rows that take their place, new ones included.
+        Of the other files only the key columns are read. A missing dataset counts as empty.
+        """
+        self.recover()
+        paths = self._files_holding(keys, schema) if self.exists() else []
+        self.replace_files(paths, change(self.read_paths(paths, schema)))
 
     def recover(self) -> None:
-        """Finish any replacement that was fully written but stopped while being renamed into place.
+        """Finish any change that was fully written but stopped while being renamed into place.
 
-        Every replacement does this first. A job that reads the dataset in order to rewrite it calls it before reading.
+        Every change does this first. A job that reads the dataset in order to rewrite it calls it before reading.
         """
-        for change in folders.children(self.spark, self._beside("_staging")):
-            self._install(change)
+        staging = self._beside("_staging")
+        for change in folders.children(self.spark, staging):
+            self._install(f"{staging}/{change}")
 
     def history(self) -> list[str]:
-        """The folders that hold what each replacement displaced, oldest first."""
+        """The folders that hold what each change displaced, oldest first."""
         kept = self._beside("_history")
         return [f"{kept}/{change}" for change in folders.children(self.spark, kept)]
 
     def _beside(self, area: str) -> str:
         return f"{self.zone.rstrip('/')}/{area}/{self.name}"
 
-    def _stage_and_install(self, write: Callable[[str], None], marker: str) -> None:
+    def _entries(self, folder: str) -> set[str]:
+        """The data files and partition folders directly inside a folder."""
+        return {name for name in folders.children(self.spark, folder) if name[0] not in "._" or "=" in name}
+
+    def _files_holding(self, keys: DataFrame, schema: StructType | str) -> list[str]:
+        path = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_columns()))
+        hits = self.read(schema).select(*keys.columns, path.alias("_path")).join(keys, keys.columns, "left_semi")
+        return [unquote(row["_path"]) for row in hits.select("_path").distinct().collect()]
+
+    def _stage(self, write: Callable[[str], None]) -> str:
         self.recover()
-        change = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        staged = f"{self._beside('_staging')}/{change}"
+        staged = f"{self._beside('_staging')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         write(staged)
-        folders.mark(self.spark, f"{staged}/{marker}")
-        self._install(change)
+        return staged
+
+    def _commit(self, staged: str, displaced: set[str]) -> None:
+        if displaced >= self._entries(self.uri):
+            folders.mark(self.spark, f"{staged}/{WHOLE_READY}")
+        else:
+            folders.write_note(self.spark, f"{staged}/{PART_READY}", json.dumps(sorted(displaced)))
+        self._install(staged)
 
-    def _install(self, change: str) -> None:
+    def _install(self, staged: str) -> None:
         """Move a staged write into place if it is marked ready. Any step may be repeated after a stop."""
-        staged, kept = f"{self._beside('_staging')}/{change}", f"{self._beside('_history')}/{change}"
+        kept = f"{self._beside('_history')}/{staged.rpartition('/')[2]}"
         if folders.exists(self.spark, f"{staged}/{WHOLE_READY}"):
             if self.exists():
                 folders.move(self.spark, self.uri, kept)
             folders.move(self.spark, staged, self.uri)
-            return
-        replaces = folders.exists(self.spark, f"{staged}/{PARTITIONS_READY}")
-        if not replaces and not folders.exists(self.spark, f"{staged}/{ADDITIONS_READY}"):
-            return
-        folders.make(self.spark, self.uri)
-        live = set(folders.children(self.spark, self.uri))
-        for partition in (name for name in folders.children(self.spark, staged) if "=" in name):
-            moves = [partition]
-            if partition in live and replaces:
-                folders.move(self.spark, f"{self.uri}/{partition}", f"{kept}/{partition}")
-            elif partition in live:
-                moves = [f"{partition}/{name}" for name in folders.children(self.spark, f"{staged}/{partition}")]
-            for path in moves:
-                folders.move(self.spark, f"{staged}/{path}", f"{self.uri}/{path}")
-        folders.move(self.spark, staged, f"{kept}/_markers")
-
-
-def _write_parquet(rows: DataFrame, uri: str, partition_by: Sequence[str]) -> None:
+        elif folders.exists(self.spark, f"{staged}/{PART_READY}"):
+            for path in json.loads(folders.read_note(self.spark, f"{staged}/{PART_READY}")):
+                if not folders.exists(self.spark, f"{kept}/{path}"):
+                    folders.move(self.spark, f"{self.uri}/{path}", f"{kept}/{path}")
+            self._move_entries(staged, self.uri)
+            folders.move(self.spark, staged, f"{kept}/_markers")
+
+    def _move_entries(self, source: str, target: str) -> None:
+        present = self._entries(target)
+        for name in sorted(self._entries(source)):
+            if name not in present:
+                folders.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+            elif "=" in name:
+                self._move_entries(f"{source}/{name}", f"{target}/{name}")
+
+
+def _write_parquet(rows: DataFrame, partition_by: Sequence[str], uri: str) -> None:
     if partition_by:
         # Gives a small partition one file and splits a large one over many tasks.
         rows = rows.hint("rebalance", *partition_by)

@@ -1,7 +1,8 @@
-"""Folder operations on any file system that Spark can reach. They move names, never content."""
+"""Folder operations on any file system that Spark can reach. They handle names and markers, never data."""
 
 from __future__ import annotations
 
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -12,8 +13,12 @@ class Usage(NamedTuple):
     n_bytes: int
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, uri: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+    path = _java_class(spark, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(hadoop_settings(spark)), path
 
 
@@ -44,14 +49,10 @@ def children(spark: SparkSession, uri: str) -> list[str]:
     system, path = _resolve(spark, uri)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
-
-
-def first_child_like(spark: SparkSession, uri: str, pattern: str) -> str | None:
-    """Some name directly inside a folder that matches a glob pattern, found without fetching all the others."""
-    system, path = _resolve(spark, uri)
-    found = system.listStatus(path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
-    return found[0].getPath().getName() if len(found) else None
+    # Joined in the JVM, since fetching a large folder's entries one by one takes several calls for each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    joined = _java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
 
 
 def usage(spark: SparkSession, uri: str) -> Usage:
@@ -85,6 +86,20 @@ def mark(spark: SparkSession, uri: str) -> None:
     system.createNewFile(path)
 
 
+def write_note(spark: SparkSession, uri: str, text: str) -> None:
+    """Leave a marker file with a short text. It appears whole or not at all."""
+    system, draft = _resolve(spark, f"{uri}.draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    move(spark, f"{uri}.draft", uri)
+
+
+def read_note(spark: SparkSession, uri: str) -> str:
+    system, path = _resolve(spark, uri)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, which must not exist."""
     system, source_path = _resolve(spark, source)

@@ -1,20 +1,17 @@
-"""Objects: opaque bytes under a key, written, listed and read by executors.
+"""Objects as files: opaque bytes under a key, written, listed and read by executors.
 
 Spark's `binaryFile` source cannot write, and it skips empty files and names that start with an underscore
-or a dot, so these transfers use Arrow's file systems inside tasks. A key is a path relative to a folder.
+or a dot, so these transfers run inside tasks. A key is a path relative to a folder, and the argument `key`
+names the column that holds it. A key that would leave its folder fails the job, as does any storage error.
 """
 
 from __future__ import annotations
 
-import re
 import shutil
-import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass, field
-from functools import cached_property, partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -24,165 +21,123 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tarnhouse.functions.keys import stays_inside
 from tarnhouse.session import materialize, materialize_measuring, task_count
-from tarnhouse.storage import folders, s3
+from tarnhouse.storage import folders
+from tarnhouse.storage.clients import REQUESTS_PER_TASK, FolderClient
 
-BLOCK_BYTES = 16 << 20
-REQUESTS_PER_TASK = 16
+BLOCK_BYTES = 4 << 20
 
 # A listing task stops after this many names, counting each folder it opens as FOLDER_COST names.
 FIRST_LISTING_BUDGET = 20_000
 FOLDER_COST = 20
 
-_UNFINISHED_UPLOAD = re.compile(r"\.[0-9a-f]{32}\.partial")
 _LISTING = "object_key string, size_bytes long, modified_at timestamp_ntz, unlisted boolean"
-_ARROW_LISTING = pa.schema(
+_LISTING_ROW = pa.struct(
     {"object_key": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us"), "unlisted": pa.bool_()}
 )
 
 Batches = Iterator[pa.RecordBatch]
 
 
-@dataclass
-class _Store:
-    """A folder as tasks see it. It connects on first use, so each task has a client of its own."""
-
-    uri: str
-    s3_options: dict[str, str] | None = field(repr=False)
-
-    @classmethod
-    def at(cls, spark: SparkSession, folder: str) -> _Store:
-        uri = folders.qualify(spark, folder)
-        return cls(uri, s3.arrow_options(spark) if uri.startswith("s3") else None)
-
-    @cached_property
-    def _connection(self) -> tuple[arrow_fs.FileSystem, str]:
-        scheme, _, path = self.uri.partition(":")
-        if scheme == "file":
-            return arrow_fs.LocalFileSystem(), "/" + path.lstrip("/")
-        if self.s3_options is not None:
-            return arrow_fs.S3FileSystem(**self.s3_options), path.lstrip("/")
-        return arrow_fs.FileSystem.from_uri(self.uri)
-
-    def each(self, request: Callable, *arguments: Iterable) -> list:
-        """Make one request per item, several at a time where the store is across a network."""
-        if self._connection[0].type_name == "local":
-            return list(map(request, *arguments))
-        with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
-            return list(pool.map(request, *arguments))
-
-    def entries(self, prefix: str) -> list[arrow_fs.FileInfo]:
-        system, root = self._connection
-        return system.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}".rstrip("/"), allow_not_found=True))
-
-    def open(self, key: str) -> pa.NativeFile:
-        system, root = self._connection
-        return system.open_input_file(f"{root}/{key}")
-
-    @contextmanager
-    def create(self, key: str) -> Iterator[pa.NativeFile]:
-        """A stream whose bytes appear under `key` only once they are complete."""
-        system, root = self._connection
-        parent = f"{root}/{key}".rpartition("/")[0]
-        if not self._is_object_store:
-            system.create_dir(parent)
-        upload = f"{parent}/.{uuid.uuid4().hex}.partial"
-        with system.open_output_stream(upload, compression=None) as stream:
-            yield stream
-        system.move(upload, f"{root}/{key}")
-
-    def put(self, key: str, content: bytes) -> None:
-        system, root = self._connection
-        # An object store shows an upload only when it is closed, so bytes that are all at hand need no rename.
-        direct = partial(system.open_output_stream, f"{root}/{key}", compression=None)
-        with direct() if self._is_object_store else self.create(key) as stream:
-            stream.write(content)
-
-    @property
-    def _is_object_store(self) -> bool:
-        return self._connection[0].type_name in ("s3", "gcs")
-
-
-def put_objects(objects: DataFrame, folder: str) -> DataFrame:
-    """Store each row's `content` under its `object_key`, replacing any older object.
-
-    Keys must be distinct. A key that would leave `folder` fails the job, as does any storage error. The
-    objects are stored when this returns; the result holds the input's other columns as a receipt for each.
+def put_objects(rows: DataFrame, folder: str, key: str = "object_key") -> DataFrame:
+    """Store each row's `content` under its key, replacing any older object. Keys must be distinct.
+
+    The objects are stored when this returns; the result holds the input's other columns as a receipt for each.
     A retried task writes the same bytes to the same keys.
     """
-    store = _Store.at(objects.sparkSession, folder)
+    client = FolderClient.at(rows.sparkSession, folder)
 
     def put(batches: Batches) -> Batches:
         for batch in batches:
-            store.each(store.put, batch["object_key"].to_pylist(), batch["content"].to_pylist())
+            client.each(client.put, batch[key].to_pylist(), batch["content"].to_pylist())
             yield batch.drop_columns("content")
 
-    checked = _with_checked_key(objects)
+    checked = _with_checked_key(rows, key)
     return materialize(checked.mapInArrow(put, checked.drop("content").schema))
 
 
-def copy_objects(moves: DataFrame, source_folder: str, folder: str) -> DataFrame:
+def copy_objects(rows: DataFrame, source_folder: str, folder: str, key: str = "object_key") -> DataFrame:
     """Like `put_objects`, but stream each object from `source_key` in `source_folder`, whatever its size."""
-    source, target = _Store.at(moves.sparkSession, source_folder), _Store.at(moves.sparkSession, folder)
+    source, target = FolderClient.at(rows.sparkSession, source_folder), FolderClient.at(rows.sparkSession, folder)
 
-    def copy_one(source_key: str, key: str) -> None:
-        with source.open(source_key) as incoming, target.create(key) as outgoing:
+    def copy_one(source_key: str, target_key: str) -> None:
+        with source.open(source_key) as incoming, target.create(target_key) as outgoing:
             shutil.copyfileobj(incoming, outgoing, 1 << 20)
 
     def copy(batches: Batches) -> Batches:
         for batch in batches:
-            target.each(copy_one, batch["source_key"].to_pylist(), batch["object_key"].to_pylist())
+            target.each(copy_one, batch["source_key"].to_pylist(), batch[key].to_pylist())
             yield batch
 
-    checked = _with_checked_key(_over_all_cores(moves, "object_key"))
+    checked = _with_checked_key(_over_all_cores(rows, key), key)
     return materialize(checked.mapInArrow(copy, checked.schema))
 
 
-def get_objects(keys: DataFrame, folder: str) -> DataFrame:
-    """Add the stored bytes of each row's `object_key` as `content`. A missing object fails the job."""
-    return inspect_objects(keys, folder, lambda stream: stream.read())
+def get_objects(rows: DataFrame, folder: str, key: str = "object_key") -> DataFrame:
+    """Add the stored bytes of each row's key as `content`."""
+    return inspect_objects(rows, folder, lambda stream: stream.read(), key)
 
 
-def inspect_objects(keys: DataFrame, folder: str, inspect: Callable[[pa.NativeFile], bytes]) -> DataFrame:
-    """Add as `content` what `inspect` makes of each row's opened object, of which it may read only a part."""
-    store = _Store.at(keys.sparkSession, folder)
+def get_line_blocks(
+    listing: DataFrame, folder: str, key: str = "object_key", block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Read listed text objects as blocks of whole lines, so that many tasks share a large object.
 
-    def read(key: str) -> bytes:
-        with store.open(key) as stream:
-            return inspect(stream)
+    Adds `block_no`, from 0, and `content`. A line belongs to the block in which it starts.
+    """
 
-    return _with_content(keys, store, read, ["object_key"])
+    def read_block(stream: pa.NativeFile, block_no: int) -> bytes:
+        start = _next_line_start(stream, block_no * block_bytes)
+        end = _next_line_start(stream, (block_no + 1) * block_bytes)
+        return stream.read_at(end - start, start) if end > start else b""
 
+    last_block = F.expr(f"int(greatest(size_bytes - 1, 0) div {int(block_bytes)})")
+    blocks = listing.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
+    return inspect_objects(blocks, folder, read_block, key, "block_no")
 
-def get_line_blocks(listing: DataFrame, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Read listed text objects as blocks of whole lines, so that many tasks share a large object.
 
-    Adds `block_no`, from 0, and `content`. A line belongs to the block in which it starts.
+def inspect_objects(
+    rows: DataFrame, folder: str, inspect: Callable[..., bytes], key: str = "object_key", *arguments: str
+) -> DataFrame:
+    """Add as `content` what `inspect` makes of each row's opened object, of which it may read only a part.
+
+    The row's values in the columns named by `arguments` are passed to it after the object.
     """
-    store = _Store.at(listing.sparkSession, folder)
+    client = FolderClient.at(rows.sparkSession, folder)
 
-    def read_block(key: str, block_no: int) -> bytes:
-        with store.open(key) as stream:
-            start = _next_line_start(stream, block_no * block_bytes)
-            end = _next_line_start(stream, (block_no + 1) * block_bytes)
-            return stream.read_at(end - start, start) if end > start else b""
+    def read(object_key: str, *values: object) -> bytes:
+        with client.open(object_key) as stream:
+            return inspect(stream, *values)
 
-    last_block = F.expr(f"greatest(size_bytes - 1, 0) div {int(block_bytes)}")
-    blocks = listing.withColumn("block_no", F.explode(F.sequence(F.lit(0), last_block)))
-    return _with_content(blocks, store, read_block, ["object_key", "block_no"])
+    def fetch(batches: Batches) -> Batches:
+        for batch in batches:
+            columns = [batch[name].to_pylist() for name in (key, *arguments)]
+            sent, contents, n_bytes = 0, [], 0
+            for start in range(0, len(batch), REQUESTS_PER_TASK):
+                fetched = client.each(read, *(column[start : start + REQUESTS_PER_TASK] for column in columns))
+                contents += fetched
+                n_bytes += sum(map(len, fetched))
+                if n_bytes >= BLOCK_BYTES or sent + len(contents) == len(batch):
+                    yield batch.slice(sent, len(contents)).append_column("content", pa.array(contents, pa.binary()))
+                    sent, contents, n_bytes = sent + len(contents), [], 0
+
+    checked = _with_checked_key(_over_all_cores(rows, key, *arguments), key)
+    return checked.mapInArrow(fetch, StructType([*checked.schema, StructField("content", BinaryType())]))
 
 
-def list_objects(spark: SparkSession, folder: str) -> DataFrame:
-    """A snapshot of every object below `folder`: `object_key`, `size_bytes` and `modified_at` in UTC.
+def list_objects(spark: SparkSession, folder: str, budget: int = FIRST_LISTING_BUDGET) -> DataFrame:
+    """A snapshot of every object below `folder`, which must exist: `object_key`, `size_bytes` and `modified_at`.
 
     Tasks walk folders until their budget is spent and hand back the folders they did not reach, which the
     next pass spreads over the cluster with a larger budget. A small tree takes one pass, and a subtree
     that holds most of the objects is shared out like any other.
     """
-    store = _Store.at(spark, folder)
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    client = FolderClient.at(spark, folder)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
-    passes, budget = [], FIRST_LISTING_BUDGET
+    passes = []
     while True:
-        walked = pending.mapInArrow(partial(_walk, store, budget), _LISTING)
+        walked = pending.mapInArrow(partial(_list_prefixes, client, budget), _LISTING)
         found, measured = materialize_measuring(walked, unlisted=F.count_if("unlisted"))
         passes.append(found)
         if not measured["unlisted"]:
@@ -191,25 +146,24 @@ def list_objects(spark: SparkSession, folder: str) -> DataFrame:
         budget *= 8
 
 
-def _walk(store: _Store, budget: int, batches: Batches) -> Batches:
+def _list_prefixes(client: FolderClient, budget: int, batches: Batches) -> Batches:
     prefixes = deque(prefix for batch in batches for prefix in batch["object_key"].to_pylist())
-    rows = []
+    for rows in batched(_walk(client, budget, prefixes), 10_000):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, _LISTING_ROW))
+
+
+def _walk(client: FolderClient, budget: int, prefixes: deque[str]) -> Iterator[tuple]:
     while prefixes and budget > 0:
         prefix = prefixes.popleft()
-        entries = store.entries(prefix)
+        entries = client.entries(prefix)
         budget -= FOLDER_COST + len(entries)
         for entry in entries:
-            name = entry.base_name
-            if entry.type == arrow_fs.FileType.Directory:
-                prefixes.append(f"{prefix}{name}/")
-            elif entry.is_file and not _UNFINISHED_UPLOAD.fullmatch(name):
-                found = (prefix + name, entry.size, entry.mtime_ns // 1000, False)
-                rows.append(dict(zip(_ARROW_LISTING.names, found)))
-        if len(rows) >= 10_000:
-            yield pa.RecordBatch.from_pylist(rows, _ARROW_LISTING)
-            rows = []
-    rows += [{"object_key": prefix, "unlisted": True} for prefix in prefixes]
-    yield pa.RecordBatch.from_pylist(rows, _ARROW_LISTING)
+            if entry.is_file:
+                yield prefix + entry.base_name, entry.size, entry.mtime_ns // 1000, False
+            elif entry.type == arrow_fs.FileType.Directory:
+                prefixes.append(f"{prefix}{entry.base_name}/")
+    for prefix in prefixes:
+        yield prefix, None, None, True
 
 
 def _next_line_start(stream: pa.NativeFile, position: int) -> int:
@@ -224,29 +178,11 @@ def _next_line_start(stream: pa.NativeFile, position: int) -> int:
     return stream.size()
 
 
-def _with_content(requests: DataFrame, store: _Store, read: Callable[..., bytes], arguments: list[str]) -> DataFrame:
-    def fetch(batches: Batches) -> Batches:
-        for batch in batches:
-            columns = [batch[name].to_pylist() for name in arguments]
-            sent, contents, n_bytes = 0, [], 0
-            for start in range(0, len(batch), REQUESTS_PER_TASK):
-                fetched = store.each(read, *(column[start : start + REQUESTS_PER_TASK] for column in columns))
-                contents += fetched
-                n_bytes += sum(map(len, fetched))
-                if n_bytes >= BLOCK_BYTES or sent + len(contents) == len(batch):
-                    yield batch.slice(sent, len(contents)).append_column("content", pa.array(contents, pa.binary()))
-                    sent, contents, n_bytes = sent + len(contents), [], 0
-
-    checked = _with_checked_key(_over_all_cores(requests, *arguments))
-    return checked.mapInArrow(fetch, StructType([*checked.schema, StructField("content", BinaryType())]))
-
-
 def _over_all_cores(requests: DataFrame, *columns: str) -> DataFrame:
     """Spread requests by count: they are tiny rows with much work behind them, which sizing by bytes would miss."""
     return requests.repartition(task_count(requests.sparkSession), *columns)
 
 
-def _with_checked_key(rows: DataFrame) -> DataFrame:
-    key = F.col("object_key")
+def _with_checked_key(rows: DataFrame, key: str) -> DataFrame:
     refusal = F.raise_error(F.format_string("The key '%s' does not stay inside its folder", key))
-    return rows.withColumn("object_key", F.when(stays_inside(key), key).otherwise(refusal))
+    return rows.withColumn(key, F.when(stays_inside(F.col(key)), F.col(key)).otherwise(refusal))
