@@ -20,7 +20,7 @@ from tarnhouse.functions.json_layout import indented
 from tarnhouse.lake import Lake
 from tarnhouse.operators.groups import latest
 from tarnhouse.session import run_together
-from tarnhouse.storage import folders, formats, objects
+from tarnhouse.storage import formats, objects
 
 
 class Source(Protocol):
@@ -58,17 +58,15 @@ class FileSource:
         return cls(listing, key, name, drop_folder)
 
     def land(self, lake: Lake) -> DataFrame:
-        """Returns `file_name`, the `file_path` that stayed, `n_sources` and the stored `object_key`."""
-        named = self.files.withColumn("file_name", keys.base_name(F.col("file_path")))
-        has_name = keys.stays_inside(F.col("file_name"))
-        chosen = latest(named.where(has_name), ["file_name"], ["modified_at", "file_path"], count_as="n_sources")
-        chosen = chosen.withColumn("object_key", keys.sharded(F.col("file_name")))
-        folder = _object_folder(lake, self.key)
+        """Returns each `object_key` with the `file_path` that stayed and the `n_sources` that had its name."""
+        named = self.files.withColumn("object_key", keys.base_name(F.col("file_path")))
+        has_name = keys.stays_inside(F.col("object_key"))
+        chosen = latest(named.where(has_name), ["object_key"], ["modified_at", "file_path"], count_as="n_sources")
 
         def store() -> DataFrame:
             if self.drop_folder is None:
-                return objects.put_objects(chosen, folder)
-            return objects.copy_objects(chosen.withColumn("source_key", F.col("file_path")), self.drop_folder, folder)
+                return lake.objects(self.key).put(chosen)
+            return lake.objects(self.key).copy(chosen.withColumn("source_key", F.col("file_path")), self.drop_folder)
 
         report = partial(lake.quarantine(self.name).overwrite, named.where(~has_name).select("file_path"))
         return run_together(lake.spark, {"store": store, "report": report})["store"]
@@ -77,7 +75,7 @@ class FileSource:
         return self.files
 
     def landed(self, lake: Lake) -> DataFrame:
-        return objects.list_objects(lake.spark, lake.in_bronze(self.key).uri)
+        return lake.objects(self.key).listing()
 
 
 @dataclass(frozen=True)
@@ -99,7 +97,7 @@ class PageSource:
         return body
 
     def land(self, lake: Lake) -> DataFrame:
-        """Returns the `requested_key`, the `response_id` that landed and the stored `object_key`."""
+        """Returns each `object_key` with the `response_id` that landed."""
         is_answered = F.expr("http_status <=> 200")
         succeeded = is_answered & self.is_valid(F.col("body"))
         failure = F.when(is_answered, "invalid_body").otherwise("bad_status").alias("failure")
@@ -107,13 +105,10 @@ class PageSource:
 
         successes = self.responses.where(succeeded).select("object_key", "fetched_at", "response_id", "body")
         stored = latest(successes, ["object_key"], ["fetched_at", "response_id"]).select(
-            F.col("object_key").alias("requested_key"),
-            "response_id",
-            keys.sharded(keys.file_name_for(F.col("object_key"))).alias("object_key"),
-            self.stored_text(F.col("body")).cast("binary").alias("content"),
+            "object_key", "response_id", self.stored_text(F.col("body")).cast("binary").alias("content")
         )
         steps = {
-            "store": partial(objects.put_objects, stored, _object_folder(lake, self.key)),
+            "store": partial(lake.objects(self.key).put, stored),
             "report": partial(lake.quarantine(self.name).overwrite, failures.distinct()),
         }
         return run_together(lake.spark, steps)["store"]
@@ -122,7 +117,7 @@ class PageSource:
         return self.responses.select("object_key").distinct()
 
     def landed(self, lake: Lake) -> DataFrame:
-        return objects.list_objects(lake.spark, lake.in_bronze(self.key).uri)
+        return lake.objects(self.key).listing()
 
 
 @dataclass(frozen=True)
@@ -204,9 +199,3 @@ def check_distinct(sources: Sequence[Source]) -> None:
     """Refuse sources that would share a bronze folder or a report."""
     if not len(sources) == len({source.key for source in sources}) == len({source.name for source in sources}):
         raise ValueError("Every source needs a name and a bronze key of its own.")
-
-
-def _object_folder(lake: Lake, key: str) -> str:
-    uri = lake.in_bronze(key).uri
-    folders.make(lake.spark, uri)
-    return uri

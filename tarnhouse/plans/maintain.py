@@ -29,12 +29,16 @@ class Compaction(NamedTuple):
 
 
 def merge_changes(lake: Lake, name: str, changes: DataFrame, key: str, version: str) -> DataFrame:
-    """Bring a gold dataset up to date from a change log, as `apply_changes` describes, and return it as stored."""
+    """Bring a gold dataset up to date from a change log, as `apply_changes` describes, and return it as stored.
+
+    Only the files that hold a changed key are rewritten.
+    """
     dataset = lake.in_gold(name)
     dataset.recover()
-    merged = dataset.overwrite(apply_changes(dataset.read(), changes, key, version), dataset.partition_columns())
+    schema = dataset.read().schema
+    dataset.update(changes.select(key).distinct(), lambda stored: apply_changes(stored, changes, key, version), schema)
     _show_to_catalog(lake, dataset)
-    return merged
+    return dataset.read(schema)
 
 
 def replace_partitions(lake: Lake, name: str, delivery: DataFrame, column: str) -> None:

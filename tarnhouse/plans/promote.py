@@ -12,14 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions import keys, numbers
+from tarnhouse.functions import numbers
 from tarnhouse.functions.text import decode_utf8
 from tarnhouse.lake import Lake
 from tarnhouse.operators.reshape import with_json
-from tarnhouse.operators.text_files import record_lines
+from tarnhouse.operators.text_files import record_lines, with_csv_fields
 from tarnhouse.plans.ingest import ApiSource, FileSource
 from tarnhouse.session import run_together
-from tarnhouse.storage import folders, formats, objects
+from tarnhouse.storage import folders, formats
 from tarnhouse.subjects import colors, enterprises, rates
 
 Promotion = Callable[[Lake], DataFrame]
@@ -30,19 +30,10 @@ COLOR_EXPORT = "cores.json"
 COLOR_DUMPS = "color_dumps"
 
 
-def _listing(lake: Lake, key: str) -> tuple[DataFrame, str]:
-    """The objects of a bronze folder. A missing folder is an error, lest a wrong path empty a gold dataset."""
-    folder = lake.in_bronze(key)
-    if not folder.exists():
-        raise FileNotFoundError(folder.uri)
-    return objects.list_objects(lake.spark, folder.uri).drop("modified_at"), folder.uri
-
-
 def enterprise_figures(lake: Lake) -> DataFrame:
     """Every record of the landed files of annual figures, with Value as a float."""
-    listing, folder = _listing(lake, FileSource.key)
-    blocks = objects.get_line_blocks(listing.where(enterprises.is_enterprise_file(F.col("object_key"))), folder)
-    records = enterprises.with_fields(record_lines(blocks, has_header=F.col("block_no") == 0))
+    blocks = lake.objects(FileSource.key).read_line_blocks(enterprises.is_enterprise_file(F.col("object_key")))
+    records = with_csv_fields(record_lines(blocks), enterprises.FIELDS)
     return enterprises.with_types(records).select(*enterprises.FIELDS)
 
 
@@ -60,18 +51,14 @@ def exported_colors(lake: Lake) -> DataFrame:
 
 def dumped_colors(lake: Lake) -> DataFrame:
     """The documents of all landed dump files. Files that are not a complete JSON array are quarantined by name."""
-    stored = objects.get_objects(*_listing(lake, COLOR_DUMPS))
-    dumps = stored.select(
-        keys.base_name(F.col("object_key")).alias("object_key"), F.col("content").cast("string").alias("dump_json")
-    )
+    dumps = lake.objects(COLOR_DUMPS).read().selectExpr("object_key", "string(content) AS dump_json")
     lake.quarantine(COLOR_DUMPS).overwrite(colors.unreadable_dumps(dumps))
     return colors.color_rows(colors.dumped_documents(dumps))
 
 
 def api_rates(lake: Lake) -> DataFrame:
     """One row per currency entry of the landed API snapshots."""
-    stored = objects.get_objects(*_listing(lake, ApiSource.key))
-    return rates.rate_rows(with_json(stored, decode_utf8(F.col("content"))))
+    return rates.rate_rows(with_json(lake.objects(ApiSource.key).read(), decode_utf8(F.col("content"))))
 
 
 STANDARD_PROMOTIONS: Mapping[str, Promotion] = {

@@ -26,6 +26,9 @@ from tarnhouse.storage import folders
 WHOLE_READY = "_WHOLE_READY"
 PART_READY = "_PART_READY"
 
+# The names that table readers do not skip.
+_DATA = "{[!._]*,_*=*}"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -49,7 +52,7 @@ class Dataset:
     def partition_columns(self) -> list[str]:
         """The names in the `name=value` folders that lead to the data files, outermost first."""
         names, folder = [], self.uri
-        while partition := next((entry for entry in self._entries(folder) if "=" in entry), None):
+        while partition := folders.first_child_like(self.spark, folder, "*=*"):
             names.append(unquote(partition.partition("=")[0]))
             folder = f"{folder}/{partition}"
         return names
@@ -57,14 +60,14 @@ class Dataset:
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The stored Parquet rows. Giving the schema saves reading it from a file."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.uri)
+        return reader.parquet(folders.literal_path(self.uri))
 
     def read_paths(self, paths: Collection[str], schema: StructType | str) -> DataFrame:
         """The rows of some files or partition folders, named relative to the dataset."""
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.uri)
-        return reader.parquet(*(f"{self.uri}/{path}" for path in sorted(paths)))
+        return reader.parquet(*(folders.literal_path(f"{self.uri}/{path}") for path in sorted(paths)))
 
     def read_partitions(self, column: str, values: Iterable[object], schema: StructType | str) -> DataFrame:
         """The rows of some integer or date partitions, found without listing the files of the others."""
@@ -77,8 +80,7 @@ class Dataset:
 
     def replace_with(self, write: Callable[[str], None]) -> None:
         """Replace the dataset with whatever `write` puts into the folder that it is given."""
-        staged = self._stage(write)
-        self._commit(staged, displaced=self._entries(self.uri))
+        self._commit_whole(self._stage(write))
 
     def overwrite_partitions(self, rows: DataFrame, column: str) -> None:
         """Replace the partitions that `rows` fall into and leave the others untouched."""
@@ -103,6 +105,14 @@ class Dataset:
         paths = self._files_holding(keys, schema) if self.exists() else []
         self.replace_files(paths, change(self.read_paths(paths, schema)))
 
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of all stored rows that have the values of a row of `keys`."""
+
+        def change(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
+
+        self.update(keys, change, rows.schema)
+
     def recover(self) -> None:
         """Finish any change that was fully written but stopped while being renamed into place.
 
@@ -135,11 +145,15 @@ class Dataset:
         write(staged)
         return staged
 
+    def _commit_whole(self, staged: str) -> None:
+        folders.mark(self.spark, f"{staged}/{WHOLE_READY}")
+        self._install(staged)
+
     def _commit(self, staged: str, displaced: set[str]) -> None:
-        if displaced >= self._entries(self.uri):
-            folders.mark(self.spark, f"{staged}/{WHOLE_READY}")
-        else:
-            folders.write_note(self.spark, f"{staged}/{PART_READY}", json.dumps(sorted(displaced)))
+        # Where nothing stays, two renames of whole folders do instead of one for each file.
+        if sum("/" not in path for path in displaced) == folders.count_children_like(self.spark, self.uri, _DATA):
+            return self._commit_whole(staged)
+        folders.write_note(self.spark, f"{staged}/{PART_READY}", json.dumps(sorted(displaced)))
         self._install(staged)
 
     def _install(self, staged: str) -> None:

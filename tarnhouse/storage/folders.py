@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from typing import NamedTuple
 
@@ -13,12 +14,8 @@ class Usage(NamedTuple):
     n_bytes: int
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
-
-
 def _resolve(spark: SparkSession, uri: str):
-    path = _java_class(spark, "org.apache.hadoop.fs.Path")(uri)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(hadoop_settings(spark)), path
 
 
@@ -47,12 +44,26 @@ def exists(spark: SparkSession, uri: str) -> bool:
 def children(spark: SparkSession, uri: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     system, path = _resolve(spark, uri)
-    if not system.exists(path):
-        return []
-    # Joined in the JVM, since fetching a large folder's entries one by one takes several calls for each.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-    joined = _java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
-    return sorted(child.rpartition("/")[2] for child in joined.split("\0") if child)
+    return sorted(status.getPath().getName() for status in system.listStatus(path)) if system.exists(path) else []
+
+
+def first_child_like(spark: SparkSession, uri: str, pattern: str) -> str | None:
+    """One name directly inside a folder that matches a glob. The others, however many, stay in the JVM."""
+    return next((status.getPath().getName() for status in _glob(spark, uri, pattern)), None)
+
+
+def count_children_like(spark: SparkSession, uri: str, pattern: str) -> int:
+    return len(_glob(spark, uri, pattern))
+
+
+def _glob(spark: SparkSession, uri: str, pattern: str):
+    system, path = _resolve(spark, f"{literal_path(uri)}/{pattern}")
+    return system.globStatus(path) or []
+
+
+def literal_path(uri: str) -> str:
+    """`uri` for a reader that would take its brackets, braces, stars and question marks as a glob."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", uri)
 
 
 def usage(spark: SparkSession, uri: str) -> Usage:

@@ -91,8 +91,7 @@ class PackedObjects:
         self.dataset.recover()
         if self.dataset.exists():
             rows = materialize(rows)
-        new, new_keys = rows.select("object_key", "content"), rows.select("object_key")
-        self.dataset.update(new_keys, lambda old: old.join(new_keys, "object_key", "left_anti").union(new), _PACK)
+        self.dataset.replace_keys(rows.select("object_key"), rows.select("object_key", "content"))
         return rows.drop("content")
 
     def copy(self, rows: DataFrame, source_folder: str) -> DataFrame:

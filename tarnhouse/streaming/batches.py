@@ -10,10 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tarnhouse.lake import Lake
 from tarnhouse.session import materialize_measuring
@@ -32,11 +31,6 @@ def start(
     return arriving.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress).trigger(**trigger).start()
 
 
-def bucket_of(key: str, n_buckets: int) -> Column:
-    """A key's partition. The number of buckets must stay the same for the life of a dataset."""
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
-
-
 @dataclass(frozen=True)
 class Arrivals:
     """The materialized `rows` of one batch, and the values of their partition `column`."""
@@ -50,16 +44,12 @@ class Arrivals:
         stored, measured = materialize_measuring(rows, partitions=F.collect_set(F.col(column).cast("string")))
         return cls(stored, column, list(measured["partitions"]))
 
-    def stored_in(self, dataset: Dataset, schema: StructType | None = None) -> DataFrame:
+    def stored_in(self, dataset: Dataset) -> DataFrame:
         """What `dataset` holds so far in the partitions of this batch."""
         dataset.recover()
-        return dataset.read_partitions(schema or self.rows.schema, self.column, self.partitions)
+        return dataset.read_partitions(self.column, self.partitions, self.rows.schema)
 
     def append_new_to(self, dataset: Dataset, keys: Sequence[str]) -> None:
         """Append the rows whose non-null `keys` the dataset does not have yet."""
         unseen = self.rows.join(self.stored_in(dataset), list(keys), "left_anti")
-        dataset.append_to_partitions(unseen.select(*self.rows.columns), self.column)
-
-    def replace_in(self, dataset: Dataset, rows: DataFrame) -> None:
-        """Make `rows` all that the dataset holds in the partitions of this batch."""
-        dataset.overwrite_partitions(rows, self.column, also=self.partitions)
+        dataset.append(unseen.select(*self.rows.columns), [self.column])

@@ -10,22 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.lake import Lake
-from tarnhouse.session import run_together
+from tarnhouse.session import materialize, run_together
 from tarnhouse.streaming import batches
 from tarnhouse.subjects import colors
 
+_CURRENT = "_id string, color string, value string, dumped_at timestamp_ntz, object_key string, n_versions bigint"
+
 
 @dataclass(frozen=True)
 class CurrentColors:
     """Upserts documents by `_id` into a gold dataset, and quarantines the keys of dumps that cannot be read.
 
-    A row remembers the last batch that it took in, so a batch that is handed over again is not counted twice.
-    A batch rewrites the buckets that it touches; choose `n_buckets` so that one holds about a gigabyte.
+    A batch rewrites only the files that hold one of its ids. A row remembers the last batch that it took in,
+    so a batch that is handed over again is not counted twice.
     """
 
     lake: Lake
     name: str = "current_colors"
-    n_buckets: int = 8
 
     def start(self, dumps: DataFrame, every: str | None = None) -> StreamingQuery:
         return batches.start(self.lake, self.name, dumps, self.apply_batch, every)
@@ -39,17 +40,18 @@ class CurrentColors:
         run_together(dumps.sparkSession, steps)
 
     def _upsert(self, dumps: DataFrame, batch_id: int) -> None:
-        gold = self.lake.in_gold(self.name)
-        placed = {"batch_id": F.lit(batch_id).cast("bigint"), "bucket": batches.bucket_of("_id", self.n_buckets)}
-        arrivals = batches.Arrivals.of(colors.last_dumped(dumps).withColumns(placed), "bucket")
-        versions = arrivals.stored_in(gold).selectExpr("*", "true AS is_stored").union(arrivals.rows.selectExpr("*", "false"))
-        is_repeat = f"any(is_stored AND batch_id = {batch_id})"
-        merged = versions.groupBy("_id", "bucket").agg(
-            F.max_by(F.struct("color", "value", *colors.VERSION), F.struct(*colors.VERSION)).alias("current"),
-            F.expr(f"IF({is_repeat}, max(n_versions), sum(n_versions)) AS n_versions"),
-        )
-        arrivals.replace_in(gold, merged.select("_id", "current.*", "n_versions", placed["batch_id"].alias("batch_id"), "bucket"))
+        arrived = materialize(colors.last_dumped(dumps).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+        def merge(stored: DataFrame) -> DataFrame:
+            is_repeat = "min(batch_id) = max(batch_id)"
+            merged = stored.union(arrived).groupBy("_id").agg(
+                F.max_by(F.struct("color", "value", *colors.VERSION), F.struct(*colors.VERSION)).alias("current"),
+                F.expr(f"IF({is_repeat}, max(n_versions), sum(n_versions)) AS n_versions"),
+                F.max("batch_id").alias("batch_id"),
+            )
+            return merged.select("_id", "current.*", "n_versions", "batch_id")
+
+        self.lake.in_gold(self.name).update(arrived.select("_id"), merge, arrived.schema)
 
     def read(self) -> DataFrame:
-        schema = "_id string, color string, value string, dumped_at timestamp_ntz, object_key string, n_versions bigint"
-        return self.lake.in_gold(self.name).read(schema).drop("bucket")
+        return self.lake.in_gold(self.name).read(_CURRENT)

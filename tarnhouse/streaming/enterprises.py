@@ -3,50 +3,54 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.lake import Lake
-from tarnhouse.operators.groups import latest
-from tarnhouse.operators.text_files import record_lines_of_files
+from tarnhouse.session import materialize, run_together
 from tarnhouse.streaming import batches
 from tarnhouse.subjects import enterprises
 
+_VERSION = "source_file string, modified_at timestamp_ntz, file_path string"
+_RECORD = """
+    Year int, Firm_id bigint, Industry_code string, Area string, Variable string, Units string, Value float,
+    source_file string
+"""
+
 
 @dataclass(frozen=True)
 class EnterpriseRecords:
     """Keeps in gold the typed records of the latest version of each file, in whatever order versions arrive.
 
-    Silver holds which version that is, since a version may have no records. It is written first: a batch that
-    is handed over again finds its files named there and replaces their records once more. A batch rewrites the
-    buckets of its files; choose `n_buckets` so that one holds about a gigabyte.
+    Silver logs the versions taken in, since one may have no records. A file is taken in unless a later version
+    is logged, and its records replace those of its name, so a batch that is handed over again changes nothing.
     """
 
     lake: Lake
     name: str = "arrived_enterprise_records"
-    n_buckets: int = 8
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         return batches.start(self.lake, self.name, files, self.apply_batch, every)
 
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
-        versions, gold = self.lake.in_silver(self.name), self.lake.in_gold(self.name)
-        version = ["source_file", *enterprises.VERSION, "bucket"]
-        newest = latest(enterprises.enterprise_files(files), ["source_file"], enterprises.VERSION)
-        arrivals = batches.Arrivals.of(newest.withColumn("bucket", batches.bucket_of("source_file", self.n_buckets)), "bucket")
-
-        offered = arrivals.rows.select(*version)
-        known = arrivals.stored_in(versions, offered.schema)
-        arrivals.replace_in(versions, latest(known.union(offered), ["source_file"], enterprises.VERSION))
-        accepted = arrivals.rows.join(arrivals.stored_in(versions, offered.schema), version, "left_semi")
-
-        records = enterprises.with_types(enterprises.with_fields(record_lines_of_files(accepted)))
-        records = records.select(*enterprises.FIELDS, "source_file", "bucket")
-        others = arrivals.stored_in(gold, records.schema).join(accepted, "source_file", "left_anti")
-        arrivals.replace_in(gold, records.unionByName(others))
+        log = self.lake.in_silver(self.name)
+        log.recover()
+        accepted = enterprises.current_files(files)
+        if log.exists():
+            logged = log.read(_VERSION).select(F.col("source_file").alias("name"), F.struct(*enterprises.VERSION).alias("at"))
+            is_outdated = (F.col("source_file") == F.col("name")) & (F.struct(*enterprises.VERSION) < F.col("at"))
+            accepted = accepted.join(logged, is_outdated, "left_anti")
+        accepted = materialize(accepted)
+
+        records = enterprises.with_types(enterprises.records_of(accepted)).select(*enterprises.FIELDS, "source_file")
+        steps = {
+            "records": partial(self.lake.in_gold(self.name).replace_keys, accepted.select("source_file"), records),
+            "log": partial(log.append, accepted.select("source_file", *enterprises.VERSION)),
+        }
+        run_together(files.sparkSession, steps)
 
     def read(self) -> DataFrame:
-        texts = "Industry_code string, Area string, Variable string, Units string"
-        schema = f"Year int, Firm_id bigint, {texts}, Value float, source_file string"
-        return self.lake.in_gold(self.name).read(schema).drop("bucket")
+        return self.lake.in_gold(self.name).read(_RECORD)

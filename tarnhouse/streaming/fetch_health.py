@@ -32,7 +32,7 @@ class FetchHealth:
         arrivals = batches.Arrivals.of(fetches.health_facts(responses).distinct().withColumn("fetch_day", day), "fetch_day")
         arrivals.append_new_to(seen, ["response_id"])
         counts = fetches.hourly_health(arrivals.stored_in(seen)).withColumn("fetch_day", day)
-        arrivals.replace_in(self.lake.in_gold(self.name), counts)
+        self.lake.in_gold(self.name).overwrite_partitions(counts, "fetch_day")
 
     def read(self) -> DataFrame:
         counts = "n_responses bigint, n_good bigint, n_no_answer bigint, good_bytes bigint"

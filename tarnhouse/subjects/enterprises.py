@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions import keys, numbers
 from tarnhouse.functions.text import matches
 from tarnhouse.operators.groups import latest
-from tarnhouse.operators.reshape import computed_once
-from tarnhouse.operators.text_files import record_lines_of_files
+from tarnhouse.operators.text_files import record_lines_of_files, with_csv_fields
 
 # The fields of a line, in order, and the values that stand for a withheld figure.
 FIELDS = ("Year", "Firm_id", "Industry_code", "Area", "Variable", "Units", "Value")
@@ -25,21 +24,21 @@ def is_enterprise_file(path: Column) -> Column:
     return keys.base_name(path).like("annual-enterprise-%.csv")
 
 
-def enterprise_files(files: DataFrame) -> DataFrame:
-    """Every version of every file of figures, with its base name as `source_file`."""
+def current_files(files: DataFrame) -> DataFrame:
+    """The latest version of each file of figures, with its base name as `source_file`."""
     path = F.col("file_path")
-    return files.where(is_enterprise_file(path)).withColumn("source_file", keys.base_name(path))
+    versions = files.where(is_enterprise_file(path)).withColumn("source_file", keys.base_name(path))
+    return latest(versions, ["source_file"], VERSION)
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the fields of each `line` as text. Missing and empty ones are null, and surplus ones are dropped."""
-    fields = F.from_csv("line", ", ".join(f"{name} string" for name in FIELDS), {"escape": '"'})
-    return computed_once(lines, "_fields", fields).select(*lines.columns, "_fields.*")
+def records_of(files: DataFrame) -> DataFrame:
+    """The records of some files, as text, with the file and line that they come from."""
+    return with_csv_fields(record_lines_of_files(files), FIELDS)
 
 
 def current_records(files: DataFrame) -> DataFrame:
-    """The records of the latest version of each file, as text, with the file and line that they come from."""
-    return with_fields(record_lines_of_files(latest(enterprise_files(files), ["source_file"], VERSION)))
+    """The records of the latest version of each file."""
+    return records_of(current_files(files))
 
 
 def with_types(records: DataFrame) -> DataFrame:
