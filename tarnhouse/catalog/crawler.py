@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.catalog.inventory import discover_tables
-from tarnhouse.catalog.tables import OnDrift, create_database, qualified, register_table, table_name_for
+from tarnhouse.catalog.tables import OnDrift, UnfitLocation, create_database, qualified, register_table, table_name_for
 from tarnhouse.session import run_together
+from tarnhouse.storage.datasets import HISTORY, STAGING
 from tarnhouse.storage.objects import list_objects
 
 _REPORT = pa.schema(dict.fromkeys(("table_name", "outcome", "registered_as", "column_list", "reason"), pa.string()))
@@ -26,14 +27,14 @@ def crawl(spark: SparkSession, zone: str, database: str, on_drift: OnDrift = "ke
     one call per table.
     """
     create_database(spark, database, zone)
-    found = discover_tables(list_objects(spark, zone))
+    found = discover_tables(list_objects(spark, zone, without=(STAGING, HISTORY)))
     is_ready = "kind = 'dataset' AND NOT is_being_written"
 
     def register(dataset: str) -> dict[str, str]:
         table = table_name_for(dataset)
         try:
             outcome = register_table(spark, database, table, f"{zone.rstrip('/')}/{dataset}", on_drift)
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, UnfitLocation) as error:
             return {"table_name": dataset, "outcome": "failed", "reason": _first_line(error)}
         columns = ",".join(spark.table(qualified(database, table)).columns)
         return {"table_name": dataset, "outcome": outcome, "registered_as": table, "column_list": columns}

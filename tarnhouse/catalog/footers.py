@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.keys import is_data_file
+from tarnhouse.storage.datasets import HISTORY, STAGING
 from tarnhouse.storage.objects import inspect_objects, list_objects
 
 # Where Spark keeps its own schema in the footers that it writes.
@@ -19,8 +20,9 @@ _SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 def scan_footers(spark: SparkSession, zone: str) -> DataFrame:
-    """`object_key` and `footer_columns` of each data file. Tasks read only footers; one that is not Parquet gives null."""
-    files = list_objects(spark, zone).where(is_data_file(F.col("object_key"))).select("object_key")
+    """`object_key` and `footer_columns` of each data file, null if it is not Parquet. Tasks read only footers."""
+    listing = list_objects(spark, zone, without=(STAGING, HISTORY))
+    files = listing.where(is_data_file(F.col("object_key"))).select("object_key")
     columns = F.from_json(F.col("content").cast("string"), "array<struct<col_name: string, spark_type: string>>")
     return inspect_objects(files, zone, _describe).select("object_key", columns.alias("footer_columns"))
 

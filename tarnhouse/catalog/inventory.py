@@ -121,7 +121,7 @@ def summarize_prefixes(listing: DataFrame) -> DataFrame:
     }
     own = (
         listing.where(key.contains("/"))
-        .groupBy("zone_name", F.regexp_extract(key, r"(?s)\A.*/", 0).alias("folder"))
+        .groupBy("zone_name", keys.folder_of(key).alias("folder"))
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()), F.max("modified_at").alias("last_modified"))
     )
     return (

@@ -37,12 +37,13 @@ def plan_release(
         .otherwise("replace" if on_drift == "replace" else "drifted")
     )
     # The tables are external, so dropping one forgets its schema and leaves its files.
-    forget = F.when(F.expr("action = 'replace'"), F.concat(F.lit("DROP TABLE IF EXISTS "), schemas.external_name(namespace)))
+    drop = F.concat(F.lit("DROP TABLE IF EXISTS "), schemas.external_name(namespace))
+    forget = F.when(F.expr("action = 'replace'"), drop)
     statements = F.array_compact(F.array(forget, F.expr("IF(action IN ('create', 'replace'), ddl, NULL)")))
     return (
         declared.join(registered, "dataset", "full")
-        .withColumn("action", action)
-        .select("dataset", "action", schemas.location_of(zone).alias("location"), statements.alias("statements"), "bad_column")
+        .withColumns({"action": action, "location": schemas.location_of(zone)})
+        .select("dataset", "action", "location", statements.alias("statements"), "bad_column")
     )
 
 

@@ -31,7 +31,8 @@ def _schema_versions(footers: DataFrame) -> DataFrame:
 def dataset_schemas(footers: DataFrame) -> DataFrame:
     """Per `dataset` the `footer_columns` of its first file that has any, that `source_key` and the `n_files` alike."""
     first = F.min_by(F.struct("footer_columns", "source_key", "n_files"), "source_key").alias("first")
-    return _schema_versions(footers).where("size(footer_columns) > 0").groupBy("dataset").agg(first).select("dataset", "first.*")
+    versions = _schema_versions(footers).where("size(footer_columns) > 0")
+    return versions.groupBy("dataset").agg(first).select("dataset", "first.*")
 
 
 def _columns_of(schemas: DataFrame, *extra: str) -> DataFrame:
@@ -131,7 +132,9 @@ def merge_file_schemas(footers: DataFrame) -> DataFrame:
     # A name that repeats within a file brings its types, but the file counts only at its first place.
     entries = """
         inline(transform(columns, (column, index) -> struct(
-            column.col_name, column.spark_type, IF(column.col_name <=> get(columns, index - 1).col_name, 0, n_files) AS n
+            column.col_name,
+            column.spark_type,
+            IF(column.col_name <=> get(columns, index - 1).col_name, 0, n_files) AS n
         )))
     """
     columns = (
@@ -140,7 +143,9 @@ def merge_file_schemas(footers: DataFrame) -> DataFrame:
         .groupBy("dataset", "col_name", "spark_type")
         .agg(F.sum("n").alias("n"))
         .groupBy("dataset", "col_name")
-        .agg(F.sum("n").alias("n_files"), F.count("*").cast("int").alias("n_types"), _merged_type().alias("merged_type"))
+        .agg(
+            F.sum("n").alias("n_files"), F.count("*").cast("int").alias("n_types"), _merged_type().alias("merged_type")
+        )
     )
     readable = versions.groupBy("dataset").agg(F.sum("n_files").alias("n_readable"))
     return columns.join(readable, "dataset").selectExpr(

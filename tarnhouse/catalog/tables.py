@@ -24,6 +24,10 @@ OnDrift = Literal["keep", "replace"]
 _default_database = threading.RLock()
 
 
+class UnfitLocation(ValueError):
+    """A path with brackets, braces, stars or question marks, which a table of Spark's catalog cannot have."""
+
+
 def qualified(database: str, table: str) -> str:
     return f"{quote_name(database)}.{quote_name(table)}"
 
@@ -48,6 +52,8 @@ def register_table(spark: SparkSession, database: str, table: str, uri: str, on_
     """
     if on_drift not in ("keep", "replace"):
         raise ValueError(f"on_drift must be 'keep' or 'replace', not {on_drift!r}")
+    if folders.literal_path(uri) != uri:
+        raise UnfitLocation(f"Spark would read {uri} as a pattern that matches other folders, or none.")
     name = qualified(database, table)
     if not spark.catalog.tableExists(name):
         _create_external(spark, name, uri)
@@ -80,6 +86,7 @@ def run_sql(
     """Run any statement with plain table names resolved in `database`, leaving the session's default as it was.
 
     `values` are bound to `:name` markers as data, never as SQL. `relations` stand for `{name}` in the text.
+    Spark evaluates `current_database()` only when the result is used, so that function gives the session's default.
     """
     with _default_database:
         previous = spark.catalog.currentDatabase()

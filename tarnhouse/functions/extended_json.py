@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tarnhouse.functions import variants
 from tarnhouse.functions.numbers import parse_integer
-from tarnhouse.functions.text import bind, column_named, matches
+from tarnhouse.functions.text import bind, column_named
 from tarnhouse.functions.times import from_epoch_millis, parse_iso_time
 
 # How a `$date` is written.

@@ -21,6 +21,11 @@ def top_name(key: Column) -> Column:
     return F.substring_index(key, "/", 1)
 
 
+def folder_of(key: Column) -> Column:
+    """The key up to and including its last slash; empty without one."""
+    return F.left(key, F.length(key) - F.length(base_name(key)))
+
+
 def extension(key: Column) -> Column:
     """The lower-cased text after the last dot of the base name; null without a dot after its first character."""
     has_extension = F.locate(".", base_name(key), 2) > 0

@@ -16,6 +16,8 @@ DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?"
 GROUPED = r"[+-]?[0-9]{1,3}(?:,[0-9]{3})+(?:\.[0-9]+)?"
 CONTINENTAL_PRICE = r"(?:[0-9]+|[0-9]{1,3}(?:\.[0-9]{3})+)(?:,[0-9]{2})?"
 
+LARGEST_FLOAT = 2.0**128 - 2.0**104
+
 
 def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and digits, if the value fits `data_type`."""
@@ -38,6 +40,24 @@ def parse_continental_price(text: Column) -> Column:
     return F.when(matches(text, CONTINENTAL_PRICE), F.translate(text, ",.", ".").try_cast("decimal(18,2)"))
 
 
+def fits_float(integer: Column) -> Column:
+    """Whether some 32-bit float equals an integer written as text.
+
+    Floats reach 39 digits, one more than a decimal holds, so the nearest float is rebuilt as
+    mantissa * 2^exponent in a high part and a last digit, and its digits are compared with the text.
+    """
+    digits = F.regexp_replace(integer, r"\A[+-]?0*", "")
+    nearest = F.least(digits.try_cast("float").cast("double"), F.lit(LARGEST_FLOAT))
+    exponent = F.greatest(F.floor(F.log2(nearest)) - 24, F.lit(0)).cast("int")
+    mantissa = (nearest / F.pow(2.0, exponent)).cast("decimal(9,0)")
+    powers_of_two = ", ".join(f"struct({2**n // 10}BD AS high, {2**n % 10} AS low)" for n in range(105))
+    power = F.get(F.expr(f"array({powers_of_two})"), exponent)
+    low = (mantissa * power["low"]).cast("bigint")
+    high = mantissa * power["high"] + F.floor(low / 10)
+    is_short = (F.length(integer) <= 7) | (F.length(digits) <= 7)
+    return is_short | (digits == F.concat(high.cast("string"), (low % 10).cast("string")))
+
+
 def exact_total(amount: Column | str) -> Column:
     """The sum of money amounts, in one type however many times it is summed again."""
     return F.sum(amount).cast("decimal(28,2)")

@@ -32,4 +32,5 @@ def is_home_page(url: Column) -> Column:
 
 def resolve(link: Column, page_url: Column) -> Column:
     """A link that starts with a single slash gets the page's scheme, host and port; any other stays as it is."""
-    return F.when(link.rlike(r"\A/(?!/)"), F.concat(F.regexp_extract(page_url, rf"\A{_ORIGIN}", 0), link)).otherwise(link)
+    origin = F.regexp_extract(page_url, rf"\A{_ORIGIN}", 0)
+    return F.when(link.rlike(r"\A/(?!/)"), F.concat(origin, link)).otherwise(link)

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.session import scratch_folder
+from tarnhouse.storage import folders
 from tarnhouse.storage.datasets import Dataset
 from tarnhouse.storage.layouts import LooseObjects, ObjectStore, PackedObjects
+from tarnhouse.storage.objects import list_objects
 from tarnhouse.storage.s3 import S3Credentials
 
+ZONES = ("bronze", "silver", "gold")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -48,6 +55,15 @@ class Lake:
         """The objects in the bronze folder `name`."""
         return (PackedObjects if self.pack_objects else LooseObjects)(self.in_bronze(name))
 
+    def listing(self, zones: Sequence[str] = ZONES) -> DataFrame:
+        """Every object of some zones, as `list_objects` gives it, with its `zone_name`. Missing zones are created."""
+
+        def of_zone(name: str) -> DataFrame:
+            folders.make(self.spark, getattr(self, name))
+            return list_objects(self.spark, getattr(self, name)).withColumn("zone_name", F.lit(name))
+
+        return reduce(DataFrame.union, map(of_zone, zones))
+
     def in_bronze(self, name: str) -> Dataset:
         return Dataset(self.spark, self.bronze, name)
 

@@ -10,19 +10,21 @@ from pyspark.sql import functions as F
 from tarnhouse.session import materialize, materialize_measuring
 
 
-def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 4) -> DataFrame:
+def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 5) -> DataFrame:
     """The fewest edges, as `depth`, from any distinct `node` of `starts` to each node that can be reached.
 
-    `edges` has `source` and `target`. A pass follows several edges from the frontier before it stores
-    anything, then drops the edges into all nodes reached, so the long tail of a search works on little data.
+    `edges` are distinct pairs of `source` and `target`. A pass shuffles them once and follows several from the
+    frontier before it stores anything. It then drops the edges into all nodes reached, so the long tail of a
+    search works on little data. Many edges into one node shrink to one in each task before they are shuffled.
     """
-    found = materialize(starts.select("node", F.lit(0).alias("depth")))
+    found = starts.select("node", F.lit(0).alias("depth"))
     levels, depth = [found], 0
     while True:
         edges = materialize(edges.join(found.selectExpr("node AS target"), "target", "left_anti"))
         frontier, reached = found.where(F.col("depth") == depth).select("node"), []
         for depth in range(depth + 1, depth + 1 + hops_per_pass):
-            followed = edges.join(frontier.selectExpr("node AS source"), "source", "left_semi")
+            # A frontier comes out of `distinct` partitioned as the edges are, so this join moves nothing.
+            followed = edges.join(frontier.toDF("source").hint("shuffle_hash"), "source", "left_semi")
             frontier = followed.selectExpr("target AS node").distinct()
             reached.append(frontier.withColumn("depth", F.lit(depth)))
         nearest = reduce(DataFrame.union, reached).groupBy("node").agg(F.min("depth").alias("depth"))

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import variants
+from tarnhouse.functions.text import column_named
+from tarnhouse.operators.reshape import computed_once
 
 _NO_NODES = "CAST(array() AS array<struct<path: string, value: variant>>)"
 _NO_VALUES = "CAST(array() AS array<struct<path: string, kind: string>>)"
 
 # The kinds of value, in alphabetical order.
 KINDS = ("array", "bigint", "boolean", "double", "string", "struct")
+_MERGED_TYPE = "CASE WHEN kinds = 'bigint,double' THEN 'double' WHEN kinds RLIKE '^$|,' THEN 'string' ELSE kinds END"
+
+MAX_COLUMNS = 2_000
 
 
 def infer_json_schema(documents: DataFrame, name: str = "document") -> DataFrame:
@@ -27,19 +32,44 @@ def infer_json_schema(documents: DataFrame, name: str = "document") -> DataFrame
 
         return F.transform(values, flag)
 
-    walked = documents.select(F.explode(F.array(F.sort_array(_values_within(F.col(name))))).alias("values"))
-    seen = ", ".join(f"IF(any(kind = '{kind}'), '{kind}', NULL)" for kind in KINDS)
-    merged = "CASE WHEN kinds = 'bigint,double' THEN 'double' WHEN kinds RLIKE '^[a-z]+$' THEN kinds ELSE 'string' END"
+    walked = computed_once(documents, "values", F.sort_array(_values_within(F.col(name))))
     return (
         walked.select(F.inline(first_of_each_path(F.col("values"))))
         .groupBy(F.col("path").alias("field_path"))
-        .agg(
-            F.count_if("is_first").alias("n_documents"),
-            F.count("kind").alias("n_values"),
-            F.expr(f"concat_ws(',', {seen}) AS kinds"),
-        )
-        .withColumn("merged_type", F.expr(merged))
+        .agg(F.count_if("is_first").alias("n_documents"), F.count("kind").alias("n_values"), _kinds_seen())
+        .withColumn("merged_type", F.expr(_MERGED_TYPE))
+    )
+
+
+def fields_as_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Replace a variant column of objects with a column for each of their fields, typed from all its values.
+
+    Nested values stay JSON text. Spark does not tell names apart by case, so a name that is taken gets underscores.
+    """
+    members = variants.members(F.col(name))
+    kinds = (
+        rows.select(F.explode(members).alias("field", "value"))
+        .withColumn("kind", variants.column_kind(F.col("value")))
+        .groupBy("field")
+        .agg(_kinds_seen())
     )
+    fields = kinds.selectExpr("field", _MERGED_TYPE).orderBy("field").take(MAX_COLUMNS + 1)
+    if len(fields) > MAX_COLUMNS:
+        raise ValueError(f"Over {MAX_COLUMNS} different field names: they are data, which `object_to_rows` handles.")
+
+    columns = {other.lower(): column_named(other) for other in rows.columns if other != name}
+    for field, kind in fields:
+        free = field or "_"
+        while free.lower() in columns:
+            free += "_"
+        data_type = "string" if kind in ("array", "struct") else kind
+        columns[free.lower()] = F.col(name)[field].cast(data_type).alias(free)
+    return computed_once(rows, name, members).select(*columns.values())
+
+
+def _kinds_seen() -> Column:
+    seen = ", ".join(f"IF(any(kind = '{kind}'), '{kind}', NULL)" for kind in KINDS)
+    return F.expr(f"concat_ws(',', {seen}) AS kinds")
 
 
 def _node(path: Column, value: Column) -> Column:
@@ -57,12 +87,16 @@ def _children(node: Column) -> Column:
     return F.coalesce(_fields(value, F.concat(path, F.lit("."))), items, F.expr(_NO_NODES))
 
 
+def _path_and_kind(node: Column) -> Column:
+    return F.struct(node["path"], variants.column_kind(node["value"]).alias("kind"))
+
+
 def _values_within(document: Column) -> Column:
     """The path and kind of every value in a document, gathered one level at a time within its own row."""
 
     def descend(walk: Column, _: Column) -> Column:
         level = walk["level"]
-        found = F.transform(level, lambda node: F.struct(node["path"], variants.column_kind(node["value"]).alias("kind")))
+        found = F.transform(level, _path_and_kind)
         deeper = F.struct(
             F.flatten(F.transform(level, _children)).alias("level"), F.concat(walk["found"], found).alias("found")
         )

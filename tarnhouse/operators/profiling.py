@@ -49,7 +49,8 @@ def _cell(position: int, field: T.StructField) -> str:
             other = f"to_json({name})"
         case _:
             other = name
-    return f"struct({position} AS position, string({text}) AS text, double({number}) AS number, string({other}) AS other)"
+    values = f"string({text}) AS text, double({number}) AS number, string({other}) AS other"
+    return f"struct({position} AS position, {values})"
 
 
 def estimate_distinct(rows: DataFrame, group: str, total_label: str, **estimates: str) -> DataFrame:

@@ -23,7 +23,8 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns in place. A value that does not fit its new type becomes null and its row stays."""
-    return rows.withColumns({name: column_named(name).try_cast(data_type) for name, data_type in types.items()})
+    casts = {name: column_named(name).try_cast(data_type) for name, data_type in types.items()}
+    return rows.withColumns(casts) if casts else rows
 
 
 def unwrap_field(rows: DataFrame, name: str, field: str) -> DataFrame:

@@ -40,7 +40,7 @@ def describe_text(files: DataFrame) -> DataFrame:
 
 
 def as_line_blocks(files: DataFrame) -> DataFrame:
-    """Add `block_no`, from 0. A large file becomes several rows of whole lines, shuffled so that many tasks share it."""
+    """Add `block_no`, from 0. A large file becomes several rows of whole lines, which many tasks share."""
     is_large = F.octet_length("content") > LARGE_FILE_BYTES
     block = rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_BLOCK}}}+"
     blocks = F.regexp_extract_all(F.col("content").cast("string"), F.lit(block), 0).cast("array<binary>")

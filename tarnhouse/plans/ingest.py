@@ -6,12 +6,12 @@ the same input leads to the same keys, and a source that fails leaves what lande
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from typing import Protocol
+from functools import cached_property, partial, reduce
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import keys, variants
@@ -21,6 +21,14 @@ from tarnhouse.lake import Lake
 from tarnhouse.operators.groups import latest
 from tarnhouse.session import run_together
 from tarnhouse.storage import formats, objects
+from tarnhouse.storage.datasets import Dataset
+
+
+class Landing(NamedTuple):
+    """A row for each item that was `stored`, and how many items the source had."""
+
+    stored: DataFrame
+    n_offered: Column
 
 
 class Source(Protocol):
@@ -29,11 +37,8 @@ class Source(Protocol):
     name: str
     key: str
 
-    def land(self, lake: Lake) -> DataFrame:
-        """Store the source in bronze, and return a row for each item stored."""
-
-    def offered(self) -> DataFrame:
-        """A row for each item that the source has."""
+    def land(self, lake: Lake) -> Landing:
+        """Store the source in bronze."""
 
     def landed(self, lake: Lake) -> DataFrame:
         """A row for each item that is found in bronze."""
@@ -57,8 +62,8 @@ class FileSource:
         listing = objects.list_objects(spark, drop_folder).selectExpr("object_key AS file_path", "modified_at")
         return cls(listing, key, name, drop_folder)
 
-    def land(self, lake: Lake) -> DataFrame:
-        """Returns each `object_key` with the `file_path` that stayed and the `n_sources` that had its name."""
+    def land(self, lake: Lake) -> Landing:
+        """Each stored `object_key` comes with the `file_path` that stayed and the `n_sources` that had its name."""
         named = self.files.withColumn("object_key", keys.base_name(F.col("file_path")))
         has_name = keys.stays_inside(F.col("object_key"))
         chosen = latest(named.where(has_name), ["object_key"], ["modified_at", "file_path"], count_as="n_sources")
@@ -69,10 +74,7 @@ class FileSource:
             return lake.objects(self.key).copy(chosen.withColumn("source_key", F.col("file_path")), self.drop_folder)
 
         report = partial(lake.quarantine(self.name).overwrite, named.where(~has_name).select("file_path"))
-        return run_together(lake.spark, {"store": store, "report": report})["store"]
-
-    def offered(self) -> DataFrame:
-        return self.files
+        return Landing(run_together(lake.spark, {"store": store, "report": report})["store"], _count_of(self.files))
 
     def landed(self, lake: Lake) -> DataFrame:
         return lake.objects(self.key).listing()
@@ -96,8 +98,8 @@ class PageSource:
     def stored_text(self, body: Column) -> Column:
         return body
 
-    def land(self, lake: Lake) -> DataFrame:
-        """Returns each `object_key` with the `response_id` that landed."""
+    def land(self, lake: Lake) -> Landing:
+        """Each stored `object_key` comes with the `response_id` that landed."""
         is_answered = F.expr("http_status <=> 200")
         succeeded = is_answered & self.is_valid(F.col("body"))
         failure = F.when(is_answered, "invalid_body").otherwise("bad_status").alias("failure")
@@ -111,10 +113,8 @@ class PageSource:
             "store": partial(lake.objects(self.key).put, stored),
             "report": partial(lake.quarantine(self.name).overwrite, failures.distinct()),
         }
-        return run_together(lake.spark, steps)["store"]
-
-    def offered(self) -> DataFrame:
-        return self.responses.select("object_key").distinct()
+        requested = self.responses.select("object_key").distinct()
+        return Landing(run_together(lake.spark, steps)["store"], _count_of(requested))
 
     def landed(self, lake: Lake) -> DataFrame:
         return lake.objects(self.key).listing()
@@ -143,12 +143,9 @@ class SqlSource:
     key: str
     name: str = "sql"
 
-    def land(self, lake: Lake) -> DataFrame:
-        lake.in_bronze(self.key).replace_with(partial(formats.write_csv, self.rows))
-        return self.landed(lake)
-
-    def offered(self) -> DataFrame:
-        return self.rows
+    def land(self, lake: Lake) -> Landing:
+        n_rows = _export(self.rows, formats.write_csv, lake.in_bronze(self.key))
+        return Landing(self.landed(lake), n_rows)
 
     def landed(self, lake: Lake) -> DataFrame:
         return formats.read_written_csv(lake.spark, lake.in_bronze(self.key).uri, self.rows.schema)
@@ -167,27 +164,47 @@ class CollectionSource:
         """A collection that is held as typed rows, with the object id in `_id`."""
         return cls(rows.select(to_extended_json(rows.schema).alias("document")), key, name)
 
-    def land(self, lake: Lake) -> DataFrame:
-        lake.in_bronze(self.key).replace_with(self.documents.select("document").write.text)
-        return self.landed(lake)
-
-    def offered(self) -> DataFrame:
-        return self.documents
+    def land(self, lake: Lake) -> Landing:
+        n_documents = _export(self.documents.select("document"), formats.write_lines, lake.in_bronze(self.key))
+        return Landing(self.landed(lake), n_documents)
 
     def landed(self, lake: Lake) -> DataFrame:
         return lake.spark.read.text(lake.in_bronze(self.key).uri)
 
 
+@dataclass(frozen=True)
+class DeferredSource:
+    """A source that is only opened when it lands, so that one that cannot be reached fails on its own."""
+
+    key: str
+    open: Callable[[], Source]
+
+    @property
+    def name(self) -> str:
+        return self.key
+
+    def land(self, lake: Lake) -> Landing:
+        return self._opened.land(lake)
+
+    def landed(self, lake: Lake) -> DataFrame:
+        return self._opened.landed(lake)
+
+    @cached_property
+    def _opened(self) -> Source:
+        return self.open()
+
+
 def ingest_all(lake: Lake, sources: Sequence[Source]) -> DataFrame:
     """Land all sources side by side, and return per `source` its `n_offered` and the `n_landed` found in bronze.
 
     A source that fails does not stop the others; its error is raised, under its name, once they have ended.
     """
     check_distinct(sources)
+    if not sources:
+        raise ValueError("There is no source to land.")
 
     def land_and_count(source: Source) -> DataFrame:
-        source.land(lake)
-        n_offered = source.offered().select(F.count("*")).scalar()
+        n_offered = source.land(lake).n_offered
         landed = source.landed(lake).agg(F.count("*").alias("n_landed"))
         return landed.select(F.lit(source.name).alias("source"), n_offered.alias("n_offered"), "n_landed")
 
@@ -199,3 +216,14 @@ def check_distinct(sources: Sequence[Source]) -> None:
     """Refuse sources that would share a bronze folder or a report."""
     if not len(sources) == len({source.key for source in sources}) == len({source.name for source in sources}):
         raise ValueError("Every source needs a name and a bronze key of its own.")
+
+
+def _count_of(rows: DataFrame) -> Column:
+    return rows.select(F.count("*")).scalar()
+
+
+def _export(rows: DataFrame, write: Callable[[DataFrame, str], None], target: Dataset) -> Column:
+    """Replace `target` with `rows` and count them on the way, so that a live source is read only once."""
+    counter = Observation()
+    target.replace_with(partial(write, rows.observe(counter, F.count("*").alias("n_rows"))))
+    return F.lit(counter.get["n_rows"]).cast("bigint")

@@ -1,7 +1,7 @@
 """Upkeep of gold datasets: merging change logs, replacing partitions and compacting small files.
 
-Each job leaves the earlier rows readable until the new ones are complete, and then makes a registered
-table see the new files.
+Each job rewrites only the files that it must, leaves the earlier rows readable until the new ones are complete,
+and then makes a registered table see the new files.
 """
 
 from __future__ import annotations
@@ -11,17 +11,21 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.catalog.tables import qualified, register_table, table_name_for
 from tarnhouse.functions import keys
 from tarnhouse.lake import Lake
 from tarnhouse.operators.changes import apply_changes
 from tarnhouse.storage.datasets import Dataset
-from tarnhouse.storage.folders import Usage
+from tarnhouse.storage.folders import Usage, literal_path
 from tarnhouse.storage.objects import list_objects
 
 TARGET_FILE_BYTES = 128 << 20
 
+# A pass of compaction is planned from the names of at most this many files. Further passes take the rest.
+FILES_PER_PASS = 100_000
+
 
 class Compaction(NamedTuple):
     before: Usage
@@ -29,14 +33,13 @@ class Compaction(NamedTuple):
 
 
 def merge_changes(lake: Lake, name: str, changes: DataFrame, key: str, version: str) -> DataFrame:
-    """Bring a gold dataset up to date from a change log, as `apply_changes` describes, and return it as stored.
-
-    Only the files that hold a changed key are rewritten.
-    """
+    """Bring a gold dataset up to date from a change log, as `apply_changes` describes, and return it as stored."""
     dataset = lake.in_gold(name)
     dataset.recover()
-    schema = dataset.read().schema
-    dataset.update(changes.select(key).distinct(), lambda stored: apply_changes(stored, changes, key, version), schema)
+    # The log's types count, since those of partition columns are otherwise guessed from folder names.
+    stored, partition_by = dataset.read().schema, dataset.partition_columns()
+    schema = StructType([changes.schema[field.name] if field.name in partition_by else field for field in stored])
+    dataset.update(changes.select(key).distinct(), lambda rows: apply_changes(rows, changes, key, version), schema)
     _show_to_catalog(lake, dataset)
     return dataset.read(schema)
 
@@ -49,33 +52,52 @@ def replace_partitions(lake: Lake, name: str, delivery: DataFrame, column: str)
 
 
 def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Rewrite a gold dataset toward files of `target_bytes` if its files average less than a quarter of that.
+    """Merge the files of a gold dataset that are below a quarter of `target_bytes`, and leave the others.
 
-    Small files are mostly overhead, so the rewritten data may be far smaller than estimated; it is then
-    rewritten again. Without partitions the files are merged where they lie, with no shuffle.
+    Small files are mostly overhead, so merged ones may still be small; the next pass merges them again.
+    Without partitions this takes no shuffle. With them, Spark's advisory partition size sets the file size.
     """
     dataset = lake.in_gold(name)
     dataset.recover()
-    partition_by = dataset.partition_columns()
-    before, n_folders = _data_files(dataset)
-    now = before
-    while now.n_files > n_folders + 4 * now.n_bytes // target_bytes:
-        rows = dataset.read()
-        dataset.overwrite(rows if partition_by else rows.coalesce(math.ceil(now.n_bytes / target_bytes)), partition_by)
-        previous, (now, _) = now, _data_files(dataset)
+    files = _data_files(dataset)
+    before = now = _usage(files)
+    while now.n_files > 1 and (small := _mergeable(files, target_bytes // 4).take(FILES_PER_PASS)):
+        paths = [file.object_key for file in small]
+        rows = _read_unchanged(dataset, paths)
+        if not dataset.partition_columns():
+            rows = rows.coalesce(math.ceil(sum(file.size_bytes for file in small) / target_bytes))
+        dataset.replace_files(paths, rows)
+        files = _data_files(dataset)
+        previous, now = now, _usage(files)
         if now.n_files >= previous.n_files:
             break
     _show_to_catalog(lake, dataset)
     return Compaction(before, now)
 
 
-def _data_files(dataset: Dataset) -> tuple[Usage, int]:
-    """The number and size of a dataset's data files, and the number of folders that they lie in."""
+def _data_files(dataset: Dataset) -> DataFrame:
     key = F.col("object_key")
     files = list_objects(dataset.spark, dataset.uri).where(key.endswith(".parquet") & ~keys.is_hidden(key))
-    folder = F.regexp_extract(key, r"(?s)\A.*/", 0)
-    n_files, n_bytes, n_folders = files.agg(F.count("*"), F.sum("size_bytes"), F.count_distinct(folder)).first()
-    return Usage(n_files, n_bytes or 0), n_folders
+    return files.withColumn("folder", keys.folder_of(key))
+
+
+def _usage(files: DataFrame) -> Usage:
+    return Usage(*files.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first())
+
+
+def _mergeable(files: DataFrame, small_bytes: int) -> DataFrame:
+    """The small files that share their folder with another, folder by folder."""
+    small = files.where(F.col("size_bytes") < small_bytes)
+    crowded = small.groupBy("folder").count().where("count > 1")
+    return small.join(crowded, "folder", "left_semi").orderBy("object_key")
+
+
+def _read_unchanged(dataset: Dataset, paths: list[str]) -> DataFrame:
+    """Every column that any of the files has, with partition values as text so that `007` stays `007`."""
+    reader = dataset.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+    in_files = reader.parquet(*(literal_path(f"{dataset.uri}/{path}") for path in paths)).schema
+    in_folders = (StructField(name, StringType()) for name in dataset.partition_columns())
+    return dataset.read_paths(paths, StructType([*in_files, *in_folders]))
 
 
 def _show_to_catalog(lake: Lake, dataset: Dataset) -> None:

@@ -18,7 +18,7 @@ from tarnhouse.lake import Lake
 from tarnhouse.operators.reshape import with_json
 from tarnhouse.operators.text_files import record_lines, with_csv_fields
 from tarnhouse.plans.ingest import ApiSource, FileSource
-from tarnhouse.session import run_together
+from tarnhouse.session import materialize, run_together
 from tarnhouse.storage import folders, formats
 from tarnhouse.subjects import colors, enterprises, rates
 
@@ -81,6 +81,14 @@ def promote_all(lake: Lake, promotions: Mapping[str, Promotion] = STANDARD_PROMO
     return run_together(lake.spark, {name: partial(promote, lake, name, build) for name, build in promotions.items()})
 
 
+def screen_api_responses(lake: Lake, responses: DataFrame, name: str = "api_payloads") -> DataFrame:
+    """The verdict on each distinct response. Those that promotion could not use are quarantined with their bodies."""
+    judged = rates.with_verdicts(responses).withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
+    judged = materialize(judged.distinct())
+    lake.quarantine(name).overwrite(judged.where("verdict <> 'ok'"))
+    return judged.select("response_id", "verdict", "n_entries", "n_bad")
+
+
 def clean_into_silver(lake: Lake, files: DataFrame, dataset: str = "enterprise_records") -> None:
     """Store the usable records of the current enterprise files in silver, and the others in quarantine."""
     cleaned = enterprises.clean_records(enterprises.current_records(files))

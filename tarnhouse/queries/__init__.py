@@ -1 +1,24 @@
-"""Ready-made runs of the lake's jobs. Each takes a session and a folder of source tables and returns a DataFrame."""
+"""Ready-made queries. Each takes a session and `sf_dir`, a folder of source tables, and returns a DataFrame.
+
+Those that land or promote data do so in a scratch lake of their own, so they are safe to try at any time.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("ingest", "promote", "files", "documents", "web", "catalog", "research", "streams", "sql")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of every topic."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in inspect.getmembers(import_module(f"{__name__}.{topic}"), inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }

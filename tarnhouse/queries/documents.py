@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.lake import Lake
 from tarnhouse.operators import json_schema
+from tarnhouse.plans import promote
 from tarnhouse.queries import inputs
 from tarnhouse.sources.tables import load_for_parsing, load_table
 from tarnhouse.subjects import colors, rates
@@ -21,9 +22,7 @@ def _dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_api_payloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The verdict on each API response. Those that promotion could not use are quarantined with their bodies."""
-    judged = rates.with_verdicts(_api_responses(spark, sf_dir))
-    Lake.scratch(spark).quarantine("api_payloads").overwrite(judged.where("verdict <> 'ok'").distinct())
-    return judged.select("response_id", "verdict", "n_entries", "n_bad").distinct()
+    return promote.screen_api_responses(Lake.scratch(spark), _api_responses(spark, sf_dir))
 
 
 def read_json_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

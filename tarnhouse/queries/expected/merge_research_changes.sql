@@ -5,6 +5,8 @@ WITH candidates AS (
 ),
 winners AS (
     SELECT * FROM candidates
-    QUALIFY row_number() OVER (PARTITION BY research_id ORDER BY updated_at DESC NULLS LAST, change_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY research_id ORDER BY updated_at DESC NULLS LAST, change_id DESC NULLS LAST
+    ) = 1
 )
 SELECT * EXCLUDE (change_id, is_deleted) FROM winners WHERE NOT is_deleted

@@ -6,7 +6,10 @@ WITH schemas AS (
 ),
 in_files AS (
     SELECT dataset, col_name, min(col_no)::INTEGER AS file_no, arg_min_null(spark_type, col_no) AS file_type
-    FROM (SELECT dataset, generate_subscripts(footer_columns, 1) AS col_no, unnest(footer_columns, recursive := true) FROM schemas)
+    FROM (
+        SELECT dataset, generate_subscripts(footer_columns, 1) AS col_no, unnest(footer_columns, recursive := true)
+        FROM schemas
+    )
     WHERE col_name IS NOT NULL AND dataset IN (SELECT dataset FROM catalog_columns)
     GROUP BY ALL
 ),

@@ -1,5 +1,9 @@
 WITH listed AS (
-    SELECT oid, swatch.finish AS finish, lower(trim(unnest(tag_list), ' ')) AS tag, generate_subscripts(tag_list, 1) AS place
+    SELECT
+        oid,
+        swatch.finish AS finish,
+        lower(trim(unnest(tag_list), ' ')) AS tag,
+        generate_subscripts(tag_list, 1) AS place
     FROM colors
 ),
 tagged AS (

@@ -1,7 +1,8 @@
 -- Division goes through whole cents because DuckDB divides decimals as doubles.
 SELECT
     research_id,
-    (sign(cents) * sign(staff) * ((2 * abs(cents) + abs(staff)) // (2 * abs(nullif(staff, 0)::BIGINT))) * 0.01)::DECIMAL(18, 2)
+    (sign(cents) * sign(staff)
+        * ((2 * abs(cents) + abs(staff)) // (2 * abs(nullif(staff, 0)::BIGINT))) * 0.01)::DECIMAL(18, 2)
         AS spend_per_head,
     ((cents - (cents % 100000 + 100000) % 100000) // 100000)::BIGINT AS thousands,
     abs(spend) AS abs_spend,

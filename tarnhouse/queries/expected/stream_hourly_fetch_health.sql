@@ -1,5 +1,6 @@
 WITH responses AS (
-    SELECT DISTINCT *, string_split(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1), '@')[-1] AS host_and_port
+    SELECT DISTINCT
+        *, string_split(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1), '@')[-1] AS host_and_port
     FROM page_responses
 )
 SELECT

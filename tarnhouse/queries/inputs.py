@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.lake import Lake
 from tarnhouse.plans import promote
 from tarnhouse.plans.ingest import ApiSource, CollectionSource, FileSource, PageSource, Source, SqlSource
 from tarnhouse.sources.tables import load_for_parsing, load_table
@@ -37,21 +38,17 @@ def page_source(spark: SparkSession, sf_dir: str) -> PageSource:
 
 
 def api_source(spark: SparkSession, sf_dir: str) -> ApiSource:
-    return ApiSource(load_table(spark, sf_dir, "api_responses"))
+    return ApiSource(load_for_parsing(spark, sf_dir, "api_responses"))
 
 
 def collection_source(spark: SparkSession, sf_dir: str) -> CollectionSource:
     return CollectionSource.from_rows(color_documents(spark, sf_dir), promote.COLOR_EXPORT)
 
 
-def dump_source(spark: SparkSession, sf_dir: str) -> FileSource:
-    """The earlier exports of the collection, as files to land."""
-    dumps = load_table(spark, sf_dir, "color_dumps").selectExpr(
-        "replace(replace(object_key, '%', '%25'), '/', '%2F') AS file_path",
-        "dumped_at AS modified_at",
-        "binary(dump_json) AS content",
-    )
-    return FileSource(dumps, promote.COLOR_DUMPS, name="dump")
+def store_dumps(lake: Lake, sf_dir: str) -> None:
+    """Put the earlier exports of the collection into bronze."""
+    dumps = load_for_parsing(lake.spark, sf_dir, "color_dumps")
+    lake.objects(promote.COLOR_DUMPS).put(dumps.selectExpr("object_key", "binary(dump_json) AS content"))
 
 
 def all_sources(spark: SparkSession, sf_dir: str) -> list[Source]:

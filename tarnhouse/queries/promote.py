@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.catalog.tables import run_sql
 from tarnhouse.lake import Lake
+from tarnhouse.operators.comparison import compare_copy
 from tarnhouse.operators.reshape import cast_columns
-from tarnhouse.plans import maintain, promote
+from tarnhouse.plans import inferred, maintain, promote
 from tarnhouse.plans.ingest import Source
 from tarnhouse.plans.refresh import refresh
 from tarnhouse.queries import inputs
@@ -30,27 +31,44 @@ RESEARCH_TYPES = {
 
 
 def _land_and_promote(spark: SparkSession, source: Source, dataset: str, promotion: promote.Promotion) -> DataFrame:
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, pack_objects=True)
     source.land(lake)
     return promote.promote(lake, dataset, promotion)
 
 
+def _gold_research(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _land_and_promote(spark, inputs.sql_source(spark, sf_dir), "research", promote.research_projects)
+
+
 def promote_annual_enterprise(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the landed enterprise files, with Value as a float or null."""
-    gold = _land_and_promote(spark, inputs.file_source(spark, sf_dir), "annual_enterprise_2021", promote.enterprise_figures)
+    files = inputs.file_source(spark, sf_dir)
+    gold = _land_and_promote(spark, files, "annual_enterprise_2021", promote.enterprise_figures)
     return gold.toDF(*(name.lower() for name in gold.columns))
 
 
 def promote_research(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the landed research extract, typed from its text."""
-    gold = _land_and_promote(spark, inputs.sql_source(spark, sf_dir), "research", promote.research_projects)
-    return cast_columns(gold, RESEARCH_TYPES)
+    return cast_columns(_gold_research(spark, sf_dir), RESEARCH_TYPES)
+
+
+def audit_research_copy(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per column of the research table, how many values the way through CSV into gold kept, lost or changed."""
+    audit = compare_copy(load_table(spark, sf_dir, "research"), _gold_research(spark, sf_dir), "research_id")
+    return audit.drop("source_type", "copy_type")
 
 
 def promote_colors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The plain id, name and value of every document in the landed collection dumps."""
-    gold = _land_and_promote(spark, inputs.dump_source(spark, sf_dir), "cores", promote.dumped_colors)
-    return gold.select("_id", "color", "value")
+    lake = Lake.scratch(spark, pack_objects=True)
+    inputs.store_dumps(lake, sf_dir)
+    return promote.promote(lake, "cores", promote.dumped_colors).select("_id", "color", "value")
+
+
+def promote_inferred_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exported colours in gold, with nested columns inferred from the documents and the id as plain text."""
+    source = inputs.collection_source(spark, sf_dir)
+    return _land_and_promote(spark, source, "color_documents", inferred.from_collection(source.key))
 
 
 def promote_api_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,6 +76,12 @@ def promote_api_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _land_and_promote(spark, inputs.api_source(spark, sf_dir), "api_json", promote.api_rates)
 
 
+def promote_inferred_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every currency entry with its name, and with a column for each field that the API has been found to send."""
+    source = inputs.api_source(spark, sf_dir)
+    return _land_and_promote(spark, source, "rates", inferred.from_keyed_records(source.key, "$.bpi", "entry_key"))
+
+
 def promote_via_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the enterprise records into silver; from there, one exact figure per firm, year and variable."""
     lake = Lake.scratch(spark)
@@ -67,7 +91,7 @@ def promote_via_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refresh_lake_and_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest, promote and crawl everything; then, in SQL, reported research outlay beside project spend per year."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, pack_objects=True)
     refresh(lake, inputs.all_sources(spark, sf_dir))
     return run_sql(spark, lake.database, statement("outlay_beside_spend"))
 

@@ -33,7 +33,8 @@ def _answer(spark: SparkSession, sf_dir: str, question: str, *names: str, **valu
     return tables.run_sql(spark, mount(spark, sf_dir, *names), statement(question), values)
 
 
-def _lake_with_copy(spark: SparkSession, sf_dir: str, name: str) -> Lake:
+def lake_with_copy(spark: SparkSession, sf_dir: str, name: str) -> Lake:
+    """A scratch lake whose gold zone holds a registered copy of one source table."""
     lake = Lake.scratch(spark)
     lake.in_gold(name).overwrite(load_table(spark, sf_dir, name))
     tables.attach(spark, lake.database, lake.gold, {name: lake.in_gold(name).uri})
@@ -48,7 +49,7 @@ def run_sql(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def insert_into_external(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append changed projects to an external gold table through SQL; the table's totals per stage afterwards."""
-    lake = _lake_with_copy(spark, sf_dir, "research")
+    lake = lake_with_copy(spark, sf_dir, "research")
     tables.register_table(spark, lake.database, "research_changes", table_uri(sf_dir, "research_changes"))
     tables.run_sql(spark, lake.database, statement("append_changed_projects"))
     return tables.run_sql(spark, lake.database, statement("stage_totals"))
@@ -62,11 +63,17 @@ def create_table_as(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def attach_namespace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue per nation and year, from orders in gold and sample tables mounted as a second database."""
-    lake = _lake_with_copy(spark, sf_dir, "orders")
+    lake = lake_with_copy(spark, sf_dir, "orders")
     mounted = mount(spark, sf_dir, "lineitem", "customer", "nation", "region", prefix="tpch")
     return tables.run_sql(spark, lake.database, statement("revenue_by_nation"), {"mounted": mounted})
 
 
+def retail_sales_by_segment(lake: Lake, retail_folder: str) -> DataFrame:
+    """Mount the TPC-DS tables of a folder beside the lake; their store sales for each of its customer segments."""
+    mounted = mount(lake.spark, retail_folder, "store_sales", "date_dim", "item", prefix="tpcds")
+    return tables.run_sql(lake.spark, lake.database, statement("category_sales_by_segment"), {"mounted": mounted})
+
+
 def sql_views_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Define a view over two tables; every column of the three as the catalog lists it, with their row counts."""
     database = mount(spark, sf_dir, "research", "firms")
@@ -123,7 +130,7 @@ def sql_grouping_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sql_window_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each project's position, rank, dense rank and quartile by spend within its firm."""
     database = mount(spark, sf_dir, "research")
-    projects = spark.table(tables.qualified(database, "research")).where("firm_id IS NOT NULL AND spend IS NOT NULL")
+    projects = spark.table(tables.qualified(database, "research")).dropna(subset=["firm_id", "spend"])
     sliced = with_slices(projects, ["firm_id", -F.col("spend"), "research_id"])
     return tables.run_sql(spark, database, statement("spend_ranks"), projects=sliced)
 
@@ -131,7 +138,7 @@ def sql_window_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sql_window_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each project with its neighbours in time, and its firm's running spend and spend over 90 days."""
     database = mount(spark, sf_dir, "research")
-    projects = spark.table(tables.qualified(database, "research")).where("firm_id IS NOT NULL AND started_on IS NOT NULL")
+    projects = spark.table(tables.qualified(database, "research")).dropna(subset=["firm_id", "started_on"])
     sliced = with_slices(projects, ["firm_id", "started_on", "research_id"])
     return tables.run_sql(spark, database, statement("spend_over_time"), projects=sliced)
 

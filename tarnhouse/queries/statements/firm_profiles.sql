@@ -16,5 +16,6 @@ SELECT
     IF(schema_of_variant(site_value) = 'STRING', string(site_value), NULL) AS site,
     array_size(markets) AS n_markets,
     IF(schema_of_variant(get(markets, 0)) = 'STRING', string(get(markets, 0)), NULL) AS first_market,
-    to_json(struct(firm_id AS id, listed AS listed, n_markets AS markets), map('ignoreNullFields', 'false')) AS summary_json
+    to_json(struct(firm_id AS id, listed AS listed, n_markets AS markets), map('ignoreNullFields', 'false'))
+        AS summary_json
 FROM fields

@@ -6,7 +6,12 @@ WITH per_order AS (
     GROUP BY l_orderkey
 ),
 per_customer AS (
-    SELECT o_custkey, year(o_orderdate) AS order_year, count(*) AS n_orders, sum(n_lines) AS n_lines, sum(revenue) AS revenue
+    SELECT
+        o_custkey,
+        year(o_orderdate) AS order_year,
+        count(*) AS n_orders,
+        sum(n_lines) AS n_lines,
+        sum(revenue) AS revenue
     FROM per_order JOIN orders ON l_orderkey = o_orderkey
     GROUP BY ALL
 )

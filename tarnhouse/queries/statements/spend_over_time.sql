@@ -11,9 +11,11 @@ surroundings AS (
         lag(last_spend) OVER by_day AS spend_before,
         lead(started_on) OVER by_day AS start_after,
         (sum(total) OVER by_day) - total AS total_before,
-        sum(total) OVER (PARTITION BY firm_id ORDER BY started_on RANGE BETWEEN 89 PRECEDING AND CURRENT ROW) AS total_90d
+        sum(total) OVER last_90_days AS total_90d
     FROM days
-    WINDOW by_day AS (PARTITION BY firm_id ORDER BY started_on, slice)
+    WINDOW
+        by_day AS (PARTITION BY firm_id ORDER BY started_on, slice),
+        last_90_days AS (PARTITION BY firm_id ORDER BY started_on RANGE BETWEEN 89 PRECEDING AND CURRENT ROW)
 )
 SELECT
     research_id,

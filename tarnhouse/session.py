@@ -21,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One application is one tenant. Sharing a class loader lets streams and loops reuse the code they compiled.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -29,9 +30,9 @@ SESSION_DEFAULTS = {
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the lake's defaults; `options` are Spark settings that take precedence."""
-    settings = {**SESSION_DEFAULTS, **(options or {})}
-    return SparkSession.builder.appName("tarnhouse").config(map=settings).getOrCreate()
+    """The running session, or a new one with the lake's defaults. Spark settings in `options` take precedence."""
+    defaults = {} if SparkSession.getActiveSession() else {"spark.app.name": "tarnhouse", **SESSION_DEFAULTS}
+    return SparkSession.builder.config(map={**defaults, **(options or {})}).getOrCreate()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -50,13 +51,17 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tarnhouse-"))
+        context.setCheckpointDir(configured or _new_folder(spark, f"file:{tempfile.gettempdir()}", "tarnhouse"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, uniquely named folder in shared storage that lasts until the application exits."""
-    return folders.make_temporary(spark, shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return _new_folder(spark, shared_folder(spark), purpose)
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    return folders.make_temporary(spark, parent, f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

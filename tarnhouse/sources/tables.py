@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.storage import folders
 
-# Below the first size a table is not worth a shuffle; above the second, per core, its files split by themselves.
-_SPREAD_FROM_BYTES = 256 << 10
+# The least compressed text that is worth a task of its own, and the size at which Spark splits files by itself.
+_LEAST_TASK_BYTES = 64 << 10
 _SPLIT_BYTES = 128 << 20
 
 
@@ -21,8 +23,12 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def load_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table whose rows take much work each, spread over all cores if its files are too few to do that."""
-    rows, cores = load_table(spark, folder, name), spark.sparkContext.defaultParallelism
-    stored = folders.usage(spark, table_uri(folder, name))
-    if stored.n_files < cores and _SPREAD_FROM_BYTES < stored.n_bytes < cores * _SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    rows, stored = load_table(spark, folder, name), folders.usage(spark, table_uri(folder, name))
+    n_tasks = parsing_tasks(spark, stored.n_bytes)
+    return rows.repartition(n_tasks) if max(stored.n_files, stored.n_bytes / _SPLIT_BYTES + 1) < n_tasks else rows
+
+
+def parsing_tasks(spark: SparkSession, n_bytes: float) -> int:
+    """How many tasks should share the parsing of `n_bytes` of compressed text."""
+    worth_a_core = min(spark.sparkContext.defaultParallelism, int(n_bytes // _LEAST_TASK_BYTES))
+    return max(1, worth_a_core, math.ceil(n_bytes / _SPLIT_BYTES))

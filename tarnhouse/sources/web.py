@@ -23,9 +23,9 @@ from tarnhouse.session import materialize, task_count
 PASSING_FAILURES = frozenset({408, 425, 429, 500, 502, 503, 504})
 
 _REQUESTS_PER_BATCH = 256
-_OUTCOME = (
-    "url string, object_key string, fetched_at timestamp_ntz, http_status int, body string, n_attempts int, error string"
-)
+_OUTCOME = """
+    url string, object_key string, fetched_at timestamp_ntz, http_status int, body string, n_attempts int, error string
+"""
 _ARROW_OUTCOME = pa.schema(
     {
         "url": pa.string(),

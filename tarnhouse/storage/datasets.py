@@ -1,4 +1,4 @@
-"""Datasets: plain folders of data files that are changed without ever being left half written.
+"""Datasets: plain folders of data files, changed in a way that no stop can lose rows.
 
 Spark's own overwrite empties the target before it writes, so a failed job loses the old rows and a job
 cannot read what it replaces. Here new files are written to `_staging` beside the dataset, marked ready,
@@ -22,11 +22,14 @@ from pyspark.sql.types import StructType
 
 from tarnhouse.storage import folders
 
-# Markers that declare a staged write complete. The second lists the files or partitions that the write displaces.
-WHOLE_READY = "_WHOLE_READY"
-PART_READY = "_PART_READY"
+# The folders of a zone that hold unfinished writes and displaced files.
+STAGING, HISTORY = "_staging", "_history"
 
-# The names that table readers do not skip.
+# The marker of a complete write, which lists the paths it displaces, and its name once those are out of the way.
+_READY, _CLEARED = "ready", "cleared"
+_EVERYTHING = ""
+
+# The names that table readers do not skip, as a glob.
 _DATA = "{[!._]*,_*=*}"
 
 
@@ -71,7 +74,8 @@ class Dataset:
 
     def read_partitions(self, column: str, values: Iterable[object], schema: StructType | str) -> DataFrame:
         """The rows of some integer or date partitions, found without listing the files of the others."""
-        return self.read_paths(self._entries(self.uri) & {f"{column}={value}" for value in values}, schema)
+        wanted = (f"{column}={value}" for value in values)
+        return self.read_paths([path for path in wanted if self._holds(path)], schema)
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the dataset with `rows` as Parquet, and return them as read from their new files."""
@@ -80,20 +84,25 @@ class Dataset:
 
     def replace_with(self, write: Callable[[str], None]) -> None:
         """Replace the dataset with whatever `write` puts into the folder that it is given."""
-        self._commit_whole(self._stage(write))
+        self._commit(self._stage(write), displaced=[_EVERYTHING])
 
     def overwrite_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions that `rows` fall into and leave the others untouched."""
-        staged = self._stage(partial(_write_parquet, rows, [column]))
-        self._commit(staged, displaced=self._entries(staged) & self._entries(self.uri))
+        """Replace the partitions of `column`, the outermost, that `rows` fall into and leave the others untouched."""
+        self.recover()
+        partition_by = self.partition_columns() if self._n_entries() else [column]
+        if partition_by[:1] != [column]:
+            raise ValueError(f"{self.uri} is not partitioned by {column}.")
+        change = self._stage(partial(_write_parquet, rows, partition_by))
+        delivered = (name for name in folders.children(self.spark, f"{change}/files") if "=" in name)
+        self._commit(change, displaced=list(filter(self._holds, delivered)))
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add `rows` as new files. Spark's own append would also commit what a killed job left in the folder."""
-        self._commit(self._stage(partial(_write_parquet, rows, partition_by)), displaced=set())
+        self._commit(self._stage(partial(_write_parquet, rows, partition_by)), displaced=[])
 
     def replace_files(self, paths: Collection[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some data files, named relative to the dataset."""
-        self._commit(self._stage(partial(_write_parquet, rows, self.partition_columns())), displaced=set(paths))
+        self._commit(self._stage(partial(_write_parquet, rows, self.partition_columns())), displaced=paths)
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], schema: StructType | str) -> None:
         """Rewrite only the files in which some row has the values of a row of `keys`.
@@ -107,32 +116,32 @@ class Dataset:
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that have the values of a row of `keys`."""
-
-        def change(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-
-        self.update(keys, change, rows.schema)
+        self.update(keys, lambda stored: rows.unionByName(stored.join(keys, keys.columns, "left_anti")), rows.schema)
 
     def recover(self) -> None:
         """Finish any change that was fully written but stopped while being renamed into place.
 
         Every change does this first. A job that reads the dataset in order to rewrite it calls it before reading.
         """
-        staging = self._beside("_staging")
-        for change in folders.children(self.spark, staging):
-            self._install(f"{staging}/{change}")
+        for change in self._folders_in(STAGING):
+            self._install(change)
 
     def history(self) -> list[str]:
-        """The folders that hold what each change displaced, oldest first."""
-        kept = self._beside("_history")
-        return [f"{kept}/{change}" for change in folders.children(self.spark, kept)]
+        """A folder for each change with what it displaced, oldest first."""
+        return self._folders_in(HISTORY)
+
+    def _folders_in(self, area: str) -> list[str]:
+        parent = f"{self.zone.rstrip('/')}/{area}/{self.name}"
+        return [f"{parent}/{name}" for name in folders.children(self.spark, parent)]
 
-    def _beside(self, area: str) -> str:
-        return f"{self.zone.rstrip('/')}/{area}/{self.name}"
+    def _new_folder_in(self, area: str) -> str:
+        return f"{self.zone.rstrip('/')}/{area}/{self.name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
-    def _entries(self, folder: str) -> set[str]:
-        """The data files and partition folders directly inside a folder."""
-        return {name for name in folders.children(self.spark, folder) if name[0] not in "._" or "=" in name}
+    def _holds(self, path: str) -> bool:
+        return folders.exists(self.spark, f"{self.uri}/{path}")
+
+    def _n_entries(self) -> int:
+        return folders.count_children_like(self.spark, self.uri, _DATA)
 
     def _files_holding(self, keys: DataFrame, schema: StructType | str) -> list[str]:
         path = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_columns()))
@@ -141,42 +150,32 @@ class Dataset:
 
     def _stage(self, write: Callable[[str], None]) -> str:
         self.recover()
-        staged = f"{self._beside('_staging')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        write(staged)
-        return staged
-
-    def _commit_whole(self, staged: str) -> None:
-        folders.mark(self.spark, f"{staged}/{WHOLE_READY}")
-        self._install(staged)
-
-    def _commit(self, staged: str, displaced: set[str]) -> None:
-        # Where nothing stays, two renames of whole folders do instead of one for each file.
-        if sum("/" not in path for path in displaced) == folders.count_children_like(self.spark, self.uri, _DATA):
-            return self._commit_whole(staged)
-        folders.write_note(self.spark, f"{staged}/{PART_READY}", json.dumps(sorted(displaced)))
-        self._install(staged)
-
-    def _install(self, staged: str) -> None:
-        """Move a staged write into place if it is marked ready. Any step may be repeated after a stop."""
-        kept = f"{self._beside('_history')}/{staged.rpartition('/')[2]}"
-        if folders.exists(self.spark, f"{staged}/{WHOLE_READY}"):
-            if self.exists():
-                folders.move(self.spark, self.uri, kept)
-            folders.move(self.spark, staged, self.uri)
-        elif folders.exists(self.spark, f"{staged}/{PART_READY}"):
-            for path in json.loads(folders.read_note(self.spark, f"{staged}/{PART_READY}")):
-                if not folders.exists(self.spark, f"{kept}/{path}"):
-                    folders.move(self.spark, f"{self.uri}/{path}", f"{kept}/{path}")
-            self._move_entries(staged, self.uri)
-            folders.move(self.spark, staged, f"{kept}/_markers")
-
-    def _move_entries(self, source: str, target: str) -> None:
-        present = self._entries(target)
-        for name in sorted(self._entries(source)):
-            if name not in present:
-                folders.move(self.spark, f"{source}/{name}", f"{target}/{name}")
-            elif "=" in name:
-                self._move_entries(f"{source}/{name}", f"{target}/{name}")
+        change = self._new_folder_in(STAGING)
+        write(f"{change}/files")
+        return change
+
+    def _commit(self, change: str, displaced: Collection[str]) -> None:
+        # Where nothing stays, two renames of whole folders do instead of two for each file.
+        if _EVERYTHING in displaced or sum("/" not in path for path in displaced) == self._n_entries():
+            displaced = [_EVERYTHING]
+        folders.write_note(self.spark, f"{change}/{_READY}", json.dumps(sorted(displaced)))
+        self._install(change)
+
+    def _install(self, change: str) -> None:
+        """Move a change into place if it is complete.
+
+        It may have stopped anywhere before, even inside the rename of a folder, which object stores do file by file.
+        """
+        markers, kept = folders.children(self.spark, change), self._new_folder_in(HISTORY)
+        if _READY in markers:
+            for path in filter(self._holds, json.loads(folders.read_note(self.spark, f"{change}/{_READY}"))):
+                folders.move(self.spark, f"{self.uri}/{path}", f"{kept}/{path}")
+            folders.move(self.spark, f"{change}/{_READY}", f"{change}/{_CLEARED}-{uuid.uuid4().hex}")
+        elif not any(name.startswith(_CLEARED) for name in markers):
+            return
+        if "files" in markers:
+            folders.move_into(self.spark, f"{change}/files", self.uri)
+        folders.move(self.spark, change, f"{kept}/_change")
 
 
 def _write_parquet(rows: DataFrame, partition_by: Sequence[str], uri: str) -> None:

@@ -1,4 +1,7 @@
-"""Folder operations on any file system that Spark can reach. They handle names and markers, never data."""
+"""Folder operations on any file system that Spark can reach. They handle names and markers, never data.
+
+PySpark has no interface for these, so this module, and no other, calls Hadoop's.
+"""
 
 from __future__ import annotations
 
@@ -14,11 +17,6 @@ class Usage(NamedTuple):
     n_bytes: int
 
 
-def _resolve(spark: SparkSession, uri: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
-    return path.getFileSystem(hadoop_settings(spark)), path
-
-
 def hadoop_settings(spark: SparkSession):
     """The Hadoop configuration that the session's readers and writers start from."""
     return spark.sparkContext._jsc.hadoopConfiguration()
@@ -30,6 +28,11 @@ def qualify(spark: SparkSession, uri: str) -> str:
     return system.makeQualified(path).toString().rstrip("/")
 
 
+def literal_path(uri: str) -> str:
+    """`uri` for a reader that would take its brackets, braces, stars and question marks as a glob."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", uri)
+
+
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two folders are the same or one lies within the other."""
     shorter, longer = sorted((qualify(spark, first) + "/", qualify(spark, second) + "/"), key=len)
@@ -49,21 +52,11 @@ def children(spark: SparkSession, uri: str) -> list[str]:
 
 def first_child_like(spark: SparkSession, uri: str, pattern: str) -> str | None:
     """One name directly inside a folder that matches a glob. The others, however many, stay in the JVM."""
-    return next((status.getPath().getName() for status in _glob(spark, uri, pattern)), None)
+    return next((status.getPath().getName() for status in _children_like(spark, uri, pattern)), None)
 
 
 def count_children_like(spark: SparkSession, uri: str, pattern: str) -> int:
-    return len(_glob(spark, uri, pattern))
-
-
-def _glob(spark: SparkSession, uri: str, pattern: str):
-    system, path = _resolve(spark, f"{literal_path(uri)}/{pattern}")
-    return system.globStatus(path) or []
-
-
-def literal_path(uri: str) -> str:
-    """`uri` for a reader that would take its brackets, braces, stars and question marks as a glob."""
-    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", uri)
+    return len(_children_like(spark, uri, pattern))
 
 
 def usage(spark: SparkSession, uri: str) -> Usage:
@@ -120,3 +113,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     system.mkdirs(target_path.getParent())
     if not system.rename(source_path, target_path):
         raise OSError(f"Could not move {source} to {target}")
+
+
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move everything below `source` that `target` lacks to its place there, with as few renames as that takes."""
+    system, path = _resolve(spark, target)
+    if not system.exists(path):
+        move(spark, source, target)
+    elif system.getFileStatus(path).isDirectory():
+        for name in children(spark, source):
+            move_into(spark, f"{source}/{name}", f"{target}/{name}")
+
+
+def _resolve(spark: SparkSession, uri: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+    return path.getFileSystem(hadoop_settings(spark)), path
+
+
+def _children_like(spark: SparkSession, uri: str, pattern: str):
+    system, path = _resolve(spark, f"{literal_path(uri)}/{pattern}")
+    return system.globStatus(path) or []

@@ -37,19 +37,28 @@ def read_written_csv(spark: SparkSession, uri: str, schema: StructType | str) ->
     return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(uri)
 
 
-def read_csv(spark: SparkSession, uri: str, text_columns: Collection[str] = ()) -> DataFrame:
-    """Read CSV with names from its header and types from all of its records. Empty fields are null.
+def read_csv(
+    spark: SparkSession, uri: str, schema: StructType | str | None = None, text_columns: Collection[str] = ()
+) -> DataFrame:
+    """Read CSV with names from its header. Empty fields are null, and a file with another header fails the job.
 
-    `text_columns` stay text whatever they look like, which keeps the leading zeros of codes.
+    Without a `schema`, types come from a first pass over all records. `text_columns` then stay text whatever
+    they look like, which keeps the leading zeros of codes.
     """
     options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
-    inferred = spark.read.options(**options, inferSchema=True).csv(uri).schema
-    fields = [StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred]
-    rows = spark.read.schema(StructType(fields)).options(**options).csv(uri)
-    times = {f.name: as_utc(column_named(f.name)) for f in fields if f.dataType == TimestampType()}
+    if schema is None:
+        inferred = spark.read.options(**options, inferSchema=True).csv(uri).schema
+        schema = StructType([StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred])
+    rows = spark.read.schema(schema).options(**options).csv(uri)
+    times = {f.name: as_utc(column_named(f.name)) for f in rows.schema if f.dataType == TimestampType()}
     return rows.withColumns(times) if times else rows
 
 
+def write_lines(texts: DataFrame, uri: str) -> None:
+    """Write a column of one-line documents as JSON Lines, which any number of tasks can read."""
+    texts.write.text(uri)
+
+
 def read_json(
     spark: SparkSession, uri: str, schema: StructType | str | None = None, whole_files: bool = False
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import shutil
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial, reduce
 from itertools import batched
 
@@ -44,6 +44,7 @@ def put_objects(rows: DataFrame, folder: str, key: str = "object_key") -> DataFr
     The objects are stored when this returns; the result holds the input's other columns as a receipt for each.
     A retried task writes the same bytes to the same keys.
     """
+    folders.make(rows.sparkSession, folder)
     client = FolderClient.at(rows.sparkSession, folder)
 
     def put(batches: Batches) -> Batches:
@@ -57,6 +58,7 @@ def put_objects(rows: DataFrame, folder: str, key: str = "object_key") -> DataFr
 
 def copy_objects(rows: DataFrame, source_folder: str, folder: str, key: str = "object_key") -> DataFrame:
     """Like `put_objects`, but stream each object from `source_key` in `source_folder`, whatever its size."""
+    folders.make(rows.sparkSession, folder)
     source, target = FolderClient.at(rows.sparkSession, source_folder), FolderClient.at(rows.sparkSession, folder)
 
     def copy_one(source_key: str, target_key: str) -> None:
@@ -124,12 +126,14 @@ def inspect_objects(
     return checked.mapInArrow(fetch, StructType([*checked.schema, StructField("content", BinaryType())]))
 
 
-def list_objects(spark: SparkSession, folder: str, budget: int = FIRST_LISTING_BUDGET) -> DataFrame:
+def list_objects(
+    spark: SparkSession, folder: str, without: Collection[str] = (), budget: int = FIRST_LISTING_BUDGET
+) -> DataFrame:
     """A snapshot of every object below `folder`, which must exist: `object_key`, `size_bytes` and `modified_at`.
 
     Tasks walk folders until their budget is spent and hand back the folders they did not reach, which the
     next pass spreads over the cluster with a larger budget. A small tree takes one pass, and a subtree
-    that holds most of the objects is shared out like any other.
+    that holds most of the objects is shared out like any other. The subfolders named in `without` are not entered.
     """
     if not folders.exists(spark, folder):
         raise FileNotFoundError(folder)
@@ -137,7 +141,7 @@ def list_objects(spark: SparkSession, folder: str, budget: int = FIRST_LISTING_B
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
     passes = []
     while True:
-        walked = pending.mapInArrow(partial(_list_prefixes, client, budget), _LISTING)
+        walked = pending.mapInArrow(partial(_list_prefixes, client, without, budget), _LISTING)
         found, measured = materialize_measuring(walked, unlisted=F.count_if("unlisted"))
         passes.append(found)
         if not measured["unlisted"]:
@@ -146,13 +150,13 @@ def list_objects(spark: SparkSession, folder: str, budget: int = FIRST_LISTING_B
         budget *= 8
 
 
-def _list_prefixes(client: FolderClient, budget: int, batches: Batches) -> Batches:
+def _list_prefixes(client: FolderClient, without: Collection[str], budget: int, batches: Batches) -> Batches:
     prefixes = deque(prefix for batch in batches for prefix in batch["object_key"].to_pylist())
-    for rows in batched(_walk(client, budget, prefixes), 10_000):
+    for rows in batched(_walk(client, without, budget, prefixes), 10_000):
         yield pa.RecordBatch.from_struct_array(pa.array(rows, _LISTING_ROW))
 
 
-def _walk(client: FolderClient, budget: int, prefixes: deque[str]) -> Iterator[tuple]:
+def _walk(client: FolderClient, without: Collection[str], budget: int, prefixes: deque[str]) -> Iterator[tuple]:
     while prefixes and budget > 0:
         prefix = prefixes.popleft()
         entries = client.entries(prefix)
@@ -160,7 +164,7 @@ def _walk(client: FolderClient, budget: int, prefixes: deque[str]) -> Iterator[t
         for entry in entries:
             if entry.is_file:
                 yield prefix + entry.base_name, entry.size, entry.mtime_ns // 1000, False
-            elif entry.type == arrow_fs.FileType.Directory:
+            elif entry.type == arrow_fs.FileType.Directory and prefix + entry.base_name not in without:
                 prefixes.append(f"{prefix}{entry.base_name}/")
     for prefix in prefixes:
         yield prefix, None, None, True

@@ -1,8 +1,8 @@
-"""What the streams share: how they are started, and two repeatable ways to fold a batch into a dataset.
+"""What the streams share: how they are started, and how a batch finds out which of its rows are new.
 
 No row may be dropped for being late, so no watermark could ever let Spark forget a key, and a state store
-would grow for ever. The stored dataset is the state instead: a batch reads only the partitions that it
-touches. Spark hands over a batch again after a stop, and applying one twice changes nothing.
+would grow for ever. The stored dataset is the state instead, and a batch changes only the partitions or files
+that it touches. Spark hands over a batch again after a stop, and applying one twice changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from tarnhouse.lake import Lake
 from tarnhouse.session import materialize_measuring
 from tarnhouse.storage.datasets import Dataset
 
+RESPONSES = "response_id bigint, url string, fetched_at timestamp_ntz, http_status int, body string"
+
 
 def start(
     lake: Lake, name: str, arriving: DataFrame, apply_batch: Callable[[DataFrame, int], None], every: str | None
@@ -28,7 +30,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{lake.silver.rstrip('/')}/_streams/{name}"
-    return arriving.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress).trigger(**trigger).start()
+    return arriving.writeStream.foreachBatch(apply_batch).trigger(**trigger).start(checkpointLocation=progress)
 
 
 @dataclass(frozen=True)

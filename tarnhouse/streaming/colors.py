@@ -25,6 +25,8 @@ class CurrentColors:
     so a batch that is handed over again is not counted twice.
     """
 
+    ARRIVING = "object_key string, dumped_at timestamp_ntz, dump_json string"
+
     lake: Lake
     name: str = "current_colors"
 
@@ -44,7 +46,8 @@ class CurrentColors:
 
         def merge(stored: DataFrame) -> DataFrame:
             is_repeat = "min(batch_id) = max(batch_id)"
-            merged = stored.union(arrived).groupBy("_id").agg(
+            versions = stored.union(arrived)
+            merged = versions.groupBy("_id").agg(
                 F.max_by(F.struct("color", "value", *colors.VERSION), F.struct(*colors.VERSION)).alias("current"),
                 F.expr(f"IF({is_repeat}, max(n_versions), sum(n_versions)) AS n_versions"),
                 F.max("batch_id").alias("batch_id"),

@@ -29,6 +29,8 @@ class EnterpriseRecords:
     is logged, and its records replace those of its name, so a batch that is handed over again changes nothing.
     """
 
+    ARRIVING = "file_path string, modified_at timestamp_ntz, content binary"
+
     lake: Lake
     name: str = "arrived_enterprise_records"
 
@@ -40,8 +42,9 @@ class EnterpriseRecords:
         log.recover()
         accepted = enterprises.current_files(files)
         if log.exists():
-            logged = log.read(_VERSION).select(F.col("source_file").alias("name"), F.struct(*enterprises.VERSION).alias("at"))
-            is_outdated = (F.col("source_file") == F.col("name")) & (F.struct(*enterprises.VERSION) < F.col("at"))
+            version = F.struct(*enterprises.VERSION)
+            logged = log.read(_VERSION).select(F.col("source_file").alias("name"), version.alias("version"))
+            is_outdated = (F.col("source_file") == F.col("name")) & (version < F.col("version"))
             accepted = accepted.join(logged, is_outdated, "left_anti")
         accepted = materialize(accepted)
 

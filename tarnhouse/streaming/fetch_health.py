@@ -21,6 +21,8 @@ class FetchHealth:
     those, so repeats add nothing and a late response corrects its own hour.
     """
 
+    ARRIVING = batches.RESPONSES
+
     lake: Lake
     name: str = "fetch_health"
 
@@ -29,7 +31,8 @@ class FetchHealth:
 
     def apply_batch(self, responses: DataFrame, batch_id: int) -> None:
         day, seen = F.col("hour_start").cast("date"), self.lake.in_silver(self.name)
-        arrivals = batches.Arrivals.of(fetches.health_facts(responses).distinct().withColumn("fetch_day", day), "fetch_day")
+        facts = fetches.health_facts(responses).distinct()
+        arrivals = batches.Arrivals.of(facts.withColumn("fetch_day", day), "fetch_day")
         arrivals.append_new_to(seen, ["response_id"])
         counts = fetches.hourly_health(arrivals.stored_in(seen)).withColumn("fetch_day", day)
         self.lake.in_gold(self.name).overwrite_partitions(counts, "fetch_day")

@@ -22,6 +22,8 @@ class RateHistory:
     A repeated quote has the day of the original, however late it comes, so only that day is searched for it.
     """
 
+    ARRIVING = batches.RESPONSES
+
     lake: Lake
     name: str = "rate_history"
 

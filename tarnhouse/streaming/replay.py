@@ -7,17 +7,21 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.session import scratch_folder
+from tarnhouse.sources.tables import parsing_tasks
+from tarnhouse.storage import folders
 
 
 def replay(spark: SparkSession, uri: str, arrival_order: str, n_batches: int = 3) -> DataFrame:
     """The Parquet table at `uri` as a stream of about `n_batches` batches.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut by `arrival_order`.
+    A table with enough files is streamed where it lies. One with fewer is first cut by `arrival_order`,
+    into as many files for each batch as tasks should share it.
     """
     rows = spark.read.parquet(uri)
     n_files = len(rows.inputFiles())
     if n_files < n_batches:
-        uri, n_files = f"{scratch_folder(spark, 'replay')}/rows", n_batches
-        rows.repartitionByRange(n_batches, arrival_order).write.parquet(uri)
+        n_files = n_batches * parsing_tasks(spark, folders.usage(spark, uri).n_bytes / n_batches)
+        uri = f"{scratch_folder(spark, 'replay')}/rows"
+        rows.repartitionByRange(n_files, arrival_order).write.parquet(uri)
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(n_files / n_batches)).parquet(uri)

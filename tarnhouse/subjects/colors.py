@@ -126,7 +126,8 @@ def with_channels(colors: DataFrame) -> DataFrame:
     value = F.col("hex_value")
     six_digits = F.regexp_replace(value, r"\A#(.)(.)(.)\z", "#$1$1$2$2$3$3")
     channels = {
-        name: F.conv(F.substring(six_digits, 2 + 2 * index, 2), 16, 10).cast("int") for index, name in enumerate(CHANNELS)
+        name: F.conv(F.substring(six_digits, 2 + 2 * index, 2), 16, 10).cast("int")
+        for index, name in enumerate(CHANNELS)
     }
     return colors.where(matches(value, r"#(?:\p{XDigit}{3}){1,2}")).withColumns(channels)
 

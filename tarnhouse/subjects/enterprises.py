@@ -58,7 +58,7 @@ def audit_value_casts(records: DataFrame) -> DataFrame:
     outcome = (
         F.when(value.isNull() | (value == ""), "missing")
         .when(value.isin(*WITHHELD), "withheld")
-        .when(matches(value, numbers.INTEGER), F.when(_is_exact_as_float(value), "number").otherwise("rounded"))
+        .when(matches(value, numbers.INTEGER), F.when(numbers.fits_float(value), "number").otherwise("rounded"))
         .when(matches(value, numbers.DECIMAL), "number")
         .when(matches(value, numbers.GROUPED), "grouped")
         .otherwise("other")
@@ -70,23 +70,6 @@ def audit_value_casts(records: DataFrame) -> DataFrame:
     )
 
 
-def _is_exact_as_float(integer: Column) -> Column:
-    """Whether some 32-bit float equals an integer written as text.
-
-    Floats reach 39 digits, one more than a decimal holds, so the nearest float is rebuilt as
-    mantissa * 2^exponent in a high and a low part, and its digits are compared with the text.
-    """
-    digits = F.regexp_replace(integer, r"\A[+-]?0*", "")
-    nearest = F.least(digits.try_cast("float").cast("double"), F.lit(2.0**128 - 2.0**104))
-    exponent = F.greatest(F.floor(F.log2(nearest)) - 24, F.lit(0)).cast("int")
-    mantissa = (nearest / F.pow(2.0, exponent)).cast("decimal(9,0)")
-    powers = (divmod(2**power, 10) for power in range(105))
-    power = F.get(F.expr(f"array({', '.join(f'struct({high}BD AS high, {low} AS low)' for high, low in powers)})"), exponent)
-    low = (mantissa * power["low"]).cast("bigint")
-    high = mantissa * power["high"] + F.floor(low / 10)
-    return (F.length(digits) <= 7) | (digits == F.concat(high.cast("string"), (low % 10).cast("string")))
-
-
 def yearly_growth(typed: DataFrame) -> DataFrame:
     """Each variable's total per industry and year, and its ratio to a positive total of the year before."""
     totals = (

@@ -52,7 +52,7 @@ def link_depths(responses: DataFrame) -> DataFrame:
     # Each page also gets a link to itself, so that one pass over the bodies yields both pages and links.
     links = materialize(fetched.select(source, F.explode(F.array_append(targets, source)).alias("target")).distinct())
     pages = links.where("source = target").selectExpr("source AS node")
-    edges = materialize(links.where("source <> target").join(pages.toDF("target"), "target", "left_semi"))
+    edges = links.where("source <> target")
 
     depths = hop_distances(edges, pages.where(urls.is_home_page(F.col("node"))))
     inbound = edges.groupBy(F.col("target").alias("node")).count()

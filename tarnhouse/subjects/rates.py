@@ -106,9 +106,10 @@ def _with_rates(rows: DataFrame) -> DataFrame:
 def quotes(responses: DataFrame) -> DataFrame:
     """Each complete quote: `chart`, `currency`, `quoted_at` and `rate`, with its `response_id`. Repeats stay."""
     document = F.col("document")
-    envelope = F.struct(variants.string(document, "$.chartName").alias("chart"), _quoted_at(document).alias("quoted_at"))
-    described = computed_once(snapshots(responses), "envelope", envelope)
-    return _with_rates(described).select("envelope.chart", "currency", "envelope.quoted_at", "rate", "response_id").dropna()
+    chart = variants.string(document, "$.chartName")
+    envelope = F.struct(chart.alias("chart"), _quoted_at(document).alias("quoted_at"))
+    entries = _with_rates(computed_once(snapshots(responses), "envelope", envelope))
+    return entries.select("envelope.chart", "currency", "envelope.quoted_at", "rate", "response_id").dropna()
 
 
 def daily_candles(quoted: DataFrame) -> DataFrame:

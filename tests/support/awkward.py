@@ -79,7 +79,8 @@ def local_files() -> pa.Table:
     mixed = [
         'small,"big, ""wide""",real,flag,day,moment,mixed,none,,no day,no time,padded',
         '007,2147483648,1e3,TRUE,2024-02-29,2024-03-10 02:30:00,1,,x,2023-02-29,2024-01-01 24:00:00," 1"',
-        '"-5",1,9223372036854775808,false,"2024-01-01",2024-01-01 00:00:00,true,"",y,2023-02-28,2024-01-01 23:59:60,1,surplus',
+        '"-5",1,9223372036854775808,false,"2024-01-01",2024-01-01 00:00:00,true,"",y,'
+        '2023-02-28,2024-01-01 23:59:60,1,surplus',
         "+1",
     ]
     files = [
@@ -91,14 +92,24 @@ def local_files() -> pa.Table:
         ("a/annual-enterprise-emptied.csv", 9, header),
         ("z/annual-enterprise-emptied.csv", 8, f"{header}\n1999,1,0003,,Research outlay,,1\n"),
         ("annual-enterprise-.csv", 0, ""),
-        ("drop/annual-enterprise-large.csv", 0, header + "".join(f"\n2019,{n},0004,Quillmoor,Headcount,persons,{n}" for n in range(7000))),
+        (
+            "drop/annual-enterprise-large.csv",
+            0,
+            header + "".join(f"\n2019,{n},0004,Quillmoor,Headcount,persons,{n}" for n in range(7000)),
+        ),
         ("drop/Annual-enterprise-case.csv", 0, f"{header}\n1998,1,1,,Turnover,,1"),
         ("drop/annual-enterprise-dir.csv/other.txt", 0, "a\r\r\nb\n\n"),
         ("drop/mixed.csv", 0, "\n".join(mixed)),
         ("drop/blank.csv", 0, "\ufeff\r\n\n"),
         ("drop/revisão/ルメノ 𝒳.TXT", 0, "\ufeff\ufeff𝒳"),
-        *((f"drop/{name}", 0, name) for name in ("_READY", ".lock", ".hidden.txt", "a.tar.GZ", "a.gz", "dot.", "%41", "...")),
-        *((path, 0, "refused") for path in ("drop/ends/", "drop/.", "drop/..", "../up.txt", "/root.txt", "a//b.txt", "")),
+        *(
+            (f"drop/{name}", 0, name)
+            for name in ("_READY", ".lock", ".hidden.txt", "a.tar.GZ", "a.gz", "dot.", "%41", "...")
+        ),
+        *(
+            (path, 0, "refused")
+            for path in ("drop/ends/", "drop/.", "drop/..", "../up.txt", "/root.txt", "a//b.txt", "")
+        ),
     ]
     rows = [(path, minute(age), text.encode()) for path, age, text in files]
     rows += [("drop/latin.csv", minute(0), b"caf\xe9\n1\n"), ("drop/surrogate.txt", minute(0), b"\xed\xa0\x80")]
@@ -109,7 +120,17 @@ def project(research_id: int, pick) -> list:
     days = [None, date(2020, 2, 29), date(2021, 1, 3), date(2021, 8, 31), date(2022, 12, 31), date(2024, 12, 30)]
     days += [date(2023, 1, 1) + timedelta(offset) for offset in (0, 0, 0, 88, 89, 90)]
     spends = ["0.00", "-0.01", "0.05", "-0.05", "100.00", "100.00", "100.00", "50000.00", "500000.00", "99999999999.99"]
-    notes = ["\\N", "a\r\nb\nc\rd", '"quoted", \\"', "x\nGR-01234", "GR-123456 GR-00007x", "gr-11111", "𝒳" * 30, "\x00", "\r"]
+    notes = [
+        "\\N",
+        "a\r\nb\nc\rd",
+        '"quoted", \\"',
+        "x\nGR-01234",
+        "GR-123456 GR-00007x",
+        "gr-11111",
+        "𝒳" * 30,
+        "\x00",
+        "\r",
+    ]
     return [
         research_id,
         pick([None, 1, 1, 1, 1, 2, 3, 4, 5, 30, 999]),
@@ -125,7 +146,9 @@ def project(research_id: int, pick) -> list:
         pick([None, 0.0, -0.0, 0.1, 1.0, 1.5, float("nan"), float("inf"), 1e-300]),
         pick([None, True, False, False]),
         pick([None, "", " padded ", *notes]),
-        pick([None, minute(0), minute(1), datetime(1969, 12, 31, 23, 59, 58, 999999), datetime(2024, 1, 1, 0, 0, 0, 1)]),
+        pick(
+            [None, minute(0), minute(1), datetime(1969, 12, 31, 23, 59, 58, 999999), datetime(2024, 1, 1, 0, 0, 0, 1)]
+        ),
     ]
 
 
@@ -147,26 +170,58 @@ def research_changes() -> pa.Table:
 def parents() -> dict[int, int | None]:
     """A long chain, a star, an unknown parent, a loop, and a cycle with tails."""
     chain = {node: node - 1 for node in range(2, 12)}
-    return {1: None, **chain, 12: 1, 13: 1, 14: 999, 15: 14, 20: 21, 21: 22, 22: 20, 23: 22, 24: 23, 25: 21, 30: 30, 31: 30}
+    return {
+        1: None,
+        **chain,
+        12: 1,
+        13: 1,
+        14: 999,
+        15: 14,
+        20: 21,
+        21: 22,
+        22: 20,
+        23: 22,
+        24: 23,
+        25: 21,
+        30: 30,
+        31: 30,
+    }
 
 
 def firms() -> pa.Table:
     profiles = [
-        *(None, "", "null", "[]", "{}", '{"listed": true} x', '{"listed": true}{}', "{'listed': true}", '{"listed": tru'),
+        *(
+            None,
+            "",
+            "null",
+            "[]",
+            "{}",
+            '{"listed": true} x',
+            '{"listed": true}{}',
+            "{'listed': true}",
+            '{"listed": tru',
+        ),
         ' {"listed": false, "contact": {"site": "\\u00e9\\n\\"x\\""}, "markets": ["a", 1]} ',
         '{"listed": "true", "contact": {"site": 5}, "markets": [1, "a"]}',
         '{"Listed": true, "contact": "x", "markets": "[\\"a\\"]"}',
         '{"listed": 1, "listed": true, "markets": [], "contact": [{"site": "x"}]}',
         '{"listed": null, "markets": [null]}',
     ]
-    details = zip(parents().items(), cycle([None, 1, 2]), cycle(["Pellin's Reach", None, "pellin's reach"]), cycle(profiles))
-    rows = [(firm, area and f"Firm {firm % 4}", industry, area, owner, firm, text) for (firm, owner), industry, area, text in details]
+    details = zip(
+        parents().items(), cycle([None, 1, 2]), cycle(["Pellin's Reach", None, "pellin's reach"]), cycle(profiles)
+    )
+    rows = [
+        (firm, area and f"Firm {firm % 4}", industry, area, owner, firm, text)
+        for (firm, owner), industry, area, text in details
+    ]
     names = ("firm_id", "firm_name", "industry_id", "area", "owner_id", "employees", "profile_json")
     return table(dict(zip(names, (LONG, TEXT, LONG, TEXT, LONG, INT, TEXT))), rows)
 
 
 def industries() -> pa.Table:
-    rows = [(node, parent, f"{node:04}", f"Trade {node % 3}" if node % 5 else None) for node, parent in parents().items()]
+    rows = [
+        (node, parent, f"{node:04}", f"Trade {node % 3}" if node % 5 else None) for node, parent in parents().items()
+    ]
     return table({"industry_id": LONG, "parent_id": LONG, "industry_code": TEXT, "industry_name": TEXT}, rows)
 
 
@@ -176,9 +231,18 @@ def colors() -> pa.Table:
         cycle([None, "", " red ", 'a "quoted"\n\\ 𝒳\u2028']),
         cycle(["#f00", "#F00", "#ff0000", "#fe0101", "#000", "#abc\n", "f00", "#ff00", "#ggg", None, "#0000ff"]),
         cycle([None, [], [None, ""], ["b", " A ", "a", None, "b"], [" ", "a", "c"], ["solo"], ["é", "z", "a"]]),
-        cycle([None, {"finish": None, "opacity": None}, {"finish": "Matte", "opacity": float("nan")}, {"finish": "", "opacity": 1e-7}]),
+        cycle(
+            [
+                None,
+                {"finish": None, "opacity": None},
+                {"finish": "Matte", "opacity": float("nan")},
+                {"finish": "", "opacity": 1e-7},
+            ]
+        ),
         cycle([None, 0, 2**63 - 1]),
-        cycle([None, minute(0), datetime(2023, 4, 5, 6, 7, 8, 999999), datetime(1960, 1, 1, 0, 0, 0, 1000), minute(60)]),
+        cycle(
+            [None, minute(0), datetime(2023, 4, 5, 6, 7, 8, 999999), datetime(1960, 1, 1, 0, 0, 0, 1000), minute(60)]
+        ),
     )
     columns = {"oid": TEXT, "color": TEXT, "hex_value": TEXT, "tag_list": pa.list_(TEXT)}
     columns |= {"swatch": pa.struct({"finish": TEXT, "opacity": DOUBLE}), "uses": LONG, "added_at": TIME}
@@ -190,15 +254,34 @@ def color_dumps() -> pa.Table:
         return {"$oid": f"{number:024x}"}
 
     uses = [7, -(2**63), 2**63, 7.0, "7", True, {"$numberLong": "-12"}, {"$numberLong": 12}, {"$numberLong": "1.5"}]
-    dates = ["2024-03-10T02:30:00Z", "2023-01-01T00:00:00.5Z", "2023-02-30T00:00:00Z", "2023-01-01T00:00:00+01:00", "2023-01-01"]
-    dates += [-1, 1.5, 253402300799999, 253402300800000, 2**62, {"$numberLong": "1710037800000"}, {"$numberLong": "x"}, None]
+    dates = [
+        "2024-03-10T02:30:00Z",
+        "2023-01-01T00:00:00.5Z",
+        "2023-02-30T00:00:00Z",
+        "2023-01-01T00:00:00+01:00",
+        "2023-01-01",
+    ]
+    dates += [
+        -1,
+        1.5,
+        253402300799999,
+        253402300800000,
+        2**62,
+        {"$numberLong": "1710037800000"},
+        {"$numberLong": "x"},
+        None,
+    ]
     wrapped = [{"_id": oid(2), "uses": value} for value in uses] + [{"added": {"$date": value}} for value in dates]
     shapes = [
         {"_id": oid(0), "color": None, "value": "#f00"},
         *(None, 5, "text", [{"_id": "nested"}], {}),
         {"_id": "plain", "color": 5, "Color": "other", "value": ["#f00"], "tags": [1, "a"], "swatch": "flat"},
         {"_id": {"$oid": "FFFFFFFF" + "0" * 16}, "color": 'é "q"\n', "a.b": 1, "a": {"b": 1.5}, "": {"": None}},
-        {"_id": {"$oid": "short"}, "mix": [[1, 2e0], [], [{"base": [[[[{"deep": True}]]]]}], None], "added": "2023-01-01"},
+        {
+            "_id": {"$oid": "short"},
+            "mix": [[1, 2e0], [], [{"base": [[[[{"deep": True}]]]]}], None],
+            "added": "2023-01-01",
+        },
         {"_id": {"$oid": 5}, "mix": "flat", "nothing": None},
         {"_id": "", "color": "empty id"},
         {"_id": 12},
@@ -213,7 +296,10 @@ def color_dumps() -> pa.Table:
         *((f"broken{no}.json", 9, text) for no, text in enumerate(['[{"_id": "x"}, {"_id"', "[]", "", '{"_id": "x"}'])),
         *((f"trailing{no}.json", 9, '[{"_id": "x"}]' + text) for no, text in enumerate(["]", ",1", " x", ",1]"])),
     ]
-    return table({"object_key": TEXT, "dumped_at": TIME, "dump_json": TEXT}, [(key, minute(age), text) for key, age, text in texts])
+    return table(
+        {"object_key": TEXT, "dumped_at": TIME, "dump_json": TEXT},
+        [(key, minute(age), text) for key, age, text in texts],
+    )
 
 
 def api_responses() -> pa.Table:
@@ -222,10 +308,23 @@ def api_responses() -> pa.Table:
 
     def snapshot(time="2024-03-10T02:30:00+00:00", chart="Velmark", **rates) -> str:
         bpi = {code: entry(code, rate) for code, rate in rates.items()}
-        return json.dumps({"time": {"updated": "then", "updatedISO": time}, "disclaimer": "", "chartName": chart, "bpi": bpi})
-
-    odd_entries = {"QAX.old": entry("QAX", 9), "A B": {}, "nil": None, "list": [1], "": {"rate_float": 1e3, "x": [], "y": {}, "z": False}}
-    times = ["2024-03-09T23:30:00-03:00", "2024-03-11T00:10:00+05:30", "2024-03-10T02:30:59.9Z", "2024-03-12T08:00+0100"]
+        return json.dumps(
+            {"time": {"updated": "then", "updatedISO": time}, "disclaimer": "", "chartName": chart, "bpi": bpi}
+        )
+
+    odd_entries = {
+        "QAX.old": entry("QAX", 9),
+        "A B": {},
+        "nil": None,
+        "list": [1],
+        "": {"rate_float": 1e3, "x": [], "y": {}, "z": False},
+    }
+    times = [
+        "2024-03-09T23:30:00-03:00",
+        "2024-03-11T00:10:00+05:30",
+        "2024-03-10T02:30:59.9Z",
+        "2024-03-12T08:00+0100",
+    ]
     times += ["2024-03-10T02:30:00", "2024-02-30T00:00:00+00:00", "2024-03-10", "pending", 5, None]
     bodies = [
         snapshot(QAX=2, ZEB=4.0),
@@ -235,43 +334,82 @@ def api_responses() -> pa.Table:
         snapshot(chart=7, QAX=1e-7, VOL=12345678901234567890123),
         *(snapshot(time, QAX=10 + number) for number, time in enumerate(times)),
         json.dumps({"chartName": "Odd", "time": {"updatedISO": times[0]}, "bpi": odd_entries}, indent=1),
-        '{"bpi": {"QAX": {"code": "first"}, "QAX": {"code": "a", "code": "QAX", "rate_float": 0.1234567890123456789012}}}',
+        '{"bpi": {"QAX": {"code": "first"}, '
+        '"QAX": {"code": "a", "code": "QAX", "rate_float": 0.1234567890123456789012}}}',
         *('{"bpi": {}}', '{"bpi": []}', '{"bpi": null}', '{"BPI": {"a": {}}}', '{"bpi": "{}"}', '[{"bpi": {}}]'),
-        *("null", " 5 ", '"a, [b]: {c} \\" \\\\"', "true", None, "", " ", "<html>", "NaN", '{"a": 01}', "{'a': 1}", '{"a": 1,}'),
+        *(
+            "null",
+            " 5 ",
+            '"a, [b]: {c} \\" \\\\"',
+            "true",
+            None,
+            "",
+            " ",
+            "<html>",
+            "NaN",
+            '{"a": 01}',
+            "{'a': 1}",
+            '{"a": 1,}',
+        ),
         *(snapshot(QAX=1) + ending for ending in ("x", "}", "]", ",1", "{}", "\n")),
         snapshot(QAX=1)[:-1],
     ]
     keys = ["../up.json", "/root.json", "", ".", "a/b", "a", "a/b/c", "_hidden", "x" * 400, "KEY", "key", "é?*:\x00\n"]
     keys += [f"poll{number // 2}.json" for number in range(len(bodies))]
-    rows = [(no, f"https://api.example/{no % 3}", keys[no], minute(no // 2), 200, body) for no, body in enumerate(bodies)]
+    rows = [
+        (no, f"https://api.example/{no % 3}", keys[no], minute(no // 2), 200, body) for no, body in enumerate(bodies)
+    ]
     statuses = [None, 503, 206, 200, 204, None, 500, 404]
-    rows += [(200 - no, "https://api.example/0", "retry", minute(50 + no // 2), status, bodies[0]) for no, status in enumerate(statuses)]
+    rows += [
+        (200 - no, "https://api.example/0", "retry", minute(50 + no // 2), status, bodies[0])
+        for no, status in enumerate(statuses)
+    ]
     return table(RESPONSES, [*rows, (300, "https://down.example/", "never", minute(0), None, None), *rows[::4]])
 
 
 def page_responses() -> pa.Table:
     def offer(offer_id, price="1,00", currency="ZEB", title="Oak table") -> str:
-        attributes = f'class="offer" data-id="{offer_id}" data-currency="{currency}" data-category="{title.split()[-1]}"'
+        category = title.split()[-1]
+        attributes = f'class="offer" data-id="{offer_id}" data-currency="{currency}" data-category="{category}"'
         return f'<li {attributes}><a href="/o">{title}</a><span class="price">{price}</span></li>'
 
-    prices = ["1.047", "1.234.567,89", "1234,50", " 5\n", "1,5", "12.34", "1.2345", ",50", "-1", "", "9" * 17, "1&#44;50", "<b>2</b>,00"]
+    prices = [
+        "1.047",
+        "1.234.567,89",
+        "1234,50",
+        " 5\n",
+        "1,5",
+        "12.34",
+        "1.2345",
+        ",50",
+        "-1",
+        "",
+        "9" * 17,
+        "1&#44;50",
+        "<b>2</b>,00",
+    ]
     markup = [
         *(offer(100 + number, price) for number, price in enumerate(prices)),
-        "<LI DATA-ID=7 Data-Currency='Q&amp;X' CLASS='new offer'><A HREF=/x>A &lt;b&gt; <b>B</b>\n &amp;amp; &#x1F600;</A >"
-        "<a>second</a><SPAN class=seller> &eacute;&#150;&#0;&#xD800;&#99999999999;&unknown; &apos;&nbsp;& x </SPAN></LI>",
+        "<LI DATA-ID=7 Data-Currency='Q&amp;X' CLASS='new offer'>"
+        "<A HREF=/x>A &lt;b&gt; <b>B</b>\n &amp;amp; &#x1F600;</A >"
+        "<a>second</a><SPAN class=seller>"
+        " &eacute;&#150;&#0;&#xD800;&#99999999999;&unknown; &apos;&nbsp;& x </SPAN></LI>",
         """<li title='a > b data-id="1"' x-data-id="2" data-id = "8" class="offer"><a href="/o">1 < 2</a></li>""",
         '<li class="offer" data-id="9"><ul><li>oak</li><li><ol><li>deep</li></ol></li></ul>'
         '<span class="old-price">9,00</span><span class="price"><span>3</span>,<span>00</span></span></li>',
         '<li class="offer" data-id="10"><a href="/o">never closed</a>' + offer(11, title="Steel saw"),
-        '<li class="offers" data-id="12"></li><li class="no-offer" data-id="13"></li><li class="Offer" data-id="14"></li>',
+        '<li class="offers" data-id="12"></li><li class="no-offer" data-id="13"></li>'
+        '<li class="Offer" data-id="14"></li>',
         '<link class="offer" data-id="15"><li class="offer"></li><li class="offer" data-id="-16"><a></a></li>',
         *(offer(offer_id) for offer_id in ("x", "1.5", "", 2**63)),
         f"<!-- {offer(17)} <script> -->{offer(18)}<SCRIPT src='x'>'<!-- {offer(19)}'</SCRIPT >{offer(20)}",
         '<li class="offer" data-id="21"><a href="/o">cut off',
     ]
     links = (
-        """<TITLE lang="pt"> A &amp;\n B </TITLE><title>second</title><a name="top"><abbr href="/no"><a data-href="/no">"""
-        """<a href="/p/1#top"><A class='n' HREF='/p/1'><a href=/p/1><a href=""><a title="href='/no'" href="/q?a=1&amp;b=2">"""
+        """<TITLE lang="pt"> A &amp;\n B </TITLE><title>second</title>"""
+        """<a name="top"><abbr href="/no"><a data-href="/no">"""
+        """<a href="/p/1#top"><A class='n' HREF='/p/1'><a href=/p/1><a href="">"""
+        """<a title="href='/no'" href="/q?a=1&amp;b=2">"""
         """<a href="//shop.example/lost"><a href="https://SHOP.example:8443/"><a href="http://other.example/">"""
         """<a href="mailto:x@other.example"><a href="/"><!-- <a href="/lost"> --><script><a href="/lost">"""
     )
@@ -285,24 +423,63 @@ def page_responses() -> pa.Table:
         ("https://Other.example:8443/next", "a", 1, 200, ""),
         ("https://user@[::1]:80/x y", "ünï", 1, 200, "<!-- never closed <title>x</title>"),
         ("no address", "x" * 300, 1, 200, '<a href="https://shop.example/">'),
-        *((f"{home}p/{step}", f"step{step}", 2, 200, f'<a href="/p/{step + 1}"><a href="/p/{step - 1}">') for step in range(1, 10)),
-        *((home, "home", 5, status, body) for status, body in [(200, None), (206, offer(1)), (None, None), (500, "error")]),
+        *(
+            (f"{home}p/{step}", f"step{step}", 2, 200, f'<a href="/p/{step + 1}"><a href="/p/{step - 1}">')
+            for step in range(1, 10)
+        ),
+        *(
+            (home, "home", 5, status, body)
+            for status, body in [(200, None), (206, offer(1)), (None, None), (500, "error")]
+        ),
+    ]
+    seen = [
+        (-5, "1,00", "ZEB"),
+        (0, "1,00", "ZEB"),
+        (0, "2,00", "ZEB"),
+        (1, "2", "ZEB"),
+        (2, "2,00", "QAX"),
+        (3, "ask", "QAX"),
     ]
-    seen = [(-5, "1,00", "ZEB"), (0, "1,00", "ZEB"), (0, "2,00", "ZEB"), (1, "2", "ZEB"), (2, "2,00", "QAX"), (3, "ask", "QAX")]
     seen += [(4, "2,00", "QAX"), (5, "1,00", "ZEB"), (6, "1,00", "VOL"), (900, "1,00", "none")]
-    pages += [(home + "deal", "deal", age, 200, offer(1, price, currency) + offer(1, "9,99")) for age, price, currency in seen]
+    pages += [
+        (home + "deal", "deal", age, 200, offer(1, price, currency) + offer(1, "9,99")) for age, price, currency in seen
+    ]
     rows = [(no, url, key, minute(age), status, body) for no, (url, key, age, status, body) in enumerate(pages)]
     return table(RESPONSES, rows + rows[::2])
 
 
 def lake_objects() -> pa.Table:
-    keys = ["stray.parquet", "sales", "sales/", "sales/_SUCCESS", "sales/a.parquet", "sales/.a.parquet", "sales/a.PARQUET"]
-    keys += ["sales/_temporary/0/a.parquet", "sales/x_temporary/a", "_staging/x/a.parquet", "/a.parquet", "a//b/", "", "Sales/.env"]
+    keys = [
+        "stray.parquet",
+        "sales",
+        "sales/",
+        "sales/_SUCCESS",
+        "sales/a.parquet",
+        "sales/.a.parquet",
+        "sales/a.PARQUET",
+    ]
+    keys += [
+        "sales/_temporary/0/a.parquet",
+        "sales/x_temporary/a",
+        "_staging/x/a.parquet",
+        "/a.parquet",
+        "a//b/",
+        "",
+        "Sales/.env",
+    ]
     folders = ["y=1/m=__HIVE_DEFAULT_PARTITION__", "a=b%3Dc+d%2541%e9%zz%", "a=", "a=b=c", "=b", "y=1/plain", "é=𝒳\n"]
-    keys += [f"parts/{folder}/{name}.parquet" for folder in folders for name in ("a", "b=1")] + ["empty/", "x/_temporary"]
+    keys += [
+        f"parts/{folder}/{name}.parquet" for folder in folders for name in ("a", "b=1")
+    ] + ["empty/", "x/_temporary"]
     pick = random.Random(3).choice
     rows = [
-        (key, zone, pick([0, 1, 1048575, 1048576]), pick([None, "a", "A"]), pick([None, minute(0), minute(0), minute(1)]))
+        (
+            key,
+            zone,
+            pick([0, 1, 1048575, 1048576]),
+            pick([None, "a", "A"]),
+            pick([None, minute(0), minute(0), minute(1)]),
+        )
         for zone in ("gold", "bronze", "Gold")
         for key in keys
     ]
@@ -310,10 +487,35 @@ def lake_objects() -> pa.Table:
 
 
 def gold_footers() -> pa.Table:
-    good = ["float", "timestamp_ntz", "decimal(38,10)", "map<decimal(9,2),array<binary>>", "array<" * 30 + "string" + ">" * 30]
+    good = [
+        "float",
+        "timestamp_ntz",
+        "decimal(38,10)",
+        "map<decimal(9,2),array<binary>>",
+        "array<" * 30 + "string" + ">" * 30,
+    ]
     good += ['struct<string:float,rate_float:decimal(18,2),1st:struct<struct:int,size "xl":date>,unit price:string>']
-    bad = ["variant", "INT", "", "array<>", "array<int", "array<int>>", "array<int,int>", "map<int>", "map<int, int>", "struct<>"]
-    bad += ["struct<int>", "struct<a:int,>", "struct<:int>", "array<a:int>", "array<array<interval day>>", "int,int", "decimal"]
+    bad = [
+        "variant",
+        "INT",
+        "",
+        "array<>",
+        "array<int",
+        "array<int>>",
+        "array<int,int>",
+        "map<int>",
+        "map<int, int>",
+        "struct<>",
+    ]
+    bad += [
+        "struct<int>",
+        "struct<a:int,>",
+        "struct<:int>",
+        "array<a:int>",
+        "array<array<interval day>>",
+        "int,int",
+        "decimal",
+    ]
     bad += ["xarray<int>", "tinyarray<int>", "array<int>int", "a:int", "int\n", "struct<a:int>array<int>"]
     schemas = {
         "no_slash.parquet": [("a", "bigint")],
@@ -335,7 +537,14 @@ def gold_footers() -> pa.Table:
 
 
 def catalog_columns() -> pa.Table:
-    sales = [(1, "id", "int"), (2, "name", "string"), (3, "price", "double"), (5, "new", "int"), (7, "gone", "date"), (8, "id", "date")]
+    sales = [
+        (1, "id", "int"),
+        (2, "name", "string"),
+        (3, "price", "double"),
+        (5, "new", "int"),
+        (7, "gone", "date"),
+        (8, "id", "date"),
+    ]
     rows = [("sales", *column) for column in sales]
     rows += [(dataset, 1, "a", "int") for dataset in ("same", "grown", "nameless", "unreadable", "BAD")]
     columns = {"dataset": TEXT, "col_no": INT, "col_name": TEXT, "spark_type": TEXT, "registered_at": TIME}
@@ -343,8 +552,24 @@ def catalog_columns() -> pa.Table:
 
 
 def trade_tables() -> dict[str, pa.Table]:
-    lines = [(1, 10.0, 0.5), (1, 10.0, 0.5), (2, None, 0.1), (3, 5.0, None), (4, 1.0, 0.0), (5, 1.0, 0.0), (None, 1.0, 0.0), (9, 1.0, 0.0)]
-    orders = [(1, 1, datetime(2024, 1, 1)), (2, 1, None), (3, 2, minute(0)), (4, None, minute(0)), (5, 3, minute(0)), (6, 1, minute(0))]
+    lines = [
+        (1, 10.0, 0.5),
+        (1, 10.0, 0.5),
+        (2, None, 0.1),
+        (3, 5.0, None),
+        (4, 1.0, 0.0),
+        (5, 1.0, 0.0),
+        (None, 1.0, 0.0),
+        (9, 1.0, 0.0),
+    ]
+    orders = [
+        (1, 1, datetime(2024, 1, 1)),
+        (2, 1, None),
+        (3, 2, minute(0)),
+        (4, None, minute(0)),
+        (5, 3, minute(0)),
+        (6, 1, minute(0)),
+    ]
     return {
         "lineitem": table({"l_orderkey": LONG, "l_extendedprice": DOUBLE, "l_discount": DOUBLE}, lines),
         "orders": table({"o_orderkey": LONG, "o_custkey": LONG, "o_orderdate": TIME}, orders),

@@ -37,8 +37,9 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
         for rows in (actual, expected)
     )
+    sizes = f"{len(actual)} and {len(expected)} rows"
     for found, wanted in zip(actual, expected):
-        assert _same(found, wanted), f"found {found!r:.600}\nwanted {wanted!r:.600}\n{len(actual)} and {len(expected)} rows"
+        assert _same(found, wanted), f"found {found!r:.600}\nwanted {wanted!r:.600}\n{sizes}"
     assert len(actual) == len(expected), f"left over: {(actual[len(expected):] or expected[len(actual):])[:3]}"
 
 

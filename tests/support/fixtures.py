@@ -41,6 +41,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('jdbc')}",
             # Clocks there skip an hour on 10 March 2024, which exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         }

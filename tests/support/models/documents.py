@@ -4,7 +4,7 @@ import json
 import re
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
-from types import SimpleNamespace
+from types import NoneType, SimpleNamespace
 
 from tests.support.models.common import arrival, as_integer, distinct_responses, greatest_per, grouped
 from tests.support.models.files import base_name
@@ -61,7 +61,8 @@ def ingest_json_api(tables):
         answered, stored = [r for r in group if r.http_status == 200], (None, None, None)
         if key in landed:
             bpi = at(landed[key].document, dict, "bpi")
-            stored = landed[key].response_id, at(landed[key].document, str, "chartName"), None if bpi is None else len(bpi)
+            chart = at(landed[key].document, str, "chartName")
+            stored = landed[key].response_id, chart, None if bpi is None else len(bpi)
         yield key, len(group), len(group) - len(answered), sum(parse(r.body) is INVALID for r in answered), *stored
 
 
@@ -84,6 +85,30 @@ def promote_api_rates(tables):
         yield from (entry_row(entry) for entry in entries(snapshot).values() if isinstance(entry, dict))
 
 
+def promote_inferred_records(tables):
+    snapshots = landed_snapshots(tables).values()
+    records = [(name, entry) for r in snapshots for name, entry in entries(r).items() if isinstance(entry, dict)]
+
+    def column(field: str) -> list:
+        values = [entry.get(field) for _, entry in records]
+        kinds = {float if type(value) is int and at(value, int) is None else type(value) for value in values}
+        if kinds - {NoneType} in ({int}, {bool}):
+            return values
+        convert = float if kinds <= {int, float, NoneType} else as_text
+        return [None if value is None else convert(value) for value in values]
+
+    return zip([name for name, _ in records], *map(column, sorted({field for _, entry in records for field in entry})))
+
+
+def as_text(value) -> str:
+    if isinstance(value, str):
+        return value
+    if isinstance(value, float) and "e" in repr(value):
+        digits, exponent = repr(value).split("e")
+        return f"{float(digits)}E{int(exponent)}"
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False).removesuffix(".0")
+
+
 def validate_api_payloads(tables):
     for r in distinct_responses(tables, "api_responses"):
         bpi = at(parse(r.body), dict, "bpi")
@@ -135,7 +160,8 @@ def daily_rate_candles(tables):
     closes = {}
     for (chart, currency, day), group in grouped(kept, lambda quote: (*quote[:2], quote[2].date())).items():
         rates = [quote[3] for quote in group]
-        yield chart, currency, day, rates[0], max(rates), min(rates), rates[-1], len(rates), closes.get((chart, currency))
+        candle = rates[0], max(rates), min(rates), rates[-1], len(rates)
+        yield chart, currency, day, *candle, closes.get((chart, currency))
         closes[chart, currency] = rates[-1]
 
 
@@ -220,7 +246,8 @@ def infer_json_schema(tables):
 def sql_json_fns(tables):
     for firm in tables.rows("firms"):
         profile = parse(firm.profile_json)
-        listed, site, markets = at(profile, bool, "listed"), at(profile, str, "contact", "site"), at(profile, list, "markets")
+        listed, site = at(profile, bool, "listed"), at(profile, str, "contact", "site")
+        markets = at(profile, list, "markets")
         n_markets, first = None if markets is None else len(markets), at(markets[0], str) if markets else None
         summary = json.dumps({"id": firm.firm_id, "listed": listed, "markets": n_markets}, separators=(",", ":"))
         yield firm.firm_id, isinstance(profile, dict), listed, site, n_markets, first, summary

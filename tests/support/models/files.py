@@ -52,7 +52,8 @@ def value_totals(group) -> tuple:
 
 def promote_annual_enterprise(tables):
     for r in records(tables):
-        yield as_integer(r.year, 32), as_integer(r.firm_id), r.industry_code, r.area, r.variable, r.units, as_float(r.value)
+        texts = r.industry_code, r.area, r.variable, r.units
+        yield as_integer(r.year, 32), as_integer(r.firm_id), *texts, as_float(r.value)
 
 
 def stream_survey_files(tables):
@@ -69,7 +70,9 @@ def survey_yearly_growth(tables):
 
 
 def refresh_lake_and_query(tables):
-    reported = grouped((r for r in records(tables) if r.variable == "Research outlay"), lambda r: as_integer(r.year, 32))
+    reported = grouped(
+        (r for r in records(tables) if r.variable == "Research outlay"), lambda r: as_integer(r.year, 32)
+    )
     projects = grouped(tables.rows("research"), lambda project: project.started_on and project.started_on.year)
     for year in {*reported, *projects} - {None}:
         spend = total(project.spend for project in projects[year])
@@ -100,7 +103,8 @@ def promote_via_silver(tables):
         if not (is_number(text) or is_grouped(text)):
             return None
         exact = Decimal(text.replace(",", ""))
-        return exact.quantize(Decimal("0.01"), ROUND_HALF_UP) + 0 if abs(exact) < Decimal("9999999999999999.995") else None
+        fits = abs(exact) < Decimal("9999999999999999.995")
+        return exact.quantize(Decimal("0.01"), ROUND_HALF_UP) + 0 if fits else None
 
     usable = [record for record in records(tables) if None not in figure(record)]
     for r in greatest_per(usable, figure, lambda r: (r.file.modified_at, r.file.file_path, r.line_no)):

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyarrow import parquet
 
-from tests.support.models.common import grouped
+from tests.support.models.common import as_integer, grouped, n_present
 
 SAME_TYPES = r"tinyint|smallint|int|bigint|double|boolean|date|timestamp|decimal\([0-9]+,[0-9]+\)"
 OTHER_NAMES = {"string": "varchar", "float": "double", "binary": "varbinary", "timestamp_ntz": "timestamp"}
@@ -43,7 +43,9 @@ def sql_type(text: str | None) -> str | None:
 
 
 def map_column_types(tables):
-    used = (column["spark_type"] for file in tables.rows("gold_footers") for column in file.footer_columns or [] if column)
+    used = (
+        column["spark_type"] for file in tables.rows("gold_footers") for column in file.footer_columns or [] if column
+    )
     return [(text, count, sql_type(text)) for text, count in Counter(used).items() if text is not None]
 
 
@@ -65,12 +67,15 @@ def generate_ddl(tables):
         declared = ", ".join(f"{identifier(name)} {sql_type(of)}" for name, of in columns)
         location = "'s3a://gold/" + dataset.replace("'", "''") + "/'"
         head = f"CREATE TABLE IF NOT EXISTS minio.gold.{identifier(dataset)}"
-        yield dataset, len(columns), f"{head} ({declared}) WITH (external_location = {location}, format = 'PARQUET')", None
+        tail = f"WITH (external_location = {location}, format = 'PARQUET')"
+        yield dataset, len(columns), f"{head} ({declared}) {tail}", None
 
 
 def publish_shared_catalog(tables):
     in_files, declared = dataset_schemas(tables), {row[0]: row[2:] for row in generate_ddl(tables)}
-    catalog = grouped(sorted(tables.rows("catalog_columns"), key=lambda column: column.col_no), lambda column: column.dataset)
+    catalog = grouped(
+        sorted(tables.rows("catalog_columns"), key=lambda column: column.col_no), lambda column: column.dataset
+    )
     for dataset in {*in_files, *catalog}:
         ddl, bad_column = declared.get(dataset, (None, None))
         if dataset not in in_files:
@@ -96,9 +101,26 @@ def profile_gold_columns(tables):
         yield name, len(values), len(values) - len(present), len(distinct), *extremes
 
 
+def audit_research_copy(tables):
+    def after_the_trip(name: str, value):
+        if name == "project_code":
+            return None if as_integer(value) is None else str(as_integer(value))
+        if isinstance(value, Decimal):
+            return Decimal(repr(float(value)))
+        return None if value == "" else value
+
+    for name, values in parquet.read_table(f"{tables.folder}/research.parquet").to_pydict().items():
+        differing = [after_the_trip(name, value) for value in values if value == value != after_the_trip(name, value)]
+        yield name, len(values) - len(differing), differing.count(None), n_present(differing), 0
+
+
 def sql_views_metadata(tables):
     view = "SELECT research_id, firm_name, spend FROM research JOIN firms USING (firm_id) WHERE stage = 'active'"
-    relations = [("research", "table", "FROM research"), ("firms", "table", "FROM firms"), ("active_projects", "view", view)]
+    relations = [
+        ("research", "table", "FROM research"),
+        ("firms", "table", "FROM firms"),
+        ("active_projects", "view", view),
+    ]
     for name, kind, query in relations:
         [(n_rows,)] = tables.sql(f"SELECT count(*) FROM ({query})")[1]
         for no, (column, of, *_) in enumerate(tables.sql(f"DESCRIBE {query}")[1], 1):

@@ -62,8 +62,11 @@ def extract_page_fields(tables):
     for page in greatest_per(good_pages(tables), lambda r: r.object_key, arrival):
         events, host = Events(page.body).found, urlsplit(page.url).hostname
         links = links_of(events)
-        external = [link for link in links if link.startswith(("http://", "https://")) and urlsplit(link).hostname != host]
-        yield page.object_key, page.url, host, text_of(events, "title") or None, len(links), len(set(links)), len(external)
+        external = [
+            link for link in links if link.startswith(("http://", "https://")) and urlsplit(link).hostname != host
+        ]
+        counts = len(links), len(set(links)), len(external)
+        yield page.object_key, page.url, host, text_of(events, "title") or None, *counts
 
 
 def page_link_depth(tables):
@@ -115,13 +118,16 @@ def offers(tables) -> list[SimpleNamespace]:
                 slot += 1
                 offer = SimpleNamespace(page=page, slot=slot, id=offer_id, title=text_of(content, "a"))
                 offer.currency, offer.category = event[2].get("data-currency"), event[2].get("data-category")
-                offer.seller, offer.price = text_of(content, "span", "seller"), price_of(text_of(content, "span", "price"))
+                offer.seller = text_of(content, "span", "seller")
+                offer.price = price_of(text_of(content, "span", "price"))
                 found.append(offer)
     return found
 
 
 def scrape_offers(tables):
-    return [(o.page.response_id, o.slot, o.id, o.currency, o.category, o.title, o.seller, o.price) for o in offers(tables)]
+    return [
+        (o.page.response_id, o.slot, o.id, o.currency, o.category, o.title, o.seller, o.price) for o in offers(tables)
+    ]
 
 
 def priced(tables) -> list[SimpleNamespace]:
@@ -134,7 +140,9 @@ def precedence(offer) -> tuple:
 
 def offer_price_history(tables):
     kept = greatest_per(priced(tables), lambda offer: (offer.id, offer.page.fetched_at), precedence)
-    for offer_id, seen in grouped(sorted(kept, key=lambda offer: offer.page.fetched_at), lambda offer: offer.id).items():
+    for offer_id, seen in grouped(
+        sorted(kept, key=lambda offer: offer.page.fetched_at), lambda offer: offer.id
+    ).items():
         periods = [list(run) for _, run in groupby(seen, lambda offer: (offer.price, offer.currency))]
         starts = [period[0].page.fetched_at for period in periods]
         for period, start, end in zip(periods, starts, [*starts[1:], None]):
@@ -144,7 +152,9 @@ def offer_price_history(tables):
 def convert_offer_prices(tables):
     usable = defaultdict(list)
     for snapshot in sorted(documents.snapshots(tables), key=arrival):
-        rates = {name: documents.at(entry, float, "rate_float") or 0 for name, entry in documents.entries(snapshot).items()}
+        rates = {
+            name: documents.at(entry, float, "rate_float") or 0 for name, entry in documents.entries(snapshot).items()
+        }
         for currency, rate in rates.items():
             if rate > 0 and rates.get("QAX", 0) > 0:
                 usable[currency].append((snapshot.fetched_at, snapshot.response_id, rates["QAX"], rate))

@@ -53,7 +53,12 @@ def test_sample_draws_a_tenth_of_every_part(spark, tables):
     drawn = {row.research_id for row in sample}
     assert_same_rows(sample, [(p.research_id, p.firm_id, p.stage, p.spend) for p in projects if p.research_id in drawn])
     busiest_firm = max(grouped(projects, lambda p: p.firm_id).values(), key=len, default=[])
-    for part in (projects, projects[: len(projects) // 2], busiest_firm, *grouped(projects, lambda p: p.stage).values()):
+    for part in (
+        projects,
+        projects[: len(projects) // 2],
+        busiest_firm,
+        *grouped(projects, lambda p: p.stage).values(),
+    ):
         n_drawn = sum(project.research_id in drawn for project in part)
         assert abs(n_drawn - 0.1 * len(part)) <= 1.5 * math.sqrt(len(part)) + 1
 
@@ -71,7 +76,9 @@ def squared_error(points: np.ndarray, groups: np.ndarray) -> float:
 
 
 def test_palette_is_a_settled_clustering_no_worse_than_the_octants(spark, tables):
-    _, valid = tables.sql("SELECT oid, hex_value[2:] FROM colors WHERE regexp_full_match(hex_value, '#([0-9a-fA-F]{3}){1,2}')")
+    _, valid = tables.sql(
+        "SELECT oid, hex_value[2:] FROM colors WHERE regexp_full_match(hex_value, '#([0-9a-fA-F]{3}){1,2}')"
+    )
     rows = documents.cluster_color_palette(spark, tables.folder).collect()
     channels = [(oid, *bytes.fromhex(text if len(text) == 6 else "".join(2 * d for d in text))) for oid, text in valid]
     assert_same_rows([row[:4] for row in rows], channels)
@@ -91,7 +98,9 @@ def test_palette_is_a_settled_clustering_no_worse_than_the_octants(spark, tables
 def test_every_offer_gets_a_category_from_training_by_its_title_alone(spark, tables):
     current = greatest_per(web_models.offers(tables), lambda offer: offer.id, web_models.precedence)
     rows = web.classify_offer_category(spark, tables.folder).collect()
-    splits = [(o.id, o.category, "unlabelled" if o.category is None else "train" if o.id % 5 else "test") for o in current]
+    splits = [
+        (o.id, o.category, "unlabelled" if o.category is None else "train" if o.id % 5 else "test") for o in current
+    ]
     assert_same_rows([row[:3] for row in rows], splits)
     predicted = {row.offer_id: row.predicted for row in rows}
     assert set(predicted.values()) <= {row.category for row in rows if row.split == "train"}
