@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions import keys
 from tarnhouse.functions.text import matches
-from tarnhouse.operators.groups import as_lookup
+from tarnhouse.operators.groups import with_group_totals
 
 SMALL_OBJECT_BYTES = 1 << 20
 
@@ -85,17 +85,14 @@ def find_stale_datasets(listing: DataFrame) -> DataFrame:
     """Per bronze dataset: what has landed since its gold output was written, and so whether it needs promoting."""
     key = F.col("object_key")
     is_content = key.contains("/") & ~key.endswith("/") & ~keys.is_hidden(key)
-    objects = listing.where(is_content & F.col("modified_at").isNotNull()).withColumn("dataset", keys.top_name(key))
-    promoted = (
-        objects.where((F.col("zone_name") == "gold") & key.endswith(".parquet"))
-        .groupBy("dataset")
-        .agg(F.max("modified_at").alias("gold_at"))
-    )
+    is_gold = (F.col("zone_name") == "gold") & key.endswith(".parquet")
+    objects = listing.where(is_content & F.col("modified_at").isNotNull() & (is_gold | F.expr("zone_name = 'bronze'")))
+    objects = objects.withColumns({"dataset": keys.top_name(key), "written": F.when(is_gold, F.col("modified_at"))})
     is_pending = "gold_at IS NULL OR modified_at > gold_at"
     freshness = "CASE WHEN gold_at IS NULL THEN 'never_promoted' WHEN n_pending > 0 THEN 'stale' ELSE 'current' END"
     return (
-        objects.where("zone_name = 'bronze'")
-        .join(as_lookup(promoted), "dataset", "left")
+        with_group_totals(objects, "dataset", "object_key", F.max, gold_at="written")
+        .where("zone_name = 'bronze'")
         .groupBy("dataset")
         .agg(
             F.max("modified_at").alias("bronze_at"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,12 +31,15 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
-def with_group_sums(rows: DataFrame, key: str, row_id: str, **sums: str) -> DataFrame:
-    """Add to each row, for every `name=column`, the sum of that column over all rows with its non-null `key`.
+def with_group_totals(
+    rows: DataFrame, key: str, row_id: str, combine: Callable[[str], Column] = F.sum, **totals: str
+) -> DataFrame:
+    """Add to each row, for every `name=column`, that column combined over all rows with its non-null `key`.
 
-    Rows are summed and joined per key and salt, and only the partial sums of a key meet in one task.
+    `combine` must also combine its own results, as `sum` and `max` do. Rows are aggregated and joined per key
+    and salt, and only the partial results of a key meet in one task.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(task_count(rows.sparkSession))))
-    partial = salted.groupBy(key, "_salt").agg(*(F.sum(column).alias(name) for name, column in sums.items()))
-    totals = partial.withColumns({name: F.sum(name).over(Window.partitionBy(key)) for name in sums})
-    return salted.join(totals, [key, "_salt"]).drop("_salt")
+    partial = salted.groupBy(key, "_salt").agg(*(combine(column).alias(name) for name, column in totals.items()))
+    whole = partial.withColumns({name: combine(name).over(Window.partitionBy(key)) for name in totals})
+    return salted.join(whole, [key, "_salt"]).drop("_salt")

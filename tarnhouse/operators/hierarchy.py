@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.operators.groups import as_lookup, with_group_sums
+from tarnhouse.operators.groups import as_lookup, with_group_totals
 from tarnhouse.session import materialize, materialize_measuring
 
 
@@ -94,7 +94,7 @@ def _roll_up_into_cycles(endless: DataFrame, n_nodes: int, amounts: Sequence[str
     cut = endless.join(cycles, "node", "left").withColumn("parent", F.expr("IF(cycle IS NULL, parent, NULL)"))
     trees, _ = _climb(cut, amounts)
     members = trees.join(cycles, "node").withColumn("one", F.lit(1))
-    shared = with_group_sums(members, "cycle", "node", length="one", **{f"all{name}": name for name in amounts})
+    shared = with_group_totals(members, "cycle", "node", length="one", **{f"all{name}": name for name in amounts})
     on_cycle = shared.selectExpr("node", "length - 1 AS hops", *(f"all{name} AS {name}" for name in amounts))
     entered = as_lookup(on_cycle.selectExpr("node AS ancestor", "hops AS around"))
     below = trees.where("hops > 0").join(entered, "ancestor").selectExpr("node", "hops + around", *amounts)

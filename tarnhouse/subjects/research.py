@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.numbers import exact_total
 from tarnhouse.functions.text import label
 from tarnhouse.operators import hierarchy
-from tarnhouse.operators.groups import as_lookup, with_group_sums
+from tarnhouse.operators.groups import as_lookup, with_group_totals
 
 
 def industry_totals(industries: DataFrame, research: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def firm_groups(firms: DataFrame, research: DataFrame) -> DataFrame:
     """
     owners = hierarchy.find_tops(firms.selectExpr("firm_id AS node", "owner_id AS parent"))
     spend = research.groupBy(F.col("firm_id").alias("node")).agg(F.sum("spend").alias("spend"))
-    members = owners.where("top IS NOT NULL").join(spend, "node", "left").withColumn("one", F.lit(1))
-    grouped = with_group_sums(members, "top", "node", group_size="one", group_spend="spend").fillna(0, ["group_spend"])
+    members = owners.where("top IS NOT NULL").join(spend, "node", "left").fillna(0, ["spend"])
+    grouped = with_group_totals(members.selectExpr("*", "1 AS n"), "top", "node", group_size="n", group_spend="spend")
     return grouped.unionByName(owners.where("top IS NULL"), allowMissingColumns=True).selectExpr(
         "node AS firm_id",
         "top AS top_id",
