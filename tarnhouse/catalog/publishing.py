@@ -1,6 +1,7 @@
 """Publishing gold datasets in the lasting metastore of a SQL server, so that other engines can query them.
 
-A release is planned and stored first, where it can be read before it is applied and applied again after a stop.
+Planning a release needs no server, so it can be read before it is applied. The statements are in the dialect
+of servers with a Hive connector.
 """
 
 from __future__ import annotations
@@ -14,19 +15,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog import schemas
+from tarnhouse.catalog.footers import scan_footers
 from tarnhouse.catalog.tables import OnDrift
+from tarnhouse.functions.sql_types import sql_string
+from tarnhouse.lake import Lake
 from tarnhouse.session import materialize
 
+_CATALOG = "dataset string, col_no int, col_name string, spark_type string"
+
+
+def publish(lake: Lake, namespace: str, connect: Callable[[], Any] | None, on_drift: OnDrift = "keep") -> DataFrame:
+    """Declare the gold datasets to a server, and return the release with the `error` of each table that it refused.
+
+    Silver remembers what the server accepted, so the next run sends only what is new, changed or was refused.
+    Without `connect` the release is only planned.
+    """
+    published = lake.in_silver(f"published_as_{namespace}")
+    published.recover()
+    catalog = published.read(_CATALOG) if published.exists() else lake.spark.createDataFrame([], _CATALOG)
+    release = materialize(plan_release(catalog, scan_footers(lake.spark, lake.gold), namespace, lake.gold, on_drift))
+    if connect is None:
+        return release.drop("footer_columns").withColumn("error", F.lit(None).cast("string"))
+    with closing(connect()) as connection:
+        _execute(connection, f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+    report = release.join(apply_release(release, connect).drop("action"), "dataset", "left")
+    accepted = report.where("action IN ('create', 'replace') AND error IS NULL")
+    published.replace_keys(accepted.select("dataset"), schemas.columns_of(accepted))
+    return report.drop("footer_columns")
+
 
 def plan_release(
     catalog: DataFrame, footers: DataFrame, namespace: str, zone: str, on_drift: OnDrift = "keep"
 ) -> DataFrame:
     """Per `dataset` the `action` that brings the server's `catalog` in line with the files, and its `statements`.
 
-    Actions are `create`, `replace` and four that send nothing: `keep`, `drifted` (kept although it differs),
-    `unsupported` (see `bad_column`) and `orphaned` (registered, but without readable files).
+    `namespace` is written `catalog.schema`. Actions are `create`, `replace`, `keep` (which only looks for new
+    partitions) and three that send nothing: `drifted` (kept although it differs), `unsupported` (see `bad_column`)
+    and `orphaned` (registered, but without readable files).
     """
-    declared = schemas.with_ddl(schemas.dataset_schemas(footers), namespace, zone)
+    declared = schemas.with_ddl(schemas.with_partition_columns(schemas.dataset_schemas(footers)), namespace, zone)
     columns = F.sort_array(F.collect_list(F.struct("col_no", F.struct("col_name", "spark_type").alias("column"))))
     registered = catalog.groupBy("dataset").agg(columns["column"].alias("registered_columns"))
     action = (
@@ -37,13 +64,21 @@ def plan_release(
         .otherwise("replace" if on_drift == "replace" else "drifted")
     )
     # The tables are external, so dropping one forgets its schema and leaves its files.
-    drop = F.concat(F.lit("DROP TABLE IF EXISTS "), schemas.external_name(namespace))
-    forget = F.when(F.expr("action = 'replace'"), drop)
-    statements = F.array_compact(F.array(forget, F.expr("IF(action IN ('create', 'replace'), ddl, NULL)")))
+    forget = F.concat(F.lit("DROP TABLE IF EXISTS "), schemas.external_name(namespace))
+    server_catalog, _, schema = namespace.partition(".")
+    find_partitions = F.format_string(
+        f"CALL {server_catalog}.system.sync_partition_metadata('{schema}', %s, 'FULL')", sql_string(F.col("dataset"))
+    )
+    statements = F.array(
+        F.when(F.expr("action = 'replace'"), forget),
+        F.when(F.expr("action IN ('replace', 'create')"), F.col("ddl")),
+        F.when(F.expr("action IN ('replace', 'create', 'keep') AND size(partition_by) > 0"), find_partitions),
+    )
     return (
         declared.join(registered, "dataset", "full")
-        .withColumns({"action": action, "location": schemas.location_of(zone)})
-        .select("dataset", "action", "location", statements.alias("statements"), "bad_column")
+        .withColumn("action", action)
+        .withColumns({"location": schemas.location_of(zone), "statements": F.array_compact(statements)})
+        .select("dataset", "action", "location", "statements", "bad_column", "footer_columns")
     )
 
 
@@ -57,7 +92,7 @@ def apply_release(release: DataFrame, connect: Callable[[], Any], n_connections:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(connect()) as connection:
             for batch in batches:
-                errors = [_execute(connection, statements) for statements in batch["statements"].to_pylist()]
+                errors = [_first_error(connection, statements) for statements in batch["statements"].to_pylist()]
                 yield batch.drop_columns("statements").append_column("error", pa.array(errors, pa.string()))
 
     pending = release.where("size(statements) > 0").select("dataset", "action", "statements")
@@ -65,13 +100,17 @@ def apply_release(release: DataFrame, connect: Callable[[], Any], n_connections:
     return materialize(sent)
 
 
-def _execute(connection: Any, statements: list[str]) -> str | None:
+def _first_error(connection: Any, statements: list[str]) -> str | None:
     try:
-        with closing(connection.cursor()) as cursor:
-            for statement in statements:
-                cursor.execute(statement)
-                # Some clients only wait for a statement to end when its result is fetched.
-                cursor.fetchall()
+        for statement in statements:
+            _execute(connection, statement)
     except Exception as error:
         return repr(error)
     return None
+
+
+def _execute(connection: Any, statement: str) -> None:
+    with closing(connection.cursor()) as cursor:
+        cursor.execute(statement)
+        # Some clients only wait for a statement to end when its result is fetched.
+        cursor.fetchall()

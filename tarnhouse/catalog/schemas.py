@@ -35,14 +35,28 @@ def dataset_schemas(footers: DataFrame) -> DataFrame:
     return versions.groupBy("dataset").agg(first).select("dataset", "first.*")
 
 
-def _columns_of(schemas: DataFrame, *extra: str) -> DataFrame:
+def with_partition_columns(schemas: DataFrame) -> DataFrame:
+    """Add as `partition_by` the names in the `name=value` folders of `source_key`, and make them the last columns.
+
+    Their values are in no file, and folder names have no type, so they are text.
+    """
+    names = F.array_distinct(F.regexp_extract_all("source_key", F.lit("/([^/=]++)=[^/]*+(?=/)"), 1))
+    columns = """
+        filter(footer_columns, column -> array_contains(partition_by, column.col_name) IS NOT TRUE)
+        || transform(partition_by, name -> struct(name AS col_name, 'string' AS spark_type))
+    """
+    return schemas.withColumn("partition_by", names).withColumn("footer_columns", F.expr(columns))
+
+
+def columns_of(schemas: DataFrame, *extra: str) -> DataFrame:
+    """Schemas in the shape of a catalog, with further SQL expressions."""
     numbered = schemas.select("*", F.posexplode("footer_columns").alias("position", "column"))
     return numbered.selectExpr("dataset", "position + 1 AS col_no", "column.col_name", "column.spark_type", *extra)
 
 
 def describe_tables(footers: DataFrame) -> DataFrame:
     """One row per column of each dataset's schema, with the file it came from and how many files agree."""
-    return _columns_of(dataset_schemas(footers), "source_key", "n_files AS n_files_agreeing")
+    return columns_of(dataset_schemas(footers), "source_key", "n_files AS n_files_agreeing")
 
 
 def map_column_types(footers: DataFrame) -> DataFrame:
@@ -75,11 +89,16 @@ def with_ddl(schemas: DataFrame, namespace: str, zone: str) -> DataFrame:
 
     declared = computed_once(schemas, "_declared", F.transform("footer_columns", declaration))
     bad = F.expr("filter(footer_columns, (column, index) -> _declared[index] IS NULL)")
+    partitioning = F.lit("")
+    if "partition_by" in schemas.columns:
+        names = F.array_join(F.transform("partition_by", sql_string), ", ")
+        partitioning = F.when(names != "", F.format_string(", partitioned_by = ARRAY[%s]", names)).otherwise("")
     statement = F.format_string(
-        "CREATE TABLE IF NOT EXISTS %s (%s) WITH (external_location = %s, format = 'PARQUET')",
+        "CREATE TABLE IF NOT EXISTS %s (%s) WITH (external_location = %s, format = 'PARQUET'%s)",
         external_name(namespace),
         F.array_join("_declared", ", "),
         sql_string(location_of(zone)),
+        partitioning,
     )
     added = {"ddl": F.when(F.size(bad) == 0, statement), "bad_column": F.get(bad, 0)["col_name"]}
     return declared.withColumns(added).drop("_declared")
@@ -89,7 +108,7 @@ def with_new_tables(catalog: DataFrame, footers: DataFrame, zone: str) -> DataFr
     """The catalog with every dataset that it lacks added, marked `is_new`. Registered tables stay as they are."""
     unknown = dataset_schemas(footers).join(catalog.select("dataset").distinct(), "dataset", "left_anti")
     registered = catalog.selectExpr("dataset", "col_no", "col_name", "spark_type", "false AS is_new")
-    return registered.union(_columns_of(unknown, "true")).select(
+    return registered.union(columns_of(unknown, "true")).select(
         "dataset", "col_no", "col_name", "spark_type", location_of(zone).alias("location"), "is_new"
     )
 
@@ -97,7 +116,7 @@ def with_new_tables(catalog: DataFrame, footers: DataFrame, zone: str) -> DataFr
 def schema_drift(catalog: DataFrame, footers: DataFrame) -> DataFrame:
     """The columns of registered datasets that were added to their files, dropped, retyped or moved."""
     schemas = dataset_schemas(footers).join(catalog.select("dataset").distinct(), "dataset", "left_semi")
-    in_files = _columns_of(schemas).selectExpr("dataset", "col_name", "struct(col_no, spark_type) AS file")
+    in_files = columns_of(schemas).selectExpr("dataset", "col_name", "struct(col_no, spark_type) AS file")
     in_catalog = catalog.join(schemas, "dataset", "left_semi").selectExpr(
         "dataset", "col_name", "struct(col_no, spark_type) AS registered"
     )

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import argparse
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tarnhouse import queries
-from tarnhouse.catalog import inventory, schemas, tables
+from tarnhouse.catalog import inventory, tables
 from tarnhouse.catalog.crawler import crawl
-from tarnhouse.catalog.footers import scan_footers
+from tarnhouse.catalog.publishing import publish
 from tarnhouse.lake import ZONES, Lake
 from tarnhouse.plans import maintain
 from tarnhouse.plans.ingest import ingest_all
@@ -27,6 +28,7 @@ from tarnhouse.streaming.rates import RateHistory
 STREAMS = {job.name: job for job in (EnterpriseRecords, RateHistory, FetchHealth, CurrentColors)}
 
 Arguments = argparse.Namespace
+Command = Callable[[Lake, Settings, Arguments], DataFrame]
 
 
 def _ingest(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
@@ -63,9 +65,14 @@ def _list(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
     return lake.listing([arguments.zone]).orderBy("object_key")
 
 
-def _ddl(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
-    found = schemas.dataset_schemas(scan_footers(lake.spark, lake.gold))
-    return schemas.with_ddl(found, arguments.namespace, lake.gold).select("dataset", "ddl", "bad_column")
+def _publish(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
+    return publish(lake, arguments.namespace, arguments.connect, arguments.on_drift)
+
+
+def _merge(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
+    changes = lake.spark.read.parquet(arguments.changes)
+    merged = maintain.merge_changes(lake, arguments.dataset, changes, arguments.key, arguments.version)
+    return merged.selectExpr("count(*) AS n_rows")
 
 
 def _compact(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
@@ -96,12 +103,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarnhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[Lake, Settings, Arguments], DataFrame], purpose: str):
+    def command(name: str, run: Command, purpose: str, failure: str | None = None) -> argparse.ArgumentParser:
+        """`failure` is a SQL condition on the command's result that makes the exit status 1."""
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.add_argument("--settings", default="lake.toml", metavar="FILE", help="default: %(default)s")
         added.add_argument("--show", type=int, default=100, metavar="N", help="rows to print, default: %(default)s")
         added.add_argument("--output", metavar="URI", help="write the whole result to this new folder as Parquet")
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, failure=failure)
         return added
 
     ingesting = command("ingest", _ingest, "land sources in bronze")
@@ -110,10 +118,22 @@ def build_parser() -> argparse.ArgumentParser:
     promoting = command("promote", _promote, "rebuild gold datasets from bronze")
     promoting.add_argument("datasets", nargs="*", help="default: all")
 
-    crawling = command("crawl", _crawl, "register every gold dataset as a table")
-    refreshing = command("refresh", _refresh, "ingest, promote and crawl")
+    not_registered = "outcome IN ('failed', 'taken')"
+    crawling = command("crawl", _crawl, "register every gold dataset as a table", not_registered)
+
+    refreshing = command("refresh", _refresh, "ingest, promote and crawl", not_registered)
     refreshing.add_argument("--run-id", help="skip the steps that a stopped run with this id finished")
-    for registering in (crawling, refreshing):
+
+    publishing = command("publish", _publish, "declare the gold datasets to a SQL server", "error IS NOT NULL")
+    publishing.add_argument("namespace", help="the server's catalog and schema, such as hive.gold")
+    publishing.add_argument(
+        "--connect",
+        type=pkgutil.resolve_name,
+        metavar="MODULE:FUNCTION",
+        help="opens a DB-API connection; without it the statements are only shown",
+    )
+
+    for registering in (crawling, refreshing, publishing):
         purpose = "what to do with a table whose files have another schema now, default: %(default)s"
         registering.add_argument("--on-drift", choices=("keep", "replace"), default="keep", help=purpose)
 
@@ -127,8 +147,11 @@ def build_parser() -> argparse.ArgumentParser:
     command("list", _list, "list the objects of a zone").add_argument("zone", choices=ZONES)
     command("compact", _compact, "merge the small files of a gold dataset").add_argument("dataset")
 
-    declaring = command("ddl", _ddl, "write the statements that declare the gold datasets to a SQL server")
-    declaring.add_argument("namespace", help="the server's catalog and schema, such as hive.gold")
+    merging = command("merge", _merge, "bring a gold dataset up to date from a change log")
+    merging.add_argument("dataset")
+    merging.add_argument("changes", help="Parquet rows of the dataset, each with a change_id and is_deleted")
+    merging.add_argument("--key", required=True, metavar="COLUMN")
+    merging.add_argument("--version", required=True, metavar="COLUMN", help="the greatest value of a key wins")
 
     streaming = command("stream", _stream, "keep a gold dataset current from Parquet files that arrive in a folder")
     streaming.add_argument("dataset", choices=STREAMS)
@@ -143,7 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 2 for wrong settings, and 1 if a job or the crawl of a dataset failed."""
+    """Run one command. The exit status is 2 for wrong settings, and 1 if a job or any one table failed."""
     arguments = build_parser().parse_args(argv)
     try:
         settings = Settings.load(arguments.settings)
@@ -156,5 +179,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(arguments.output)
     elif result.columns:
         result.show(arguments.show, truncate=False)
-    has_crawled = arguments.run in (_crawl, _refresh)
-    return int(has_crawled and not result.where("outcome IN ('failed', 'taken')").isEmpty())
+    return int(arguments.failure is not None and not result.where(arguments.failure).isEmpty())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -39,4 +40,6 @@ def label(text: Column) -> Column:
 
 def decode_utf8(content: Column) -> Column:
     """Bytes as text, without one leading byte order mark. Invalid sequences become U+FFFD."""
-    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "\\A\ufeff", "")
+    is_marked = F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    unmarked = F.when(is_marked, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
+    return F.make_valid_utf8(unmarked.cast("string"))

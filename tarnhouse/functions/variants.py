@@ -17,8 +17,8 @@ def allow_repeated_names(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_strictly(text: Column) -> Column:
-    """The variant for text that is exactly one valid JSON value, else null.
+def parse_strictly(text: Column, data_type: str = "variant") -> Column:
+    """The value of text that is exactly one valid JSON value that fits `data_type`, else null.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the
     first element of an array whose second is the text's own hash, which only a clean end can reach.
@@ -27,9 +27,9 @@ def parse_strictly(text: Column) -> Column:
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unseal(pair: Column) -> Column:
-        return F.when((F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == seal), F.get(pair, 0))
+        return F.when(_as("bigint", pair, "$[1]") == seal, _as(data_type, pair, "$[0]"))
 
-    return bind(elements(F.try_parse_json(sealed)), unseal)
+    return bind(F.try_parse_json(sealed), unseal)
 
 
 def _as(data_type: str, value: Column, path: str | None) -> Column:
@@ -50,9 +50,9 @@ def elements(value: Column, path: str | None = None) -> Column:
     return _as("array<variant>", value, path)
 
 
-def is_object(value: Column) -> Column:
+def is_object(value: Column, path: str | None = None) -> Column:
     # Only an object casts to a struct, and a struct with one absent field costs nothing to fill.
-    return value.try_cast("struct<`_`:variant>").isNotNull()
+    return _as("struct<`_`:variant>", value, path).isNotNull()
 
 
 def string(value: Column, path: str | None = None) -> Column:

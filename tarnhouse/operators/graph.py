@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,25 +11,33 @@ from pyspark.sql import functions as F
 from tarnhouse.session import materialize, materialize_measuring
 
 
-def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 5) -> DataFrame:
+def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 6) -> DataFrame:
     """The fewest edges, as `depth`, from any distinct `node` of `starts` to each node that can be reached.
 
-    `edges` are distinct pairs of `source` and `target`. A pass shuffles them once and follows several from the
-    frontier before it stores anything. It then drops the edges into all nodes reached, so the long tail of a
-    search works on little data. Many edges into one node shrink to one in each task before they are shuffled.
+    `edges` are distinct pairs of `source` and `target`. A pass follows several from the frontier before it stores
+    anything, then drops the edges into all nodes reached, so the long tail of a search works on little data.
     """
+    # An edge to itself keeps a node once it is reached. Each hop then uses the one before only once, and the plan
+    # of a pass stays a plain chain.
+    edges = edges.select("source", "target").union(edges.select("target").distinct().select("target", "target"))
     found = starts.select("node", F.lit(0).alias("depth"))
-    levels, depth = [found], 0
-    while True:
+    levels = [found]
+    for depth in count(0, hops_per_pass):
         edges = materialize(edges.join(found.selectExpr("node AS target"), "target", "left_anti"))
-        frontier, reached = found.where(F.col("depth") == depth).select("node"), []
-        for depth in range(depth + 1, depth + 1 + hops_per_pass):
-            # A frontier comes out of `distinct` partitioned as the edges are, so this join moves nothing.
-            followed = edges.join(frontier.toDF("source").hint("shuffle_hash"), "source", "left_semi")
-            frontier = followed.selectExpr("target AS node").distinct()
-            reached.append(frontier.withColumn("depth", F.lit(depth)))
-        nearest = reduce(DataFrame.union, reached).groupBy("node").agg(F.min("depth").alias("depth"))
-        found, measured = materialize_measuring(nearest, deepest=F.max("depth"))
+        reached = found.where(F.col("depth") == depth)
+        for frontier_depth in range(depth, depth + hops_per_pass):
+            reached = _hop(reached, edges, frontier_depth)
+        found, measured = materialize_measuring(reached, deepest=F.max("depth"))
         levels.append(found)
-        if measured["deepest"] != depth:
+        if measured["deepest"] != depth + hops_per_pass:
             return reduce(DataFrame.union, levels)
+
+
+def _hop(reached: DataFrame, edges: DataFrame, frontier_depth: int) -> DataFrame:
+    """Add the nodes that the frontier leads to. The many edges into a popular node shrink before the shuffle."""
+    return (
+        edges.join(reached.toDF("source", "depth"), "source")
+        .where(f"source = target OR depth = {frontier_depth}")
+        .groupBy(F.col("target").alias("node"))
+        .agg(F.expr("min(depth + int(source <> target)) AS depth"))
+    )

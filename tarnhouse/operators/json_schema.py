@@ -53,7 +53,7 @@ def fields_as_columns(rows: DataFrame, name: str) -> DataFrame:
         .groupBy("field")
         .agg(_kinds_seen())
     )
-    fields = kinds.selectExpr("field", _MERGED_TYPE).orderBy("field").take(MAX_COLUMNS + 1)
+    fields = sorted(kinds.selectExpr("field", _MERGED_TYPE).take(MAX_COLUMNS + 1))
     if len(fields) > MAX_COLUMNS:
         raise ValueError(f"Over {MAX_COLUMNS} different field names: they are data, which `object_to_rows` handles.")
 

@@ -12,24 +12,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tarnhouse.session import materialize, task_count
+from tarnhouse.session import materialize_counting, task_count
 
-MAX_SLICES = 20_000
+MAX_SLICES = 10_000
+SAMPLES_PER_SLICE = 5
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 
-def with_slices(rows: DataFrame, order: Sequence[Column | str], n_slices: int | None = None) -> DataFrame:
+def ordered_sample(rows: DataFrame, column: str, size: int, n_rows: int) -> DataFrame:
+    """About `size`, and at most twice that many, of `n_rows` rows, drawn evenly and sorted by `column`.
+
+    Taking the first rows by a hash would spare knowing `n_rows`, but send `size` rows from every task to one.
+    """
+    return rows.sample(min(1.0, size / max(n_rows, 1)), seed=0).orderBy(column).limit(2 * size)
+
+
+def with_slices(
+    rows: DataFrame, order: Sequence[Column | str], n_slices: int | None = None, n_rows: int | None = None
+) -> DataFrame:
     """Add `slice`, a number that never falls along `order`, which should tell all rows apart.
 
-    The cuts are a sample of fewer than `n_slices` rows, fixed when this is called. Unlike the partitions of
-    `repartitionByRange` they are therefore the same in every branch of a plan and after any retry.
+    The cuts come from a sample and are fixed when this is called. Unlike the partitions of `repartitionByRange`
+    they are therefore the same in every branch of a plan and after any retry. Giving `n_rows` saves a count.
     """
     n_slices = n_slices or min(4 * task_count(rows.sparkSession), MAX_SLICES)
     parts = (F.col(part) if isinstance(part, str) else part for part in order)
     placed = rows.withColumn("_place", F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts))))
-    sample = placed.select("_place").orderBy(F.xxhash64("_place")).limit(n_slices - 1)
-    cuts = [row[0] for row in sample.orderBy("_place").select(F.to_json("_place", _EXACT_TIMES)).collect()]
+    n_rows = rows.count() if n_rows is None else n_rows
+    sample = ordered_sample(placed.select("_place"), "_place", SAMPLES_PER_SLICE * n_slices, n_rows)
+    places = [row[0] for row in sample.select(F.to_json("_place", _EXACT_TIMES)).collect()]
+    cuts = [places[len(places) * cut // n_slices] for cut in range(1, n_slices) if places]
 
     # A binary search, unrolled into one projection per step so that Spark can compile it. Each step is given only
     # the cuts that it can come to compare with, and appends one bit to the slice number.
@@ -42,14 +55,19 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str], n_slices: int |
 
 
 def runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], n_slices: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    n_slices: int | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """The longest stretches of consecutive rows of a key that have equal `values`.
 
     Gives the keys, the values, `length`, and two structs of the `order` columns: `start`, of the run's
     first row, and `next_start`, of the following run or null. `order` must be unique within a key.
     """
-    sliced = with_slices(rows, [*keys, *order], n_slices).select(
+    sliced = with_slices(rows, [*keys, *order], n_slices, n_rows).select(
         *keys, "slice", F.struct(*order).alias("start"), F.struct(*values).alias("_value")
     )
     in_slice = Window.partitionBy(*keys, "slice").orderBy("start")
@@ -98,8 +116,8 @@ def asof_join(
     asking = left.select(*shared, F.xxhash64(left_row).alias("_turn"), left_row.alias("_left"))
     offering = right.dropna(subset=shared).select(*shared, right_row.alias("_right"))
     # A right row has no `_turn`, so it sorts before the left rows of the same time.
-    timeline = materialize(asking.unionByName(offering, allowMissingColumns=True))
-    timeline = with_slices(timeline, [*shared, "_turn"], n_slices)
+    timeline, n_rows = materialize_counting(asking.unionByName(offering, allowMissingColumns=True))
+    timeline = with_slices(timeline, [*shared, "_turn"], n_slices, n_rows)
 
     offered_at = F.when(F.col("_right").isNotNull(), F.col(time))
     earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,15 +17,13 @@ from tarnhouse.catalog.tables import qualified, register_table, table_name_for
 from tarnhouse.functions import keys
 from tarnhouse.lake import Lake
 from tarnhouse.operators.changes import apply_changes
-from tarnhouse.storage.datasets import Dataset
+from tarnhouse.operators.groups import as_lookup
+from tarnhouse.storage.datasets import MAX_NAMED_FILES, Dataset
 from tarnhouse.storage.folders import Usage, literal_path
 from tarnhouse.storage.objects import list_objects
 
 TARGET_FILE_BYTES = 128 << 20
 
-# A pass of compaction is planned from the names of at most this many files. Further passes take the rest.
-FILES_PER_PASS = 100_000
-
 
 class Compaction(NamedTuple):
     before: Usage
@@ -54,14 +52,14 @@ def replace_partitions(lake: Lake, name: str, delivery: DataFrame, column: str)
 def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Merge the files of a gold dataset that are below a quarter of `target_bytes`, and leave the others.
 
-    Small files are mostly overhead, so merged ones may still be small; the next pass merges them again.
+    It goes on in passes, since one takes a limited number of files and merged ones may still be small.
     Without partitions this takes no shuffle. With them, Spark's advisory partition size sets the file size.
     """
     dataset = lake.in_gold(name)
     dataset.recover()
     files = _data_files(dataset)
     before = now = _usage(files)
-    while now.n_files > 1 and (small := _mergeable(files, target_bytes // 4).take(FILES_PER_PASS)):
+    while now.n_files > 1 and (small := _mergeable(files, target_bytes // 4).take(MAX_NAMED_FILES)):
         paths = [file.object_key for file in small]
         rows = _read_unchanged(dataset, paths)
         if not dataset.partition_columns():
@@ -89,7 +87,7 @@ def _mergeable(files: DataFrame, small_bytes: int) -> DataFrame:
     """The small files that share their folder with another, folder by folder."""
     small = files.where(F.col("size_bytes") < small_bytes)
     crowded = small.groupBy("folder").count().where("count > 1")
-    return small.join(crowded, "folder", "left_semi").orderBy("object_key")
+    return small.join(as_lookup(crowded), "folder", "left_semi").sortWithinPartitions("object_key")
 
 
 def _read_unchanged(dataset: Dataset, paths: list[str]) -> DataFrame:

@@ -6,7 +6,8 @@ so it can run alone, and running it again gives the same dataset.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,6 +31,17 @@ COLOR_EXPORT = "cores.json"
 COLOR_DUMPS = "color_dumps"
 
 
+@dataclass(frozen=True)
+class Partitioned:
+    """A promotion whose dataset gets a folder for each value of some `columns`, which queries can then skip."""
+
+    promotion: Promotion
+    columns: Sequence[str]
+
+    def __call__(self, lake: Lake) -> DataFrame:
+        return self.promotion(lake)
+
+
 def enterprise_figures(lake: Lake) -> DataFrame:
     """Every record of the landed files of annual figures, with Value as a float."""
     blocks = lake.objects(FileSource.key).read_line_blocks(enterprises.is_enterprise_file(F.col("object_key")))
@@ -73,7 +85,8 @@ def promote(lake: Lake, dataset: str, promotion: Promotion) -> DataFrame:
     """Replace one gold dataset with the promotion's rows, and return it as stored."""
     if folders.overlap(lake.spark, lake.bronze, lake.gold):
         raise ValueError(f"The target zone {lake.gold} must be apart from the source zone {lake.bronze}.")
-    return lake.in_gold(dataset).overwrite(promotion(lake))
+    partition_by = promotion.columns if isinstance(promotion, Partitioned) else ()
+    return lake.in_gold(dataset).overwrite(promotion(lake), partition_by)
 
 
 def promote_all(lake: Lake, promotions: Mapping[str, Promotion] = STANDARD_PROMOTIONS) -> dict[str, DataFrame]:

@@ -99,9 +99,9 @@ def merge_file_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_shared_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The release that brings a shared metastore in line with gold: per dataset an action and its statements.
 
-    It is planned and stored here. Sending it takes a server, which `publishing.apply_release` is given.
+    It is planned and stored here. Sending it takes a server, which `publishing.publish` is given.
     """
     release = publishing.plan_release(
         _registered(spark, sf_dir), _footers(spark, sf_dir), SERVER_NAMESPACE, GOLD_ZONE, on_drift="replace"
     )
-    return Lake.scratch(spark).in_silver("catalog_release").overwrite(release)
+    return Lake.scratch(spark).in_silver("catalog_release").overwrite(release.drop("footer_columns"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog import tables
@@ -127,20 +127,24 @@ def sql_grouping_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _answer(spark, sf_dir, "project_cube", "research", "firms")
 
 
+def _answer_in_slices(spark: SparkSession, sf_dir: str, question: str, order: Column) -> DataFrame:
+    """Run a statement on the projects that have a firm and a place in its `order`, cut into slices along those."""
+    database = mount(spark, sf_dir, "research")
+    research = spark.table(tables.qualified(database, "research"))
+    projects = research.where(F.col("firm_id").isNotNull() & order.isNotNull())
+    # Counting the whole table reads only footers, and is near enough for choosing cuts.
+    sliced = with_slices(projects, ["firm_id", order, "research_id"], n_rows=research.count())
+    return tables.run_sql(spark, database, statement(question), projects=sliced)
+
+
 def sql_window_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each project's position, rank, dense rank and quartile by spend within its firm."""
-    database = mount(spark, sf_dir, "research")
-    projects = spark.table(tables.qualified(database, "research")).dropna(subset=["firm_id", "spend"])
-    sliced = with_slices(projects, ["firm_id", -F.col("spend"), "research_id"])
-    return tables.run_sql(spark, database, statement("spend_ranks"), projects=sliced)
+    return _answer_in_slices(spark, sf_dir, "spend_ranks", -F.col("spend"))
 
 
 def sql_window_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each project with its neighbours in time, and its firm's running spend and spend over 90 days."""
-    database = mount(spark, sf_dir, "research")
-    projects = spark.table(tables.qualified(database, "research")).dropna(subset=["firm_id", "started_on"])
-    sliced = with_slices(projects, ["firm_id", "started_on", "research_id"])
-    return tables.run_sql(spark, database, statement("spend_over_time"), projects=sliced)
+    return _answer_in_slices(spark, sf_dir, "spend_over_time", F.col("started_on"))
 
 
 def sql_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,8 +45,10 @@ def convert_offer_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def classify_offer_category(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each offer's category as predicted from its title, stored in gold. The held-out accuracy is logged."""
+    """Each offer's category as predicted from its title. It is stored in gold beside the held-out accuracy."""
+    lake = Lake.scratch(spark)
     predictions = offers.with_predicted_categories(_page_responses(spark, sf_dir))
-    stored = Lake.scratch(spark).in_gold("offer_categories").overwrite(predictions)
-    logger.info("Offer categories: %s", offers.held_out_accuracy(stored).first().asDict())
+    stored = lake.in_gold("offer_categories").overwrite(predictions)
+    accuracy = lake.in_gold("offer_category_accuracy").overwrite(offers.held_out_accuracy(stored))
+    logger.info("Offer categories: %s", accuracy.first().asDict())
     return stored

@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.storage import folders
 
@@ -77,6 +78,11 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measuring(rows, n_rows=F.count("*"))
+    return stored, measured["n_rows"]
+
+
 def run_together(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]], at_once: int = 8
 ) -> dict[str, Result]:

@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from tarnhouse.lake import Lake
 from tarnhouse.plans import inferred, ingest
-from tarnhouse.plans.promote import STANDARD_PROMOTIONS, Promotion
+from tarnhouse.plans.promote import STANDARD_PROMOTIONS, Partitioned, Promotion
 from tarnhouse.sources.collection import MongoCollection, read_collection
 from tarnhouse.sources.relational import JdbcDatabase, Slicing, read_query
 from tarnhouse.sources.web import RetryPolicy, fetch_urls
@@ -133,10 +133,14 @@ class Settings:
         """The named promotions, or all. A file that describes none gets the standard ones."""
         if self.promotions is None:
             return _chosen(STANDARD_PROMOTIONS, names)
-        return {
-            dataset: _call_of_kind(f"[promotions.{dataset}]", PROMOTION_KINDS, section)()
-            for dataset, section in _chosen(self.promotions, names).items()
-        }
+        return {dataset: _promotion(dataset, section) for dataset, section in _chosen(self.promotions, names).items()}
+
+
+def _promotion(dataset: str, section: Section) -> Promotion:
+    options = dict(section)
+    partition_by = options.pop("partition_by", None)
+    promotion = _call_of_kind(f"[promotions.{dataset}]", PROMOTION_KINDS, options)()
+    return Partitioned(promotion, partition_by) if partition_by else promotion
 
 
 def _chosen(available: Section, names: Collection[str]) -> dict[str, Any]:

@@ -25,6 +25,9 @@ from tarnhouse.storage import folders
 # The folders of a zone that hold unfinished writes and displaced files.
 STAGING, HISTORY = "_staging", "_history"
 
+# Files that are replaced by name are renamed one at a time. Beyond this many, writing the dataset anew is cheaper.
+MAX_NAMED_FILES = 50_000
+
 # The marker of a complete write, which lists the paths it displaces, and its name once those are out of the way.
 _READY, _CLEARED = "ready", "cleared"
 _EVERYTHING = ""
@@ -107,12 +110,15 @@ class Dataset:
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], schema: StructType | str) -> None:
         """Rewrite only the files in which some row has the values of a row of `keys`.
 
-        `change` is given all rows of those files and returns the rows that take their place, new ones included.
+        `change` is given those files' rows, or more, and returns the rows that take their place, new ones included.
         Of the other files only the key columns are read. A missing dataset counts as empty.
         """
         self.recover()
         paths = self._files_holding(keys, schema) if self.exists() else []
-        self.replace_files(paths, change(self.read_paths(paths, schema)))
+        if len(paths) > MAX_NAMED_FILES:
+            self.overwrite(change(self.read(schema)), self.partition_columns())
+        else:
+            self.replace_files(paths, change(self.read_paths(paths, schema)))
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of all stored rows that have the values of a row of `keys`."""
@@ -146,7 +152,7 @@ class Dataset:
     def _files_holding(self, keys: DataFrame, schema: StructType | str) -> list[str]:
         path = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_columns()))
         hits = self.read(schema).select(*keys.columns, path.alias("_path")).join(keys, keys.columns, "left_semi")
-        return [unquote(row["_path"]) for row in hits.select("_path").distinct().collect()]
+        return [unquote(row["_path"]) for row in hits.select("_path").distinct().take(MAX_NAMED_FILES + 1)]
 
     def _stage(self, write: Callable[[str], None]) -> str:
         self.recover()

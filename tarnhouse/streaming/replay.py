@@ -18,9 +18,9 @@ def replay(spark: SparkSession, uri: str, arrival_order: str, n_batches: int = 3
     into as many files for each batch as tasks should share it.
     """
     rows = spark.read.parquet(uri)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
-        n_files = n_batches * parsing_tasks(spark, folders.usage(spark, uri).n_bytes / n_batches)
+    n_files, n_bytes = folders.usage(spark, uri)
+    if n_files <= n_batches:
+        n_files = n_batches * parsing_tasks(spark, n_bytes / n_batches)
         uri = f"{scratch_folder(spark, 'replay')}/rows"
         rows.repartitionByRange(n_files, arrival_order).write.parquet(uri)
     reader = spark.readStream.schema(rows.schema)

@@ -21,7 +21,7 @@ CHANNELS = ("red", "green", "blue")
 
 def _dump_elements(dumps: DataFrame) -> Column:
     variants.allow_repeated_names(dumps.sparkSession)
-    return variants.elements(variants.parse_strictly(F.col("dump_json")))
+    return variants.parse_strictly(F.col("dump_json"), "array<variant>")
 
 
 def dumped_documents(dumps: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def color_rows(documents: DataFrame) -> DataFrame:
     typed = documents.select(
         *_identity(),
         bind(variants.elements(document, "$.tags"), all_text).alias("tags"),
-        F.when(variants.members(document, "$.swatch").isNotNull(), swatch).alias("swatch"),
+        F.when(variants.is_object(document, "$.swatch"), swatch).alias("swatch"),
         extended_json.long_at(document, "$.uses").alias("uses"),
         extended_json.date_at(document, "$.added").alias("added"),
         document,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions import times, urls
 from tarnhouse.operators.ordered import runs
-from tarnhouse.session import materialize
+from tarnhouse.session import materialize_counting
 
 ARRIVAL = ("fetched_at", "response_id")
 
@@ -16,7 +16,7 @@ def outcomes_per_url(responses: DataFrame) -> DataFrame:
     """Per `source` and `url`: counts, the last status, the last success and the longest run of failures."""
     address = ["source", "url"]
     attempts = responses.select(*address, *ARRIVAL, "http_status").distinct()
-    attempts = materialize(attempts).withColumn("is_good", F.expr("http_status <=> 200"))
+    attempts, n_attempts = materialize_counting(attempts.withColumn("is_good", F.expr("http_status <=> 200")))
     totals = attempts.groupBy(*address).agg(
         F.count("*").alias("n_responses"),
         F.count_if("is_good").alias("n_good"),
@@ -25,7 +25,7 @@ def outcomes_per_url(responses: DataFrame) -> DataFrame:
         F.expr("max(fetched_at) FILTER (WHERE is_good) AS last_good_at"),
     )
     outages = (
-        runs(attempts, address, ARRIVAL, ["is_good"])
+        runs(attempts, address, ARRIVAL, ["is_good"], n_rows=n_attempts)
         .groupBy(*address)
         .agg(F.expr("max(IF(is_good, 0, length)) AS longest_failure_run"))
     )

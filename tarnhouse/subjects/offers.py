@@ -13,7 +13,7 @@ from tarnhouse.operators.groups import latest
 from tarnhouse.operators.naive_bayes import NaiveBayes
 from tarnhouse.operators.ordered import asof_join, runs
 from tarnhouse.operators.reshape import computed_once
-from tarnhouse.session import materialize
+from tarnhouse.session import materialize, materialize_counting
 
 # Where an offer states each field: in an attribute of its list item, or in the element with this tag and class.
 ATTRIBUTES = {"currency": "data-currency", "category": "data-category"}
@@ -70,8 +70,8 @@ def _first_on_latest_page(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def price_history(priced: DataFrame) -> DataFrame:
     """The periods in which each offer kept its price and currency. They neither overlap nor leave gaps."""
-    seen = materialize(_first_on_latest_page(priced, ["offer_id", "fetched_at"]))
-    return runs(seen, ["offer_id"], ["fetched_at"], ["price", "currency"]).selectExpr(
+    seen, n_seen = materialize_counting(_first_on_latest_page(priced, ["offer_id", "fetched_at"]))
+    return runs(seen, ["offer_id"], ["fetched_at"], ["price", "currency"], n_rows=n_seen).selectExpr(
         "offer_id",
         "start.fetched_at AS valid_from",
         "next_start.fetched_at AS valid_to",

@@ -571,9 +571,19 @@ def trade_tables() -> dict[str, pa.Table]:
         (6, 1, minute(0)),
     ]
     return {
-        "lineitem": table({"l_orderkey": LONG, "l_extendedprice": DOUBLE, "l_discount": DOUBLE}, lines),
+        "lineitem": table(
+            {"l_orderkey": LONG, "l_extendedprice": DOUBLE, "l_discount": DOUBLE, "l_partkey": LONG},
+            [(*line, part) for line, part in zip(lines, cycle([1, 2, 1, 1, None, 9]))],
+        ),
+        "part": table({"p_partkey": LONG, "p_type": TEXT}, [(1, "Tools"), (2, None)]),
         "orders": table({"o_orderkey": LONG, "o_custkey": LONG, "o_orderdate": TIME}, orders),
-        "customer": table({"c_custkey": LONG, "c_nationkey": INT}, [(1, 1), (2, 1), (3, None)]),
+        "customer": table(
+            {
+                "c_custkey": LONG,
+                "c_nationkey": INT,
+                "c_mktsegment": TEXT,
+            }, [(1, 1, "Trade"), (2, 1, None), (3, None, "")]
+        ),
         "nation": table({"n_nationkey": INT, "n_name": TEXT, "n_regionkey": INT}, [(1, "Norvale", 1)]),
         "region": table({"r_regionkey": INT, "r_name": TEXT}, [(1, "North")]),
     }

@@ -49,45 +49,55 @@ def map_column_types(tables):
     return [(text, count, sql_type(text)) for text, count in Counter(used).items() if text is not None]
 
 
-def dataset_schemas(tables) -> dict[str, list[tuple]]:
+def first_files(tables) -> dict:
     files = [file for file in tables.rows("gold_footers") if "/" in file.object_key and file.footer_columns]
-    groups = grouped(sorted(files, key=lambda file: file.object_key), lambda file: file.object_key.split("/")[0])
-    return {
-        dataset: [tuple(column.values()) if column else (None, None) for column in group[0].footer_columns]
-        for dataset, group in groups.items()
-    }
+    groups = grouped(files, lambda file: file.object_key.split("/")[0])
+    return {dataset: min(group, key=lambda file: file.object_key) for dataset, group in groups.items()}
+
+
+def columns_in(file) -> list[tuple]:
+    return [tuple(column.values()) if column else (None, None) for column in file.footer_columns]
+
+
+def quoted(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def ddl_and_bad_column(dataset: str, columns: list[tuple], further: str = "") -> tuple:
+    if bad := [name for name, of in columns if name is None or sql_type(of) is None]:
+        return None, bad[0]
+    declared = ", ".join(f"{identifier(name)} {sql_type(of)}" for name, of in columns)
+    properties = f"external_location = {quoted(f's3a://gold/{dataset}/')}, format = 'PARQUET'{further}"
+    return f"CREATE TABLE IF NOT EXISTS minio.gold.{identifier(dataset)} ({declared}) WITH ({properties})", None
 
 
 def generate_ddl(tables):
-    for dataset, columns in dataset_schemas(tables).items():
-        bad = [name for name, of in columns if name is None or sql_type(of) is None]
-        if bad:
-            yield dataset, len(columns), None, bad[0]
-            continue
-        declared = ", ".join(f"{identifier(name)} {sql_type(of)}" for name, of in columns)
-        location = "'s3a://gold/" + dataset.replace("'", "''") + "/'"
-        head = f"CREATE TABLE IF NOT EXISTS minio.gold.{identifier(dataset)}"
-        tail = f"WITH (external_location = {location}, format = 'PARQUET')"
-        yield dataset, len(columns), f"{head} ({declared}) {tail}", None
+    for dataset, file in first_files(tables).items():
+        yield dataset, len(file.footer_columns), *ddl_and_bad_column(dataset, columns_in(file))
 
 
 def publish_shared_catalog(tables):
-    in_files, declared = dataset_schemas(tables), {row[0]: row[2:] for row in generate_ddl(tables)}
-    catalog = grouped(
-        sorted(tables.rows("catalog_columns"), key=lambda column: column.col_no), lambda column: column.dataset
-    )
-    for dataset in {*in_files, *catalog}:
-        ddl, bad_column = declared.get(dataset, (None, None))
-        if dataset not in in_files:
-            action, statements = "orphaned", []
-        elif in_files[dataset] == [(column.col_name, column.spark_type) for column in catalog[dataset]]:
-            action, statements = "keep", []
+    files = first_files(tables)
+    catalog = grouped(sorted(tables.rows("catalog_columns"), key=lambda c: c.col_no), lambda c: c.dataset)
+    for dataset in catalog.keys() - files.keys():
+        yield dataset, "orphaned", f"s3a://gold/{dataset}/", [], None
+    for dataset, file in files.items():
+        folders = [folder.split("=")[0] for folder in file.object_key.split("/")[1:-1] if folder.find("=") > 0]
+        columns = [column for column in columns_in(file) if column[0] not in folders]
+        columns += [(name, "string") for name in folders]
+        partitioning, sync = "", []
+        if folders:
+            partitioning = f", partitioned_by = ARRAY[{', '.join(map(quoted, folders))}]"
+            sync = [f"CALL minio.system.sync_partition_metadata('gold', {quoted(dataset)}, 'FULL')"]
+        ddl, bad_column = ddl_and_bad_column(dataset, columns, partitioning)
+        if columns == [(column.col_name, column.spark_type) for column in catalog[dataset]]:
+            action, statements = "keep", sync
         elif ddl is None:
             action, statements = "unsupported", []
         elif catalog[dataset]:
-            action, statements = "replace", [f"DROP TABLE IF EXISTS minio.gold.{identifier(dataset)}", ddl]
+            action, statements = "replace", [f"DROP TABLE IF EXISTS minio.gold.{identifier(dataset)}", ddl, *sync]
         else:
-            action, statements = "create", [ddl]
+            action, statements = "create", [ddl, *sync]
         yield dataset, action, f"s3a://gold/{dataset}/", statements, bad_column
 
 

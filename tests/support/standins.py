@@ -55,7 +55,7 @@ class ListCollection:
 
 @dataclass(frozen=True)
 class RecordingConnection:
-    """A DB-API connection and cursor that appends statements to a file, and refuses those that say `refused`."""
+    """A DB-API connection and cursor that appends statements to a file, and denies the table `refused`."""
 
     path: str
 
@@ -63,7 +63,7 @@ class RecordingConnection:
         return self
 
     def execute(self, statement: str) -> None:
-        if "refused" in statement:
+        if '"refused"' in statement:
             raise RuntimeError("access denied")
         with Path(self.path).open("a") as log:
             log.write(statement + "\n")

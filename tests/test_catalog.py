@@ -112,19 +112,24 @@ def test_footers_are_read_whoever_wrote_them(spark, lake):
     )
 
 
-def test_release_sends_each_table_s_statements_in_order_despite_a_failure(spark, tmp_path):
-    footers = spark.createDataFrame(
-        [(f"{name}/a.parquet", [("a", "string")]) for name in ("same", "changed", "refused")],
-        "object_key string, footer_columns array<struct<col_name: string, spark_type: string>>",
-    )
-    catalog = spark.createDataFrame(
-        [("same", 1, "a", "string"), ("changed", 1, "a", "int")], ["dataset", "col_no", "col_name", "spark_type"]
-    )
-    release = publishing.plan_release(catalog, footers, "hive.gold", "s3a://gold", on_drift="replace")
-    sent = publishing.apply_release(release, partial(RecordingConnection, f"{tmp_path}/sent"))
-    assert_same_rows(sent, [("changed", "replace", None), ("refused", "create", "RuntimeError('access denied')")])
-    assert Path(tmp_path / "sent").read_text().splitlines() == [
+def test_publishing_sends_what_is_new_changed_or_was_refused(spark, lake, tmp_path):
+    def publish(log: Path) -> tuple[list, list[str]]:
+        report = publishing.publish(lake, "hive.gold", partial(RecordingConnection, str(log)), on_drift="replace")
+        return report.select("dataset", "action", "error").collect(), log.read_text().splitlines()
+
+    for name in ("same", "changed", "refused"):
+        lake.in_gold(name).overwrite(spark.sql("SELECT 1 AS a"))
+    refusal = ("refused", "create", "RuntimeError('access denied')")
+    report, _ = publish(tmp_path / "first")
+    assert_same_rows(report, [("same", "create", None), ("changed", "create", None), refusal])
+
+    lake.in_gold("changed").overwrite(spark.sql("SELECT 'x' AS a, 2024 AS year"), ["year"])
+    report, sent = publish(tmp_path / "second")
+    assert_same_rows(report, [("same", "keep", None), ("changed", "replace", None), refusal])
+    assert sent == [
+        "CREATE SCHEMA IF NOT EXISTS hive.gold",
         'DROP TABLE IF EXISTS hive.gold."changed"',
-        'CREATE TABLE IF NOT EXISTS hive.gold."changed" ("a" varchar) '
-        "WITH (external_location = 's3a://gold/changed/', format = 'PARQUET')",
+        'CREATE TABLE IF NOT EXISTS hive.gold."changed" ("a" varchar, "year" varchar) '
+        f"WITH (external_location = '{lake.gold}/changed/', format = 'PARQUET', partitioned_by = ARRAY['year'])",
+        "CALL hive.system.sync_partition_metadata('gold', 'changed', 'FULL')",
     ]

@@ -33,7 +33,7 @@ requests = { "index.json" = 'test://503,200/{"bpi": {"ZEB": {"rate": 2}}}', "gon
 retries = { first_wait_seconds = 0 }
 
 [promotions]
-sales = { kind = "csv", source = "files/*/sales-*.csv", casts = { amount = "float" } }
+sales = { kind = "csv", source = "files/*/sales-*.csv", casts = { amount = "float" }, partition_by = ["currency"] }
 firms = { kind = "csv", source = "firms" }
 rates = { kind = "keyed_records", source = "api", path = "$.bpi", key_as = "currency" }
 """
@@ -59,6 +59,7 @@ def test_sources_reach_sql_stage_by_stage_and_in_one_run(spark, run, tmp_path, m
     assert run("ingest", "--output", f"{tmp_path}/landed", sections=SOURCES) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/landed"), [("files", 1, 1), ("firms", 2, 2), ("api", 2, 1)])
     assert run("promote", sections=SOURCES) == 0
+    assert (tmp_path / "gold/sales/currency=ZEB").is_dir()
     question = "SELECT sum(amount * rate) FROM sales JOIN firms USING (id) NATURAL JOIN rates WHERE name = :name"
     assert run("sql", question, "--value", "name=O'Brien", "--output", f"{tmp_path}/answer") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [(3.0,)])
@@ -67,14 +68,16 @@ def test_sources_reach_sql_stage_by_stage_and_in_one_run(spark, run, tmp_path, m
     assert capsys.readouterr().out.count("unchanged") == 3
 
 
-def test_looking_after_a_lake(spark, lake, run, capsys):
-    lake.in_gold("numbers").overwrite(spark.range(8, numPartitions=4))
+def test_looking_after_a_lake(spark, lake, run, tmp_path, capsys):
+    spark.sql("SELECT 1 AS change_id, true AS is_deleted, 3L AS id, 1 AS version").write.parquet(f"{tmp_path}/log")
+    lake.in_gold("numbers").overwrite(spark.range(8, numPartitions=4).selectExpr("id", "0 AS version"))
     write_files(lake.gold, {"broken/a.parquet": b"made up, and not Parquet"})
     commands = {
         ("compact", "numbers"): "|after |1 ",
+        ("merge", "numbers", f"{tmp_path}/log", "--key", "id", "--version", "version"): "|7 ",
         ("list", "gold"): "broken/a.parquet",
         ("zones",): "|silver   |0 ",
-        ("ddl", "hive.gold"): 'CREATE TABLE IF NOT EXISTS hive.gold."numbers" ("id" bigint)',
+        ("publish", "hive.gold"): 'CREATE TABLE IF NOT EXISTS hive.gold."numbers" ("id" bigint, "version" int)',
     }
     for argv, shown in commands.items():
         assert run(*argv) == 0

@@ -86,6 +86,15 @@ def test_replacing_keys_rewrites_only_their_files(spark, lake, partition_by):
     assert len(files) == 3 and len(files & data_files(dataset.uri)) == 2
 
 
+def test_change_to_too_many_files_rewrites_the_dataset(spark, lake, monkeypatch):
+    monkeypatch.setattr("tarnhouse.storage.datasets.MAX_NAMED_FILES", 1)
+    dataset, old, delivery = lake.in_gold("numbers"), numbers(spark, 0, 9), numbers(spark, 0, 2, "new")
+    dataset.overwrite(old, ["part"])
+    dataset.replace_keys(delivery.select("id"), delivery)
+    assert_same_rows(dataset.read(), old.where("id > 1").union(delivery))
+    assert dataset.partition_columns() == ["part"]
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_history"])
 def test_name_must_be_one_visible_folder(spark, name):
     with pytest.raises(ValueError, match="Not a dataset name"):

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import io
+import json
+import sys
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import duckdb
 import pytest
@@ -14,7 +18,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tarnhouse.sources import web
-from tarnhouse.sources.collection import read_collection
+from tarnhouse.sources.collection import MongoCollection, read_collection
 from tarnhouse.sources.relational import JdbcDatabase, Slicing, read_query
 from tests.support.compare import assert_same_rows
 from tests.support.standins import DERBY, ListCollection, ScriptedWeb, jdbc_table
@@ -79,6 +83,16 @@ def test_collection_ranges_cover_every_document_evenly(spark, ids):
     assert all(row["count"] <= len(ids) / 6 + 1 for row in documents.groupBy(F.spark_partition_id()).count().collect())
 
 
+def test_mongodb_ranges_are_index_bounds(monkeypatch):
+    pymongo = MagicMock()
+    monkeypatch.setitem(sys.modules, "pymongo", pymongo)
+    monkeypatch.setitem(sys.modules, "bson", SimpleNamespace(json_util=json))
+    find = pymongo.MongoClient.return_value.__enter__.return_value["design"]["colors"].find
+    find.return_value = [{"_id": 0}]
+    assert list(MongoCollection("mongodb://db.example", "design", "colors").scan(0, None)) == ['{"_id": 0}']
+    find.assert_called_once_with(hint=[("_id", 1)], min=[("_id", 0)])
+
+
 def test_only_silence_and_passing_failures_are_retried(spark):
     expected = {
         "200": (200, 1, False),
