@@ -2,7 +2,8 @@
 
 The case of tag and attribute names, the kind of quotes and the order of attributes do not matter, and
 broken markup gives fewer matches rather than an error. Repeats in the patterns are possessive, which
-keeps Java's regular expressions from recursing once per character on long pages.
+keeps Java's regular expressions from recursing once per character on long pages, and a tag that is never
+finished ends at the next `<`, so that a page full of them is not searched to its end for each.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tarnhouse.functions.text import bind
 
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTE = r"""[\s/]*+[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+))?+"""
+_ATTRIBUTE = r"""[\s/]*+[^\s/<>][^\s/<>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s<>]*+))?+"""
 _TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+>"
 _ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|[A-Za-z][A-Za-z0-9]*+);"
 
@@ -54,12 +55,12 @@ def visible(page: Column) -> Column:
 
 
 def inner_html(markup: Column, tag: str, css_class: str | None = None) -> Column:
-    """The content of the first closed element with this tag and class; null if there is none."""
+    """The content of the first element with this tag and class; null if there is none or it is never closed."""
     plain = rf"[^<]++|<(?!/?{tag}{_NAME_END})"
     content = f"(?:{plain})*+"
     for _ in range(3):
         content = rf"(?:{plain}|<{tag}{_NAME_END}{content}</{tag}\s*>)*+"
-    return _first_match(markup, rf"(?is){_opening(tag, css_class)}({content}|.*?)</{tag}\s*>")
+    return _first_match(markup, rf"(?is)\A(?>.*?{_opening(tag, css_class)})({content}|.*?)</{tag}\s*>")
 
 
 def list_items(markup: Column, css_class: str) -> Column:
@@ -88,7 +89,7 @@ def links(markup: Column) -> Column:
 
 
 def strip_tags(markup: Column) -> Column:
-    return F.regexp_replace(markup, rf"</?[A-Za-z][^\s/>]*+{_TAG_END}", "")
+    return F.regexp_replace(markup, rf"</?[A-Za-z][^\s/<>]*+{_TAG_END}", "")
 
 
 def collapse_space(text: Column) -> Column:

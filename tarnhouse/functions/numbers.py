@@ -32,7 +32,10 @@ def parse_decimal(text: Column, data_type: str = "double") -> Column:
 def parse_amount(text: Column) -> Column:
     """A decimal number that may have commas between its thousands, to the cent with halves away from zero."""
     is_amount = matches(text, f"{DECIMAL}|{GROUPED}(?:[eE][+-]?[0-9]+)?")
-    return F.when(is_amount, F.replace(text, F.lit(",")).try_cast("decimal(18,2)"))
+    plain = F.replace(text, F.lit(","))
+    # Rounding away a huge negative exponent overflows, even inside `try_cast`.
+    is_tiny = F.abs(plain.try_cast("double")) < 0.001
+    return F.when(is_amount, F.when(is_tiny, "0").otherwise(plain).try_cast("decimal(18,2)"))
 
 
 def parse_continental_price(text: Column) -> Column:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import html
 import json
+import time
+from decimal import Decimal
 from html.entities import html5
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tarnhouse.functions import extended_json, markup
+from tarnhouse.functions import extended_json, markup, numbers
 from tarnhouse.functions.json_layout import indent_texts
 from tests.support.compare import assert_same_rows
 
@@ -50,3 +52,17 @@ def test_wrappers_are_written_at_any_depth(spark):
         "never": None,
         "deep": {"k": [{"price": {"$numberDecimal": "1.50"}, "at": {"$date": "2024-03-10T02:30:00.123Z"}}]},
     }
+
+
+def test_extreme_exponents_fail_no_job(spark):
+    texts = spark.createDataFrame([("1e-999999999",), ("0e999999999",), ("1e999999999",)], "text string")
+    assert_same_rows(texts.select(numbers.parse_amount(F.col("text"))), [(Decimal("0.00"),)] * 2 + [(None,)])
+
+
+def test_pages_full_of_unfinished_tags_take_linear_time(spark):
+    # These pages are broken on purpose. Searching one to its end for each tag would take minutes.
+    pages = spark.createDataFrame([(piece * 50_000,) for piece in ("<a ", "<a", "<a x=", "<title>")], "page string")
+    page, started = F.col("page"), time.monotonic()
+    scraped = pages.select(markup.links(page), markup.inner_html(page, "title"), markup.strip_tags(page).isNotNull())
+    assert_same_rows(scraped, [([], None, True)] * 4)
+    assert time.monotonic() - started < 30
