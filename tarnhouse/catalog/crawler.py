@@ -9,8 +9,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from tarnhouse.catalog import tables
 from tarnhouse.catalog.inventory import discover_tables
-from tarnhouse.catalog.tables import OnDrift, UnfitLocation, create_database, qualified, register_table, table_name_for
 from tarnhouse.session import run_together
 from tarnhouse.storage.datasets import HISTORY, STAGING
 from tarnhouse.storage.objects import list_objects
@@ -18,7 +18,7 @@ from tarnhouse.storage.objects import list_objects
 _REPORT = pa.schema(dict.fromkeys(("table_name", "outcome", "registered_as", "column_list", "reason"), pa.string()))
 
 
-def crawl(spark: SparkSession, zone: str, database: str, on_drift: OnDrift = "keep") -> DataFrame:
+def crawl(spark: SparkSession, zone: str, database: str, on_drift: tables.OnDrift = "keep") -> DataFrame:
     """Register every dataset of `zone` in `database`, and report on each top-level name.
 
     `outcome` is one of those of `register_table`; or `skipped` for a stray object, a folder without data or one
@@ -26,17 +26,17 @@ def crawl(spark: SparkSession, zone: str, database: str, on_drift: OnDrift = "ke
     The zone is listed and summarized by the cluster. Only the names of datasets come back, as the catalog takes
     one call per table.
     """
-    create_database(spark, database, zone)
-    found = discover_tables(list_objects(spark, zone, without=(STAGING, HISTORY)))
+    tables.create_database(spark, database, zone)
+    found = discover_tables(list_objects(spark, zone, without=(STAGING, HISTORY, tables.MANAGED)))
     is_ready = "kind = 'dataset' AND NOT is_being_written"
 
     def register(dataset: str) -> dict[str, str]:
-        table = table_name_for(dataset)
+        table = tables.table_name_for(dataset)
         try:
-            outcome = register_table(spark, database, table, f"{zone.rstrip('/')}/{dataset}", on_drift)
-        except (PySparkException, Py4JJavaError, UnfitLocation) as error:
+            outcome = tables.register_table(spark, database, table, f"{zone.rstrip('/')}/{dataset}", on_drift)
+        except (PySparkException, Py4JJavaError, tables.UnfitLocation) as error:
             return {"table_name": dataset, "outcome": "failed", "reason": _first_line(error)}
-        columns = ",".join(spark.table(qualified(database, table)).columns)
+        columns = ",".join(spark.table(tables.qualified(database, table)).columns)
         return {"table_name": dataset, "outcome": outcome, "registered_as": table, "column_list": columns}
 
     datasets = sorted(row.table_name for row in found.where(is_ready).select("table_name").toLocalIterator())

@@ -16,6 +16,7 @@ from tarnhouse.functions.text import matches
 from tarnhouse.operators.groups import with_group_totals
 
 SMALL_OBJECT_BYTES = 1 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2_000
@@ -128,6 +129,26 @@ def summarize_prefixes(listing: DataFrame) -> DataFrame:
     )
 
 
+def plan_compactions(data_files: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Each `folder` that has several files below a quarter of `target_bytes`, and what merging those would leave."""
+    is_small = is_mergeable(target_bytes)
+    merged = F.greatest(F.ceil(F.col("small_bytes") / target_bytes), F.lit(1))
+    return (
+        data_files.groupBy(keys.folder_of(F.col("object_key")).alias("folder"))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.count_if(is_small).alias("n_small"),
+            F.sum(F.when(is_small, F.col("size_bytes"))).alias("small_bytes"),
+        )
+        .where("n_small > 1")
+        .withColumn("files_after", F.col("n_files") - F.col("n_small") + merged)
+    )
+
+
+def is_mergeable(target_bytes: int) -> Column:
+    return F.col("size_bytes") < target_bytes // 4
+
+
 def find_duplicates(listing: DataFrame) -> DataFrame:
     """Content stored more than once: how often, in how many zones, at what waste, and which copy came first."""
     age = "struct(modified_at IS NULL, modified_at, zone_name, object_key)"

@@ -7,7 +7,7 @@ that is null for an unreadable file. `catalog` has a row per registered column:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import keys
@@ -115,11 +115,11 @@ def with_new_tables(catalog: DataFrame, footers: DataFrame, zone: str) -> DataFr
 
 def schema_drift(catalog: DataFrame, footers: DataFrame) -> DataFrame:
     """The columns of registered datasets that were added to their files, dropped, retyped or moved."""
-    schemas = dataset_schemas(footers).join(catalog.select("dataset").distinct(), "dataset", "left_semi")
-    in_files = columns_of(schemas).selectExpr("dataset", "col_name", "struct(col_no, spark_type) AS file")
-    in_catalog = catalog.join(schemas, "dataset", "left_semi").selectExpr(
-        "dataset", "col_name", "struct(col_no, spark_type) AS registered"
-    )
+    in_files = columns_of(dataset_schemas(footers)).withColumn("file", F.struct("col_no", "spark_type"))
+    in_catalog = catalog.withColumn("registered", F.struct("col_no", "spark_type"))
+    # This window sees one row for each column of a table, however many files that has.
+    table = Window.partitionBy("dataset")
+    is_on_both_sides = (F.count("file").over(table) > 0) & (F.count("registered").over(table) > 0)
     change = """
         CASE WHEN registered IS NULL THEN 'added'
              WHEN file IS NULL THEN 'dropped'
@@ -128,10 +128,10 @@ def schema_drift(catalog: DataFrame, footers: DataFrame) -> DataFrame:
     """
     return (
         in_files.unionByName(in_catalog, allowMissingColumns=True)
-        .where("col_name IS NOT NULL")
         .groupBy("dataset", "col_name")
         .agg(F.min("file").alias("file"), F.min("registered").alias("registered"))
-        .where("file IS DISTINCT FROM registered")
+        .withColumn("is_on_both_sides", is_on_both_sides)
+        .where("is_on_both_sides AND col_name IS NOT NULL AND file IS DISTINCT FROM registered")
         .selectExpr(
             "dataset",
             "col_name",

@@ -20,6 +20,8 @@ from tarnhouse.storage import folders
 
 OnDrift = Literal["keep", "replace"]
 
+MANAGED = "_managed"
+
 # The default database belongs to the session, so statements from different threads must take turns to set it.
 _default_database = threading.RLock()
 
@@ -38,9 +40,13 @@ def table_name_for(dataset: str) -> str:
     return dataset if plain == dataset else f"{plain}_{hashlib.sha256(dataset.encode()).hexdigest()[:8]}"
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """Create the database unless it exists. Tables later created in it without a location go below `location`."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {_literal(spark, location)}")
+def create_database(spark: SparkSession, database: str, zone: str) -> None:
+    """Create the database unless it exists. Tables created in it without a location go to `_managed` in `zone`.
+
+    Its folder is never the zone itself, since dropping a database deletes its folder.
+    """
+    location = _literal(spark, f"{zone.rstrip('/')}/{MANAGED}/{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {location}")
 
 
 def register_table(spark: SparkSession, database: str, table: str, uri: str, on_drift: OnDrift = "keep") -> str:
@@ -73,9 +79,9 @@ def register_table(spark: SparkSession, database: str, table: str, uri: str, on_
     return "drifted" if has_drifted else "unchanged"
 
 
-def attach(spark: SparkSession, database: str, location: str, tables: Mapping[str, str]) -> None:
-    """Mount Parquet data where it lies as the named tables of a database, which is created at `location` if missing."""
-    create_database(spark, database, location)
+def attach(spark: SparkSession, database: str, zone: str, tables: Mapping[str, str]) -> None:
+    """Mount Parquet data where it lies as the named tables of a database, which is created in `zone` if missing."""
+    create_database(spark, database, zone)
     steps = {table: partial(register_table, spark, database, table, uri, "replace") for table, uri in tables.items()}
     run_together(spark, steps)
 

@@ -1,7 +1,10 @@
-"""Checking a copy of a table against its source, value by value."""
+"""Checking tables against each other: a copy against its source, and keys against the table that they point to."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +37,18 @@ def compare_copy(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
         )
 
     return paired.agg(F.array(*map(account, source.columns)).alias("accounts")).select(F.inline("accounts"))
+
+
+def unknown_keys(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """Each non-null `value` of a `col_name` that its one-column table of `known` keys lacks, with its `n_rows`.
+
+    All columns are counted per value in one scan, so a busy key meets the join as a single row.
+    """
+
+    def cell(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("col_name"), value.cast("string").alias("value"))
+
+    used = rows.select(F.inline(F.array(*(cell(name, rows[name]) for name in known)))).dropna()
+    allowed = reduce(DataFrame.union, (keys.select(cell(name, keys[0])) for name, keys in known.items()))
+    counted = used.groupBy("col_name", "value").agg(F.count("*").alias("n_rows"))
+    return counted.join(allowed.toDF("key").select("key.*").distinct(), ["col_name", "value"], "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tarnhouse.session import materialize, materialize_measuring
 
 
-def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 6) -> DataFrame:
+def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 10) -> DataFrame:
     """The fewest edges, as `depth`, from any distinct `node` of `starts` to each node that can be reached.
 
     `edges` are distinct pairs of `source` and `target`. A pass follows several from the frontier before it stores

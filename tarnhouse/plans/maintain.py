@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tarnhouse.catalog.inventory import TARGET_FILE_BYTES, is_mergeable, plan_compactions
 from tarnhouse.catalog.tables import qualified, register_table, table_name_for
 from tarnhouse.functions import keys
 from tarnhouse.lake import Lake
@@ -22,8 +23,6 @@ from tarnhouse.storage.datasets import MAX_NAMED_FILES, Dataset
 from tarnhouse.storage.folders import Usage, literal_path
 from tarnhouse.storage.objects import list_objects
 
-TARGET_FILE_BYTES = 128 << 20
-
 
 class Compaction(NamedTuple):
     before: Usage
@@ -59,7 +58,7 @@ def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Com
     dataset.recover()
     files = _data_files(dataset)
     before = now = _usage(files)
-    while now.n_files > 1 and (small := _mergeable(files, target_bytes // 4).take(MAX_NAMED_FILES)):
+    while now.n_files > 1 and (small := _mergeable(files, target_bytes).take(MAX_NAMED_FILES)):
         paths = [file.object_key for file in small]
         rows = _read_unchanged(dataset, paths)
         if not dataset.partition_columns():
@@ -75,18 +74,17 @@ def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Com
 
 def _data_files(dataset: Dataset) -> DataFrame:
     key = F.col("object_key")
-    files = list_objects(dataset.spark, dataset.uri).where(key.endswith(".parquet") & ~keys.is_hidden(key))
-    return files.withColumn("folder", keys.folder_of(key))
+    return list_objects(dataset.spark, dataset.uri).where(key.endswith(".parquet") & ~keys.is_hidden(key))
 
 
 def _usage(files: DataFrame) -> Usage:
     return Usage(*files.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first())
 
 
-def _mergeable(files: DataFrame, small_bytes: int) -> DataFrame:
+def _mergeable(files: DataFrame, target_bytes: int) -> DataFrame:
     """The small files that share their folder with another, folder by folder."""
-    small = files.where(F.col("size_bytes") < small_bytes)
-    crowded = small.groupBy("folder").count().where("count > 1")
+    small = files.where(is_mergeable(target_bytes)).withColumn("folder", keys.folder_of(F.col("object_key")))
+    crowded = plan_compactions(files, target_bytes).select("folder")
     return small.join(as_lookup(crowded), "folder", "left_semi").sortWithinPartitions("object_key")
 
 

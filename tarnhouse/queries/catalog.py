@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.catalog import inventory, publishing, schemas
+from tarnhouse.functions import keys
 from tarnhouse.lake import Lake
 from tarnhouse.sources.tables import load_table
 
@@ -44,6 +46,11 @@ def find_stale_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory.find_stale_datasets(_listing(spark, sf_dir))
 
 
+def plan_compactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gold folders whose small files are worth merging, with the number of files that would be left."""
+    return inventory.plan_compactions(_gold_listing(spark, sf_dir).where(keys.is_data_file(F.col("object_key"))))
+
+
 def find_duplicate_objects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Content that is stored more than once, and the bytes it wastes."""
     return inventory.find_duplicates(_listing(spark, sf_dir))

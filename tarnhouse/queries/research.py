@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.operators import profiling
+from tarnhouse.operators.comparison import unknown_keys
+from tarnhouse.queries import inputs
 from tarnhouse.sources.tables import load_for_parsing, load_table
-from tarnhouse.subjects import research
+from tarnhouse.subjects import enterprises, research
 
 
 def _projects(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -19,6 +23,19 @@ def profile_gold_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiling.profile_columns(load_for_parsing(spark, sf_dir, "research"))
 
 
+def find_unknown_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The firms and industries that projects, firms and enterprise figures name but that no register has."""
+    firms, industries = load_table(spark, sf_dir, "firms"), load_table(spark, sf_dir, "industries")
+    figures = enterprises.with_types(enterprises.current_records(inputs.dropped_files(spark, sf_dir)))
+    firm_ids, industry_ids = firms.select("firm_id"), industries.select("industry_id")
+    found = {
+        "research": unknown_keys(_projects(spark, sf_dir), {"firm_id": firm_ids, "industry_id": industry_ids}),
+        "firms": unknown_keys(firms, {"owner_id": firm_ids, "industry_id": industry_ids}),
+        "figures": unknown_keys(figures, {"Firm_id": firm_ids, "Industry_code": industries.select("industry_code")}),
+    }
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("table_name"), "*") for name, rows in found.items()))
+
+
 def approx_distinct_firms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated numbers of different firms and titles per start year and overall."""
     period = F.expr("coalesce(string(year(started_on)), 'unknown')")

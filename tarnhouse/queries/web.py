@@ -27,6 +27,11 @@ def page_link_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pages.link_depths(_page_responses(spark, sf_dir))
 
 
+def find_unfetched_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The addresses that fetched pages link to and that were never requested: what the next ingest could add."""
+    return pages.unfetched_links(_page_responses(spark, sf_dir))
+
+
 def scrape_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every product offer on every fetched page, stored as a gold dataset and read back."""
     return Lake.scratch(spark).in_gold("offers").overwrite(offers.scrape(_page_responses(spark, sf_dir)))

@@ -167,10 +167,10 @@ def _checked_call(where: str, function: Callable, options: Section, *arguments:
 
 
 def _with_variables(value: Any) -> Any:
-    def look_up(reference: re.Match) -> str:
-        if reference[1] not in os.environ:
-            raise SettingsError(f"The environment variable {reference[1]} is not set.")
-        return os.environ[reference[1]]
+    def look_up(mention: re.Match) -> str:
+        if mention[1] not in os.environ:
+            raise SettingsError(f"The environment variable {mention[1]} is not set.")
+        return os.environ[mention[1]]
 
     if isinstance(value, Mapping):
         return {name: _with_variables(entry) for name, entry in value.items()}

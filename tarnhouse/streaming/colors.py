@@ -21,8 +21,8 @@ _CURRENT = "_id string, color string, value string, dumped_at timestamp_ntz, obj
 class CurrentColors:
     """Upserts documents by `_id` into a gold dataset, and quarantines the keys of dumps that cannot be read.
 
-    A batch rewrites only the files that hold one of its ids. A row remembers the last batch that it took in,
-    so a batch that is handed over again is not counted twice.
+    Each file holds a range of ids, and a batch rewrites only those that hold one of its own. A row remembers the
+    last batch that it took in, so a batch that is handed over again is not counted twice.
     """
 
     ARRIVING = "object_key string, dumped_at timestamp_ntz, dump_json string"
@@ -46,7 +46,7 @@ class CurrentColors:
 
         def merge(stored: DataFrame) -> DataFrame:
             is_repeat = "min(batch_id) = max(batch_id)"
-            versions = stored.union(arrived)
+            versions = stored.union(arrived).repartitionByRange("_id")
             merged = versions.groupBy("_id").agg(
                 F.max_by(F.struct("color", "value", *colors.VERSION), F.struct(*colors.VERSION)).alias("current"),
                 F.expr(f"IF({is_repeat}, max(n_versions), sum(n_versions)) AS n_versions"),

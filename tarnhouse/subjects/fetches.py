@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import times, urls
 from tarnhouse.operators.ordered import runs
 from tarnhouse.session import materialize_counting
+from tarnhouse.sources.web import PASSING_FAILURES
 
 ARRIVAL = ("fetched_at", "response_id")
 
@@ -22,7 +23,7 @@ def outcomes_per_url(responses: DataFrame) -> DataFrame:
         F.count_if("is_good").alias("n_good"),
         F.expr("count_if(http_status IS NULL) AS n_no_answer"),
         F.max_by("http_status", F.struct(*ARRIVAL)).alias("last_status"),
-        F.expr("max(fetched_at) FILTER (WHERE is_good) AS last_good_at"),
+        _last_good_at(),
     )
     outages = (
         runs(attempts, address, ARRIVAL, ["is_good"], n_rows=n_attempts)
@@ -32,6 +33,26 @@ def outcomes_per_url(responses: DataFrame) -> DataFrame:
     return totals.join(outages, address)
 
 
+def refetches(responses: DataFrame) -> DataFrame:
+    """The requests to make again: each `source` and `object_key` whose last fetch met silence or a passing failure.
+
+    `last_good_at` says how old the landed object is, and is null if there is none.
+    """
+    last = F.max_by(F.struct("url", "http_status", "fetched_at"), F.struct(*ARRIVAL)).alias("last")
+    status = F.col("last.http_status")
+    return (
+        responses.groupBy("source", "object_key")
+        .agg(last, _last_good_at())
+        .where(status.isNull() | status.isin(*sorted(PASSING_FAILURES)))
+        .select("source", "object_key", "last.*", "last_good_at")
+        .withColumnsRenamed({"http_status": "last_status", "fetched_at": "failed_at"})
+    )
+
+
+def _last_good_at() -> Column:
+    return F.expr("max(fetched_at) FILTER (WHERE http_status = 200) AS last_good_at")
+
+
 def health_facts(responses: DataFrame) -> DataFrame:
     """What hourly health needs to know about each response, without its body."""
     return responses.select(

@@ -43,14 +43,30 @@ def page_fields(responses: DataFrame) -> DataFrame:
     return latest(fields, ["object_key"], ARRIVAL).drop(*ARRIVAL)
 
 
-def link_depths(responses: DataFrame) -> DataFrame:
-    """Per page: the fewest links from any home page, null if none leads there, and how many pages link to it."""
+def _links(responses: DataFrame) -> DataFrame:
+    """The distinct pairs of a `source` page and a `target` that it links to.
+
+    Each page also gets a link to itself, so that one pass over the bodies yields both pages and links.
+    """
     fetched = _successes(responses).select(urls.without_fragment(F.col("url")).alias("source"), "body")
     source = F.col("source")
     written = markup.links(markup.visible(F.col("body")))
     targets = F.transform(written, lambda link: urls.resolve(urls.without_fragment(link), source))
-    # Each page also gets a link to itself, so that one pass over the bodies yields both pages and links.
-    links = materialize(fetched.select(source, F.explode(F.array_append(targets, source)).alias("target")).distinct())
+    return fetched.select(source, F.explode(F.array_append(targets, source)).alias("target")).distinct()
+
+
+def unfetched_links(responses: DataFrame) -> DataFrame:
+    """Each web address that pages link to and that was never requested, with its host and how many pages do."""
+    url = F.col("url")
+    linked = _links(responses).groupBy(F.col("target").alias("url")).agg(F.count("*").alias("n_inbound"))
+    requested = responses.select(urls.without_fragment(url).alias("url")).distinct()
+    unfetched = linked.where(urls.is_web_address(url)).join(requested, "url", "left_anti")
+    return unfetched.select(url, urls.host(url).alias("host"), "n_inbound")
+
+
+def link_depths(responses: DataFrame) -> DataFrame:
+    """Per page: the fewest links from any home page, null if none leads there, and how many pages link to it."""
+    links = materialize(_links(responses))
     pages = links.where("source = target").selectExpr("source AS node")
     edges = links.where("source <> target")
 

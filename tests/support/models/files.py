@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import Counter
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fnmatch import fnmatchcase
@@ -79,6 +80,22 @@ def refresh_lake_and_query(tables):
         yield year, *value_totals(reported[year]), len(projects[year]), None if spend is None else float(spend)
 
 
+def find_unknown_keys(tables):
+    firms, industries, projects = map(tables.rows, ("firms", "industries", "research"))
+    firm_ids, industry_ids = {f.firm_id for f in firms}, {i.industry_id for i in industries}
+    checks = [
+        ("research", "firm_id", [p.firm_id for p in projects], firm_ids),
+        ("research", "industry_id", [p.industry_id for p in projects], industry_ids),
+        ("firms", "owner_id", [f.owner_id for f in firms], firm_ids),
+        ("firms", "industry_id", [f.industry_id for f in firms], industry_ids),
+        ("figures", "Firm_id", [as_integer(r.firm_id) for r in records(tables)], firm_ids),
+        ("figures", "Industry_code", [r.industry_code for r in records(tables)], {i.industry_code for i in industries}),
+    ]
+    for table, column, values, known in checks:
+        unknown = Counter(value for value in values if value is not None and value not in known)
+        yield from ((table, column, str(value), n_rows) for value, n_rows in unknown.items())
+
+
 def audit_value_casts(tables):
     def outcome(record) -> str:
         text = (record.value or "").strip(" ")

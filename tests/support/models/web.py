@@ -69,13 +69,24 @@ def extract_page_fields(tables):
         yield page.object_key, page.url, host, text_of(events, "title") or None, *counts
 
 
-def page_link_depth(tables):
+def link_targets(tables) -> dict[str, set[str]]:
     targets = defaultdict(set)
     for page in good_pages(tables):
         url = page.url.split("#")[0]
         origin = re.match(r"(\w+://[^/?]+)?", url).group()
         links = (link.split("#")[0] for link in links_of(Events(page.body).found))
         targets[url] |= {origin + link if link[:1] == "/" != link[1:2] else link for link in links} - {url}
+    return targets
+
+
+def find_unfetched_links(tables):
+    requested = {response.url.split("#")[0] for response in tables.rows("page_responses")}
+    inbound = Counter(target for linked in link_targets(tables).values() for target in linked - requested)
+    return [(url, urlsplit(url).hostname, n) for url, n in inbound.items() if url.startswith(("http://", "https://"))]
+
+
+def page_link_depth(tables):
+    targets = link_targets(tables)
     depths = {url: 0 for url in targets if re.fullmatch(r"\w+://[^/?]+/", url)}
     queue = list(depths)
     for url in queue:

@@ -88,7 +88,7 @@ def test_values_are_data_and_the_default_database_is_restored(spark, lake):
     assert spark.catalog.currentDatabase() == "default"
 
 
-def test_sql_appends_to_a_table_s_own_folder_and_creates_orc_beside_it(spark, lake):
+def test_sql_appends_to_a_table_s_own_folder_and_creates_tables_as_orc(spark, lake):
     dataset = lake.in_gold("numbers")
     dataset.overwrite(spark.range(2))
     outcomes(lake)
@@ -97,7 +97,17 @@ def test_sql_appends_to_a_table_s_own_folder_and_creates_orc_beside_it(spark, la
 
     created = tables.create_table_as(spark, lake.database, "total", "SELECT sum(id) AS total FROM numbers")
     assert_same_rows(created, [(8,)])
-    assert {path.suffix for path in data_files(f"{lake.gold}/total")} == {".orc"}
+    ask(lake, "CREATE TABLE plain AS SELECT * FROM numbers")
+    formats = {(path.parent.name, path.suffix) for path in data_files(lake.gold)}
+    assert formats == {("numbers", ".parquet"), ("total", ".orc"), ("plain", ".orc")}
+    assert outcomes(lake) == {"numbers": "unchanged"}
+
+
+def test_dropping_the_database_leaves_the_datasets(spark, lake):
+    lake.in_gold("numbers").overwrite(spark.range(2))
+    outcomes(lake)
+    spark.sql(f"DROP DATABASE {lake.database} CASCADE")
+    assert_same_rows(lake.in_gold("numbers").read(), spark.range(2))
 
 
 def test_footers_are_read_whoever_wrote_them(spark, lake):
