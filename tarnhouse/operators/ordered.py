@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tarnhouse.operators.reshape import computed_once
 from tarnhouse.session import materialize_counting, task_count
 
 MAX_SLICES = 10_000
@@ -35,6 +36,7 @@ def with_slices(
 
     The cuts come from a sample and are fixed when this is called. Unlike the partitions of `repartitionByRange`
     they are therefore the same in every branch of a plan and after any retry. Giving `n_rows` saves a count.
+    Where the added `is_cut` is false, all rows with that value of the first `order` column are in one slice.
     """
     n_slices = n_slices or min(4 * task_count(rows.sparkSession), MAX_SLICES)
     parts = (F.col(part) if isinstance(part, str) else part for part in order)
@@ -43,15 +45,22 @@ def with_slices(
     sample = ordered_sample(placed.select("_place"), "_place", SAMPLES_PER_SLICE * n_slices, n_rows)
     places = [row[0] for row in sample.select(F.to_json("_place", _EXACT_TIMES)).collect()]
     cuts = [places[len(places) * cut // n_slices] for cut in range(1, n_slices) if places]
+    cut_list = ArrayType(sample.schema["_place"].dataType)
+
+    def constant(some_cuts: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), cut_list, _EXACT_TIMES)
 
     # A binary search, unrolled into one projection per step so that Spark can compile it. Each step is given only
     # the cuts that it can come to compare with, and appends one bit to the slice number.
-    sliced, cut_list = placed.withColumn("slice", F.lit(0)), ArrayType(sample.schema["_place"].dataType)
+    sliced = placed.withColumn("slice", F.lit(0))
     for step in reversed(range(len(cuts).bit_length())):
-        middles = F.from_json(F.lit(f"[{','.join(cuts[2**step - 1 :: 2 ** (step + 1)])}]"), cut_list, _EXACT_TIMES)
-        is_past = F.get(middles, "slice") <= F.col("_place")
+        is_past = F.get(constant(cuts[2**step - 1 :: 2 ** (step + 1)]), "slice") <= F.col("_place")
         sliced = sliced.withColumn("slice", F.when(is_past, F.expr("2 * slice + 1")).otherwise(F.expr("2 * slice")))
-    return sliced.drop("_place")
+    before, after = (F.get(constant(cuts)["_0"], F.col("slice") - back) for back in (1, 0))
+    is_cut = F.col("_place._0").eqNullSafe(before) | F.col("_place._0").eqNullSafe(after)
+    # A filter that was pushed down through the steps would triple in size with each.
+    found = computed_once(sliced, "_found", F.struct("slice", is_cut.alias("is_cut")))
+    return found.select(*rows.columns, "_found.*")
 
 
 def runs(

@@ -1,8 +1,10 @@
--- Each firm's projects over time. `projects` is cut into slices along firm, start and id.
--- Windows over a whole firm see one row per day and slice; windows over projects see one day of one slice.
+-- Each firm's projects over time. `projects` is cut into slices along firm, start and id, and windows over projects
+-- see one slice. The few firms that a cut runs through learn about their other slices from one row per day.
+-- Spend over 90 days is the difference of two running sums, since Spark sums a sliding frame anew for every day.
 WITH days AS (
     SELECT firm_id, started_on, slice, sum(coalesce(spend, 0)) AS total, max_by(spend, research_id) AS last_spend
     FROM {projects}
+    WHERE is_cut
     GROUP BY ALL
 ),
 surroundings AS (
@@ -10,20 +12,27 @@ surroundings AS (
         firm_id, started_on, slice,
         lag(last_spend) OVER by_day AS spend_before,
         lead(started_on) OVER by_day AS start_after,
-        (sum(total) OVER by_day) - total AS total_before,
+        sum(total) OVER earlier_slices AS total_before,
         sum(total) OVER last_90_days AS total_90d
     FROM days
     WINDOW
         by_day AS (PARTITION BY firm_id ORDER BY started_on, slice),
+        earlier_slices AS (PARTITION BY firm_id ORDER BY slice RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
         last_90_days AS (PARTITION BY firm_id ORDER BY started_on RANGE BETWEEN 89 PRECEDING AND CURRENT ROW)
 )
 SELECT
     research_id,
     firm_id,
     started_on,
-    IF(row_number() OVER in_day = 1, spend_before, lag(spend) OVER in_day) AS prev_spend,
-    coalesce(lead(started_on) OVER in_day, start_after) AS next_start,
-    CAST(total_before + sum(coalesce(spend, 0)) OVER in_day AS decimal(28,2)) AS running_spend,
-    CAST(total_90d AS decimal(28,2)) AS spend_90d
-FROM {projects} JOIN surroundings USING (firm_id, started_on, slice)
-WINDOW in_day AS (PARTITION BY firm_id, started_on, slice ORDER BY research_id)
+    IF(row_number() OVER in_slice = 1, spend_before, lag(spend) OVER in_slice) AS prev_spend,
+    coalesce(lead(started_on) OVER in_slice, start_after) AS next_start,
+    CAST(coalesce(total_before, 0) + coalesce(sum(spend) OVER in_slice, 0) AS decimal(28,2)) AS running_spend,
+    CAST(
+        coalesce(total_90d, coalesce(sum(spend) OVER by_day, 0) - coalesce(sum(spend) OVER long_ago, 0))
+        AS decimal(28,2)
+    ) AS spend_90d
+FROM {projects} LEFT JOIN surroundings USING (firm_id, started_on, slice)
+WINDOW
+    in_slice AS (PARTITION BY firm_id, slice ORDER BY started_on, research_id),
+    by_day AS (PARTITION BY firm_id, slice ORDER BY started_on),
+    long_ago AS (PARTITION BY firm_id, slice ORDER BY started_on RANGE BETWEEN UNBOUNDED PRECEDING AND 90 PRECEDING)

@@ -1,10 +1,11 @@
 -- Each firm's projects ranked by spend. `projects` is cut into slices along firm, falling spend and id.
 -- Ranks are taken within a slice and shifted by what the firm's earlier slices hold, so no task sorts a whole firm.
+-- Only the few firms that a cut runs through need that shift.
 WITH slices AS (
     SELECT
         firm_id, slice,
         sum(n) AS n_rows, count(*) AS n_values, max(spend) AS top, min(spend) AS bottom, min_by(n, spend) AS n_bottom
-    FROM (SELECT firm_id, slice, spend, count(*) AS n FROM {projects} GROUP BY ALL)
+    FROM (SELECT firm_id, slice, spend, count(*) AS n FROM {projects} WHERE is_cut GROUP BY ALL)
     GROUP BY ALL
 ),
 linked AS (
@@ -26,12 +27,18 @@ offsets AS (
 ),
 ranked AS (
     SELECT
-        research_id, firm_id, spend, n_in_firm,
-        rows_before + row_number() OVER (PARTITION BY firm_id, slice ORDER BY spend DESC, research_id) AS row_no,
-        rows_before + rank() OVER by_spend - IF(spend = top, tied_before, 0) AS spend_rank,
-        values_before + dense_rank() OVER by_spend AS dense_no
-    FROM {projects} JOIN offsets USING (firm_id, slice)
-    WINDOW by_spend AS (PARTITION BY firm_id, slice ORDER BY spend DESC)
+        research_id, firm_id, spend,
+        coalesce(n_in_firm, count(*) OVER whole_slice) AS n_in_firm,
+        coalesce(rows_before, 0) + row_number() OVER by_spend_and_id AS row_no,
+        coalesce(rows_before, 0) + rank() OVER by_spend - IF(spend = top, tied_before, 0) AS spend_rank,
+        coalesce(values_before, 0) + dense_rank() OVER by_spend AS dense_no
+    FROM {projects} LEFT JOIN offsets USING (firm_id, slice)
+    WINDOW
+        by_spend AS (PARTITION BY firm_id, slice ORDER BY spend DESC),
+        by_spend_and_id AS (PARTITION BY firm_id, slice ORDER BY spend DESC, research_id),
+        whole_slice AS (
+            PARTITION BY firm_id, slice ORDER BY spend DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        )
 )
 SELECT
     research_id, firm_id, spend, row_no, spend_rank, dense_no,

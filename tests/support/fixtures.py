@@ -12,6 +12,9 @@ from tarnhouse.session import build_session
 from tests.support import awkward
 from tests.support.compare import Tables
 
+# No test runs long enough to repay the JVM's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+
 
 def pytest_addoption(parser):
     with contextlib.suppress(ValueError):
@@ -35,14 +38,14 @@ def data_folder(name: str) -> str:
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('jdbc')}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={tmp_path_factory.mktemp('jdbc')}",
             # Clocks there skip an hour on 10 March 2024, which exposes any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         }

@@ -8,7 +8,7 @@ from collections import Counter
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from tarnhouse.sources.web import Reply
@@ -75,6 +75,17 @@ class RecordingConnection:
         pass
 
 
+def losing_first_attempts(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die after their last row the first time, as if their executor was lost."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor was lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def write_files(folder: Path | str, files: dict[str, bytes]) -> str:
     for name, content in files.items():
         path = Path(folder) / name

@@ -19,7 +19,7 @@ from tarnhouse.sources.tables import load_table
 from tests.support.compare import Tables, assert_same_rows
 from tests.support.models import documents as document_models
 from tests.support.models import files as file_models
-from tests.support.standins import data_files, write_files
+from tests.support.standins import data_files, losing_first_attempts, write_files
 from tests.support.stops import Stopped, failing
 
 RESPONSE = "response_id bigint, url string, object_key string, fetched_at timestamp_ntz, http_status int, body string"
@@ -71,6 +71,13 @@ def test_failed_source_lands_nothing_and_does_not_stop_the_others(spark, lake):
     assert landed_files(lake, "pages") == {"home": "é".encode()}
 
 
+def test_retried_tasks_land_and_count_everything_once(spark, lake):
+    rows = losing_first_attempts(spark.range(40, numPartitions=2))
+    assert_same_rows(ingest.ingest_all(lake, [ingest.SqlSource(rows, "extract.csv")]), [("sql", 40, 40)])
+    receipts = lake.objects("things").put(rows.selectExpr("string(id) AS object_key", "X'00' AS content"))
+    assert receipts.count() == len(landed_files(lake, "things")) == 40
+
+
 def test_sources_may_not_share_a_folder(spark, lake):
     with pytest.raises(ValueError, match="of its own"):
         ingest.ingest_all(lake, [ingest.SqlSource(spark.range(1), "same", name) for name in ("first", "second")])

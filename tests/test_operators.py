@@ -31,6 +31,15 @@ def test_slices_follow_the_order_and_split_a_hot_key(spark):
     assert max(len(list(members)) for _, members in groupby(slices)) < len(slices) / 10
 
 
+def test_keys_in_several_slices_are_marked_even_with_the_most_slices(spark):
+    rows = spark.range(60_000).selectExpr("IF(id % 3 = 0, NULL, id DIV 4) AS key", "id")
+    sliced = ordered.with_slices(rows, ["key", "id"], ordered.MAX_SLICES)
+    marked = {row.id for row in sliced.where("is_cut AND slice >= 0").collect()}
+    groups = grouped(sliced.collect(), lambda row: row.key).values()
+    split = {row.id for members in groups if len({row.slice for row in members}) > 1 for row in members}
+    assert split <= marked and 20_000 < len(split) and len(marked) < 50_000
+
+
 @pytest.mark.parametrize("n_slices", [1, 7, 300])
 def test_runs_are_whole_across_slices(spark, n_slices):
     rows, expected = skewed_rows(400, seed=1), []
