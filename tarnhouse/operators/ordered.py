@@ -48,7 +48,7 @@ def with_slices(
     cut_list = ArrayType(sample.schema["_place"].dataType)
 
     def constant(some_cuts: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), cut_list, _EXACT_TIMES)
+        return F.from_json(F.lit(f"[{','.join(some_cuts)}]"), cut_list, {**_EXACT_TIMES, "mode": "FAILFAST"})
 
     # A binary search, unrolled into one projection per step so that Spark can compile it. Each step is given only
     # the cuts that it can come to compare with, and appends one bit to the slice number.

@@ -92,8 +92,9 @@ def _read_unchanged(dataset: Dataset, paths: list[str]) -> DataFrame:
     """Every column that any of the files has, with partition values as text so that `007` stays `007`."""
     reader = dataset.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
     in_files = reader.parquet(*(literal_path(f"{dataset.uri}/{path}") for path in paths)).schema
-    in_folders = (StructField(name, StringType()) for name in dataset.partition_columns())
-    return dataset.read_paths(paths, StructType([*in_files, *in_folders]))
+    in_folders = {name: StructField(name, StringType()) for name in dataset.partition_columns()}
+    fields = {field.name: field for field in in_files} | in_folders
+    return dataset.read_paths(paths, StructType(list(fields.values())))
 
 
 def _show_to_catalog(lake: Lake, dataset: Dataset) -> None:
