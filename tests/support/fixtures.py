@@ -64,8 +64,13 @@ def awkward_folder(tmp_path_factory):
     return awkward.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def table_set(awkward_folder, tmp_path_factory):
+    """A function from the name of a set of tables to those tables."""
+    built = {"awkward": awkward_folder, "empty": awkward.write(tmp_path_factory.mktemp("empty"), with_rows=False)}
+    return lambda name: Tables(built.get(name) or data_folder(name))
+
+
 @pytest.fixture
-def tables(request, awkward_folder, tmp_path):
-    if request.param == "empty":
-        return Tables(awkward.write(tmp_path, with_rows=False))
-    return Tables(awkward_folder if request.param == "awkward" else data_folder(request.param))
+def tables(request, table_set):
+    return table_set(request.param)
