@@ -19,6 +19,7 @@ from tarnhouse.functions.extended_json import to_extended_json
 from tarnhouse.functions.json_layout import indented
 from tarnhouse.lake import Lake
 from tarnhouse.operators.groups import latest
+from tarnhouse.operators.reshape import computed_once
 from tarnhouse.session import run_together
 from tarnhouse.storage import formats, objects
 from tarnhouse.storage.datasets import Dataset
@@ -101,11 +102,11 @@ class PageSource:
     def land(self, lake: Lake) -> Landing:
         """Each stored `object_key` comes with the `response_id` that landed."""
         is_answered = F.expr("http_status <=> 200")
-        succeeded = is_answered & self.is_valid(F.col("body"))
+        checked = computed_once(self.responses, "succeeded", is_answered & self.is_valid(F.col("body")))
         failure = F.when(is_answered, "invalid_body").otherwise("bad_status").alias("failure")
-        failures = self.responses.where(~succeeded).select("response_id", "object_key", "url", "http_status", failure)
+        failures = checked.where("NOT succeeded").select("response_id", "object_key", "url", "http_status", failure)
 
-        successes = self.responses.where(succeeded).select("object_key", "fetched_at", "response_id", "body")
+        successes = checked.where("succeeded").select("object_key", "fetched_at", "response_id", "body")
         stored = latest(successes, ["object_key"], ["fetched_at", "response_id"]).select(
             "object_key", "response_id", self.stored_text(F.col("body")).cast("binary").alias("content")
         )

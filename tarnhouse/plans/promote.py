@@ -96,10 +96,10 @@ def promote_all(lake: Lake, promotions: Mapping[str, Promotion] = STANDARD_PROMO
 
 def screen_api_responses(lake: Lake, responses: DataFrame, name: str = "api_payloads") -> DataFrame:
     """The verdict on each distinct response. Those that promotion could not use are quarantined with their bodies."""
-    judged = rates.with_verdicts(responses).withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
-    judged = materialize(judged.distinct())
-    lake.quarantine(name).overwrite(judged.where("verdict <> 'ok'"))
-    return judged.select("response_id", "verdict", "n_entries", "n_bad")
+    screened = rates.with_verdicts(responses).withColumn("body", F.expr("IF(verdict = 'ok', NULL, body)"))
+    screened = materialize(screened.distinct())
+    lake.quarantine(name).overwrite(screened.where("verdict <> 'ok'"))
+    return screened.select("response_id", "verdict", "n_entries", "n_bad")
 
 
 def clean_into_silver(lake: Lake, files: DataFrame, dataset: str = "enterprise_records") -> None:

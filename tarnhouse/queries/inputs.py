@@ -30,7 +30,7 @@ def file_source(spark: SparkSession, sf_dir: str) -> FileSource:
 
 
 def sql_source(spark: SparkSession, sf_dir: str) -> SqlSource:
-    return SqlSource(load_for_parsing(spark, sf_dir, "research"), promote.RESEARCH_EXTRACT)
+    return SqlSource(load_for_parsing(spark, sf_dir, "research", "research_id"), promote.RESEARCH_EXTRACT)
 
 
 def page_source(spark: SparkSession, sf_dir: str) -> PageSource:

@@ -20,7 +20,7 @@ def _projects(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_gold_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, distinct values, ranges and lengths of every column of the projects."""
-    return profiling.profile_columns(load_for_parsing(spark, sf_dir, "research"))
+    return profiling.profile_columns(load_for_parsing(spark, sf_dir, "research", "research_id"))
 
 
 def find_unknown_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -65,13 +65,13 @@ def attach_namespace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue per nation and year, from orders in gold and sample tables mounted as a second database."""
     lake = lake_with_copy(spark, sf_dir, "orders")
     mounted = mount(spark, sf_dir, "lineitem", "customer", "nation", "region", prefix="tpch")
-    return tables.run_sql(spark, lake.database, statement("revenue_by_nation"), {"mounted": mounted})
+    return tables.run_sql(spark, lake.database, statement("revenue_by_nation", mounted=mounted))
 
 
 def retail_sales_by_segment(lake: Lake, retail_folder: str) -> DataFrame:
     """Mount the TPC-DS tables of a folder beside the lake; their store sales for each of its customer segments."""
     mounted = mount(lake.spark, retail_folder, "store_sales", "date_dim", "item", prefix="tpcds")
-    return tables.run_sql(lake.spark, lake.database, statement("category_sales_by_segment"), {"mounted": mounted})
+    return tables.run_sql(lake.spark, lake.database, statement("category_sales_by_segment", mounted=mounted))
 
 
 def sql_views_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:

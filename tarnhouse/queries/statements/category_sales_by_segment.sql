@@ -1,11 +1,11 @@
--- Store sales of the mounted retail database :mounted, per year, item category and the lake's customer segment,
+-- Store sales of the mounted retail database $mounted, per year, item category and the lake's customer segment,
 -- with each category's share of its segment and its growth over the year before.
 -- Sales shrink to one row per customer, year and category before they meet the lake, and the windows see only totals.
 WITH per_customer AS (
     SELECT ss_customer_sk, d_year, i_category, count(*) AS n_sales, sum(ss_net_paid) AS net_paid
-    FROM IDENTIFIER(:mounted || '.store_sales')
-    JOIN IDENTIFIER(:mounted || '.date_dim') ON ss_sold_date_sk = d_date_sk
-    JOIN IDENTIFIER(:mounted || '.item') ON ss_item_sk = i_item_sk
+    FROM $mounted.store_sales
+    JOIN $mounted.date_dim ON ss_sold_date_sk = d_date_sk
+    JOIN $mounted.item ON ss_item_sk = i_item_sk
     GROUP BY ALL
 ),
 totals AS (

@@ -1,8 +1,8 @@
--- Orders, lines and revenue per nation and year, from the lake's orders and the mounted database :mounted.
+-- Orders, lines and revenue per nation and year, from the lake's orders and the mounted database $mounted.
 -- Lines shrink to orders and orders to customers before they are joined, so no busy key meets a join unreduced.
 WITH per_order AS (
     SELECT l_orderkey, count(*) AS n_lines, sum(l_extendedprice * (1 - l_discount)) AS revenue
-    FROM IDENTIFIER(:mounted || '.lineitem')
+    FROM $mounted.lineitem
     GROUP BY l_orderkey
 ),
 per_customer AS (
@@ -23,7 +23,7 @@ SELECT
     sum(n_lines) AS n_lines,
     sum(revenue) AS revenue
 FROM per_customer
-JOIN IDENTIFIER(:mounted || '.customer') ON o_custkey = c_custkey
-JOIN IDENTIFIER(:mounted || '.nation') ON c_nationkey = n_nationkey
-JOIN IDENTIFIER(:mounted || '.region') ON n_regionkey = r_regionkey
+JOIN $mounted.customer ON o_custkey = c_custkey
+JOIN $mounted.nation ON c_nationkey = n_nationkey
+JOIN $mounted.region ON n_regionkey = r_regionkey
 GROUP BY ALL

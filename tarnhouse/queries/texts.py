@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from importlib import resources
+from string import Template
+
+from tarnhouse.functions.text import quote_name
 
 
 def _read(folder: str, name: str) -> str:
     return (resources.files(__package__) / folder / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def statement(name: str) -> str:
-    """A Spark SQL statement from `statements`."""
-    return _read("statements", name)
+def statement(name: str, **databases: str) -> str:
+    """A Spark SQL statement from `statements`, with each `$name` in `databases` replaced by a quoted identifier."""
+    quoted = {marker: quote_name(database) for marker, database in databases.items()}
+    return Template(_read("statements", name)).safe_substitute(quoted)
 
 
 def expected_sql(name: str) -> str:

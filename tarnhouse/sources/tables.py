@@ -21,11 +21,15 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_uri(folder, name))
 
 
-def load_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table whose rows take much work each, spread over all cores if its files are too few to do that."""
+def load_for_parsing(spark: SparkSession, folder: str, name: str, *unique_key: str) -> DataFrame:
+    """A table whose rows take much work each, spread over all cores if its files are too few to do that.
+
+    Spreading by a `unique_key` spares the sort with which Spark makes dealing rows out in turn repeatable.
+    """
     rows, stored = load_table(spark, folder, name), folders.usage(spark, table_uri(folder, name))
     n_tasks = parsing_tasks(spark, stored.n_bytes)
-    return rows.repartition(n_tasks) if max(stored.n_files, stored.n_bytes / _SPLIT_BYTES + 1) < n_tasks else rows
+    is_spread = n_tasks <= max(stored.n_files, math.ceil(stored.n_bytes / _SPLIT_BYTES))
+    return rows if is_spread else rows.repartition(n_tasks, *unique_key)
 
 
 def parsing_tasks(spark: SparkSession, n_bytes: float) -> int:
