@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.operators.groups import as_lookup, with_group_totals
-from tarnhouse.session import materialize, materialize_measuring
+from tarnhouse.session import materialize, materialize_as_table, materialize_measuring
 
 
 def find_tops(nodes: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def _climb(nodes: DataFrame, amounts: Sequence[str]) -> tuple[DataFrame, int]:
     )
     n_climbing = None
     while True:
-        state, measured = materialize_measuring(state, n_climbing=F.expr("count_if(NOT at_top)"))
+        state, measured = materialize_measuring(state, materialize_as_table, n_climbing=F.expr("count_if(NOT at_top)"))
         # While a top is still to be reached, every pass brings some node to it.
         if measured["n_climbing"] in (0, n_climbing):
             return state, measured["n_climbing"]
@@ -80,11 +80,11 @@ def _find_cycles(endless: DataFrame, n_nodes: int) -> DataFrame:
 
     A walk of `n_nodes` steps ends on a cycle, and one that starts on a cycle has seen all of it.
     """
-    walks = materialize(endless.selectExpr("node", "parent AS reached", "node AS cycle"))
+    walks = materialize_as_table(endless.selectExpr("node", "parent AS reached", "node AS cycle"))
     for _ in range(n_nodes.bit_length()):
         ahead = walks.selectExpr("node AS reached", "reached AS further", "cycle AS seen")
         doubled = walks.join(ahead, "reached").selectExpr("node", "further AS reached", "least(cycle, seen) AS cycle")
-        walks = materialize(doubled)
+        walks = materialize_as_table(doubled)
     return walks.select("node", "cycle").join(walks.selectExpr("reached AS node").distinct(), "node")
 
 

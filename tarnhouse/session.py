@@ -76,10 +76,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for a loop that joins rows to themselves.
+
+    A checkpoint inherits the size that Spark estimated, which such a loop squares in every pass until planning
+    takes longer than the work. A written table has its true size.
+    """
+    uri = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(uri)
+
+
+def materialize_measuring(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and take the given aggregates in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    stored = store(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
 
 

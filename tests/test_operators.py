@@ -92,6 +92,11 @@ def test_deep_hierarchy_with_a_hub_and_cycles(spark):
     assert_same_rows(hierarchy.find_tops(nodes), tops)
 
 
+def test_chain_of_a_hundred_thousand_nodes_reaches_its_top(spark):
+    tops = hierarchy.find_tops(spark.range(100_000).selectExpr("id AS node", "id - 1 AS parent"))
+    assert tops.where("top = 0 AND hops = node").count() == 100_000
+
+
 @pytest.mark.parametrize("hops_per_pass", [2, 5])
 def test_hop_distances_equal_a_plain_search(spark, hops_per_pass):
     chance = random.Random(4)
