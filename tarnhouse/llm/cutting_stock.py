@@ -6,13 +6,16 @@ size one bin holds. The work depends on the number of sizes only, not on the num
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _EPSILON = 1e-9
+_NEGLIGIBLE_BINS = 0.05
 _PIVOTS_PER_SIZE = 20
 
 
-def plan_patterns(demand: np.ndarray, tolerance: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+def plan_patterns(demand: np.ndarray, tolerance: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and how many bins get each, such that every piece has exactly one place.
 
     The linear program's counts are rounded down, and the few pieces that this leaves are placed by best fit.
@@ -34,25 +37,32 @@ def solve_relaxation(demand: np.ndarray, tolerance: float) -> tuple[np.ndarray,
     Every basis is feasible, so the limit on pivots can only leave some more padding.
     """
     capacity = len(demand)
-    patterns = _starting_basis(demand)
-    inverse = np.linalg.inv(patterns.T)
-    counts = np.maximum(inverse @ demand, 0)
+    patterns, inverse = np.eye(capacity, dtype=np.int64), np.eye(capacity)
+
+    def direction_of(pattern: np.ndarray) -> np.ndarray:
+        return inverse[:, pattern > 0] @ pattern[pattern > 0]
+
+    def pivot(leaving: int, entering: np.ndarray) -> None:
+        direction = direction_of(entering)
+        changed, pivot_row = np.flatnonzero(direction), inverse[leaving] / direction[leaving]
+        inverse[changed] -= np.outer(direction[changed], pivot_row)
+        patterns[leaving], inverse[leaving] = entering, pivot_row
+
+    for exhausted, pattern in _greedy_patterns(demand):
+        pivot(exhausted, pattern)
     fewest_bins = demand @ np.arange(1, capacity + 1) / capacity
     for _ in range(_PIVOTS_PER_SIZE * capacity):
         prices = inverse.sum(axis=0)
         entering = best_pattern(prices)
         # Prices scaled until no pattern is worth more than a bin are feasible in the dual, which bounds the optimum.
         fewest_bins = max(fewest_bins, prices @ demand / max(prices @ entering, 1))
-        if counts.sum() <= fewest_bins * (1 + tolerance) + _EPSILON:
+        if prices @ demand <= fewest_bins * (1 + tolerance) + _NEGLIGIBLE_BINS:
             break
-        direction = inverse @ entering
+        direction = direction_of(entering)
         shrinking = np.flatnonzero(direction > 1e-7)
-        leaving = shrinking[np.argmin((counts[shrinking] + _EPSILON) / direction[shrinking])]
-        step, pivot_row = counts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        counts = np.maximum(counts - step * direction, 0)
-        inverse -= np.outer(direction, pivot_row)
-        patterns[leaving], counts[leaving], inverse[leaving] = entering, step, pivot_row
-    return patterns, np.maximum(np.linalg.solve(patterns.T, demand), 0)
+        steps = (np.maximum(inverse[shrinking] @ demand, 0) + _EPSILON) / direction[shrinking]
+        pivot(shrinking[steps.argmin()], entering)
+    return patterns, np.maximum(inverse @ demand, 0)
 
 
 def best_pattern(prices: np.ndarray) -> np.ndarray:
@@ -72,11 +82,10 @@ def best_pattern(prices: np.ndarray) -> np.ndarray:
     return pattern
 
 
-def _starting_basis(demand: np.ndarray) -> np.ndarray:
-    """Greedy patterns, largest pieces first. Each is the last to hold some size, so together they are independent."""
+def _greedy_patterns(demand: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """A first basis: patterns of the largest pieces left, each with the size that it is the last to hold."""
     capacity = len(demand)
     left, is_open = demand.astype(float), demand > 0
-    patterns = np.eye(capacity, dtype=np.int64)
     while is_open.any():
         pattern, room = np.zeros(capacity, np.int64), capacity
         while is_open[:room].any():
@@ -85,8 +94,8 @@ def _starting_basis(demand: np.ndarray) -> np.ndarray:
         used = np.flatnonzero(pattern)
         exhausted = used[np.argmin(left[used] / pattern[used])]
         left -= pattern * left[exhausted] / pattern[exhausted]
-        patterns[exhausted], is_open[exhausted] = pattern, False
-    return patterns
+        is_open[exhausted] = False
+        yield exhausted, pattern
 
 
 def _best_fit(demand: np.ndarray) -> list[np.ndarray]:

@@ -67,8 +67,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
 def collect_within(rows: DataFrame, n_bytes: Column, bound: SampleBound) -> pa.Table:
     """Of rows that were thinned to about the bound, the first distinct ones by `turn` that fit within it."""
     fitting = rows.where(n_bytes <= bound.max_bytes).distinct()
-    stored, total = materialize_measuring(fitting, materialize_as_table, rows=F.count("*"), size=F.sum(n_bytes))
-    if total["rows"] > bound.max_rows or (total["size"] or 0) > bound.max_bytes:
+    stored, total = materialize_measuring(fitting, materialize_as_table, count=F.count("*"), size=F.sum(n_bytes))
+    if total["count"] > bound.max_rows or (total["size"] or 0) > bound.max_bytes:
         turns, sizes = zip(*stored.select("turn", n_bytes).orderBy("turn").take(bound.max_rows + 1))
         n_fitting = min(bound.max_rows, np.searchsorted(np.cumsum(sizes), bound.max_bytes, "right"))
         stored = stored.where(F.col("turn") < turns[n_fitting])
