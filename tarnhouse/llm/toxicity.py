@@ -1,9 +1,8 @@
 """A toxicity classifier that is kept from reacting to the mere mention of a group.
 
-It is a sparse logistic model over the words, stems and word pairs that a text contains. Training adds
-counterfactual logit pairing (Garg et al., 2019): every labelled sentence that names a group is rewritten to name
-another, and the change of its logit is penalised. Weights are never negative, so harmless text around an insult
-does not hide it, however long the document is.
+It is a sparse logistic model over the words, stems and word pairs of a text. Training adds counterfactual logit
+pairing (Garg et al., 2019): every labelled sentence that names a group is rewritten to name another, and the change
+of its logit is penalised. Weights are never negative, so kind words do not cancel an insult.
 """
 
 from __future__ import annotations
@@ -37,7 +36,9 @@ IDENTITY_TERMS = (
     ("blind", "deaf", "disabled", "autistic", "elderly", "young"),
 )
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6, 7)
+# Beyond this many words, a text's counts are divided by the root of its length, as chance hits grow with it.
+_PASSAGE_WORDS = 100
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _FILTER_BITS = 20
 
@@ -51,7 +52,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.bias + _logits(_present(texts, self.features), self.weights))
+        return sigmoid(self.bias + _Matrix.of(texts, self.features).times(self.weights))
 
 
 def fit_toxicity(
@@ -62,7 +63,7 @@ def fit_toxicity(
     bound: SampleBound = SampleBound(),
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.05,
+    sparsity: float = 0.005,
     n_steps: int = 300,
 ) -> ToxicityModel:
     """Fit on at most `bound` of the documents (`doc_id`, `text`) that `labels` marks; see `labelled_sample`.
@@ -73,9 +74,9 @@ def fit_toxicity(
     """
     examples = labelled_sample(docs, labels, label, bound)
     features, evidence = _telling_features(examples)
-    present = _present(examples.texts, features)
+    labelled = _Matrix.of(examples.texts, features)
     pairs = list(counterfactuals(examples.texts, identity_terms))
-    said, swapped = (_present(pa.array([pair[side] for pair in pairs], pa.string()), features) for side in (0, 1))
+    said, swapped = (_Matrix.of(pa.array([pair[side] for pair in pairs], pa.string()), features) for side in (0, 1))
 
     # A feature with little evidence pays more for its weight, so that chance words do not share in an insult's.
     prices = sparsity * (1 + 100 / evidence)
@@ -83,12 +84,10 @@ def fit_toxicity(
     weights, bias = np.zeros(len(features)), np.array([-2.0])
     optimiser = Adam({"weights": weights, "bias": bias}, rate=0.1)
     for _ in range(n_steps):
-        errors = examples.weights * (sigmoid(bias + _logits(present, weights)) - examples.labels) / n_examples
-        changes = 2 * pairing * (_logits(said, weights) - _logits(swapped, weights)) / max(len(pairs), 1)
-        gradient = prices / n_examples
-        for rows, row_errors in ((present, errors), (said, changes), (swapped, -changes)):
-            gradient += np.bincount(rows.values, np.repeat(row_errors, rows.sizes), len(features))
-        optimiser.step({"weights": gradient, "bias": errors.sum(keepdims=True)})
+        errors = examples.weights * (sigmoid(bias + labelled.times(weights)) - examples.labels) / n_examples
+        changes = 2 * pairing * (said.times(weights) - swapped.times(weights)) / max(len(pairs), 1)
+        gradient = labelled.column_sums(errors) + said.column_sums(changes) - swapped.column_sums(changes)
+        optimiser.step({"weights": gradient + prices / n_examples, "bias": errors.sum(keepdims=True)})
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(features[weights > 0], weights[weights > 0], float(bias[0]))
 
@@ -115,30 +114,44 @@ def counterfactuals(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) ->
             yield sentence, mention.sub(lambda term: choose(others[term[0]]), sentence)
 
 
-def _features(texts: pa.Array) -> Ragged:
-    """For each word, hashes of itself, of its stem and of the pair that it ends."""
+def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Hashes of each word, of the pair that it ends and of the stems that it goes beyond; and each text's words."""
     terms = split_terms(texts)
-    words = terms.hashes()
-    previous = np.where(words.places() > 0, np.roll(words.values, 1), 0)
-    kinds = [words.values, mix(terms.hashes(_STEM_BYTES).values), mix(words.values + mix(previous))]
-    return Ragged(np.column_stack(kinds).ravel(), words.bounds * len(kinds))
+    words, lengths = terms.hashes(), terms.ends - terms.starts
+    kinds = [words.values, mix(words.values + mix(np.roll(words.values, 1)))]
+    kinds += [mix(terms.hashes(n_bytes).values) for n_bytes in _STEM_BYTES]
+    applies = [lengths > 0, words.places() > 0, *(lengths > n_bytes for n_bytes in _STEM_BYTES)]
+    every_kind = Ragged(np.column_stack(kinds).ravel(), words.bounds * len(kinds))
+    return every_kind.where(np.column_stack(applies).ravel()), words.sizes
 
 
-def _present(texts: pa.Array, features: np.ndarray) -> Ragged:
-    """For each text, the distinct positions in `features` of those that it has."""
-    may_be_known = np.zeros(1 << _FILTER_BITS, bool)
-    may_be_known[slots_of(features, _FILTER_BITS)] = True
-    parts = []
-    for rows in slices(texts):
-        found = _features(texts[rows])
-        found = found.where(may_be_known[slots_of(found.values, _FILTER_BITS)])
-        positions = np.minimum(np.searchsorted(features, found.values), len(features) - 1)
-        parts.append(found.with_values(positions).where(features[positions] == found.values).distinct())
-    return Ragged.concat(parts)
-
-
-def _logits(present: Ragged, weights: np.ndarray) -> np.ndarray:
-    return present.with_values(weights[present.values]).sums()
+@dataclass(frozen=True)
+class _Matrix:
+    """For each text, the position in a list of features of every occurrence of one, and what an occurrence counts."""
+
+    occurrences: Ragged
+    scales: np.ndarray
+    n_features: int
+
+    @classmethod
+    def of(cls, texts: pa.Array, features: np.ndarray) -> _Matrix:
+        may_be_known = np.zeros(1 << _FILTER_BITS, bool)
+        may_be_known[slots_of(features, _FILTER_BITS)] = True
+        parts, scales = [], []
+        for rows in slices(texts):
+            found, n_words = _features(texts[rows])
+            found = found.where(may_be_known[slots_of(found.values, _FILTER_BITS)])
+            positions = np.minimum(np.searchsorted(features, found.values), len(features) - 1)
+            parts.append(found.with_values(positions).where(features[positions] == found.values))
+            scales.append(np.maximum(n_words / _PASSAGE_WORDS, 1) ** -0.5)
+        return cls(Ragged.concat(parts), np.concatenate(scales), len(features))
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return self.scales * self.occurrences.with_values(weights[self.occurrences.values]).sums()
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        weights = np.repeat(self.scales * row_weights, self.occurrences.sizes)
+        return np.bincount(self.occurrences.values, weights, self.n_features)
 
 
 def _telling_features(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +159,7 @@ def _telling_features(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
 
     def in_class(label: int) -> Iterator[np.ndarray]:
         texts = examples.texts.filter(examples.labels == label)
-        return (_features(texts[rows]).distinct().values for rows in slices(texts))
+        return (_features(texts[rows])[0].distinct().values for rows in slices(texts))
 
     features, in_toxic = np.unique(np.concatenate(list(in_class(1))), return_counts=True)
     n_toxic, n_clean = in_toxic.sum() + 1, 1
