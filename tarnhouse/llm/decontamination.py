@@ -162,15 +162,19 @@ class _Benchmark:
 
     def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
         """A text, an item and the word at which it would start there, for each window near one of its anchors."""
-        overhang = max(self._indexes, default=0)
-        for first in range(0, len(words.values), _CHUNK_WORDS):
-            votes = self._votes(words.values[first : first + _CHUNK_WORDS + overhang])
+        largest = max(self._indexes, default=0)
+        # Words without a vote on both sides of a text let windows overhang it, as an item does that it cuts short.
+        margin = math.ceil(largest * (1 - self._rule.similarity))
+        edges = np.repeat(np.append(words.bounds[:-1], words.bounds[1:]), margin)
+        padded, bounds = np.insert(words.values, edges, 0), bounds_of(words.sizes + 2 * margin)
+        for first in range(0, len(padded), _CHUNK_WORDS):
+            votes = self._votes(padded[first : first + _CHUNK_WORDS + largest])
             for size, index in self._indexes.items():
                 for window, anchor in index.search(window_fingerprints(votes[: _CHUNK_WORDS + size], size)):
                     item, offset = self._anchors[size][anchor]
-                    text = int(words.bounds.searchsorted(first + window, "right")) - 1
-                    if first + window + size <= words.bounds[text + 1]:
-                        yield text, item, max(first + window - offset - int(words.bounds[text]), 0)
+                    text = int(bounds.searchsorted(first + window, "right")) - 1
+                    if first + window + size <= bounds[text + 1]:
+                        yield text, item, max(first + window - offset - int(bounds[text]) - margin, 0)
 
     def _best_window(self, text: np.ndarray, starts: list[int], item: np.ndarray) -> tuple[int, float]:
         """The start of the item-sized window that holds most of the item's shingle weight, and that share."""
@@ -192,7 +196,7 @@ class _Benchmark:
         return best_start, best
 
     def _votes(self, words: np.ndarray) -> np.ndarray:
-        return running_votes(words, self._weights[slots_of(words, _WEIGHT_BITS)])
+        return running_votes(words, self._weights[slots_of(words, _WEIGHT_BITS)] * (words != 0))
 
 
 def _shingles_of(words: np.ndarray, width: int) -> np.ndarray:
