@@ -25,6 +25,7 @@ from tarnhouse.llm.words import split_terms
 SUBSETS = ((4, 4), (16, 16), (64, 32), (256, 32), (1024, 32))
 
 _LEXICON_BITS = 26
+_LEAST_KEPT_SHARE = 0.1
 _SIGNATURE = np.dtype(">u4")
 # The signature of the whole lexicon serves as a key across a corpus, so it is longer than those of the subsets.
 _KEY_SIGNATURES = 2
@@ -64,8 +65,9 @@ def with_fingerprints(
     """Add the binary fingerprint of each whole text, without a shuffle.
 
     It is eight bytes for the whole lexicon and four for each subset, zero where the text has none of its terms.
-    A text with no term in the lexicon is signed by all its terms instead, so that such texts do not all collide.
-    Null and empty texts share one fingerprint. Every row is kept, and every column but one named `output`.
+    If less than a tenth of a text's terms are in the lexicon, the eight bytes sign all its terms instead, so that
+    a few shared terms do not make it a copy. Null and empty texts share one fingerprint. Every row is kept, repeated
+    ones too, and so is every column but one that is already named `output`.
     """
     shared = share(docs.sparkSession, lexicon)
     return docs.withColumn(output, per_text(lambda texts: _fingerprints(texts, shared(), subsets), "binary", text))
@@ -96,7 +98,7 @@ def _agreement(first: bytes | None, second: bytes | None) -> float | None:
 def _fingerprints(texts: pa.Array, lexicon: Lexicon, subsets: Sequence[tuple[int, int]]) -> pa.Array:
     terms = split_terms(texts).hashes().distinct()
     kept = terms.where(lexicon.holds(terms.values))
-    keys = np.where(kept.sizes > 0, _hash_in_order(kept), _hash_in_order(terms)) | 1
+    keys = np.where(kept.sizes >= _LEAST_KEPT_SHARE * terms.sizes, _hash_in_order(kept), _hash_in_order(terms)) | 1
     signatures, text = [keys >> 32, keys], kept.owners()
     for seed, (n_parts, n_taken) in enumerate(subsets):
         part = (mix(kept.values + seed) % n_parts).view(np.int64)
