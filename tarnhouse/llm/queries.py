@@ -19,6 +19,39 @@ from tarnhouse.sources.tables import load_for_parsing, load_table
 TOXIC_FROM, GOOD_FROM = 0.5, 0.3
 TOKENIZER, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 2_048
 
+# What `link_near_duplicates` returns, in the plainest DuckDB SQL. Tests compare the two.
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[n : n + 4] FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM split
+    WHERE len(words) > 0
+),
+sizes AS (SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id),
+sized AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other_id
+    FROM sized a JOIN sized b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS from_id FROM documents
+    UNION
+    SELECT other_id, from_id FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, coalesce(n_shingles, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+FROM documents
+LEFT JOIN sizes USING (doc_id)
+LEFT JOIN (SELECT doc_id, min(from_id) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+"""
+
 
 def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being toxic, whether that reaches one half, and whether its label was held out."""
