@@ -11,25 +11,51 @@ from pyspark.sql import functions as F
 
 from tarnhouse.functions.text import bind
 
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last of a repeated member name count. By default Spark calls such a document invalid."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """Let the last of a repeated member name count, in a session that has not been told either way.
+
+    Spark has only a session setting for this, and reads it when a query runs, so it cannot be put back earlier.
+    """
+    if spark.conf.get(_REPEATED_NAMES, None) is None:
+        spark.conf.set(_REPEATED_NAMES, "true")
 
 
 def parse_strictly(text: Column, data_type: str = "variant") -> Column:
     """The value of text that is exactly one valid JSON value that fits `data_type`, else null.
 
-    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the
-    first element of an array whose second is the text's own hash, which only a clean end can reach.
+    `data_type` is `variant` or `array<variant>`. Valid text never passes for invalid because of its size or depth:
+    what the quick parser refuses is read again without limits, and fails the job if no variant can hold it.
+
+    Spark's parser stops after the first value and ignores the rest. The text is therefore parsed with its own hash
+    after it, which only a clean end can reach.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+
+    def sealed(opening: str, between: str, closing: str) -> Column:
+        return F.concat(F.lit(opening), text, F.lit(between), seal.cast("string"), F.lit(closing))
+
+    def reaches_seal(wrapped: Column) -> Column:
+        return F.from_json(wrapped, "seal bigint", _STRICT_AND_UNLIMITED)["seal"] == seal
+
+    # Only a single value can stand both in the place of a member and among the elements of an array.
+    as_member, as_element = sealed('{"value":', ',"seal":', "}"), sealed('{"value":[', '],"seal":', "}")
+    fits = F.lit(True) if data_type == "variant" else text.rlike(r"\A\s*+\[")
+    unlimited = F.from_json(as_member, f"value {data_type}", {**_STRICT_AND_UNLIMITED, "mode": "FAILFAST"})["value"]
 
     def unseal(pair: Column) -> Column:
-        return F.when(_as("bigint", pair, "$[1]") == seal, _as(data_type, pair, "$[0]"))
+        quick = F.when(_as("bigint", pair, "$[1]") == seal, _as(data_type, pair, "$[0]"))
+        is_valid = fits & reaches_seal(as_member) & reaches_seal(as_element)
+        return F.when(pair.isNotNull(), quick).when(is_valid, unlimited)
 
-    return bind(F.try_parse_json(sealed), unseal)
+    return bind(F.try_parse_json(sealed("[", ",", "]")), unseal)
 
 
 def _as(data_type: str, value: Column, path: str | None) -> Column:

@@ -22,6 +22,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The format of tables that a SQL statement creates without naming one. Gold datasets are always Parquet.
     "spark.sql.sources.default": "orc",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
