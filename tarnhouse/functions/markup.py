@@ -21,6 +21,7 @@ _NAME_END = r"(?=[\s/>])"
 _ATTRIBUTE = r"""[\s/]*+[^\s/<>][^\s/<>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s<>]*+))?+"""
 _TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+>"
 _ENTITY = r"&(?:#[0-9]++|#[xX]\p{XDigit}++|[A-Za-z][A-Za-z0-9]*+);"
+_LIST_WALK = "struct<stack: array<int>, spans: array<struct<first: int, length: int>>>"
 
 # The entities that nearly all pages use. A map is searched from its start, so they come first.
 _COMMON_ENTITIES = ("amp;", "quot;", "lt;", "gt;", "nbsp;", "apos;")
@@ -55,26 +56,62 @@ def visible(page: Column) -> Column:
 
 
 def inner_html(markup: Column, tag: str, css_class: str | None = None) -> Column:
-    """The content of the first element with this tag and class; null if there is none or it is never closed."""
-    plain = rf"[^<]++|<(?!/?{tag}{_NAME_END})"
-    content = f"(?:{plain})*+"
-    for _ in range(3):
-        content = rf"(?:{plain}|<{tag}{_NAME_END}{content}</{tag}\s*>)*+"
-    return _first_match(markup, rf"(?is)\A(?>.*?{_opening(tag, css_class)})({content}|.*?)</{tag}\s*>")
+    """The content of the first element with this tag and class; null if there is none or it is never closed.
+
+    Elements of the same tag may nest in it to any depth. If they leave it no closing tag, it ends at the first.
+    """
+    element = F.regexp_extract(markup, rf"(?is){_opening(tag, css_class)}.*+", 0)
+
+    def take_part(walk: Column, part: Column) -> Column:
+        n_open = walk["n_open"] + F.regexp_count(part, F.lit(rf"(?i)<{tag}{_NAME_END}")) - 1
+        taken = F.struct(n_open.alias("n_open"), (walk["n_parts"] + 1).alias("n_parts"))
+        return F.when((walk["n_open"] > 0) | (walk["n_parts"] == 0), taken).otherwise(walk)
+
+    def content(parts: Column) -> Column:
+        """Every part but the first starts with a closing tag."""
+        start = F.expr("struct(0 AS n_open, 0 AS n_parts)")
+        n_parts = F.aggregate(parts, start, take_part, lambda walk: F.nullif(walk["n_parts"], F.size(parts)))
+        own = F.array_join(F.slice(parts, 1, F.coalesce(n_parts, F.lit(1))), "")
+        return F.when(F.size(parts) > 1, F.regexp_replace(own, rf"(?i)\A{_opening(tag)}", ""))
+
+    return bind(F.split(element, rf"(?i)(?=</{tag}\s*>)"), content)
 
 
 def list_items(markup: Column, css_class: str) -> Column:
     """The `li` elements of a class that have their own closing tag, each with its opening tag and content.
 
-    An item may hold lists of other items. One that runs into its next sibling was never closed.
+    An item may hold lists of other items to any depth. One that runs into its next sibling or the end of its list
+    was never closed. The page is split at its list tags once, and a stack holds what is open, innermost first: -1
+    for a list, the number of its piece for a wanted item and 0 for any other.
     """
-    wanted = _opening("li", css_class)
-    in_list = rf"[^<]++|(?!{wanted})<(?!/?[uo]l{_NAME_END})"
-    inner_list = rf"<[uo]l{_NAME_END}(?:{in_list})*+</[uo]l\s*>"
-    for _ in range(2):
-        inner_list = rf"<[uo]l{_NAME_END}(?:{in_list}|{inner_list})*+</[uo]l\s*>"
-    content = rf"(?:[^<]++|{inner_list}|<(?!/?li{_NAME_END}))*+"
-    return F.regexp_extract_all(markup, F.lit(rf"(?i)({wanted}{content})</li\s*>"), 1)
+
+    def read_piece(walk: Column, piece: Column) -> Column:
+        stack, number, text = walk["stack"], piece["number"], piece["text"]
+        item_at = F.array_position(F.transform(stack, lambda entry: entry >= 0), True)
+        list_at = F.array_position(stack, -1)
+        innermost, is_item_end = F.get(stack, item_at.cast("int") - 1), text.rlike(r"(?i)\A</li")
+        entry = F.when(text.rlike(rf"(?i)\A{_opening('li', css_class)}"), number).otherwise(0)
+
+        def below(position: Column) -> Column:
+            return F.slice(stack, position.cast("int") + 1, F.size(stack))
+
+        stack_after = (
+            F.when(is_item_end, below(item_at))
+            .when(text.startswith("</"), below(F.when(list_at > 0, list_at).otherwise(F.size(stack))))
+            .when(text.rlike(r"(?i)\A<li"), F.array_prepend(below(item_at == 1), entry))
+            .otherwise(F.array_prepend(stack, -1))
+        )
+        span = F.struct(innermost.alias("first"), (number - innermost).alias("length"))
+        spans = F.when(is_item_end & (innermost > 0), F.array_append(walk["spans"], span)).otherwise(walk["spans"])
+        return F.struct(stack_after.alias("stack"), spans.alias("spans"))
+
+    def items(pieces: Column) -> Column:
+        numbered = F.transform(pieces, lambda text, index: F.struct(text.alias("text"), (index + 1).alias("number")))
+        start = F.struct(F.array(), F.array()).cast(_LIST_WALK)
+        spans = F.sort_array(F.aggregate(numbered, start, read_piece)["spans"])
+        return F.transform(spans, lambda span: F.array_join(F.slice(pieces, span["first"], span["length"]), ""))
+
+    return bind(F.split(markup, rf"(?i)(?=</?(?:li|[uo]l){_NAME_END})"), items)
 
 
 def attribute(element: Column, name: str) -> Column:

@@ -99,10 +99,10 @@ def page_link_depth(tables):
 
 
 def item_content(following) -> list | None:
-    """The events up to a list item's own closing tag; None if another item of its list begins first."""
+    """The events up to a list item's own closing tag; None if its list goes on or ends first."""
     n_open_lists = 0
     for index, event in enumerate(following):
-        if opens(event, "li", None if n_open_lists <= 0 else "offer"):
+        if n_open_lists < 0 or (n_open_lists == 0 and opens(event, "li")):
             return None
         if event[0] != "text" and event[1] in ("ul", "ol"):
             n_open_lists += 1 if event[0] == "open" else -1
