@@ -5,13 +5,11 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.catalog import tables
+from tarnhouse.functions.variants import allow_repeated_names
 from tarnhouse.lake import Lake
-from tarnhouse.operators.ordered import with_slices
-from tarnhouse.operators.reshape import with_json
 from tarnhouse.queries.texts import statement
 from tarnhouse.session import scratch_folder
 from tarnhouse.sources.tables import load_table, table_uri
@@ -127,24 +125,14 @@ def sql_grouping_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _answer(spark, sf_dir, "project_cube", "research", "firms")
 
 
-def _answer_in_slices(spark: SparkSession, sf_dir: str, question: str, order: Column) -> DataFrame:
-    """Run a statement on the projects that have a firm and a place in its `order`, cut into slices along those."""
-    database = mount(spark, sf_dir, "research")
-    research = spark.table(tables.qualified(database, "research"))
-    projects = research.where(F.col("firm_id").isNotNull() & order.isNotNull())
-    # Counting the whole table reads only footers, and is near enough for choosing cuts.
-    sliced = with_slices(projects, ["firm_id", order, "research_id"], n_rows=research.count())
-    return tables.run_sql(spark, database, statement(question), projects=sliced)
-
-
 def sql_window_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each project's position, rank, dense rank and quartile by spend within its firm."""
-    return _answer_in_slices(spark, sf_dir, "spend_ranks", -F.col("spend"))
+    return _answer(spark, sf_dir, "spend_ranks", "research")
 
 
 def sql_window_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each project with its neighbours in time, and its firm's running spend and spend over 90 days."""
-    return _answer_in_slices(spark, sf_dir, "spend_over_time", F.col("started_on"))
+    return _answer(spark, sf_dir, "spend_over_time", "research")
 
 
 def sql_top_k(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,6 +167,5 @@ def sql_collection_fns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sql_json_fns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed fields of each firm's JSON profile, and a compact JSON summary."""
-    database = mount(spark, sf_dir, "firms")
-    profiles = with_json(spark.table(tables.qualified(database, "firms")), F.col("profile_json"), "profile")
-    return tables.run_sql(spark, database, statement("firm_profiles"), profiles=profiles)
+    allow_repeated_names(spark)
+    return _answer(spark, sf_dir, "firm_profiles", "firms")

@@ -1,13 +1,31 @@
 -- Typed fields of each firm's JSON profile, and a compact JSON summary of them.
--- `profiles` is the firms with their profile parsed strictly. A field of another JSON type is null.
-WITH fields AS (
+-- A field of another JSON type is null. Spark's parser ignores what follows a value, so a profile is read as the
+-- first element of an array whose second is its own hash, which only a clean end can reach.
+WITH sealed AS (
+    SELECT
+        firm_id,
+        xxhash64(profile_json) AS seal,
+        from_json(
+            '[' || profile_json || ',' || string(seal) || ']',
+            'array<variant>',
+            map(
+                'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                'maxStringLen', '2147483647', 'maxNestingDepth', '2147483647', 'maxNumLen', '2147483647'
+            )
+        ) AS pair
+    FROM firms
+),
+profiles AS (
+    SELECT firm_id, IF(try_cast(get(pair, 1) AS bigint) = seal, get(pair, 0), NULL) AS profile FROM sealed
+),
+fields AS (
     SELECT
         firm_id,
         coalesce(schema_of_variant(profile) LIKE 'OBJECT%', false) AS is_object,
         variant_get(profile, '$.listed') AS listed_value,
         variant_get(profile, '$.contact.site') AS site_value,
         try_variant_get(profile, '$.markets', 'array<variant>') AS markets
-    FROM {profiles}
+    FROM profiles
 )
 SELECT
     firm_id,

@@ -1,38 +1,38 @@
--- Each firm's projects over time. `projects` is cut into slices along firm, start and id, and windows over projects
--- see one slice. The few firms that a cut runs through learn about their other slices from one row per day.
+-- Each firm's projects over time, without any task sorting a whole firm.
+-- Windows over projects see one day and range of ids, and learn about the rest of the firm from one row for each.
 -- Spend over 90 days is the difference of two running sums, since Spark sums a sliding frame anew for every day.
-WITH days AS (
-    SELECT firm_id, started_on, slice, sum(coalesce(spend, 0)) AS total, max_by(spend, research_id) AS last_spend
-    FROM {projects}
-    WHERE is_cut
+WITH projects AS (
+    SELECT
+        research_id, firm_id, started_on, spend,
+        research_id DIV (SELECT max(abs(research_id DIV 256)) + 1 FROM research) AS id_range
+    FROM research
+    WHERE firm_id IS NOT NULL AND started_on IS NOT NULL
+),
+blocks AS (
+    SELECT firm_id, started_on, id_range, sum(coalesce(spend, 0)) AS total, max_by(spend, research_id) AS last_spend
+    FROM projects
     GROUP BY ALL
 ),
 surroundings AS (
     SELECT
-        firm_id, started_on, slice,
-        lag(last_spend) OVER by_day AS spend_before,
-        lead(started_on) OVER by_day AS start_after,
-        sum(total) OVER earlier_slices AS total_before,
-        sum(total) OVER last_90_days AS total_90d
-    FROM days
+        firm_id, started_on, id_range,
+        lag(last_spend) OVER by_block AS spend_before,
+        lead(started_on) OVER by_block AS start_after,
+        (sum(total) OVER by_block) - total AS total_before,
+        (sum(total) OVER by_day) - coalesce(sum(total) OVER long_ago, 0) AS total_90d
+    FROM blocks
     WINDOW
-        by_day AS (PARTITION BY firm_id ORDER BY started_on, slice),
-        earlier_slices AS (PARTITION BY firm_id ORDER BY slice RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-        last_90_days AS (PARTITION BY firm_id ORDER BY started_on RANGE BETWEEN 89 PRECEDING AND CURRENT ROW)
+        by_block AS (PARTITION BY firm_id ORDER BY started_on, id_range),
+        by_day AS (PARTITION BY firm_id ORDER BY started_on),
+        long_ago AS (PARTITION BY firm_id ORDER BY started_on RANGE BETWEEN UNBOUNDED PRECEDING AND 90 PRECEDING)
 )
 SELECT
     research_id,
     firm_id,
     started_on,
-    IF(row_number() OVER in_slice = 1, spend_before, lag(spend) OVER in_slice) AS prev_spend,
-    coalesce(lead(started_on) OVER in_slice, start_after) AS next_start,
-    CAST(coalesce(total_before, 0) + coalesce(sum(spend) OVER in_slice, 0) AS decimal(28,2)) AS running_spend,
-    CAST(
-        coalesce(total_90d, coalesce(sum(spend) OVER by_day, 0) - coalesce(sum(spend) OVER long_ago, 0))
-        AS decimal(28,2)
-    ) AS spend_90d
-FROM {projects} LEFT JOIN surroundings USING (firm_id, started_on, slice)
-WINDOW
-    in_slice AS (PARTITION BY firm_id, slice ORDER BY started_on, research_id),
-    by_day AS (PARTITION BY firm_id, slice ORDER BY started_on),
-    long_ago AS (PARTITION BY firm_id, slice ORDER BY started_on RANGE BETWEEN UNBOUNDED PRECEDING AND 90 PRECEDING)
+    IF(row_number() OVER in_block = 1, spend_before, lag(spend) OVER in_block) AS prev_spend,
+    coalesce(lead(started_on) OVER in_block, start_after) AS next_start,
+    CAST(total_before + coalesce(sum(spend) OVER in_block, 0) AS decimal(28,2)) AS running_spend,
+    CAST(total_90d AS decimal(28,2)) AS spend_90d
+FROM projects JOIN surroundings USING (firm_id, started_on, id_range)
+WINDOW in_block AS (PARTITION BY firm_id, started_on, id_range ORDER BY research_id)

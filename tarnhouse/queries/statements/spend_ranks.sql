@@ -1,44 +1,41 @@
--- Each firm's projects ranked by spend. `projects` is cut into slices along firm, falling spend and id.
--- Ranks are taken within a slice and shifted by what the firm's earlier slices hold, so no task sorts a whole firm.
--- Only the few firms that a cut runs through need that shift.
-WITH slices AS (
+-- Each firm's projects ranked by spend, without any task sorting a whole firm.
+-- Spend falls into narrow bands on a logarithmic scale, and the projects that tie on one value into ranges of ids.
+-- Ranks are taken within those and shifted by the totals of the ones before.
+WITH projects AS (
     SELECT
-        firm_id, slice,
-        sum(n) AS n_rows, count(*) AS n_values, max(spend) AS top, min(spend) AS bottom, min_by(n, spend) AS n_bottom
-    FROM (SELECT firm_id, slice, spend, count(*) AS n FROM {projects} WHERE is_cut GROUP BY ALL)
-    GROUP BY ALL
+        research_id, firm_id, spend,
+        floor(sign(spend) * 100 * ln(1 + abs(spend))) AS band,
+        research_id DIV (SELECT max(abs(research_id DIV 256)) + 1 FROM research) AS id_range
+    FROM research
+    WHERE firm_id IS NOT NULL AND spend IS NOT NULL
 ),
-linked AS (
+blocks AS (SELECT firm_id, band, spend, id_range, count(*) AS n FROM projects GROUP BY ALL),
+bands AS (
     SELECT
-        *,
-        top <=> lag(bottom) OVER (PARTITION BY firm_id ORDER BY slice) AS continues_tie,
-        sum(n_bottom) OVER (PARTITION BY firm_id, bottom ORDER BY slice) AS n_tied_at_end
-    FROM slices
+        firm_id, band,
+        sum(n_rows) OVER (PARTITION BY firm_id) AS n_in_firm,
+        (sum(n_rows) OVER by_band) - n_rows AS rows_before,
+        (sum(n_values) OVER by_band) - n_values AS values_before
+    FROM (SELECT firm_id, band, sum(n) AS n_rows, count(DISTINCT spend) AS n_values FROM blocks GROUP BY ALL)
+    WINDOW by_band AS (PARTITION BY firm_id ORDER BY band DESC)
 ),
 offsets AS (
     SELECT
-        firm_id, slice, top,
-        sum(n_rows) OVER (PARTITION BY firm_id) AS n_in_firm,
-        (sum(n_rows) OVER by_slice) - n_rows AS rows_before,
-        (sum(n_values - int(continues_tie)) OVER by_slice) - n_values AS values_before,
-        IF(continues_tie, lag(n_tied_at_end) OVER by_slice, 0) AS tied_before
-    FROM linked
-    WINDOW by_slice AS (PARTITION BY firm_id ORDER BY slice)
+        firm_id, band, spend, id_range, n_in_firm,
+        rows_before + (sum(n) OVER by_block) - n AS before_block,
+        rows_before + 1 + (sum(n) OVER by_spend) - (sum(n) OVER same_spend) AS spend_rank,
+        values_before + dense_rank() OVER by_spend AS dense_no
+    FROM blocks JOIN bands USING (firm_id, band)
+    WINDOW
+        by_block AS (PARTITION BY firm_id, band ORDER BY spend DESC, id_range),
+        by_spend AS (PARTITION BY firm_id, band ORDER BY spend DESC),
+        same_spend AS (PARTITION BY firm_id, band ORDER BY spend DESC RANGE BETWEEN CURRENT ROW AND CURRENT ROW)
 ),
 ranked AS (
     SELECT
-        research_id, firm_id, spend,
-        coalesce(n_in_firm, count(*) OVER whole_slice) AS n_in_firm,
-        coalesce(rows_before, 0) + row_number() OVER by_spend_and_id AS row_no,
-        coalesce(rows_before, 0) + rank() OVER by_spend - IF(spend = top, tied_before, 0) AS spend_rank,
-        coalesce(values_before, 0) + dense_rank() OVER by_spend AS dense_no
-    FROM {projects} LEFT JOIN offsets USING (firm_id, slice)
-    WINDOW
-        by_spend AS (PARTITION BY firm_id, slice ORDER BY spend DESC),
-        by_spend_and_id AS (PARTITION BY firm_id, slice ORDER BY spend DESC, research_id),
-        whole_slice AS (
-            PARTITION BY firm_id, slice ORDER BY spend DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
-        )
+        *,
+        before_block + row_number() OVER (PARTITION BY firm_id, band, spend, id_range ORDER BY research_id) AS row_no
+    FROM projects JOIN offsets USING (firm_id, band, spend, id_range)
 )
 SELECT
     research_id, firm_id, spend, row_no, spend_rank, dense_no,
