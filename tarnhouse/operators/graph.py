@@ -1,43 +1,104 @@
-"""Breadth-first search over a table of edges."""
+"""Shortest paths over a table of edges."""
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.session import materialize, materialize_measuring
+from tarnhouse.operators.groups import as_lookup
+from tarnhouse.session import materialize_as_table, materialize_measuring, task_count
+
+# A node with fewer edges than this is never worth spreading over tasks.
+LEAST_HUB_EDGES = 10_000
 
 
 def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 10) -> DataFrame:
     """The fewest edges, as `depth`, from any distinct `node` of `starts` to each node that can be reached.
 
     `edges` are distinct pairs of `source` and `target`. A pass follows several from the frontier before it stores
-    anything, then drops the edges into all nodes reached, so the long tail of a search works on little data.
+    anything. Then the edges at the nodes that it settled are dropped and chains are collapsed by doubling, so the
+    long tail of a search works on little data and a chain of n nodes costs about log n steps.
     """
-    # An edge to itself keeps a node once it is reached. Each hop then uses the one before only once, and the plan
+    edges = edges.where("source <> target").join(starts.selectExpr("node AS target"), "target", "left_anti")
+    edges, n_edges = _stored(edges.selectExpr("source", "target", "1L AS length"))
+    hubs = find_hubs(edges, n_edges)
+    reached, settled = starts.selectExpr("node", "0L AS depth", "true AS is_frontier"), []
+    is_final = F.lit(True)
+    while True:
+        steps = _steps(edges, reached.where(~is_final), hubs)
+        for _ in range(hops_per_pass):
+            reached = _hop(reached, steps, hubs)
+        nearest = F.expr("min(IF(is_frontier, depth, NULL))")
+        reached, measured = materialize_measuring(reached, materialize_as_table, nearest=nearest)
+        if measured["nearest"] is None:
+            found = [part.selectExpr("node", "int(depth)") for part in (*settled, reached)]
+            return reduce(DataFrame.union, found, starts.selectExpr("node", "0 AS depth"))
+        # No path that is still to be found is as short as the nearest frontier node.
+        is_final = F.col("depth") <= measured["nearest"]
+        settled.append(reached.where(is_final))
+        closed = settled[-1].select("node", "is_frontier").union(starts.selectExpr("node", "false"))
+        edges = edges.join(closed.selectExpr("node AS target"), "target", "left_anti")
+        edges = edges.join(closed.where("NOT is_frontier").selectExpr("node AS source"), "source", "left_anti")
+        reached = reached.where(F.col("is_frontier") | ~is_final)
+        edges = _with_chains_collapsed(edges, reached)
+
+
+def find_hubs(edges: DataFrame, n_edges: int) -> list:
+    """The sources with more than a task's share of all edges. There are fewer of them than tasks."""
+    share = max(n_edges / task_count(edges.sparkSession), LEAST_HUB_EDGES)
+    busy = edges.groupBy("source").count().where(F.col("count") > share)
+    return [row.source for row in busy.collect()] if n_edges > share else []
+
+
+def with_lanes(edges: DataFrame, hubs: list) -> DataFrame:
+    """Add the `lane` that, with its source, places an edge in a task. Only hubs have more than lane 0."""
+    spread = F.pmod(F.xxhash64("target"), F.lit(task_count(edges.sparkSession)))
+    return edges.withColumn("lane", F.when(F.col("source").isin(hubs), spread).otherwise(0))
+
+
+def _stored(edges: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measuring(edges, materialize_as_table, n_edges=F.count("*"))
+    return stored, measured["n_edges"]
+
+
+def _steps(edges: DataFrame, unsettled: DataFrame, hubs: list) -> DataFrame:
+    # A step of no length keeps a node once it is reached. Each hop then uses the one before only once, and the plan
     # of a pass stays a plain chain.
-    edges = edges.select("source", "target").union(edges.select("target").distinct().select("target", "target"))
-    found = starts.select("node", F.lit(0).alias("depth"))
-    levels = [found]
-    for depth in count(0, hops_per_pass):
-        edges = materialize(edges.join(found.selectExpr("node AS target"), "target", "left_anti"))
-        reached = found.where(F.col("depth") == depth)
-        for frontier_depth in range(depth, depth + hops_per_pass):
-            reached = _hop(reached, edges, frontier_depth)
-        found, measured = materialize_measuring(reached, deepest=F.max("depth"))
-        levels.append(found)
-        if measured["deepest"] != depth + hops_per_pass:
-            return reduce(DataFrame.union, levels)
-
-
-def _hop(reached: DataFrame, edges: DataFrame, frontier_depth: int) -> DataFrame:
-    """Add the nodes that the frontier leads to. The many edges into a popular node shrink before the shuffle."""
+    nodes = edges.select("target").union(unsettled.select("node")).distinct()
+    stays = nodes.selectExpr("target AS source", "target", "0L AS length")
+    return with_lanes(edges.unionByName(stays), hubs) if hubs else edges.unionByName(stays)
+
+
+def _hop(reached: DataFrame, steps: DataFrame, hubs: list) -> DataFrame:
+    """Follow the frontier's edges. The nodes that came nearer are the next frontier."""
+    sources = reached.withColumnRenamed("node", "source")
+    if hubs:
+        last_lane = F.when(F.col("source").isin(hubs), task_count(reached.sparkSession) - 1).otherwise(0)
+        sources = sources.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    # The lowest bit says whether the node was stepped to, so that on a tie its earlier depth wins.
     return (
-        edges.join(reached.toDF("source", "depth"), "source")
-        .where(f"source = target OR depth = {frontier_depth}")
+        steps.join(sources, ["source", "lane"] if hubs else "source")
+        .where("length = 0 OR is_frontier")
         .groupBy(F.col("target").alias("node"))
-        .agg(F.expr("min(depth + int(source <> target)) AS depth"))
+        .agg(F.expr("min(2 * (depth + length) + int(length > 0)) AS best"))
+        .selectExpr("node", "best DIV 2 AS depth", "best % 2 = 1 AS is_frontier")
     )
+
+
+def _with_chains_collapsed(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """Let each edge start as far back as there is only one way to its source. Every round doubles how far that is."""
+    edges, n_edges = _stored(edges)
+    for _ in range(n_edges.bit_length()):
+        ways_in = edges.groupBy(F.col("target").alias("node")).agg(F.count("*"), F.min("source"), F.min("length"))
+        ways_in = ways_in.toDF("node", "n_ways", "before", "lead")
+        only_ways = ways_in.where("n_ways = 1").join(reached, "node", "left_anti")
+        moved = edges.join(as_lookup(only_ways), F.expr("source = node"), "left").selectExpr(
+            "coalesce(before, source) AS source", "target", "length + coalesce(lead, 0) AS length", "lead"
+        )
+        stored, measured = materialize_measuring(moved, materialize_as_table, n_moved=F.count("lead"))
+        edges = stored.drop("lead").where("source <> target")
+        if not measured["n_moved"]:
+            break
+    return edges

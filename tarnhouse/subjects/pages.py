@@ -10,7 +10,7 @@ from tarnhouse.functions.text import empty_as_null
 from tarnhouse.operators.graph import hop_distances
 from tarnhouse.operators.groups import latest
 from tarnhouse.operators.reshape import computed_once
-from tarnhouse.session import materialize
+from tarnhouse.session import materialize_as_table
 from tarnhouse.subjects.fetches import ARRIVAL
 
 
@@ -66,9 +66,9 @@ def unfetched_links(responses: DataFrame) -> DataFrame:
 
 def link_depths(responses: DataFrame) -> DataFrame:
     """Per page: the fewest links from any home page, null if none leads there, and how many pages link to it."""
-    links = materialize(_links(responses))
+    links = materialize_as_table(_links(responses))
     pages = links.where("source = target").selectExpr("source AS node")
-    edges = links.where("source <> target")
+    edges = links.where("source <> target").join(pages.toDF("target"), "target", "left_semi")
 
     depths = hop_distances(edges, pages.where(urls.is_home_page(F.col("node"))))
     inbound = edges.groupBy(F.col("target").alias("node")).count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 from itertools import groupby
+from unittest.mock import Mock
 
 import pytest
 
@@ -111,6 +112,23 @@ def test_hop_distances_equal_a_plain_search(spark, hops_per_pass):
     assert_same_rows(found, depths.items())
 
 
+def test_long_chains_take_few_hops_and_a_shorter_way_still_wins(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_hop", Mock(wraps=graph._hop))
+    ring_and_detour = spark.sql("VALUES (2000L, 1500L), (20L, -1L), (-1L, 1000L), (-5L, -6L), (-6L, -5L)")
+    edges = spark.range(2_000, numPartitions=2).selectExpr("id AS source", "id + 1 AS target").union(ring_and_detour)
+    found = graph.hop_distances(edges, spark.sql("SELECT 0L AS node"), hops_per_pass=5)
+    assert_same_rows(found, [(-1, 21), *((node, node if node < 1_000 else node - 978) for node in range(2_001))])
+    assert graph._hop.call_count <= 15
+
+
+def test_hub_is_spread_over_tasks(spark):
+    edges = spark.range(1, 45_000).selectExpr("IF(id < 15000, 0, id - 14999) AS source", "id AS target")
+    sizes = graph.with_lanes(edges, graph.find_hubs(edges, 45_000)).groupBy("source", "lane").count()
+    assert sizes.selectExpr("max(count)").first()[0] < 15_000 / 6
+    found = graph.hop_distances(edges, spark.sql("SELECT 0L AS node"), hops_per_pass=5)
+    assert_same_rows(found.groupBy("depth").count(), [(0, 1), (1, 14_999), (2, 14_999), (3, 14_999), (4, 2)])
+
+
 def test_comparison_tells_kept_lost_changed_and_unmatched_apart(spark):
     source = spark.createDataFrame(
         [(1, "7"), (2, "007"), (3, "x"), (4, None), (5, None), (6, "6")], "id long, code string"
