@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import pairwise
 from typing import Protocol
 
@@ -14,8 +13,8 @@ from tarnhouse.catalog.tables import run_sql
 
 
 class Database(Protocol):
-    def read(self, query: str, conditions: Sequence[str]) -> DataFrame:
-        """The rows of `query` that meet each SQL condition, read separately and put together."""
+    def read(self, query: str, slicing: Slicing | None) -> DataFrame:
+        """The rows of `query`. A database that sends them through connections opens one for each slice."""
 
 
 @dataclass(frozen=True)
@@ -29,22 +28,29 @@ class JdbcDatabase:
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read(self, query: str, conditions: Sequence[str]) -> DataFrame:
+    def read(self, query: str, slicing: Slicing | None) -> DataFrame:
+        conditions = ["1 = 1"]
+        if slicing:
+            extremes = f"SELECT MIN({slicing.column}) AS lowest, MAX({slicing.column}) AS highest FROM ({query}\n) r"
+            lower, upper = slicing.bounds or self.read(extremes, None).first()
+            conditions = slicing.conditions(int(lower or 0), int(upper or 0))
         # Without a fetch size some databases send a whole slice at once.
         properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        return self.spark.read.jdbc(self.url, f"({query}\n) q", predicates=list(conditions), properties=properties)
+        return self.spark.read.jdbc(self.url, f"({query}\n) q", predicates=conditions, properties=properties)
 
 
 @dataclass(frozen=True)
 class CatalogDatabase:
-    """A database in Spark's own catalog, such as a mounted snapshot of an operational one."""
+    """A database in Spark's own catalog, such as a mounted snapshot of an operational one.
+
+    Spark already reads its files in parallel, so a query runs once and needs no slices.
+    """
 
     spark: SparkSession
     name: str
 
-    def read(self, query: str, conditions: Sequence[str]) -> DataFrame:
-        rows = run_sql(self.spark, self.name, query)
-        return reduce(DataFrame.union, map(rows.where, conditions))
+    def read(self, query: str, slicing: Slicing | None) -> DataFrame:
+        return run_sql(self.spark, self.name, query)
 
 
 @dataclass(frozen=True)
@@ -77,8 +83,4 @@ class Slicing:
 
 def read_query(database: Database, query: str, slicing: Slicing | None = None) -> DataFrame:
     """The whole result of `query`. A failed connection or query raises the database's own error."""
-    if slicing is None:
-        return database.read(query, ["1 = 1"])
-    extremes = f"SELECT MIN({slicing.column}) AS lowest, MAX({slicing.column}) AS highest FROM ({query}\n) r"
-    lower, upper = slicing.bounds or read_query(database, extremes).first()
-    return database.read(query, slicing.conditions(int(lower or 0), int(upper or 0)))
+    return database.read(query, slicing)

@@ -103,9 +103,12 @@ def fetch_urls(
             for rows in batched((row for batch in batches for row in batch.to_pylist()), _REQUESTS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(list(pool.map(fetch_one, rows)), _ARROW_OUTCOME)
 
-    spread = requests.repartition(n_tasks or task_count(requests.sparkSession), "url", "object_key")
-    outcomes = spread.mapInArrow(fetch, _OUTCOME)
-    return materialize(outcomes.select(F.monotonically_increasing_id().alias("response_id"), "*"))
+    n_tasks = n_tasks or task_count(requests.sparkSession)
+    outcomes = requests.repartition(n_tasks, "url", "object_key").mapInArrow(fetch, _OUTCOME)
+    # Ids count on from the nanosecond at which the run starts. No run makes a request per nanosecond, so the next
+    # one starts above them all.
+    number = (F.monotonically_increasing_id() % (1 << 33)) * n_tasks + F.spark_partition_id()
+    return materialize(outcomes.select((time.time_ns() + number).alias("response_id"), "*"))
 
 
 def _fetch_with_retries(client: Client, policy: RetryPolicy, request: dict[str, Any]) -> dict[str, Any]:

@@ -138,3 +138,9 @@ def test_http_client_passes_on_timeout_and_headers_and_decodes(content_type, con
 
     reply = OfflineClient().get({"url": "https://shop.example/", "headers": [("Accept-Language", "pt")]}, 2.5)
     assert (reply, sent) == (web.Reply(429, "café", 7.0), {"timeout": 2.5, "language": "pt"})
+
+
+def test_response_ids_rise_from_one_fetch_to_the_next(spark):
+    wanted = spark.range(20).selectExpr("'test://200/' || id AS url", "string(id) AS object_key")
+    first, second = ({row.response_id for row in web.fetch_urls(wanted, ScriptedWeb).collect()} for _ in range(2))
+    assert len(first | second) == 40 and max(first) < min(second)
