@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 from functools import partial
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tarnhouse.catalog import tables
+from tarnhouse.catalog import schemas, tables
+from tarnhouse.catalog.footers import with_footers
 from tarnhouse.catalog.inventory import discover_tables
-from tarnhouse.session import run_together
-from tarnhouse.storage.datasets import HISTORY, STAGING
-from tarnhouse.storage.objects import list_objects
+from tarnhouse.functions.keys import is_data_file
+from tarnhouse.session import materialize, run_together
+from tarnhouse.storage import folders
+from tarnhouse.storage.stored_files import list_stored_files
 
 _REPORT = pa.schema(dict.fromkeys(("table_name", "outcome", "registered_as", "column_list", "reason"), pa.string()))
 
@@ -23,29 +29,63 @@ def crawl(spark: SparkSession, zone: str, database: str, on_drift: tables.OnDrif
 
     `outcome` is one of those of `register_table`; or `skipped` for a stray object, a folder without data or one
     that is still being written; or `failed` for files that cannot be read, which does not stop the others.
-    The zone is listed and summarized by the cluster. Only the names of datasets come back, as the catalog takes
-    one call per table.
+
+    The cluster lists the zone, reads one footer per dataset and compares a digest of each dataset's files with the
+    one that its table remembers. Only new and changed datasets come back, as the catalog takes calls per table.
     """
+    zone = folders.qualify(spark, zone)
     tables.create_database(spark, database, zone)
-    found = discover_tables(list_objects(spark, zone, without=(STAGING, HISTORY, tables.MANAGED)))
-    is_ready = "kind = 'dataset' AND NOT is_being_written"
+    registered = tables.registered_tables(spark, database)
+    found = _survey(spark, zone).withColumn("uri", F.concat(F.lit(f"{zone}/"), "table_name"))
+    known = registered.groupBy("uri").agg(F.min("registered_as").alias("registered_as"), F.max("files").alias("seen"))
+    found = materialize(found.join(known, "uri", "left"))
+    changed = found.where("is_ready AND files IS DISTINCT FROM seen").drop("footer_columns").collect()
+    names = _table_names(changed, registered)
 
-    def register(dataset: str) -> dict[str, str]:
-        table = tables.table_name_for(dataset)
+    def register(dataset: Row) -> dict[str, str]:
+        table, line = names[dataset.table_name], {"table_name": dataset.table_name}
+        schema = dataset.spark_schema and StructType.fromJson(json.loads(dataset.spark_schema))
         try:
-            outcome = tables.register_table(spark, database, table, f"{zone.rstrip('/')}/{dataset}", on_drift)
+            outcome = tables.register_table(spark, database, table, dataset.uri, on_drift, schema, dataset.files)
         except (PySparkException, Py4JJavaError, tables.UnfitLocation) as error:
-            return {"table_name": dataset, "outcome": "failed", "reason": _first_line(error)}
+            return {**line, "outcome": "failed", "reason": _first_line(error)}
         columns = ",".join(spark.table(tables.qualified(database, table)).columns)
-        return {"table_name": dataset, "outcome": outcome, "registered_as": table, "column_list": columns}
+        return {**line, "outcome": outcome, "registered_as": table, "column_list": columns}
 
-    datasets = sorted(row.table_name for row in found.where(is_ready).select("table_name").toLocalIterator())
-    outcomes = run_together(spark, {dataset: partial(register, dataset) for dataset in datasets})
-    skipped = found.where(f"NOT ({is_ready})").selectExpr(
-        "table_name", "'skipped' AS outcome", "IF(kind = 'dataset', 'being written', kind) AS reason"
+    outcomes = run_together(spark, {dataset.table_name: partial(register, dataset) for dataset in changed})
+    untouched = found.where("NOT is_ready OR files = seen").selectExpr(
+        "table_name",
+        "IF(is_ready, 'unchanged', 'skipped') AS outcome",
+        "IF(is_ready, registered_as, NULL) AS registered_as",
+        "IF(is_ready, array_join(footer_columns.col_name, ','), NULL) AS column_list",
+        "CASE WHEN is_ready THEN NULL WHEN kind = 'dataset' THEN 'being written' ELSE kind END AS reason",
     )
-    report = spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values()), _REPORT))
-    return report.unionByName(skipped, allowMissingColumns=True)
+    return spark.createDataFrame(pa.Table.from_pylist(list(outcomes.values()), _REPORT)).union(untouched)
+
+
+def _survey(spark: SparkSession, zone: str) -> DataFrame:
+    """Per top-level name: whether it `is_ready`, a digest of its current data `files`, and the first one's footer."""
+    key = F.when(F.col("is_current"), F.col("object_key")).otherwise(F.expr("split_part(stored_key, '/', 1) || '/'"))
+    listing = list_stored_files(spark, zone, without=[tables.MANAGED]).withColumn("object_key", key)
+    is_data = is_data_file(F.col("object_key"))
+    names = discover_tables(
+        listing,
+        F.hex(F.bit_xor(F.when(is_data, F.xxhash64("stored_key", "size_bytes", "modified_at")))).alias("files"),
+        F.min(F.when(is_data, F.struct(F.col("object_key").alias("source_key"), "stored_key"))).alias("first"),
+    ).selectExpr("table_name", "kind", "kind = 'dataset' AND NOT is_being_written AS is_ready", "files", "first.*")
+    return schemas.with_partition_columns(with_footers(names, zone))
+
+
+def _table_names(datasets: list[Row], registered: DataFrame) -> Mapping[str, str]:
+    """A dataset keeps the table that it has. A new one gets its plain name unless another dataset has that."""
+    names = {dataset.table_name: dataset.registered_as for dataset in datasets}
+    new = {name: tables.table_names_for(name) for name, table in names.items() if table is None}
+    taken = {row.registered_as for row in registered.select("registered_as").collect()} if new else set()
+    for name in sorted(new, key=lambda name: (name not in new[name], name)):
+        plain, distinct = new[name]
+        names[name] = distinct if plain in taken else plain
+        taken.add(names[name])
+    return names
 
 
 def _first_line(error: Exception) -> str:

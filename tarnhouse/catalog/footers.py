@@ -1,4 +1,4 @@
-"""Reading the schema of every data file of a zone, as input for `tarnhouse.catalog.schemas`."""
+"""Reading the schemas of a zone's data files on the executors, as input for `tarnhouse.catalog.schemas`."""
 
 from __future__ import annotations
 
@@ -12,32 +12,38 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from tarnhouse.functions.keys import is_data_file
-from tarnhouse.storage.datasets import HISTORY, STAGING
-from tarnhouse.storage.objects import inspect_objects, list_objects
+from tarnhouse.storage.objects import inspect_objects
+from tarnhouse.storage.stored_files import list_stored_files
 
 # Where Spark keeps its own schema in the footers that it writes.
 _SPARK_SCHEMA = b"org.apache.spark.sql.parquet.row.metadata"
+_FOOTER = "footer_columns array<struct<col_name: string, spark_type: string>>, spark_schema string"
 
 
 def scan_footers(spark: SparkSession, zone: str) -> DataFrame:
-    """`object_key` and `footer_columns` of each data file, null if it is not Parquet. Tasks read only footers."""
-    listing = list_objects(spark, zone, without=(STAGING, HISTORY))
-    files = listing.where(is_data_file(F.col("object_key"))).select("object_key")
-    columns = F.from_json(F.col("content").cast("string"), "array<struct<col_name: string, spark_type: string>>")
-    return inspect_objects(files, zone, _describe).select("object_key", columns.alias("footer_columns"))
+    """`object_key`, `stored_key` and `footer_columns` of each current data file. Tasks read only footers."""
+    files = list_stored_files(spark, zone).where(F.col("is_current") & is_data_file(F.col("object_key")))
+    return with_footers(files.select("object_key", "stored_key"), zone).drop("spark_schema")
+
+
+def with_footers(files: DataFrame, zone: str) -> DataFrame:
+    """Add each `stored_key`'s `footer_columns`, null unless it is Parquet, and `spark_schema` if Spark wrote it."""
+    footer = F.from_json(F.col("content").cast("string"), _FOOTER)
+    return inspect_objects(files, zone, _describe, "stored_key").select(*files.columns, F.inline_outer(F.array(footer)))
 
 
 def _describe(stream: pa.NativeFile) -> bytes:
     try:
         schema = parquet.read_schema(stream)
     except pa.ArrowInvalid:
-        return b""
-    if _SPARK_SCHEMA in (schema.metadata or {}):
-        fields = StructType.fromJson(json.loads(schema.metadata[_SPARK_SCHEMA]))
-        columns = [(field.name, field.dataType.simpleString()) for field in fields]
+        return b"{}"
+    own_schema = (schema.metadata or {}).get(_SPARK_SCHEMA, b"").decode() or None
+    if own_schema:
+        columns = [(field.name, field.dataType.simpleString()) for field in StructType.fromJson(json.loads(own_schema))]
     else:
         columns = [(field.name, _spark_type(field.type)) for field in schema]
-    return json.dumps([{"col_name": name, "spark_type": spark_type} for name, spark_type in columns]).encode()
+    described = [{"col_name": name, "spark_type": spark_type} for name, spark_type in columns]
+    return json.dumps({"footer_columns": described, "spark_schema": own_schema}).encode()
 
 
 def _spark_type(arrow_type: pa.DataType) -> str:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import keys
@@ -45,10 +45,11 @@ def summarize_zones(listing: DataFrame, always: Sequence[str] = ("bronze", "silv
     )
 
 
-def discover_tables(listing: DataFrame) -> DataFrame:
+def discover_tables(listing: DataFrame, *measures: Column) -> DataFrame:
     """One row per top-level name of a zone, of the `kind` dataset, empty (a folder without data) or stray.
 
     `is_being_written` marks a folder in which a Spark job has begun its first write and not finished it.
+    Further aggregates over each name's objects may be given.
     """
     key = F.col("object_key")
     is_data = keys.is_data_file(key)
@@ -59,6 +60,7 @@ def discover_tables(listing: DataFrame) -> DataFrame:
         F.count_if(is_data).alias("n_data_files"),
         F.sum(F.when(is_data, F.col("size_bytes")).otherwise(0)).alias("data_bytes"),
         (F.bool_or(key.contains("/_temporary/")) & ~F.bool_or(key.endswith("/_SUCCESS"))).alias("is_being_written"),
+        *measures,
     )
 
 

@@ -11,17 +11,20 @@ from contextlib import closing
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarnhouse.catalog import schemas
 from tarnhouse.catalog.footers import scan_footers
 from tarnhouse.catalog.tables import OnDrift
+from tarnhouse.functions import keys
 from tarnhouse.functions.sql_types import sql_string
 from tarnhouse.lake import Lake
 from tarnhouse.session import materialize
 
-_CATALOG = "dataset string, col_no int, col_name string, spark_type string"
+WORKING_COLUMNS = ("footer_columns", "placement")
+
+_CATALOG = "dataset string, col_no int, col_name string, spark_type string, placement bigint"
 
 
 def publish(lake: Lake, namespace: str, connect: Callable[[], Any] | None, on_drift: OnDrift = "keep") -> DataFrame:
@@ -31,17 +34,16 @@ def publish(lake: Lake, namespace: str, connect: Callable[[], Any] | None, on_dr
     Without `connect` the release is only planned.
     """
     published = lake.in_silver(f"published_as_{namespace}")
-    published.recover()
     catalog = published.read(_CATALOG) if published.exists() else lake.spark.createDataFrame([], _CATALOG)
     release = materialize(plan_release(catalog, scan_footers(lake.spark, lake.gold), namespace, lake.gold, on_drift))
     if connect is None:
-        return release.drop("footer_columns").withColumn("error", F.lit(None).cast("string"))
+        return release.drop(*WORKING_COLUMNS).withColumn("error", F.lit(None).cast("string"))
     with closing(connect()) as connection:
         _execute(connection, f"CREATE SCHEMA IF NOT EXISTS {namespace}")
     report = release.join(apply_release(release, connect).drop("action"), "dataset", "left")
-    accepted = report.where("action IN ('create', 'replace') AND error IS NULL")
-    published.replace_keys(accepted.select("dataset"), schemas.columns_of(accepted))
-    return report.drop("footer_columns")
+    accepted = report.where("action IN ('create', 'replace', 'move') AND error IS NULL")
+    published.overwrite(catalog.join(accepted, "dataset", "left_anti").union(schemas.columns_of(accepted, "placement")))
+    return report.drop(*WORKING_COLUMNS)
 
 
 def plan_release(
@@ -49,39 +51,85 @@ def plan_release(
 ) -> DataFrame:
     """Per `dataset` the `action` that brings the server's `catalog` in line with the files, and its `statements`.
 
-    `namespace` is written `catalog.schema`. Actions are `create`, `replace`, `keep` (which only looks for new
-    partitions) and three that send nothing: `drifted` (kept although it differs), `unsupported` (see `bad_column`)
-    and `orphaned` (registered, but without readable files).
+    `namespace` is written `catalog.schema`. Actions are `create`; `replace`; `move`, which declares a table anew
+    with the same columns over a new version of its files; `keep`, which only looks for new partitions; and three
+    that send nothing: `drifted` (kept although it differs), `unsupported` (see `bad_column`) and `orphaned`
+    (registered, but without readable files). Partition columns that a table lacks are no drift.
     """
-    declared = schemas.with_ddl(schemas.with_partition_columns(schemas.dataset_schemas(footers)), namespace, zone)
+    in_files = schemas.dataset_schemas(footers).withColumn("file_columns", F.col("footer_columns"))
     columns = F.sort_array(F.collect_list(F.struct("col_no", F.struct("col_name", "spark_type").alias("column"))))
-    registered = catalog.groupBy("dataset").agg(columns["column"].alias("registered_columns"))
+    registered = _with_default(catalog, "placement", F.lit(None).cast("bigint")).groupBy("dataset")
+    registered = registered.agg(columns["column"].alias("registered_columns"), F.max("placement").alias("placed_as"))
+    location = F.concat_ws("", schemas.location_of(zone), "version")
+    placed = schemas.with_partition_columns(in_files).join(_placements(footers, namespace, zone), "dataset", "left")
+    declared = schemas.with_ddl(placed, namespace, location)
+
+    is_alike = F.expr("registered_columns IN (footer_columns, file_columns)")
     action = (
         F.when(F.expr("footer_columns IS NULL"), "orphaned")
-        .when(F.expr("footer_columns = registered_columns"), "keep")
+        .when(is_alike, F.expr("IF(placement <=> placed_as, 'keep', 'move')"))
         .when(F.expr("ddl IS NULL"), "unsupported")
         .when(F.expr("registered_columns IS NULL"), "create")
         .otherwise("replace" if on_drift == "replace" else "drifted")
     )
     # The tables are external, so dropping one forgets its schema and leaves its files.
     forget = F.concat(F.lit("DROP TABLE IF EXISTS "), schemas.external_name(namespace))
-    server_catalog, _, schema = namespace.partition(".")
-    find_partitions = F.format_string(
-        f"CALL {server_catalog}.system.sync_partition_metadata('{schema}', %s, 'FULL')", sql_string(F.col("dataset"))
-    )
+    find_partitions = _call(namespace, "sync_partition_metadata", F.lit("'FULL'"))
+    is_declared = F.expr("action IN ('create', 'replace', 'move')")
+    has_partitions = (is_declared | F.expr("registered_columns = footer_columns")) & (F.size("partition_by") > 0)
     statements = F.array(
-        F.when(F.expr("action = 'replace'"), forget),
-        F.when(F.expr("action IN ('replace', 'create')"), F.col("ddl")),
-        F.when(F.expr("action IN ('replace', 'create', 'keep') AND size(partition_by) > 0"), find_partitions),
+        F.when(F.expr("action IN ('replace', 'move')"), F.array(forget)),
+        F.when(is_declared, F.array("ddl")),
+        F.when(is_declared, F.col("registrations")),
+        F.when(has_partitions & F.isnull("version"), F.array(find_partitions)),
     )
     return (
         declared.join(registered, "dataset", "full")
         .withColumn("action", action)
-        .withColumns({"location": schemas.location_of(zone), "statements": F.array_compact(statements)})
-        .select("dataset", "action", "location", "statements", "bad_column", "footer_columns")
+        .withColumns({"location": location, "statements": F.flatten(F.array_compact(statements))})
+        .select("dataset", "action", "location", "statements", "bad_column", *WORKING_COLUMNS)
+    )
+
+
+def _placements(footers: DataFrame, namespace: str, zone: str) -> DataFrame:
+    """For each dataset kept in versions: one `version`, a digest of its folders, and a call for each partition."""
+    folder = F.col("folder")
+    files = _with_default(footers, "stored_key", F.lit(None).cast("string")).where("stored_key <> object_key")
+    names, values = (
+        F.transform(F.regexp_extract_all("object_folder", F.lit("/([^/=]++)=([^/]*+)"), group), _partition_text)
+        for group in (1, 2)
+    )
+    listed = (F.format_string("ARRAY[%s]", F.array_join(texts, ", ")) for texts in (names, values))
+    location = sql_string(F.concat(F.lit(f"{zone.rstrip('/')}/"), folder))
+    registration = _call(namespace, "register_partition", *listed, location)
+    return (
+        files.select(*(keys.folder_of(F.col(key)) for key in ("stored_key", "object_key")))
+        .toDF("folder", "object_folder")
+        .distinct()
+        .withColumn("dataset", keys.top_name(folder))
+        .groupBy("dataset")
+        .agg(
+            F.regexp_extract(F.min(folder), "/([^/]++/[^/]++/)", 1).alias("version"),
+            F.bit_xor(F.xxhash64(folder)).alias("placement"),
+            F.sort_array(F.collect_list(F.when(F.size(names) > 0, registration))).alias("registrations"),
+        )
     )
 
 
+def _partition_text(written: Column) -> Column:
+    return sql_string(F.coalesce(keys.partition_value(written), written))
+
+
+def _call(namespace: str, procedure: str, *arguments: Column) -> Column:
+    server_catalog, _, schema = namespace.partition(".")
+    listed = F.concat_ws(", ", sql_string(F.lit(schema)), sql_string(F.col("dataset")), *arguments)
+    return F.format_string(f"CALL {server_catalog}.system.{procedure}(%s)", listed)
+
+
+def _with_default(rows: DataFrame, name: str, default: Column) -> DataFrame:
+    return rows if name in rows.columns else rows.withColumn(name, default)
+
+
 def apply_release(release: DataFrame, connect: Callable[[], Any], n_connections: int = 8) -> DataFrame:
     """Send a release's statements from the executors, over DB-API connections that `connect` opens.
 

@@ -78,8 +78,8 @@ def external_name(namespace: str) -> Column:
     return F.concat(F.lit(f"{namespace}."), sql_identifier(F.col("dataset")))
 
 
-def with_ddl(schemas: DataFrame, namespace: str, zone: str) -> DataFrame:
-    """Add the `ddl` that declares a dataset of `zone` as an external table in `namespace` of a SQL server.
+def with_ddl(schemas: DataFrame, namespace: str, location: Column) -> DataFrame:
+    """Add the `ddl` that declares the dataset at `location` as an external table in `namespace` of a SQL server.
 
     It is null if a column has no name or no portable type, and `bad_column` then names the first of them.
     """
@@ -97,7 +97,7 @@ def with_ddl(schemas: DataFrame, namespace: str, zone: str) -> DataFrame:
         "CREATE TABLE IF NOT EXISTS %s (%s) WITH (external_location = %s, format = 'PARQUET'%s)",
         external_name(namespace),
         F.array_join("_declared", ", "),
-        sql_string(location_of(zone)),
+        sql_string(location),
         partitioning,
     )
     added = {"ddl": F.when(F.size(bad) == 0, statement), "bad_column": F.get(bad, 0)["col_name"]}

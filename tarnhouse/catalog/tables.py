@@ -8,20 +8,30 @@ import re
 import threading
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import batched
 from typing import Any, Literal
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tarnhouse.functions.keys import NULL_PARTITION
 from tarnhouse.functions.text import quote_name
 from tarnhouse.session import run_together
 from tarnhouse.storage import folders
+from tarnhouse.storage.datasets import Dataset
+from tarnhouse.storage.versions import VERSIONS, Snapshot, version_number
 
 OnDrift = Literal["keep", "replace"]
 
 MANAGED = "_managed"
 
+# The properties in which a table remembers its dataset, the change that it shows and a digest of its files.
+_DATASET, _CHANGE, _FILES = "tarnhouse.dataset", "tarnhouse.change", "tarnhouse.files"
+_PARTITIONS_PER_STATEMENT = 500
+
 # The default database belongs to the session, so statements from different threads must take turns to set it.
 _default_database = threading.RLock()
 
@@ -34,10 +44,10 @@ def qualified(database: str, table: str) -> str:
     return f"{quote_name(database)}.{quote_name(table)}"
 
 
-def table_name_for(dataset: str) -> str:
-    """The dataset's name if Spark's catalog can hold it, else a plain form of it that no other name has."""
+def table_names_for(dataset: str) -> tuple[str, str]:
+    """The dataset's name in the form that Spark's catalog can hold, and a form for when another dataset has that."""
     plain = re.sub(r"[^a-z0-9_]", "_", dataset.lower())
-    return dataset if plain == dataset else f"{plain}_{hashlib.sha256(dataset.encode()).hexdigest()[:8]}"
+    return plain, f"{plain}_{hashlib.sha256(dataset.encode()).hexdigest()[:8]}"
 
 
 def create_database(spark: SparkSession, database: str, zone: str) -> None:
@@ -45,38 +55,83 @@ def create_database(spark: SparkSession, database: str, zone: str) -> None:
 
     Its folder is never the zone itself, since dropping a database deletes its folder.
     """
-    location = _literal(spark, f"{zone.rstrip('/')}/{MANAGED}/{database}")
+    location = _literal(folders.qualify(spark, f"{zone.rstrip('/')}/{MANAGED}/{database}"))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {location}")
 
 
-def register_table(spark: SparkSession, database: str, table: str, uri: str, on_drift: OnDrift = "keep") -> str:
-    """Make the Parquet files at `uri` a table without copying them, and say what that took.
+def register_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    uri: str,
+    on_drift: OnDrift = "keep",
+    schema: StructType | None = None,
+    files: str = "",
+) -> str:
+    """Make the current Parquet files of the dataset at `uri` a table without copying them, and say what that took.
 
     A new table is `registered`. An existing one is made to see the present files and is `unchanged` if its
     schema still is theirs; otherwise it is `drifted`, or `replaced` if `on_drift` asks for that. A name that
-    stands for anything but these files is `taken` and left alone.
+    stands for anything but this dataset is `taken` and left alone. Giving the files' `schema` saves a job. Unless
+    it has drifted, the table remembers the digest `files` for `registered_tables`.
     """
     if on_drift not in ("keep", "replace"):
         raise ValueError(f"on_drift must be 'keep' or 'replace', not {on_drift!r}")
     if folders.literal_path(uri) != uri:
         raise UnfitLocation(f"Spark would read {uri} as a pattern that matches other folders, or none.")
-    name = qualified(database, table)
-    if not spark.catalog.tableExists(name):
-        _create_external(spark, name, uri)
-        return "registered"
-    details = _details(spark, name)
-    if "location" not in details or folders.qualify(spark, details["location"]) != folders.qualify(spark, uri):
+    name, current = qualified(database, table), Snapshot.current(spark, folders.qualify(spark, uri))
+    details = describe(spark, name) if spark.catalog.tableExists(name) else None
+    if details and not _stands_for(details, current):
         return "taken"
-    has_drifted = spark.read.parquet(uri).dtypes != spark.table(name).dtypes
-    # Dropping a managed table would delete its files.
-    if has_drifted and on_drift == "replace" and details["type"] == "EXTERNAL":
+    stored = current.read(schema)
+    has_drifted = details is not None and stored.dtypes != spark.table(name).dtypes
+    if has_drifted and on_drift == "replace":
         spark.sql(f"DROP TABLE {name}")
-        _create_external(spark, name, uri)
-        return "replaced"
-    if details.get("partition_columns"):
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
-    spark.catalog.refreshTable(name)
-    return "drifted" if has_drifted else "unchanged"
+    elif details:
+        _point_at(name, details, current, "" if has_drifted else files)
+        return "drifted" if has_drifted else "unchanged"
+    create_external(name, current, stored.schema, files)
+    return "replaced" if details else "registered"
+
+
+def create_external(
+    name: str, current: Snapshot, schema: StructType, files: str = "", file_format: str = "parquet"
+) -> None:
+    """Create the table `name` over a dataset, unless it exists. `schema` includes the partition columns."""
+    columns = ", ".join(map(quote_name, current.partition_by))
+    current.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING {quote_name(file_format)} "
+        f"{columns and f'PARTITIONED BY ({columns})'} LOCATION {_literal(current.location)} "
+        f"TBLPROPERTIES ({_properties(current, '' if columns else files)})"
+    )
+    if columns:
+        _point_at(name, describe(current.spark, name), current, files)
+
+
+def follow_dataset(database: str, dataset: Dataset) -> None:
+    """Make the table that a dataset has in `database`, if any, see its current files. Its schema stays."""
+    spark = dataset.spark
+    for name in (qualified(database, table) for table in table_names_for(dataset.name)):
+        if spark.catalog.tableExists(name):
+            details, current = describe(spark, name), Snapshot.current(spark, folders.qualify(spark, dataset.uri))
+            if _stands_for(details, current):
+                _point_at(name, details, current)
+
+
+def registered_tables(spark: SparkSession, database: str) -> DataFrame:
+    """From one catalog call, the name (`registered_as`), dataset `uri` and `files` digest of the tables made here."""
+
+    def remembered(name: str) -> Column:
+        return F.regexp_extract("information", rf"(?m)^Table Properties: .*{re.escape(name)}=(\p{{XDigit}}*)", 1)
+
+    shown = spark.sql(f"SHOW TABLE EXTENDED IN {quote_name(database)} LIKE '*'")
+    listed = shown.select("tableName", F.unhex(remembered(_DATASET)).cast("string"), remembered(_FILES))
+    return listed.toDF("registered_as", "uri", "files").where("uri <> ''")
+
+
+def describe(spark: SparkSession, name: str) -> dict[str, Any]:
+    """What the catalog knows of a table or view."""
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
 
 
 def attach(spark: SparkSession, database: str, zone: str, tables: Mapping[str, str]) -> None:
@@ -109,15 +164,20 @@ def create_table_as(spark: SparkSession, database: str, table: str, query: str,
     return spark.table(qualified(database, table))
 
 
+def relation_names(spark: SparkSession, database: str, kind: Literal["TABLES", "VIEWS"] = "TABLES") -> list[str]:
+    shown = spark.sql(f"SHOW {kind} IN {quote_name(database)}").collect()
+    return [name for _, name, is_temporary in shown if not is_temporary]
+
+
 def list_columns(spark: SparkSession, database: str) -> DataFrame:
     """One row per column of each table and view of a database. Spark has no information schema of its own."""
-    rows = []
-    for relation in spark.sql(f"SHOW TABLES IN {quote_name(database)}").collect():
-        if relation.isTemporary:
-            continue
-        name = qualified(database, relation.tableName)
-        kind = "view" if _details(spark, name)["type"] == "VIEW" else "table"
-        rows += [(relation.tableName, kind, no, *column) for no, column in enumerate(spark.table(name).dtypes, 1)]
+    views = set(relation_names(spark, database, "VIEWS"))
+    steps = {name: partial(spark.table, qualified(database, name)) for name in relation_names(spark, database)}
+    rows = [
+        (name, "view" if name in views else "table", no, *column)
+        for name, relation in run_together(spark, steps).items()
+        for no, column in enumerate(relation.dtypes, 1)
+    ]
     names = ("relation_name", "relation_kind", "col_no", "col_name", "data_type")
     schema = pa.schema({name: pa.int32() if name == "col_no" else pa.string() for name in names})
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema))
@@ -132,15 +192,51 @@ def count_rows(spark: SparkSession, database: str, relations: Sequence[str]) ->
     return reduce(DataFrame.union, counts)
 
 
-def _create_external(spark: SparkSession, name: str, uri: str) -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {_literal(spark, uri)}")
-    if _details(spark, name).get("partition_columns"):
-        spark.catalog.recoverPartitions(name)
+def _stands_for(details: Mapping[str, Any], current: Snapshot) -> bool:
+    """Whether a relation is an external table of the dataset. Dropping a managed one would delete its files."""
+    location = folders.qualify(current.spark, details["location"]) if details["type"] == "EXTERNAL" else ""
+    return location == current.uri or location.startswith(f"{current.uri}/{VERSIONS}/")
 
 
-def _details(spark: SparkSession, name: str) -> dict[str, Any]:
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
+def _point_at(name: str, details: Mapping[str, Any], current: Snapshot, files: str = "") -> None:
+    """Move a table to a snapshot: in one statement, or if it has partitions in one for each that has changed.
+
+    A table cannot read files that are partitioned otherwise than itself, and then stays with those that it has.
+    """
+    spark = current.spark
+    if details.get("partition_columns", []) == list(current.partition_by):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(current.location)}")
+        if current.partition_by:
+            _point_partitions_at(name, current, int(details.get("table_properties", {}).get(_CHANGE, 0)))
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_properties(current, files)})")
+    spark.catalog.refreshTable(name)
+
+
+def _point_partitions_at(name: str, current: Snapshot, last_seen_change: int) -> None:
+    spark, held = current.spark, current.partitions(len(current.partition_by))
+    known = {_partition_clause(row.partition) for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    new = []
+    for path, version in held.items():
+        clause, location = _partition_clause(path), _literal(f"{current.folder(version)}/{path}")
+        if clause not in known:
+            new.append(f"{clause} LOCATION {location}")
+        elif version_number(version) > last_seen_change:
+            spark.sql(f"ALTER TABLE {name} {clause} SET LOCATION {location}")
+    for clauses in batched(new, _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+    for clauses in batched(known - set(map(_partition_clause, held)), _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(clauses)}")
+
+
+def _partition_clause(path: str) -> str:
+    pairs = (map(unquote, folder.split("=", 1)) for folder in path.split("/"))
+    values = (f"{quote_name(name)} = {'NULL' if value == NULL_PARTITION else _literal(value)}" for name, value in pairs)
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _properties(current: Snapshot, files: str) -> str:
+    return f"'{_DATASET}' = '{current.uri.encode().hex()}', '{_CHANGE}' = '{current.number}', '{_FILES}' = '{files}'"
 
 
-def _literal(spark: SparkSession, uri: str) -> str:
-    return "'" + folders.qualify(spark, uri).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

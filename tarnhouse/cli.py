@@ -5,12 +5,14 @@ from __future__ import annotations
 import argparse
 import pkgutil
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from tarnhouse import queries
-from tarnhouse.catalog import inventory, tables
+from tarnhouse.catalog import definitions, inventory, tables
+from tarnhouse.catalog.buckets import list_buckets
 from tarnhouse.catalog.crawler import crawl
 from tarnhouse.catalog.publishing import publish
 from tarnhouse.lake import ZONES, Lake
@@ -20,6 +22,7 @@ from tarnhouse.plans.promote import promote_all
 from tarnhouse.plans.refresh import refresh
 from tarnhouse.session import build_session
 from tarnhouse.settings import Settings, SettingsError
+from tarnhouse.storage.stored_files import find_leftovers
 from tarnhouse.streaming.colors import CurrentColors
 from tarnhouse.streaming.enterprises import EnterpriseRecords
 from tarnhouse.streaming.fetch_health import FetchHealth
@@ -42,19 +45,41 @@ def _promote(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
 
 
 def _crawl(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
-    return crawl(lake.spark, lake.gold, lake.database, arguments.on_drift)
+    with _lasting_catalog(lake):
+        return crawl(lake.spark, lake.gold, lake.database, arguments.on_drift)
 
 
 def _refresh(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
     sources, promotions = settings.chosen_sources(lake.spark), settings.chosen_promotions()
-    return refresh(lake, sources, promotions, arguments.run_id, arguments.on_drift)
+    with _lasting_catalog(lake):
+        return refresh(lake, sources, promotions, arguments.run_id, arguments.on_drift)
 
 
 def _sql(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
-    # Without a metastore the catalog starts empty in every session.
-    if not lake.spark.catalog.databaseExists(lake.database):
-        crawl(lake.spark, lake.gold, lake.database)
-    return tables.run_sql(lake.spark, lake.database, arguments.statement, dict(arguments.value))
+    with _lasting_catalog(lake):
+        if not lake.spark.catalog.databaseExists(lake.database):
+            crawl(lake.spark, lake.gold, lake.database)
+        return tables.run_sql(lake.spark, lake.database, arguments.statement, dict(arguments.value))
+
+
+@contextmanager
+def _lasting_catalog(lake: Lake) -> Iterator[None]:
+    """Without a metastore the catalog starts empty in every session, so the lake keeps its definitions."""
+    is_forgetful = lake.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    if is_forgetful and lake.in_silver(definitions.DEFINITIONS).exists():
+        definitions.reopen_catalog(lake)
+    yield
+    if is_forgetful:
+        definitions.save_catalog(lake)
+
+
+def _buckets(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
+    zones = [getattr(lake, zone).rstrip("/").rpartition("/")[2] for zone in ZONES]
+    return list_buckets(lake.spark, arguments.root, zones)
+
+
+def _leftovers(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
+    return find_leftovers(lake.spark, getattr(lake, arguments.zone))
 
 
 def _zones(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
@@ -85,6 +110,8 @@ def _stream(lake: Lake, settings: Settings, arguments: Arguments) -> DataFrame:
     job = STREAMS[arguments.dataset](lake)
     reader = lake.spark.readStream.schema(job.ARRIVING).option("maxBytesPerTrigger", arguments.batch_bytes)
     job.start(reader.parquet(arguments.folder), arguments.every).awaitTermination()
+    if isinstance(job, CurrentColors):
+        job.fold()
     return job.read()
 
 
@@ -145,6 +172,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("zones", _zones, "show what each zone holds")
     command("list", _list, "list the objects of a zone").add_argument("zone", choices=ZONES)
+    command("buckets", _buckets, "show the buckets below a store's root beside the zones").add_argument("root")
+    unused = command("leftovers", _leftovers, "list the files of replaced versions and unfinished writes")
+    unused.add_argument("zone", choices=ZONES)
     command("compact", _compact, "merge the small files of a gold dataset").add_argument("dataset")
 
     merging = command("merge", _merge, "bring a gold dataset up to date from a change log")

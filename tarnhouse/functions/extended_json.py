@@ -31,6 +31,14 @@ def long_at(document: Column, path: str) -> Column:
     return F.coalesce(variants.integer(document, path), parse_integer(variants.string(document, f"{path}.$numberLong")))
 
 
+def double_at(document: Column, path: str) -> Column:
+    """A JSON number, a `$numberDouble`, or the text that stands for a number that JSON cannot write."""
+    text = variants.string(document, path)
+    written = F.when(text.isin("NaN", "Infinity", "-Infinity"), text)
+    written = written.otherwise(variants.string(document, f"{path}.$numberDouble"))
+    return F.coalesce(variants.number(document, path), written.try_cast("double"))
+
+
 def date_at(document: Column, path: str) -> Column:
     """A `$date` in any of its forms: ISO 8601 text ending in Z, epoch milliseconds or a `$numberLong` of them."""
     path = f"{path}.$date"

@@ -47,19 +47,25 @@ def is_data_file(key: Column) -> Column:
     return key.endswith(".parquet") & key.contains("/") & ~is_hidden(key)
 
 
-def sharded(name: Column) -> Column:
-    """The key for a file name within one of 256 hash-named folders.
+def is_file_name(key: Column) -> Column:
+    return ~key.rlike(r"[/\x00]|\A\.{0,2}\z") & (F.octet_length(key) <= MAX_NAME_BYTES)
 
-    One folder can only be listed by one task, and object stores throttle requests per prefix.
+
+def sharded_path(key: Column) -> Column:
+    """A path for any key within one of 256 hash-named folders, from which `key_at` gives the key back.
+
+    One folder can only be listed by one task, and object stores throttle requests per prefix. A key that is no
+    proper file name is percent-encoded and cut into short segments, and its folders end with a tilde.
     """
-    return F.concat_ws("/", F.substring(F.md5(name), 1, 2), name)
+    shard = F.substring(F.md5(key), 1, 2)
+    encoded = F.concat(shard, F.lit("~/"), F.regexp_replace(F.url_encode(key), ".{200}", "$0~/"), F.lit(".key"))
+    return F.when(is_file_name(key) & ~key.rlike(r"\p{Cntrl}"), F.concat_ws("/", shard, key)).otherwise(encoded)
 
 
-def file_name_for(text: Column) -> Column:
-    """A file name that no other text has: the text itself if a file can have it, else a part of it and its hash."""
-    is_unfit = text.rlike(r"[/\p{Cntrl}]|\A\.{0,2}\z|~\p{XDigit}{64}\z") | (F.octet_length(text) > MAX_NAME_BYTES)
-    readable = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), 1, 80)
-    return F.when(is_unfit, F.concat_ws("~", readable, F.sha2(text, 256))).otherwise(text)
+def key_at(path: Column) -> Column:
+    """The key whose `sharded_path` is `path`."""
+    decoded = F.url_decode(F.regexp_replace(path, r"\A..~/|~/|\.key\z", ""))
+    return F.when(path.like("__~/%"), decoded).otherwise(base_name(path))
 
 
 def partition_value(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from codecs import BOM_UTF8
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,17 @@ def column_named(name: str) -> Column:
     return F.col(quote_name(name))
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Column names that Spark can tell apart. It ignores case, so a name that is taken gets underscores."""
+    seen, distinct = {name.lower() for name in taken}, []
+    for name in names:
+        while not name or name.lower() in seen:
+            name += "_"
+        seen.add(name.lower())
+        distinct.append(name)
+    return distinct
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -5,20 +5,24 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarnhouse.catalog.tables import follow_dataset
 from tarnhouse.session import scratch_folder
 from tarnhouse.storage import folders
 from tarnhouse.storage.datasets import Dataset
-from tarnhouse.storage.layouts import LooseObjects, ObjectStore, PackedObjects
+from tarnhouse.storage.layouts import LooseObjects, ObjectStore, PackedObjects, PlainObjects
 from tarnhouse.storage.objects import list_objects
 from tarnhouse.storage.s3 import S3Credentials
 
 ZONES = ("bronze", "silver", "gold")
 
+# As the folder of a source: the bronze zone itself.
+TOP = "."
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -52,8 +56,11 @@ class Lake:
         return cls.under(spark, scratch_folder(spark, "lake"), f"gold_{uuid.uuid4().hex[:12]}", pack_objects)
 
     def objects(self, name: str) -> ObjectStore:
-        """The objects in the bronze folder `name`."""
-        return (PackedObjects if self.pack_objects else LooseObjects)(self.in_bronze(name))
+        """The objects in the bronze folder `name`, or with `TOP` those that lie in bronze under their plain names."""
+        if name == TOP:
+            return PlainObjects(self.spark, self.bronze)
+        dataset = self.in_bronze(name)
+        return PackedObjects(dataset) if self.pack_objects else LooseObjects(self.spark, dataset.uri)
 
     def listing(self, zones: Sequence[str] = ZONES) -> DataFrame:
         """Every object of some zones, as `list_objects` gives it, with its `zone_name`. Missing zones are created."""
@@ -71,7 +78,8 @@ class Lake:
         return Dataset(self.spark, self.silver, name)
 
     def in_gold(self, name: str) -> Dataset:
-        return Dataset(self.spark, self.gold, name)
+        """A gold dataset. Once it is registered, its table follows every change."""
+        return Dataset(self.spark, self.gold, name, partial(follow_dataset, self.database))
 
     def quarantine(self, name: str) -> Dataset:
         """Where the job called `name` sets aside the input that it could not use."""

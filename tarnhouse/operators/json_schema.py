@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tarnhouse.functions import variants
-from tarnhouse.functions.text import column_named
-from tarnhouse.operators.reshape import computed_once
+from tarnhouse.functions.text import column_named, distinct_names
+from tarnhouse.operators.reshape import MAX_COLUMNS, computed_once, entries_as_columns
 
 _NO_NODES = "CAST(array() AS array<struct<path: string, value: variant>>)"
 _NO_VALUES = "CAST(array() AS array<struct<path: string, kind: string>>)"
@@ -16,8 +20,6 @@ _NO_VALUES = "CAST(array() AS array<struct<path: string, kind: string>>)"
 KINDS = ("array", "bigint", "boolean", "double", "string", "struct")
 _MERGED_TYPE = "CASE WHEN kinds = 'bigint,double' THEN 'double' WHEN kinds RLIKE '^$|,' THEN 'string' ELSE kinds END"
 
-MAX_COLUMNS = 2_000
-
 
 def infer_json_schema(documents: DataFrame, name: str = "document") -> DataFrame:
     """One row per `field_path`, such as `mix[].base`, found at any depth in a variant column of objects.
@@ -41,30 +43,56 @@ def infer_json_schema(documents: DataFrame, name: str = "document") -> DataFrame
     )
 
 
-def fields_as_columns(rows: DataFrame, name: str) -> DataFrame:
+def fields_as_columns(rows: DataFrame, name: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Replace a variant column of objects with a column for each of their fields, typed from all its values.
 
-    Nested values stay JSON text. Spark does not tell names apart by case, so a name that is taken gets underscores.
+    Nested values stay JSON text, and columns get `distinct_names`. Beyond the `max_columns` most frequent fields,
+    the others are kept as text in a map column, `other_fields`.
     """
     members = variants.members(F.col(name))
     kinds = (
         rows.select(F.explode(members).alias("field", "value"))
         .withColumn("kind", variants.column_kind(F.col("value")))
         .groupBy("field")
-        .agg(_kinds_seen())
+        .agg(_kinds_seen(), F.count("*").alias("n_rows"))
     )
-    fields = sorted(kinds.selectExpr("field", _MERGED_TYPE).take(MAX_COLUMNS + 1))
-    if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"Over {MAX_COLUMNS} different field names: they are data, which `object_to_rows` handles.")
-
-    columns = {other.lower(): column_named(other) for other in rows.columns if other != name}
-    for field, kind in fields:
-        free = field or "_"
-        while free.lower() in columns:
-            free += "_"
-        data_type = "string" if kind in ("array", "struct") else kind
-        columns[free.lower()] = F.col(name)[field].cast(data_type).alias(free)
-    return computed_once(rows, name, members).select(*columns.values())
+    frequent = kinds.orderBy(F.desc("n_rows"), "field").selectExpr("field", _MERGED_TYPE).take(max_columns + 1)
+    types = {field: "string" if kind in ("array", "struct") else kind for field, kind in frequent}
+    return entries_as_columns(computed_once(rows, name, members), name, types, max_columns)
+
+
+def documents_as_columns(rows: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Replace a variant column of objects with their fields as nested columns, by `schema` or inferred from all.
+
+    A field whose values differ in type is text. One that is exactly named as another column of `rows` is left out,
+    and at every depth the others get `distinct_names`.
+    """
+    others = [other for other in rows.columns if other != name]
+    if not (is_given := schema is not None):
+        merged = rows.agg(F.schema_of_variant_agg(name)).first()[0]
+        written = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda found: found[1] or "STRUCT<", merged)
+        schema = T.StructType() if merged == "VOID" else T.DataType.fromDDL(written)
+    fields = [field for field in schema if field.name not in others]
+    named = []
+    for field, alias in zip(fields, distinct_names((field.name for field in fields), others)):
+        as_written, renamed = (_storable(field.dataType, rename) for rename in (list, distinct_names))
+        value = F.col(name)[field.name]
+        named.append((value.cast(field.dataType) if is_given else value.cast(as_written).cast(renamed)).alias(alias))
+    return computed_once(rows, name, variants.members(F.col(name))).select(*map(column_named, others), *named)
+
+
+def _storable(inferred: T.DataType, rename: Callable[[list[str]], list[str]]) -> T.DataType:
+    match inferred:
+        case T.StructType(fields=[_, *_]):
+            types = (_storable(field.dataType, rename) for field in inferred)
+            return T.StructType(list(map(T.StructField, rename(inferred.names), types)))
+        case T.ArrayType():
+            return T.ArrayType(_storable(inferred.elementType, rename))
+        case T.DecimalType() if inferred.scale:
+            return T.DoubleType()
+        case T.StructType() | T.VariantType() | T.NullType():
+            return T.StringType()
+    return inferred
 
 
 def _kinds_seen() -> Column:

@@ -33,6 +33,24 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return names.join(profile, "position", "left").fillna(0, ["n_rows", "n_null", "n_distinct"]).drop("position")
 
 
+def values_per_group(rows: DataFrame, group: str) -> DataFrame:
+    """Per `group` and other column that has values in it: `col_name`, `col_type`, `n_values` and `n_distinct`."""
+    fields = [field for field in rows.schema if field.name != group]
+    cells = [_cell(position, field) for position, field in enumerate([*fields, rows.schema[group]])]
+    names, types = (
+        F.lit(texts).cast("array<string>")[F.col("position")]
+        for texts in ([field.name for field in fields], [field.dataType.simpleString() for field in fields])
+    )
+    return (
+        rows.selectExpr(group, f"inline(array({', '.join(cells)}))")
+        .where(f"position < {len(fields)} AND (text IS NOT NULL OR number IS NOT NULL OR other IS NOT NULL)")
+        .groupBy(group, "position", "text", "number", "other")
+        .count()
+        .groupBy(group, names.alias("col_name"), types.alias("col_type"))
+        .agg(F.sum("count").alias("n_values"), F.count("*").alias("n_distinct"))
+    )
+
+
 def _cell(position: int, field: T.StructField) -> str:
     """SQL for one value in a shape that all columns share. `other` tells apart values that a double cannot."""
     name, text, number, other = quote_name(field.name), "NULL", "NULL", "NULL"

@@ -6,10 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from tarnhouse.functions import variants
-from tarnhouse.functions.text import column_named
+from tarnhouse.functions.text import bind, column_named, distinct_names
+
+# A table with more columns than this is too wide for Parquet writers and query plans.
+MAX_COLUMNS = 2_000
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -28,14 +31,28 @@ def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 
 def unwrap_field(rows: DataFrame, name: str, field: str) -> DataFrame:
-    """Replace a column of wrappers such as `{"$oid": "..."}` with the field inside them.
+    """Replace a column of wrappers such as `{"$oid": "..."}` with the text inside them.
+
+    The column may be of any type, JSON text included. A value that is no such wrapper becomes its own text, which
+    for an object or array is JSON, so none is lost.
+    """
+    value = column_named(name)
+    is_nested = isinstance(rows.schema[name].dataType, StructType | ArrayType | MapType)
+    text = F.to_json(value) if is_nested else value.cast("string")
+    return rows.withColumn(name, bind(text, lambda own: F.coalesce(F.get_json_object(own, f"$['{field}']"), own)))
+
+
+def entries_as_columns(rows: DataFrame, name: str, types: Mapping[str, str], max_columns: int) -> DataFrame:
+    """Replace a map column with a column for each of the first `max_columns` keys of `types`, in order of name.
 
-    Where wrapped and plain values are mixed, Spark's JSON reader gives a column of text; its plain values stay.
+    If there are more, all other entries are kept as text in a map column, `other_fields`.
     """
-    wrapper = column_named(name)
-    if isinstance(rows.schema[name].dataType, StructType):
-        return rows.withColumn(name, wrapper.getField(field))
-    return rows.withColumn(name, F.coalesce(F.get_json_object(wrapper, f"$['{field}']"), wrapper))
+    others, keys = [other for other in rows.columns if other != name], sorted(list(types)[:max_columns])
+    values = [F.col(name)[key].cast(types[key]) for key in keys]
+    if len(types) > max_columns:
+        values.append(F.map_filter(name, lambda key, _: ~key.isin(keys)).cast("map<string,string>"))
+    named = (value.alias(alias) for value, alias in zip(values, distinct_names([*keys, "other_fields"], others)))
+    return rows.select(*map(column_named, others), *named)
 
 
 def with_json(rows: DataFrame, text: Column, name: str = "document") -> DataFrame:

@@ -40,14 +40,22 @@ def describe_text(files: DataFrame) -> DataFrame:
 
 
 def as_line_blocks(files: DataFrame) -> DataFrame:
-    """Add `block_no`, from 0. A large file becomes several rows of whole lines, which many tasks share."""
-    is_large = F.octet_length("content") > LARGE_FILE_BYTES
-    block = rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_BLOCK}}}+"
-    blocks = F.regexp_extract_all(F.col("content").cast("string"), F.lit(block), 0).cast("array<binary>")
+    """Add `block_no`, from 0, and `lines_before`. A large file becomes rows of whole lines, which many tasks share.
+
+    However many empty lines come before the header, they and it are in block 0.
+    """
+    text, is_large = F.col("content").cast("string"), F.octet_length("content") > LARGE_FILE_BYTES
+    block = rf"(?:\A\uFEFF?+(?:\r?\n)*+)?+(?:[^\n]*+\n|[^\n]++){{0,{LINES_PER_BLOCK}}}+"
+    blocks = F.regexp_extract_all(text, F.lit(block), 0).cast("array<binary>")
     others = [name for name in files.columns if name != "content"]
-    cut = files.where(is_large).select(*others, F.posexplode(blocks).alias("block_no", "content"))
-    whole = files.where(~is_large).withColumn("block_no", F.lit(0))
-    return whole.unionByName(cut.repartition(*others, "block_no"))
+    n_leading = F.regexp_count(F.regexp_extract(text, _HEADER, 1), F.lit("\n"))
+    cut = (
+        computed_once(files.where(is_large), "n_leading", n_leading)
+        .select(*others, "n_leading", F.posexplode(blocks).alias("block_no", "content"))
+        .withColumn("lines_before", F.expr(f"IF(block_no = 0, 0, n_leading + block_no * {LINES_PER_BLOCK})"))
+    )
+    whole = files.where(~is_large).withColumns({"block_no": F.lit(0), "lines_before": F.lit(0)})
+    return whole.unionByName(cut.drop("n_leading").repartition(*others, "block_no"))
 
 
 def record_lines(blocks: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def record_lines(blocks: DataFrame) -> DataFrame:
 def record_lines_of_files(files: DataFrame) -> DataFrame:
     """`record_lines` for whole files, with `line_no` counted from the start of the file."""
     lines = record_lines(as_line_blocks(files))
-    return lines.withColumn("line_no", F.col("block_no") * LINES_PER_BLOCK + F.col("line_no")).drop("block_no")
+    return lines.withColumn("line_no", F.col("lines_before") + F.col("line_no")).drop("block_no", "lines_before")
 
 
 def with_csv_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -79,40 +87,54 @@ def with_csv_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return computed_once(split, "_fields", fields).select(*lines.columns, "_fields.*")
 
 
+def header_line(content: Column) -> Column:
+    """The first line that is not empty, without any byte order mark; empty if there is none."""
+    return F.regexp_extract(content.cast("string"), _HEADER, 2)
+
+
+def written_fields(line: Column) -> Column:
+    """The fields of a line, however many it has, still in their quotes."""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.like('"%"'), inner).otherwise(field)
+
+
+def common_type(field: Column) -> Column:
+    """An aggregate: the first of `CSV_TYPES` that all fields fit. Each yields the set of types that it fits."""
+    fits = F.bit_and(F.when(field.isNotNull(), _fitting_types(field)))
+    return F.coalesce(*(F.when(fits.bitwiseAND(_type_set(name)) > 0, name) for name in CSV_TYPES), F.lit("string"))
+
+
 def infer_csv_schemas(files: DataFrame) -> DataFrame:
     """For each `file_path` and header field: `col_no`, `col_name`, `n_values` and `inferred_type`.
 
-    Spark's own inference gives one schema per read; this gives one per file, for any number of files, in one
-    job. Each value yields the set of types it fits, and a column gets the first type that is in all its sets.
+    Spark's own inference gives one schema per read; this gives one per file, for any number of files, in one job.
     """
-    text = F.col("content").cast("string")
-    files = files.where(F.is_valid_utf8(text)).select("file_path", "content")
-    headers = computed_once(files, "line", F.regexp_extract(text, _HEADER, 2)).where("line <> ''")
+    files = files.where(F.is_valid_utf8(F.col("content").cast("string"))).select("file_path", "content")
+    headers = computed_once(files, "line", header_line(F.col("content"))).where("line <> ''")
     values = (
         _one_row_per_field(record_lines_of_files(files))
         .where("field <> ''")
         .groupBy("file_path", "position")
-        .agg(F.count("*").alias("n_values"), F.bit_and(_fitting_types(F.col("field"))).alias("fits"))
+        .agg(F.count("*").alias("n_values"), common_type(F.col("field")).alias("inferred_type"))
     )
-    choices = (f"WHEN (fits & {_type_set(name)}) > 0 THEN '{name}'" for name in CSV_TYPES)
     columns = _one_row_per_field(headers).join(values, ["file_path", "position"], "left")
     return columns.selectExpr(
         "file_path",
         "position + 1 AS col_no",
         "field AS col_name",
         "coalesce(n_values, 0) AS n_values",
-        f"CASE {' '.join(choices)} ELSE 'string' END AS inferred_type",
+        "coalesce(inferred_type, 'string') AS inferred_type",
     )
 
 
 def _one_row_per_field(lines: DataFrame) -> DataFrame:
-    """The `position` and unquoted text of each `field` of each line, however many fields that has."""
-    line, field = F.col("line"), F.col("field")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    written = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    fields = lines.select("file_path", F.posexplode(written).alias("position", "field"))
-    return fields.withColumn("field", F.when(field.like('"%"'), unquoted).otherwise(field))
+    fields = lines.select("file_path", F.posexplode(written_fields(F.col("line"))).alias("position", "field"))
+    return fields.withColumn("field", unquoted(F.col("field")))
 
 
 def _type_set(*names: str) -> int:

@@ -10,36 +10,64 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarnhouse.functions import variants
 from tarnhouse.functions.text import decode_utf8
-from tarnhouse.lake import Lake
+from tarnhouse.lake import TOP, Lake
 from tarnhouse.operators import reshape
-from tarnhouse.operators.json_schema import fields_as_columns
-from tarnhouse.plans.promote import Promotion
+from tarnhouse.operators.csv_union import combine_by_name
+from tarnhouse.operators.json_schema import documents_as_columns, fields_as_columns
+from tarnhouse.plans.promote import Promotion, exported_documents
+from tarnhouse.session import materialize
 from tarnhouse.storage import formats
+from tarnhouse.storage.versions import Snapshot
 
 
 def from_csv(
-    source: str, schema: str | None = None, text_columns: Collection[str] = (), casts: Mapping[str, str] | None = None
+    source: str,
+    schema: str | None = None,
+    text_columns: Collection[str] = (),
+    casts: Mapping[str, str] | None = None,
+    multiline: bool = True,
 ) -> Promotion:
     """The records of the CSV files at `source`, a path or glob within bronze, as `formats.read_csv` reads them."""
 
     def promotion(lake: Lake) -> DataFrame:
-        records = formats.read_csv(lake.spark, f"{lake.bronze.rstrip('/')}/{source}", schema, text_columns)
-        return reshape.cast_columns(records, casts or {})
+        uri = Snapshot.current(lake.spark, f"{lake.bronze.rstrip('/')}/{source}").location
+        return reshape.cast_columns(formats.read_csv(lake.spark, uri, schema, text_columns, multiline), casts or {})
+
+    return promotion
+
+
+def from_mixed_csv(
+    source: str = TOP, report_as: str = "mixed_csv", casts: Mapping[str, str] | None = None
+) -> Promotion:
+    """The records of all `.csv` objects landed as `source`, as `csv_union.combine_by_name` matches their columns.
+
+    Files that are not valid UTF-8 give no record, and their keys are quarantined as `report_as`.
+    """
+
+    def promotion(lake: Lake) -> DataFrame:
+        blocks = materialize(lake.objects(source).read_line_blocks(F.col("object_key").endswith(".csv")))
+        invalid = blocks.where(~F.is_valid_utf8(F.col("content").cast("string"))).select("object_key").distinct()
+        readable = blocks.join(lake.quarantine(report_as).overwrite(invalid), "object_key", "left_anti")
+        return reshape.cast_columns(combine_by_name(readable), casts or {})
 
     return promotion
 
 
 def from_collection(source: str, schema: str | None = None, casts: Mapping[str, str] | None = None) -> Promotion:
-    """The documents of the export `source` with all their nested fields, and `_id` as plain text."""
+    """The documents of the export `source` with all their nested fields.
+
+    `_id` is text: an object id's digits, a string itself, and any other id its JSON.
+    """
 
     def promotion(lake: Lake) -> DataFrame:
-        documents = formats.read_json(lake.spark, lake.in_bronze(source).uri, schema)
-        if not documents.columns:
-            return lake.spark.createDataFrame([], "_id string")
-        return reshape.cast_columns(reshape.unwrap_field(documents, "_id", "$oid"), casts or {})
+        documents = exported_documents(lake, source).selectExpr("variant_get(document, '$._id') AS _id", "document")
+        identified = reshape.unwrap_field(documents, "_id", "$oid")
+        columns = documents_as_columns(identified, "document", schema and StructType.fromDDL(schema))
+        return reshape.cast_columns(columns, casts or {})
 
     return promotion
 

@@ -20,8 +20,8 @@ from tarnhouse.functions.json_layout import indented
 from tarnhouse.lake import Lake
 from tarnhouse.operators.groups import latest
 from tarnhouse.operators.reshape import computed_once
-from tarnhouse.session import run_together
-from tarnhouse.storage import formats, objects
+from tarnhouse.session import materialize, run_together
+from tarnhouse.storage import folders, formats, json_arrays, objects
 from tarnhouse.storage.datasets import Dataset
 
 
@@ -49,7 +49,8 @@ class Source(Protocol):
 class FileSource:
     """Files, as rows of `file_path`, `modified_at` and `content`, landed unchanged under their base names.
 
-    Of files with one base name the latest stays. Paths that end without a name are quarantined.
+    Of files with one base name the latest stays. Paths that end without a name, or with one that the store
+    refuses, are quarantined. With the key `lake.TOP` each file lands at exactly `bronze/<name>`.
     """
 
     files: DataFrame
@@ -66,7 +67,7 @@ class FileSource:
     def land(self, lake: Lake) -> Landing:
         """Each stored `object_key` comes with the `file_path` that stayed and the `n_sources` that had its name."""
         named = self.files.withColumn("object_key", keys.base_name(F.col("file_path")))
-        has_name = keys.stays_inside(F.col("object_key"))
+        has_name = keys.stays_inside(F.col("object_key")) & lake.objects(self.key).accepts(F.col("object_key"))
         chosen = latest(named.where(has_name), ["object_key"], ["modified_at", "file_path"], count_as="n_sources")
 
         def store() -> DataFrame:
@@ -93,6 +94,9 @@ class PageSource:
     key: str = "pages"
     name: str = "html"
 
+    # Whether checking a body costs more than storing it between the landing and the report of failures.
+    is_checked_once = False
+
     def is_valid(self, body: Column) -> Column:
         return body.isNotNull()
 
@@ -103,6 +107,8 @@ class PageSource:
         """Each stored `object_key` comes with the `response_id` that landed."""
         is_answered = F.expr("http_status <=> 200")
         checked = computed_once(self.responses, "succeeded", is_answered & self.is_valid(F.col("body")))
+        if self.is_checked_once:
+            checked = materialize(checked)
         failure = F.when(is_answered, "invalid_body").otherwise("bad_status").alias("failure")
         failures = checked.where("NOT succeeded").select("response_id", "object_key", "url", "http_status", failure)
 
@@ -128,6 +134,8 @@ class ApiSource(PageSource):
     key: str = "api"
     name: str = "api"
 
+    is_checked_once = True
+
     def is_valid(self, body: Column) -> Column:
         variants.allow_repeated_names(self.responses.sparkSession)
         return variants.parse_strictly(body).isNotNull()
@@ -145,20 +153,26 @@ class SqlSource:
     name: str = "sql"
 
     def land(self, lake: Lake) -> Landing:
-        n_rows = _export(self.rows, formats.write_csv, lake.in_bronze(self.key))
-        return Landing(self.landed(lake), n_rows)
+        read = partial(formats.read_written_csv, lake.spark, schema=self.rows.schema)
+        n_rows = _export(self.rows, formats.write_csv, read, lake.in_bronze(self.key))
+        return Landing(self.landed(lake), F.lit(n_rows).cast("bigint"))
 
     def landed(self, lake: Lake) -> DataFrame:
-        return formats.read_written_csv(lake.spark, lake.in_bronze(self.key).uri, self.rows.schema)
+        return formats.read_written_csv(lake.spark, lake.in_bronze(self.key).location(), self.rows.schema)
 
 
 @dataclass(frozen=True)
 class CollectionSource:
-    """A collection, as Extended JSON text in `document`, landed one per line in files that replace the last export."""
+    """A collection, as Extended JSON text in `document`, landed one per line in files that replace the last export.
+
+    With `as_one_array` it lands instead as one JSON array in the single object `bronze/<key>`, for tools that
+    expect that. Promotion reads either in parallel.
+    """
 
     documents: DataFrame
     key: str
     name: str = "collection"
+    as_one_array: bool = False
 
     @classmethod
     def from_rows(cls, rows: DataFrame, key: str, name: str = "collection") -> CollectionSource:
@@ -166,11 +180,23 @@ class CollectionSource:
         return cls(rows.select(to_extended_json(rows.schema).alias("document")), key, name)
 
     def land(self, lake: Lake) -> Landing:
-        n_documents = _export(self.documents.select("document"), formats.write_lines, lake.in_bronze(self.key))
-        return Landing(self.landed(lake), n_documents)
+        documents = self.documents.select("document")
+        if self.as_one_array:
+            n_documents = _count_while(documents, lambda rows: json_arrays.write_array(rows, lake.bronze, self.key))
+        else:
+            n_documents = _export(documents, formats.write_lines, lake.spark.read.text, lake.in_bronze(self.key))
+        return Landing(self.landed(lake), F.lit(n_documents).cast("bigint"))
 
     def landed(self, lake: Lake) -> DataFrame:
-        return lake.spark.read.text(lake.in_bronze(self.key).uri)
+        return exported_texts(lake, self.key)
+
+
+def exported_texts(lake: Lake, key: str) -> DataFrame:
+    """As `value`, the lines of a landed collection, or its elements if it is one object that holds an array."""
+    export = lake.in_bronze(key)
+    if folders.is_file(lake.spark, export.uri):
+        return json_arrays.read_elements(lake.spark, lake.bronze, key)
+    return lake.spark.read.text(export.location(), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -223,8 +249,24 @@ def _count_of(rows: DataFrame) -> Column:
     return rows.select(F.count("*")).scalar()
 
 
-def _export(rows: DataFrame, write: Callable[[DataFrame, str], None], target: Dataset) -> Column:
-    """Replace `target` with `rows` and count them on the way, so that a live source is read only once."""
+def _count_while(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Count rows as they are written, so that a live source is read only once."""
     counter = Observation()
-    target.replace_with(partial(write, rows.observe(counter, F.count("*").alias("n_rows"))))
-    return F.lit(counter.get["n_rows"]).cast("bigint")
+    write(rows.observe(counter, F.count("*").alias("n_rows")))
+    return counter.get["n_rows"]
+
+
+def _export(
+    rows: DataFrame, write: Callable[[DataFrame, str], None], read: Callable[[str], DataFrame], target: Dataset
+) -> int:
+    """Replace `target` with `rows`, unless fewer or more of them can be read back, and return their number."""
+    n_offered = 0
+
+    def write_checked(folder: str) -> None:
+        nonlocal n_offered
+        n_offered = _count_while(rows, lambda counted: write(counted, folder))
+        if (n_landed := read(folders.literal_path(folder)).count()) != n_offered:
+            raise OSError(f"{n_offered} rows were offered for {target.uri}, but {n_landed} can be read back.")
+
+    target.replace_with(write_checked)
+    return n_offered

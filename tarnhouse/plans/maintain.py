@@ -1,7 +1,7 @@
 """Upkeep of gold datasets: merging change logs, replacing partitions and compacting small files.
 
-Each job rewrites only the files that it must, leaves the earlier rows readable until the new ones are complete,
-and then makes a registered table see the new files.
+Each job writes anew only the partitions that it must, or an unpartitioned dataset whole. The earlier rows stay in
+force, also for a registered table, until the new ones are complete.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarnhouse.catalog.inventory import TARGET_FILE_BYTES, is_mergeable, plan_compactions
-from tarnhouse.catalog.tables import qualified, register_table, table_name_for
 from tarnhouse.functions import keys
 from tarnhouse.lake import Lake
 from tarnhouse.operators.changes import apply_changes
-from tarnhouse.operators.groups import as_lookup
-from tarnhouse.storage.datasets import MAX_NAMED_FILES, Dataset
-from tarnhouse.storage.folders import Usage, literal_path
-from tarnhouse.storage.objects import list_objects
+from tarnhouse.storage.datasets import parquet_writer
+from tarnhouse.storage.folders import Usage
+from tarnhouse.storage.objects import copy_objects
+from tarnhouse.storage.stored_files import list_current_files
+from tarnhouse.storage.versions import Snapshot
 
 
 class Compaction(NamedTuple):
@@ -30,74 +30,70 @@ class Compaction(NamedTuple):
 
 
 def merge_changes(lake: Lake, name: str, changes: DataFrame, key: str, version: str) -> DataFrame:
-    """Bring a gold dataset up to date from a change log, as `apply_changes` describes, and return it as stored."""
-    dataset = lake.in_gold(name)
-    dataset.recover()
+    """Bring a gold dataset up to date from a change log, as `apply_changes` describes, and return it as stored.
+
+    Silver remembers every delete, so that an older update in a later log does not bring its row back.
+    """
+    dataset, remembered = lake.in_gold(name), lake.in_silver(f"{name}_deletes")
+    deletes = changes.where("is_deleted").select(key, version, "change_id", "is_deleted").distinct()
+    if remembered.exists():
+        earlier = remembered.read(deletes.schema).join(changes, key, "left_semi")
+        changes, deletes = changes.unionByName(earlier, allowMissingColumns=True), deletes.subtract(earlier)
+    remembered.append(deletes)
+
     # The log's types count, since those of partition columns are otherwise guessed from folder names.
-    stored, partition_by = dataset.read().schema, dataset.partition_columns()
+    stored, partition_by = dataset.read().schema, dataset.snapshot().partition_by
     schema = StructType([changes.schema[field.name] if field.name in partition_by else field for field in stored])
     dataset.update(changes.select(key).distinct(), lambda rows: apply_changes(rows, changes, key, version), schema)
-    _show_to_catalog(lake, dataset)
     return dataset.read(schema)
 
 
 def replace_partitions(lake: Lake, name: str, delivery: DataFrame, column: str) -> None:
     """Replace the partitions of a gold dataset for which `delivery` has rows, and leave the others untouched."""
-    dataset = lake.in_gold(name)
-    dataset.overwrite_partitions(delivery, column)
-    _show_to_catalog(lake, dataset)
+    lake.in_gold(name).overwrite_partitions(delivery, column)
 
 
 def compact(lake: Lake, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
-    """Merge the files of a gold dataset that are below a quarter of `target_bytes`, and leave the others.
+    """Merge the files of a gold dataset that are below a quarter of `target_bytes`, however many there are.
 
-    It goes on in passes, since one takes a limited number of files and merged ones may still be small.
+    Partitions without such files to merge are untouched. Beside merged files, tasks copy the large ones unchanged.
     Without partitions this takes no shuffle. With them, Spark's advisory partition size sets the file size.
     """
     dataset = lake.in_gold(name)
-    dataset.recover()
-    files = _data_files(dataset)
-    before = now = _usage(files)
-    while now.n_files > 1 and (small := _mergeable(files, target_bytes).take(MAX_NAMED_FILES)):
-        paths = [file.object_key for file in small]
-        rows = _read_unchanged(dataset, paths)
-        if not dataset.partition_columns():
-            rows = rows.coalesce(math.ceil(sum(file.size_bytes for file in small) / target_bytes))
-        dataset.replace_files(paths, rows)
-        files = _data_files(dataset)
-        previous, now = now, _usage(files)
-        if now.n_files >= previous.n_files:
-            break
-    _show_to_catalog(lake, dataset)
-    return Compaction(before, now)
-
-
-def _data_files(dataset: Dataset) -> DataFrame:
-    key = F.col("object_key")
-    return list_objects(dataset.spark, dataset.uri).where(key.endswith(".parquet") & ~keys.is_hidden(key))
+    current = dataset.snapshot()
+    files = list_current_files(current)
+    before = _usage(files)
+    # A dataset without partitions is one part, named "".
+    part_of = keys.top_name if current.partition_by else lambda path: F.lit("")
+    plan = plan_compactions(files, target_bytes).groupBy(part_of(F.col("folder"))).agg(F.sum("small_bytes"))
+    if not (small_bytes := dict(plan.collect())):
+        return Compaction(before, before)
+
+    small = _read_unchanged(current, list(small_bytes) if current.partition_by else None, target_bytes // 4)
+    if not current.partition_by:
+        small = small.coalesce(max(1, math.ceil(small_bytes[""] / target_bytes)))
+    large = files.where(~is_mergeable(target_bytes) & part_of(F.col("object_key")).isin(*small_bytes))
+
+    def write(folder: str) -> None:
+        parquet_writer(small, current.partition_by).save(folder)
+        if before.n_bytes > sum(small_bytes.values()):
+            copy_objects(large.withColumnRenamed("stored_key", "source_key"), dataset.uri, folder)
+
+    (dataset.replace_partitions_with if current.partition_by else dataset.replace_with)(write, current.partition_by)
+    after = _usage(list_current_files(dataset.snapshot()))
+    # Merged files compress better than their parts did, and may still be small.
+    if not current.partition_by and 1 < after.n_files < before.n_files:
+        after = compact(lake, name, target_bytes).after
+    return Compaction(before, after)
 
 
 def _usage(files: DataFrame) -> Usage:
     return Usage(*files.selectExpr("count(*)", "coalesce(sum(size_bytes), 0)").first())
 
 
-def _mergeable(files: DataFrame, target_bytes: int) -> DataFrame:
-    """The small files that share their folder with another, folder by folder."""
-    small = files.where(is_mergeable(target_bytes)).withColumn("folder", keys.folder_of(F.col("object_key")))
-    crowded = plan_compactions(files, target_bytes).select("folder")
-    return small.join(as_lookup(crowded), "folder", "left_semi").sortWithinPartitions("object_key")
-
-
-def _read_unchanged(dataset: Dataset, paths: list[str]) -> DataFrame:
-    """Every column that any of the files has, with partition values as text so that `007` stays `007`."""
-    reader = dataset.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
-    in_files = reader.parquet(*(literal_path(f"{dataset.uri}/{path}") for path in paths)).schema
-    in_folders = {name: StructField(name, StringType()) for name in dataset.partition_columns()}
-    fields = {field.name: field for field in in_files} | in_folders
-    return dataset.read_paths(paths, StructType(list(fields.values())))
-
-
-def _show_to_catalog(lake: Lake, dataset: Dataset) -> None:
-    table = table_name_for(dataset.name)
-    if lake.spark.catalog.tableExists(qualified(lake.database, table)):
-        register_table(lake.spark, lake.database, table, dataset.uri)
+def _read_unchanged(current: Snapshot, partitions: list[str] | None, below_bytes: int) -> DataFrame:
+    """The rows of the small files with every column that any file has. Partition values stay text, like `007`."""
+    merged = current.read(partitions=partitions, mergeSchema=True).schema
+    schema = StructType([StructField(f.name, StringType()) if f.name in current.partition_by else f for f in merged])
+    sized = current.read(schema, partitions, adding={"_file_size": F.col("_metadata.file_size")})
+    return sized.where(F.col("_file_size") < below_bytes).drop("_file_size")

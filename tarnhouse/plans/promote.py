@@ -13,12 +13,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.functions import numbers
+from tarnhouse.functions import numbers, variants
 from tarnhouse.functions.text import decode_utf8
 from tarnhouse.lake import Lake
 from tarnhouse.operators.reshape import with_json
 from tarnhouse.operators.text_files import record_lines, with_csv_fields
-from tarnhouse.plans.ingest import ApiSource, FileSource
+from tarnhouse.plans.ingest import ApiSource, FileSource, exported_texts
 from tarnhouse.session import materialize, run_together
 from tarnhouse.storage import folders, formats
 from tarnhouse.subjects import colors, enterprises, rates
@@ -52,13 +52,30 @@ def enterprise_figures(lake: Lake) -> DataFrame:
 def research_projects(lake: Lake) -> DataFrame:
     """The landed extract with the types that its text suggests. Free text stays text even if it is all digits."""
     texts = ("project_code", "title", "discipline", "stage", "notes")
-    extract = formats.read_csv(lake.spark, lake.in_bronze(RESEARCH_EXTRACT).uri, text_columns=texts)
+    extract = formats.read_csv(lake.spark, lake.in_bronze(RESEARCH_EXTRACT).location(), text_columns=texts)
     return extract.withColumn("project_code", numbers.parse_integer(F.col("project_code")))
 
 
+def exported_documents(lake: Lake, key: str) -> DataFrame:
+    """One row per `document` of a landed collection, each of whose lines or elements is a document or an array of them.
+
+    An export is one snapshot, and part of one must not pass for all. Anything else in it therefore fails the job,
+    naming the export and the text, which leaves gold as it was.
+    """
+    text, document = F.col("value"), F.col("document")
+    variants.allow_repeated_names(lake.spark)
+    as_array = F.coalesce(variants.parse_strictly(text, "array<variant>"), F.expr("array(CAST(NULL AS variant))"))
+    documents = F.when(text.rlike(r"\A\s*+\["), as_array).otherwise(F.array(variants.parse_strictly(text)))
+    refusal = F.raise_error(F.concat(F.lit(f"The export {key} is unreadable at: "), "opening"))
+    texts = exported_texts(lake, key).where(text.rlike(r"\S")).withColumn("opening", F.substring(text, 1, 80))
+    return texts.select("opening", F.explode(documents).alias("document")).select(
+        F.when(variants.is_object(document), document).otherwise(refusal).alias("document")
+    )
+
+
 def exported_colors(lake: Lake) -> DataFrame:
     """The documents of the collection's last export."""
-    return colors.color_rows(colors.exported_documents(lake.spark.read.text(lake.in_bronze(COLOR_EXPORT).uri)))
+    return colors.color_rows(exported_documents(lake, COLOR_EXPORT))
 
 
 def dumped_colors(lake: Lake) -> DataFrame:

@@ -83,7 +83,8 @@ def map_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def generate_ddl(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statement that declares each gold dataset as an external table, or the column that prevents it."""
-    declared = schemas.with_ddl(schemas.dataset_schemas(_footers(spark, sf_dir)), SERVER_NAMESPACE, GOLD_ZONE)
+    found = schemas.dataset_schemas(_footers(spark, sf_dir))
+    declared = schemas.with_ddl(found, SERVER_NAMESPACE, schemas.location_of(GOLD_ZONE))
     return declared.selectExpr("dataset", "size(footer_columns) AS n_columns", "ddl", "bad_column")
 
 
@@ -106,9 +107,8 @@ def merge_file_schemas(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_shared_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The release that brings a shared metastore in line with gold: per dataset an action and its statements.
 
-    It is planned and stored here. Sending it takes a server, which `publishing.publish` is given.
+    A table whose files have changed their schema is reported as drifted and kept.
+    The release is planned and stored here. Sending it takes a server, which `publishing.publish` is given.
     """
-    release = publishing.plan_release(
-        _registered(spark, sf_dir), _footers(spark, sf_dir), SERVER_NAMESPACE, GOLD_ZONE, on_drift="replace"
-    )
-    return Lake.scratch(spark).in_silver("catalog_release").overwrite(release.drop("footer_columns"))
+    release = publishing.plan_release(_registered(spark, sf_dir), _footers(spark, sf_dir), SERVER_NAMESPACE, GOLD_ZONE)
+    return Lake.scratch(spark).in_silver("catalog_release").overwrite(release.drop(*publishing.WORKING_COLUMNS))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarnhouse.catalog.tables import run_sql
-from tarnhouse.lake import Lake
+from tarnhouse.lake import TOP, Lake
 from tarnhouse.operators.comparison import compare_copy
+from tarnhouse.operators.csv_union import SOURCE
+from tarnhouse.operators.profiling import values_per_group
 from tarnhouse.operators.reshape import cast_columns
 from tarnhouse.plans import inferred, maintain, promote
-from tarnhouse.plans.ingest import Source
+from tarnhouse.plans.ingest import FileSource, Source
 from tarnhouse.plans.refresh import refresh
 from tarnhouse.queries import inputs
 from tarnhouse.queries.texts import statement
@@ -42,11 +45,21 @@ def _gold_research(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def promote_annual_enterprise(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the landed enterprise files, with Value as a float or null."""
-    files = inputs.file_source(spark, sf_dir)
-    gold = _land_and_promote(spark, files, "annual_enterprise_2021", promote.enterprise_figures)
+    lake = Lake.scratch(spark)
+    inputs.file_source(spark, sf_dir).land(lake)
+    gold = promote.promote(lake, "annual_enterprise_2021", promote.enterprise_figures)
     return gold.toDF(*(name.lower() for name in gold.columns))
 
 
+def promote_mixed_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land all CSV files under their plain names and combine them in gold; the values of each file's columns."""
+    lake, files = Lake.scratch(spark), inputs.dropped_files(spark, sf_dir)
+    FileSource(files.where(F.col("file_path").endswith(".csv")), TOP).land(lake)
+    gold = promote.promote(lake, "mixed_csv", inferred.from_mixed_csv())
+    values = values_per_group(gold, SOURCE).withColumnRenamed(SOURCE, "object_key")
+    return values.replace("timestamp_ntz", "timestamp", "col_type")
+
+
 def promote_research(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the landed research extract, typed from its text."""
     return cast_columns(_gold_research(spark, sf_dir), RESEARCH_TYPES)

@@ -42,4 +42,5 @@ def stream_collection_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert documents as collection dumps arrive; the current row of each."""
     job = CurrentColors(Lake.scratch(spark))
     job.start(replay(spark, table_uri(sf_dir, "color_dumps"), "object_key")).awaitTermination()
+    job.fold()
     return job.read()

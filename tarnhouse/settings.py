@@ -19,7 +19,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tarnhouse.lake import Lake
+from tarnhouse.lake import TOP, Lake
 from tarnhouse.plans import inferred, ingest
 from tarnhouse.plans.promote import STANDARD_PROMOTIONS, Partitioned, Promotion
 from tarnhouse.sources.collection import MongoCollection, read_collection
@@ -34,8 +34,8 @@ class SettingsError(ValueError):
     """The settings file, or a name that should be in it, is wrong."""
 
 
-def _open_folder(spark: SparkSession, key: str, *, path: str) -> ingest.Source:
-    return ingest.FileSource.from_folder(spark, path, key, name=key)
+def _open_folder(spark: SparkSession, key: str, *, path: str, plain_names: bool = False) -> ingest.Source:
+    return ingest.FileSource.from_folder(spark, path, TOP if plain_names else key, name=key)
 
 
 def _open_jdbc(
@@ -52,10 +52,17 @@ def _open_jdbc(
 
 
 def _open_mongodb(
-    spark: SparkSession, key: str, *, uri: str, database: str, collection: str, n_ranges: int | None = None
+    spark: SparkSession,
+    key: str,
+    *,
+    uri: str,
+    database: str,
+    collection: str,
+    n_ranges: int | None = None,
+    as_one_array: bool = False,
 ) -> ingest.Source:
     documents = read_collection(spark, MongoCollection(uri, database, collection), n_ranges)
-    return ingest.CollectionSource(documents, key, name=key)
+    return ingest.CollectionSource(documents, key, name=key, as_one_array=as_one_array)
 
 
 def _open_web(
@@ -91,6 +98,7 @@ SOURCE_KINDS = {
 }
 PROMOTION_KINDS = {
     "csv": inferred.from_csv,
+    "mixed_csv": inferred.from_mixed_csv,
     "collection": inferred.from_collection,
     "keyed_records": inferred.from_keyed_records,
     "python": _python_promotion,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -18,6 +20,7 @@ from tarnhouse.storage import folders, s3
 
 REQUESTS_PER_TASK = 16
 
+_PAGE_ENTRIES = 1_000
 _UNFINISHED_UPLOAD = re.compile(r"\.[0-9a-f]{32}\.partial")
 
 
@@ -42,11 +45,18 @@ class FolderClient:
         with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
             return list(pool.map(request, *arguments))
 
-    def entries(self, prefix: str) -> list[arrow_fs.FileInfo]:
-        """The folders and finished files directly under a prefix."""
+    def entries(self, prefix: str) -> Iterator[arrow_fs.FileInfo]:
+        """The folders and finished files directly under a prefix.
+
+        A mounted folder is read in pages. Arrow offers none for the other stores, and gives a folder's names at once.
+        """
         system, root = self._connection
-        found = system.get_file_info(arrow_fs.FileSelector(f"{root}/{prefix}".rstrip("/"), allow_not_found=True))
-        return [entry for entry in found if not _UNFINISHED_UPLOAD.fullmatch(entry.base_name)]
+        folder = f"{root}/{prefix}".rstrip("/")
+        if system.type_name == "local":
+            found = chain.from_iterable(map(system.get_file_info, batched(_local_paths(folder), _PAGE_ENTRIES)))
+        else:
+            found = system.get_file_info(arrow_fs.FileSelector(folder, allow_not_found=True))
+        return (entry for entry in found if not _UNFINISHED_UPLOAD.fullmatch(entry.base_name))
 
     def open(self, key: str) -> pa.NativeFile:
         system, root = self._connection
@@ -88,3 +98,8 @@ class FolderClient:
     def _is_object_store(self) -> bool:
         system, _ = self._connection
         return system.type_name in ("s3", "gcs")
+
+
+def _local_paths(folder: str) -> Iterator[str]:
+    with suppress(FileNotFoundError), os.scandir(folder) as entries:
+        yield from (entry.path for entry in entries)

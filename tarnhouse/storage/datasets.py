@@ -1,36 +1,26 @@
-"""Datasets: plain folders of data files, changed in a way that no stop can lose rows.
+"""Datasets: folders of data files that stay whole and readable whatever happens to a job that changes them.
 
-Spark's own overwrite empties the target before it writes, so a failed job loses the old rows and a job
-cannot read what it replaces. Here new files are written to `_staging` beside the dataset, marked ready,
-and only then renamed into place. What they displace is kept under `_history`; nothing is deleted.
-Each dataset must have one writer at a time.
+Spark's own overwrite empties the target before it writes, so a failed job loses the old rows and a job cannot read
+what it replaces. Here every change is written to a new folder and then put in force by a note, as `versions`
+describes. No data file is moved or deleted. Each dataset must have one writer at a time.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
+import random
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tarnhouse.storage import folders
+from tarnhouse.storage.versions import NOTES, Snapshot
 
-# The folders of a zone that hold unfinished writes and displaced files.
-STAGING, HISTORY = "_staging", "_history"
-
-# Files that are replaced by name are renamed one at a time. Beyond this many, writing the dataset anew is cheaper.
-MAX_NAMED_FILES = 50_000
-
-# The marker of a complete write, which lists the paths it displaces, and its name once those are out of the way.
-_READY, _CLEARED = "ready", "cleared"
-_EVERYTHING = ""
+Write = Callable[[str], None]
 
 # The names that table readers do not skip, as a glob.
 _DATA = "{[!._]*,_*=*}"
@@ -38,11 +28,12 @@ _DATA = "{[!._]*,_*=*}"
 
 @dataclass(frozen=True)
 class Dataset:
-    """The folder `name` of a zone."""
+    """The folder `name` of a zone. `on_change` is called with the dataset after each change has taken effect."""
 
     spark: SparkSession
     zone: str
     name: str
+    on_change: Callable[[Dataset], None] = field(default=lambda dataset: None, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not self.name or "/" in self.name or self.name[0] in "._":
@@ -53,139 +44,102 @@ class Dataset:
         return f"{self.zone.rstrip('/')}/{self.name}"
 
     def exists(self) -> bool:
-        return folders.exists(self.spark, self.uri)
+        """Whether a write to it has ever been completed."""
+        is_versioned = folders.exists(self.spark, f"{self.uri}/{NOTES}/1")
+        return is_versioned or folders.first_child_like(self.spark, self.uri, _DATA) is not None
 
-    def partition_columns(self) -> list[str]:
-        """The names in the `name=value` folders that lead to the data files, outermost first."""
-        names, folder = [], self.uri
-        while partition := folders.first_child_like(self.spark, folder, "*=*"):
-            names.append(unquote(partition.partition("=")[0]))
-            folder = f"{folder}/{partition}"
-        return names
+    def snapshot(self) -> Snapshot:
+        return Snapshot.current(self.spark, self.uri)
 
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The stored Parquet rows. Giving the schema saves reading it from a file."""
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(folders.literal_path(self.uri))
+    def location(self) -> str:
+        """Where the files of the last whole write lie, with all that was appended since."""
+        return self.snapshot().location
 
-    def read_paths(self, paths: Collection[str], schema: StructType | str) -> DataFrame:
-        """The rows of some files or partition folders, named relative to the dataset."""
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.uri)
-        return reader.parquet(*(folders.literal_path(f"{self.uri}/{path}") for path in sorted(paths)))
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current Parquet rows, which later changes do not disturb. Giving the schema saves reading it."""
+        return self.snapshot().read(schema)
 
     def read_partitions(self, column: str, values: Iterable[object], schema: StructType | str) -> DataFrame:
         """The rows of some integer or date partitions, found without listing the files of the others."""
-        wanted = (f"{column}={value}" for value in values)
-        return self.read_paths([path for path in wanted if self._holds(path)], schema)
+        return self.snapshot().read(schema, [f"{column}={value}" for value in values])
 
     def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the dataset with `rows` as Parquet, and return them as read from their new files."""
-        self.replace_with(partial(_write_parquet, rows, partition_by))
+        self.replace_with(parquet_writer(rows, partition_by).save, partition_by)
         return self.read(rows.schema)
 
-    def replace_with(self, write: Callable[[str], None]) -> None:
+    def replace_with(self, write: Write, partition_by: Sequence[str] = ()) -> None:
         """Replace the dataset with whatever `write` puts into the folder that it is given."""
-        self._commit(self._stage(write), displaced=[_EVERYTHING])
+        current = self.snapshot()
+        version = current.new_version()
+        write(current.folder(version))
+        current.publish(version, partition_by, {})
+        self.on_change(self)
+
+    def overwrite_partitions(self, rows: DataFrame, column: str, emptied: Collection[str] = ()) -> None:
+        """Replace the partitions of `column`, the outermost, that `rows` fall into and leave the others untouched.
 
-    def overwrite_partitions(self, rows: DataFrame, column: str) -> None:
-        """Replace the partitions of `column`, the outermost, that `rows` fall into and leave the others untouched."""
-        self.recover()
-        partition_by = self.partition_columns() if self._n_entries() else [column]
-        if partition_by[:1] != [column]:
+        The `name=value` partitions in `emptied` are replaced even if no row falls into them.
+        """
+        partition_by = self.snapshot().partition_by if self.exists() else [column]
+        if list(partition_by[:1]) != [column]:
             raise ValueError(f"{self.uri} is not partitioned by {column}.")
-        change = self._stage(partial(_write_parquet, rows, partition_by))
-        delivered = (name for name in folders.children(self.spark, f"{change}/files") if "=" in name)
-        self._commit(change, displaced=list(filter(self._holds, delivered)))
+        self.replace_partitions_with(parquet_writer(rows, partition_by).save, partition_by, emptied)
+
+    def replace_partitions_with(self, write: Write, partition_by: Sequence[str], emptied: Collection[str] = ()) -> None:
+        """Like `overwrite_partitions`, with the partitions that `write` puts into the folder that it is given."""
+        if not self.exists():
+            return self.replace_with(write, partition_by)
+        current = self.snapshot()
+        version = current.new_version()
+        write(current.folder(version))
+        delivered = dict.fromkeys(folders.paths_like(self.spark, current.folder(version), "*=*"), version)
+        if delivered or emptied:
+            current.publish(current.base, partition_by, {**current.replaced, **dict.fromkeys(emptied), **delivered})
+            self.on_change(self)
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add `rows` as new files. Spark's own append would also commit what a killed job left in the folder."""
-        self._commit(self._stage(partial(_write_parquet, rows, partition_by)), displaced=[])
-
-    def replace_files(self, paths: Collection[str], rows: DataFrame) -> None:
-        """Put `rows` in the place of some data files, named relative to the dataset."""
-        self._commit(self._stage(partial(_write_parquet, rows, self.partition_columns())), displaced=paths)
+        """Add `rows` as new files. A stop may leave some of them added, and never touches a stored row."""
+        if not self.exists():
+            return self.replace_with(parquet_writer(rows, partition_by).save, partition_by)
+        current = self.snapshot()
+        if current.replaced:
+            return self.replace_partitions_with(partial(_write_with_stored, rows, current), current.partition_by)
+        # Under an attempt id of its own, the job does not also commit what a killed one left in the folder.
+        attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().randrange(1, 1 << 31)}
+        parquet_writer(rows, current.partition_by).options(**attempt).mode("append").save(current.location)
+        self.on_change(self)
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame], schema: StructType | str) -> None:
-        """Rewrite only the files in which some row has the values of a row of `keys`.
-
-        `change` is given those files' rows, or more, and returns the rows that take their place, new ones included.
-        Of the other files only the key columns are read. A missing dataset counts as empty.
-        """
-        self.recover()
-        paths = self._files_holding(keys, schema) if self.exists() else []
-        if len(paths) > MAX_NAMED_FILES:
-            self.overwrite(change(self.read(schema)), self.partition_columns())
-        else:
-            self.replace_files(paths, change(self.read_paths(paths, schema)))
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Put `rows` in the place of all stored rows that have the values of a row of `keys`."""
-        self.update(keys, lambda stored: rows.unionByName(stored.join(keys, keys.columns, "left_anti")), rows.schema)
-
-    def recover(self) -> None:
-        """Finish any change that was fully written but stopped while being renamed into place.
-
-        Every change does this first. A job that reads the dataset in order to rewrite it calls it before reading.
-        """
-        for change in self._folders_in(STAGING):
-            self._install(change)
-
-    def history(self) -> list[str]:
-        """A folder for each change with what it displaced, oldest first."""
-        return self._folders_in(HISTORY)
-
-    def _folders_in(self, area: str) -> list[str]:
-        parent = f"{self.zone.rstrip('/')}/{area}/{self.name}"
-        return [f"{parent}/{name}" for name in folders.children(self.spark, parent)]
-
-    def _new_folder_in(self, area: str) -> str:
-        return f"{self.zone.rstrip('/')}/{area}/{self.name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-    def _holds(self, path: str) -> bool:
-        return folders.exists(self.spark, f"{self.uri}/{path}")
-
-    def _n_entries(self) -> int:
-        return folders.count_children_like(self.spark, self.uri, _DATA)
+        """Rewrite the outermost partitions in which some row has the values of a row of `keys`, or else all rows.
 
-    def _files_holding(self, keys: DataFrame, schema: StructType | str) -> list[str]:
-        path = F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_columns()))
-        hits = self.read(schema).select(*keys.columns, path.alias("_path")).join(keys, keys.columns, "left_semi")
-        return [unquote(row["_path"]) for row in hits.select("_path").distinct().take(MAX_NAMED_FILES + 1)]
-
-    def _stage(self, write: Callable[[str], None]) -> str:
-        self.recover()
-        change = self._new_folder_in(STAGING)
-        write(f"{change}/files")
-        return change
-
-    def _commit(self, change: str, displaced: Collection[str]) -> None:
-        # Where nothing stays, two renames of whole folders do instead of two for each file.
-        if _EVERYTHING in displaced or sum("/" not in path for path in displaced) == self._n_entries():
-            displaced = [_EVERYTHING]
-        folders.write_note(self.spark, f"{change}/{_READY}", json.dumps(sorted(displaced)))
-        self._install(change)
-
-    def _install(self, change: str) -> None:
-        """Move a change into place if it is complete.
-
-        It may have stopped anywhere before, even inside the rename of a folder, which object stores do file by file.
+        `change` is given their rows and returns those that take their place, new ones included. Of the other
+        partitions only the key columns are read, unless a row moves into one.
         """
-        markers, kept = folders.children(self.spark, change), self._new_folder_in(HISTORY)
-        if _READY in markers:
-            for path in filter(self._holds, json.loads(folders.read_note(self.spark, f"{change}/{_READY}"))):
-                folders.move(self.spark, f"{self.uri}/{path}", f"{kept}/{path}")
-            folders.move(self.spark, f"{change}/{_READY}", f"{change}/{_CLEARED}-{uuid.uuid4().hex}")
-        elif not any(name.startswith(_CLEARED) for name in markers):
-            return
-        if "files" in markers:
-            folders.move_into(self.spark, f"{change}/files", self.uri)
-        folders.move(self.spark, change, f"{kept}/_change")
-
-
-def _write_parquet(rows: DataFrame, partition_by: Sequence[str], uri: str) -> None:
+        current = self.snapshot()
+        if not current.partition_by:
+            return self.replace_with(parquet_writer(change(current.read(schema))).save)
+        touched = self.partitions_holding(keys, schema)
+        write = partial(_write_with_stored, change(current.read(schema, touched)), current, without=touched)
+        self.replace_partitions_with(write, current.partition_by, touched)
+
+    def partitions_holding(self, keys: DataFrame, schema: StructType | str) -> list[str]:
+        """The outermost `name=value` folders in which some row has the values of a row of `keys`."""
+        current = self.snapshot()
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-1 - len(current.partition_by)))
+        hits = current.read(schema, adding={"_folder": folder}).join(keys, keys.columns, "left_semi")
+        return [unquote(row["_folder"]) for row in hits.select("_folder").distinct().collect()]
+
+
+def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     if partition_by:
         # Gives a small partition one file and splits a large one over many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.partitionBy(*partition_by).parquet(uri)
+    return rows.write.format("parquet").partitionBy(*partition_by)
+
+
+def _write_with_stored(rows: DataFrame, current: Snapshot, folder: str, without: Collection[str] = ()) -> None:
+    """Write `rows`, and complete the partitions that they fall into with the rows that those hold now."""
+    parquet_writer(rows, current.partition_by).save(folder)
+    if joined := set(folders.paths_like(rows.sparkSession, folder, "*=*")) - set(without):
+        parquet_writer(current.read(rows.schema, joined), current.partition_by).mode("append").save(folder)

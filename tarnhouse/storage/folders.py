@@ -44,6 +44,17 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return system.exists(path)
 
 
+def is_file(spark: SparkSession, uri: str) -> bool:
+    system, path = _resolve(spark, uri)
+    return system.isFile(path)
+
+
+def subfolders(spark: SparkSession, uri: str) -> list[str]:
+    """The names of the folders directly inside a folder, which must exist."""
+    system, path = _resolve(spark, uri)
+    return [status.getPath().getName() for status in system.listStatus(path) if status.isDirectory()]
+
+
 def children(spark: SparkSession, uri: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is missing."""
     system, path = _resolve(spark, uri)
@@ -55,8 +66,10 @@ def first_child_like(spark: SparkSession, uri: str, pattern: str) -> str | None:
     return next((status.getPath().getName() for status in _children_like(spark, uri, pattern)), None)
 
 
-def count_children_like(spark: SparkSession, uri: str, pattern: str) -> int:
-    return len(_children_like(spark, uri, pattern))
+def paths_like(spark: SparkSession, uri: str, pattern: str) -> list[str]:
+    """The paths within a folder that match a glob, which has as many levels as they have."""
+    found = (status.getPath().toString() for status in _children_like(spark, uri, pattern))
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in found]
 
 
 def usage(spark: SparkSession, uri: str) -> Usage:
@@ -115,16 +128,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def move_into(spark: SparkSession, source: str, target: str) -> None:
-    """Move everything below `source` that `target` lacks to its place there, with as few renames as that takes."""
-    system, path = _resolve(spark, target)
-    if not system.exists(path):
-        move(spark, source, target)
-    elif system.getFileStatus(path).isDirectory():
-        for name in children(spark, source):
-            move_into(spark, f"{source}/{name}", f"{target}/{name}")
-
-
 def _resolve(spark: SparkSession, uri: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(hadoop_settings(spark)), path

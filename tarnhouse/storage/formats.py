@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tarnhouse.functions.text import column_named
@@ -17,10 +18,14 @@ _CSV_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'
 # One task reads a whole CSV file with line breaks inside quotes, so no file may grow without bound.
 RECORDS_PER_CSV_FILE = 1_000_000
 
+# A lone null would be an empty line, which CSV readers skip, so a single column is followed by this empty one.
+_FILLER = "_end_of_record"
+
 
 def write_csv(rows: DataFrame, uri: str) -> None:
     """Write CSV that loses no value: null is an empty field and the empty string a quoted one."""
-    rows.write.options(
+    padded = rows.withColumn(_FILLER, F.lit(None).cast("string")) if len(rows.columns) == 1 else rows
+    padded.write.options(
         **_CSV_DIALECT,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
@@ -31,25 +36,32 @@ def write_csv(rows: DataFrame, uri: str) -> None:
     ).csv(uri)
 
 
-def read_written_csv(spark: SparkSession, uri: str, schema: StructType | str) -> DataFrame:
+def read_written_csv(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote, value for value."""
+    written = StructType([*schema, StructField(_FILLER, StringType())]) if len(schema) == 1 else schema
     # Spark also reads a quoted field as null if it equals the null text, so that text must be one no field has.
-    return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=True, nullValue=uuid.uuid4().hex).csv(uri)
+    options = {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    return spark.read.schema(written).options(**options).csv(uri).drop(_FILLER)
 
 
 def read_csv(
-    spark: SparkSession, uri: str, schema: StructType | str | None = None, text_columns: Collection[str] = ()
+    spark: SparkSession,
+    uri: str,
+    schema: StructType | str | None = None,
+    text_columns: Collection[str] = (),
+    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV with names from its header. Empty fields are null, and a file with another header fails the job.
 
     Without a `schema`, types come from a first pass over all records. `text_columns` then stay text whatever
-    they look like, which keeps the leading zeros of codes.
+    they look like, which keeps the leading zeros of codes. Without `multiline` no field may hold a line break,
+    and many tasks can share one file.
     """
-    options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+    options = {**_CSV_DIALECT, "multiLine": multiline, "enforceSchema": False}
     if schema is None:
         inferred = spark.read.options(**options, inferSchema=True).csv(uri).schema
         schema = StructType([StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred])
-    rows = spark.read.schema(schema).options(**options).csv(uri)
+    rows = spark.read.schema(schema).options(**options).csv(uri).drop(_FILLER)
     times = {f.name: as_utc(column_named(f.name)) for f in rows.schema if f.dataType == TimestampType()}
     return rows.withColumns(times) if times else rows
 

@@ -1,16 +1,17 @@
-"""The two ways in which a bronze folder keeps objects: a file for each, or many packed into Parquet files.
+"""The ways in which bronze keeps objects: a file for each, plain or in hash folders, or packed into Parquet files.
 
-Both take rows of distinct `object_key` values with their bytes in `content`. Any text is a key, and putting
-a key again replaces its object. Loose objects can be opened by any tool and may have any size. Packed ones
-cost no request each, which is what counts once there are millions of small ones.
+All take rows of distinct `object_key` values with their bytes in `content`, and putting a key again replaces its
+object. Files can be opened by any tool and may have any size. Packed objects cost no request each, which is what
+counts once there are millions of small ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarnhouse.functions import keys
@@ -19,12 +20,17 @@ from tarnhouse.session import materialize
 from tarnhouse.storage import objects
 from tarnhouse.storage.datasets import Dataset
 
-_PACK = "object_key string, content binary"
+_PACK = "object_key string, content binary, pack string"
+_FILES_PER_PACK = 16
 
 
 class ObjectStore(Protocol):
     """Reading a store to which nothing was ever put is an error, lest a wrong path pass for an empty source."""
 
+    def accepts(self, key: Column) -> Column:
+        """Whether an object can have this key."""
+        return key.isNotNull()
+
     def put(self, rows: DataFrame) -> DataFrame:
         """Store the objects now, and return the rows without their `content`."""
 
@@ -45,51 +51,73 @@ class ObjectStore(Protocol):
 
 
 @dataclass(frozen=True)
-class LooseObjects:
-    """A file for each object. A key that cannot be a file name is listed under the name that stands in for it."""
+class PlainObjects(ObjectStore):
+    """A file for each object directly in `folder`, under exactly its key, which must therefore be a file name."""
+
+    spark: SparkSession
+    folder: str
 
-    folder: Dataset
+    def accepts(self, key: Column) -> Column:
+        return keys.is_file_name(key)
 
     def put(self, rows: DataFrame) -> DataFrame:
-        return objects.put_objects(self._with_path(rows), self.folder.uri, key="_path").drop("_path")
+        return objects.put_objects(self._with_path(rows), self.folder, key="_path").drop("_path")
 
     def copy(self, rows: DataFrame, source_folder: str) -> DataFrame:
-        return objects.copy_objects(self._with_path(rows), source_folder, self.folder.uri, key="_path").drop("_path")
+        return objects.copy_objects(self._with_path(rows), source_folder, self.folder, key="_path").drop("_path")
 
     def get(self, rows: DataFrame) -> DataFrame:
-        return objects.get_objects(self._with_path(rows), self.folder.uri, key="_path").drop("_path")
+        return objects.get_objects(self._with_path(rows), self.folder, key="_path").drop("_path")
 
     def listing(self) -> DataFrame:
         return self._files().select("object_key")
 
     def read(self) -> DataFrame:
-        return objects.get_objects(self._files(), self.folder.uri, key="_path").select("object_key", "content")
+        return objects.get_objects(self._files(), self.folder, key="_path").select("object_key", "content")
 
     def read_line_blocks(self, wanted: Column) -> DataFrame:
-        blocks = objects.get_line_blocks(self._files().where(wanted), self.folder.uri, key="_path")
+        blocks = objects.get_line_blocks(self._files().where(wanted), self.folder, key="_path")
         return blocks.select("object_key", "content", "block_no")
 
     def _files(self) -> DataFrame:
-        path = F.col("object_key")
-        listing = objects.list_objects(self.folder.spark, self.folder.uri)
-        return listing.select(keys.base_name(path).alias("object_key"), path.alias("_path"), "size_bytes")
+        return objects.list_objects(self.spark, self.folder, descend=False).withColumn("_path", F.col("object_key"))
+
+    def _with_path(self, rows: DataFrame) -> DataFrame:
+        key = F.col("object_key")
+        refusal = F.raise_error(F.format_string("The key '%s' is not a file name", key))
+        return rows.withColumn("_path", F.when(self.accepts(key), key).otherwise(refusal))
+
+
+class LooseObjects(PlainObjects):
+    """A file for each object in one of many subfolders, which tasks can list side by side. Any text is a key."""
+
+    def accepts(self, key: Column) -> Column:
+        return key.isNotNull()
+
+    def _files(self) -> DataFrame:
+        listing = objects.list_objects(self.spark, self.folder).withColumnRenamed("object_key", "_path")
+        return listing.withColumn("object_key", keys.key_at(F.col("_path")))
 
-    @staticmethod
-    def _with_path(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_path", keys.sharded(keys.file_name_for(F.col("object_key"))))
+    def _with_path(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_path", keys.sharded_path(F.col("object_key")))
 
 
 @dataclass(frozen=True)
-class PackedObjects:
-    """Objects as rows of a Parquet dataset. Replacing some rewrites only the files that held them."""
+class PackedObjects(ObjectStore):
+    """Objects as rows of a Parquet dataset, in packs of a few files. Replacing some rewrites only their packs."""
 
     dataset: Dataset
 
     def put(self, rows: DataFrame) -> DataFrame:
-        self.dataset.recover()
+        packed, outdated = rows.select("object_key", "content"), []
         if self.dataset.exists():
             rows = materialize(rows)
-        self.dataset.replace_keys(rows.select("object_key"), rows.select("object_key", "content"))
+            outdated = self.dataset.partitions_holding(rows.select("object_key"), _PACK)
+            kept = self.dataset.snapshot().read(_PACK, outdated).join(rows, "object_key", "left_anti")
+            packed = rows.select("object_key", "content").union(kept.select("object_key", "content"))
+        pack = F.format_string(f"p{uuid.uuid4().hex[:8]}-%d", F.expr(f"spark_partition_id() DIV {_FILES_PER_PACK}"))
+        writer = packed.withColumn("pack", pack).write.partitionBy("pack")
+        self.dataset.replace_partitions_with(writer.parquet, ["pack"], outdated)
         return rows.drop("content")
 
     def copy(self, rows: DataFrame, source_folder: str) -> DataFrame:
@@ -103,7 +131,7 @@ class PackedObjects:
         return self.read().select("object_key")
 
     def read(self) -> DataFrame:
-        return self.dataset.read(_PACK)
+        return self.dataset.read(_PACK).drop("pack")
 
     def read_line_blocks(self, wanted: Column) -> DataFrame:
         return as_line_blocks(self.read().where(wanted))

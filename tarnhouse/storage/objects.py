@@ -7,7 +7,9 @@ names the column that holds it. A key that would leave its folder fails the job,
 
 from __future__ import annotations
 
+import re
 import shutil
+from codecs import BOM_UTF8
 from collections import deque
 from collections.abc import Callable, Collection, Iterator
 from functools import partial, reduce
@@ -30,6 +32,9 @@ BLOCK_BYTES = 4 << 20
 FIRST_LISTING_BUDGET = 20_000
 FOLDER_COST = 20
 
+_PEEK_BYTES = 64 << 10
+_EMPTY_LINES = re.compile(rb"(?:\r?\n)*+")
+
 _LISTING = "object_key string, size_bytes long, modified_at timestamp_ntz, unlisted boolean"
 _LISTING_ROW = pa.struct(
     {"object_key": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us"), "unlisted": pa.bool_()}
@@ -84,12 +89,14 @@ def get_line_blocks(
 ) -> DataFrame:
     """Read listed text objects as blocks of whole lines, so that many tasks share a large object.
 
-    Adds `block_no`, from 0, and `content`. A line belongs to the block in which it starts.
+    Adds `block_no`, from 0, and `content`. A line belongs to the block in which it starts, but the first line that
+    is not empty, which may be a header, always belongs to block 0.
     """
 
     def read_block(stream: pa.NativeFile, block_no: int) -> bytes:
-        start = _next_line_start(stream, block_no * block_bytes)
-        end = _next_line_start(stream, (block_no + 1) * block_bytes)
+        past_header_start = _text_start(stream) + 1
+        start = _next_line_start(stream, max(block_no * block_bytes, past_header_start)) if block_no else 0
+        end = _next_line_start(stream, max((block_no + 1) * block_bytes, past_header_start))
         return stream.read_at(end - start, start) if end > start else b""
 
     last_block = F.expr(f"int(greatest(size_bytes - 1, 0) div {int(block_bytes)})")
@@ -102,11 +109,13 @@ def inspect_objects(
 ) -> DataFrame:
     """Add as `content` what `inspect` makes of each row's opened object, of which it may read only a part.
 
-    The row's values in the columns named by `arguments` are passed to it after the object.
+    The row's values in the columns named by `arguments` are passed to it after the object. A null key gives null.
     """
     client = FolderClient.at(rows.sparkSession, folder)
 
-    def read(object_key: str, *values: object) -> bytes:
+    def read(object_key: str | None, *values: object) -> bytes | None:
+        if object_key is None:
+            return None
         with client.open(object_key) as stream:
             return inspect(stream, *values)
 
@@ -117,7 +126,7 @@ def inspect_objects(
             for start in range(0, len(batch), REQUESTS_PER_TASK):
                 fetched = client.each(read, *(column[start : start + REQUESTS_PER_TASK] for column in columns))
                 contents += fetched
-                n_bytes += sum(map(len, fetched))
+                n_bytes += sum(map(len, filter(None, fetched)))
                 if n_bytes >= BLOCK_BYTES or sent + len(contents) == len(batch):
                     yield batch.slice(sent, len(contents)).append_column("content", pa.array(contents, pa.binary()))
                     sent, contents, n_bytes = sent + len(contents), [], 0
@@ -127,13 +136,18 @@ def inspect_objects(
 
 
 def list_objects(
-    spark: SparkSession, folder: str, without: Collection[str] = (), budget: int = FIRST_LISTING_BUDGET
+    spark: SparkSession,
+    folder: str,
+    without: Collection[str] = (),
+    budget: int = FIRST_LISTING_BUDGET,
+    descend: bool = True,
 ) -> DataFrame:
     """A snapshot of every object below `folder`, which must exist: `object_key`, `size_bytes` and `modified_at`.
 
     Tasks walk folders until their budget is spent and hand back the folders they did not reach, which the
     next pass spreads over the cluster with a larger budget. A small tree takes one pass, and a subtree
-    that holds most of the objects is shared out like any other. The subfolders named in `without` are not entered.
+    that holds most of the objects is shared out like any other. The subfolders named in `without` are not entered,
+    and none is unless `descend` is set.
     """
     if not folders.exists(spark, folder):
         raise FileNotFoundError(folder)
@@ -141,10 +155,10 @@ def list_objects(
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("object_key"))
     passes = []
     while True:
-        walked = pending.mapInArrow(partial(_list_prefixes, client, without, budget), _LISTING)
+        walked = pending.mapInArrow(partial(_list_prefixes, client, without, budget if descend else 1), _LISTING)
         found, measured = materialize_measuring(walked, unlisted=F.count_if("unlisted"))
         passes.append(found)
-        if not measured["unlisted"]:
+        if not (descend and measured["unlisted"]):
             return reduce(DataFrame.union, passes).where("NOT unlisted").drop("unlisted")
         pending = _over_all_cores(found.where("unlisted").select("object_key"), "object_key")
         budget *= 8
@@ -159,9 +173,9 @@ def _list_prefixes(client: FolderClient, without: Collection[str], budget: int,
 def _walk(client: FolderClient, without: Collection[str], budget: int, prefixes: deque[str]) -> Iterator[tuple]:
     while prefixes and budget > 0:
         prefix = prefixes.popleft()
-        entries = client.entries(prefix)
-        budget -= FOLDER_COST + len(entries)
-        for entry in entries:
+        budget -= FOLDER_COST
+        for entry in client.entries(prefix):
+            budget -= 1
             if entry.is_file:
                 yield prefix + entry.base_name, entry.size, entry.mtime_ns // 1000, False
             elif entry.type == arrow_fs.FileType.Directory and prefix + entry.base_name not in without:
@@ -170,13 +184,18 @@ def _walk(client: FolderClient, without: Collection[str], budget: int, prefixes:
         yield prefix, None, None, True
 
 
+def _text_start(stream: pa.NativeFile) -> int:
+    """The offset of the first line that is not empty, after any byte order mark."""
+    offset = len(BOM_UTF8) if stream.read_at(len(BOM_UTF8), 0) == BOM_UTF8 else 0
+    while n_blank_bytes := _EMPTY_LINES.match(stream.read_at(_PEEK_BYTES, offset)).end():
+        offset += n_blank_bytes
+    return offset
+
+
 def _next_line_start(stream: pa.NativeFile, position: int) -> int:
-    """The offset of the first line that starts at or after `position`, or the size if there is none."""
-    if position == 0:
-        return 0
-    step = 64 << 10
-    for offset in range(position - 1, stream.size(), step):
-        found = stream.read_at(step, offset).find(b"\n")
+    """The offset of the first line that starts at or after `position`, which is not 0; the size if there is none."""
+    for offset in range(position - 1, stream.size(), _PEEK_BYTES):
+        found = stream.read_at(_PEEK_BYTES, offset).find(b"\n")
         if found >= 0:
             return offset + found + 1
     return stream.size()
@@ -189,4 +208,4 @@ def _over_all_cores(requests: DataFrame, *columns: str) -> DataFrame:
 
 def _with_checked_key(rows: DataFrame, key: str) -> DataFrame:
     refusal = F.raise_error(F.format_string("The key '%s' does not stay inside its folder", key))
-    return rows.withColumn(key, F.when(stays_inside(F.col(key)), F.col(key)).otherwise(refusal))
+    return rows.withColumn(key, F.when(~stays_inside(F.col(key)), refusal).otherwise(F.col(key)))

@@ -1,22 +1,18 @@
 """What the streams share: how they are started, and how a batch finds out which of its rows are new.
 
 No row may be dropped for being late, so no watermark could ever let Spark forget a key, and a state store
-would grow for ever. The stored dataset is the state instead, and a batch changes only the partitions or files
-that it touches. Spark hands over a batch again after a stop, and applying one twice changes nothing.
+would grow for ever. The stored dataset is the state instead, and a batch changes only the partitions that it
+touches. Spark hands over a batch again after a stop, and applying one twice changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.lake import Lake
-from tarnhouse.session import materialize_measuring
-from tarnhouse.storage.datasets import Dataset
 
 RESPONSES = "response_id bigint, url string, fetched_at timestamp_ntz, http_status int, body string"
 
@@ -31,27 +27,3 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{lake.silver.rstrip('/')}/_streams/{name}"
     return arriving.writeStream.foreachBatch(apply_batch).trigger(**trigger).start(checkpointLocation=progress)
-
-
-@dataclass(frozen=True)
-class Arrivals:
-    """The materialized `rows` of one batch, and the values of their partition `column`."""
-
-    rows: DataFrame
-    column: str
-    partitions: list[str]
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str) -> Arrivals:
-        stored, measured = materialize_measuring(rows, partitions=F.collect_set(F.col(column).cast("string")))
-        return cls(stored, column, list(measured["partitions"]))
-
-    def stored_in(self, dataset: Dataset) -> DataFrame:
-        """What `dataset` holds so far in the partitions of this batch."""
-        dataset.recover()
-        return dataset.read_partitions(self.column, self.partitions, self.rows.schema)
-
-    def append_new_to(self, dataset: Dataset, keys: Sequence[str]) -> None:
-        """Append the rows whose non-null `keys` the dataset does not have yet."""
-        unseen = self.rows.join(self.stored_in(dataset), list(keys), "left_anti")
-        dataset.append(unseen.select(*self.rows.columns), [self.column])

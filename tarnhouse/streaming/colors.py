@@ -10,51 +10,73 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.lake import Lake
-from tarnhouse.session import materialize, run_together
+from tarnhouse.session import run_together
+from tarnhouse.storage import folders
 from tarnhouse.streaming import batches
 from tarnhouse.subjects import colors
 
-_CURRENT = "_id string, color string, value string, dumped_at timestamp_ntz, object_key string, n_versions bigint"
+_STORED = """
+    _id string, color string, value string, dumped_at timestamp_ntz, object_key string, doc_no int, n_versions bigint,
+    batch_id bigint
+"""
 
 
 @dataclass(frozen=True)
 class CurrentColors:
     """Upserts documents by `_id` into a gold dataset, and quarantines the keys of dumps that cannot be read.
 
-    Each file holds a range of ids, and a batch rewrites only those that hold one of its own. A row remembers the
-    last batch that it took in, so a batch that is handed over again is not counted twice.
+    A batch is stored in silver as a delta, without reading a stored row. The deltas are folded into gold once they
+    have `fold_share` of its size, so folding costs a fixed multiple of what has arrived. `read` is always current,
+    while the gold table is as of the last `fold`. A batch that is handed over again replaces its own delta.
     """
 
     ARRIVING = "object_key string, dumped_at timestamp_ntz, dump_json string"
 
     lake: Lake
     name: str = "current_colors"
+    fold_share: float = 0.5
 
     def start(self, dumps: DataFrame, every: str | None = None) -> StreamingQuery:
         return batches.start(self.lake, self.name, dumps, self.apply_batch, every)
 
     def apply_batch(self, dumps: DataFrame, batch_id: int) -> None:
-        unreadable = colors.unreadable_dumps(dumps).withColumn("batch_id", F.lit(batch_id))
+        spark, deltas, gold = self.lake.spark, self.lake.in_silver(self.name), self.lake.in_gold(self.name)
+        delta, unreadable = (
+            rows.withColumn("batch_id", F.lit(batch_id))
+            for rows in (colors.last_dumped(dumps), colors.unreadable_dumps(dumps))
+        )
         steps = {
-            "upsert": partial(self._upsert, dumps, batch_id),
+            "delta": partial(deltas.overwrite_partitions, delta, "batch_id"),
             "report": partial(self.lake.quarantine(self.name).overwrite_partitions, unreadable, "batch_id"),
         }
         run_together(dumps.sparkSession, steps)
+        gold_bytes = folders.usage(spark, gold.location()).n_bytes if gold.exists() else 0
+        if deltas.snapshot().n_partition_bytes() >= self.fold_share * gold_bytes:
+            self.fold()
 
-    def _upsert(self, dumps: DataFrame, batch_id: int) -> None:
-        arrived = materialize(colors.last_dumped(dumps).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            is_repeat = "min(batch_id) = max(batch_id)"
-            versions = stored.union(arrived).repartitionByRange("_id")
-            merged = versions.groupBy("_id").agg(
-                F.max_by(F.struct("color", "value", *colors.VERSION), F.struct(*colors.VERSION)).alias("current"),
-                F.expr(f"IF({is_repeat}, max(n_versions), sum(n_versions)) AS n_versions"),
-                F.max("batch_id").alias("batch_id"),
-            )
-            return merged.select("_id", "current.*", "n_versions", "batch_id")
-
-        self.lake.in_gold(self.name).update(arrived.select("_id"), merge, arrived.schema)
+    def fold(self) -> None:
+        """Bring the gold table up to date. Call it from a batch or while the stream is stopped."""
+        deltas = self.lake.in_silver(self.name)
+        if deltas.snapshot().partitions() or not self.lake.in_gold(self.name).exists():
+            self.lake.in_gold(self.name).overwrite(self._merged())
+            deltas.replace_with(partial(folders.make, self.lake.spark), ["batch_id"])
 
     def read(self) -> DataFrame:
-        return self.lake.in_gold(self.name).read(_CURRENT)
+        return self._merged().drop("doc_no", "batch_id")
+
+    def _merged(self) -> DataFrame:
+        gold, deltas = self.lake.in_gold(self.name), self.lake.in_silver(self.name).snapshot()
+        versions = deltas.read(_STORED)
+        if gold.exists():
+            folded = gold.read(_STORED)
+            if not deltas.partitions():
+                return folded
+            # After a stop, deltas may still be there that gold has already taken in.
+            last_folded = folded.selectExpr("coalesce(max(batch_id), -1)").scalar()
+            versions = folded.union(versions.where(F.col("batch_id") > last_folded))
+        merged = versions.groupBy("_id").agg(
+            F.max_by(F.struct("color", "value", *colors.VERSION), F.struct(*colors.VERSION)).alias("current"),
+            F.sum("n_versions").alias("n_versions"),
+            F.max("batch_id").alias("batch_id"),
+        )
+        return merged.select("_id", "current.*", "n_versions", "batch_id")

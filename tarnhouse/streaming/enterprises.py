@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.lake import Lake
-from tarnhouse.session import materialize, run_together
+from tarnhouse.session import materialize_measuring, run_together
 from tarnhouse.streaming import batches
 from tarnhouse.subjects import enterprises
 
-_VERSION = "source_file string, modified_at timestamp_ntz, file_path string"
+_VERSION = "source_file string, modified_at timestamp_ntz, file_path string, batch_id bigint"
 _RECORD = """
     Year int, Firm_id bigint, Industry_code string, Area string, Variable string, Units string, Value float,
-    source_file string
+    source_file string, batch_id bigint
 """
 
 
@@ -25,8 +25,9 @@ _RECORD = """
 class EnterpriseRecords:
     """Keeps in gold the typed records of the latest version of each file, in whatever order versions arrive.
 
-    Silver logs the versions taken in, since one may have no records. A file is taken in unless a later version
-    is logged, and its records replace those of its name, so a batch that is handed over again changes nothing.
+    Gold is partitioned by the batch that brought the records, and silver logs that batch for each version taken in.
+    A file is taken in unless a later version is logged. New names only add a partition; a name that is sent again
+    also rewrites the one partition that held it. A batch that is handed over again replaces its own partition.
     """
 
     ARRIVING = "file_path string, modified_at timestamp_ntz, content binary"
@@ -38,22 +39,27 @@ class EnterpriseRecords:
         return batches.start(self.lake, self.name, files, self.apply_batch, every)
 
     def apply_batch(self, files: DataFrame, batch_id: int) -> None:
-        log = self.lake.in_silver(self.name)
-        log.recover()
-        accepted = enterprises.current_files(files)
+        log, gold = self.lake.in_silver(self.name), self.lake.in_gold(self.name)
+        accepted, earlier = enterprises.current_files(files), F.lit(None).cast("bigint")
         if log.exists():
-            version = F.struct(*enterprises.VERSION)
-            logged = log.read(_VERSION).select(F.col("source_file").alias("name"), version.alias("version"))
-            is_outdated = (F.col("source_file") == F.col("name")) & (version < F.col("version"))
-            accepted = accepted.join(logged, is_outdated, "left_anti")
-        accepted = materialize(accepted)
+            version, earlier = F.struct(*enterprises.VERSION), F.col("earlier_batch")
+            logged = log.read(_VERSION).where(F.col("batch_id") < batch_id).groupBy("source_file")
+            logged = logged.agg(F.max(version).alias("logged"), F.max("batch_id").alias("earlier_batch"))
+            is_current = F.isnull("logged") | (version >= F.col("logged"))
+            accepted = accepted.join(logged, "source_file", "left").where(is_current)
+        accepted = accepted.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        accepted, measured = materialize_measuring(accepted, outdated=F.collect_set(earlier))
 
-        records = enterprises.with_types(enterprises.records_of(accepted)).select(*enterprises.FIELDS, "source_file")
+        outdated = gold.read_partitions("batch_id", measured["outdated"], _RECORD)
+        kept = outdated.join(accepted, "source_file", "left_anti")
+        records = enterprises.with_types(enterprises.records_of(accepted))
+        records = records.select(*enterprises.FIELDS, "source_file", "batch_id").unionByName(kept)
+        emptied = [f"batch_id={number}" for number in measured["outdated"]]
         steps = {
-            "records": partial(self.lake.in_gold(self.name).replace_keys, accepted.select("source_file"), records),
-            "log": partial(log.append, accepted.select("source_file", *enterprises.VERSION)),
+            "records": partial(gold.overwrite_partitions, records, "batch_id", emptied),
+            "log": partial(log.append, accepted.select("source_file", *enterprises.VERSION, "batch_id")),
         }
         run_together(files.sparkSession, steps)
 
     def read(self) -> DataFrame:
-        return self.lake.in_gold(self.name).read(_RECORD)
+        return self.lake.in_gold(self.name).read(_RECORD).drop("batch_id")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.lake import Lake
+from tarnhouse.session import materialize, materialize_measuring, run_together
 from tarnhouse.streaming import batches
 from tarnhouse.subjects import fetches
 
@@ -17,8 +19,8 @@ from tarnhouse.subjects import fetches
 class FetchHealth:
     """Keeps the counts in a gold dataset partitioned by `fetch_day`.
 
-    Silver holds a few bytes for each distinct response. The days that a batch touches are counted again from
-    those, so repeats add nothing and a late response corrects its own hour.
+    Silver holds a few bytes for each distinct response. The hours that a batch touches are read once and
+    counted again, so repeats add nothing and a late response corrects its own hour.
     """
 
     ARRIVING = batches.RESPONSES
@@ -30,12 +32,23 @@ class FetchHealth:
         return batches.start(self.lake, self.name, responses, self.apply_batch, every)
 
     def apply_batch(self, responses: DataFrame, batch_id: int) -> None:
-        day, seen = F.col("hour_start").cast("date"), self.lake.in_silver(self.name)
-        facts = fetches.health_facts(responses).distinct()
-        arrivals = batches.Arrivals.of(facts.withColumn("fetch_day", day), "fetch_day")
-        arrivals.append_new_to(seen, ["response_id"])
-        counts = fetches.hourly_health(arrivals.stored_in(seen)).withColumn("fetch_day", day)
-        self.lake.in_gold(self.name).overwrite_partitions(counts, "fetch_day")
+        hour, seen, gold = F.col("hour_start"), self.lake.in_silver(self.name), self.lake.in_gold(self.name)
+        facts = fetches.health_facts(responses).withColumn("fetch_day", hour.cast("date"))
+        facts, measured = materialize_measuring(facts, hours=F.collect_set(hour.cast("string")))
+        days = {text.partition(" ")[0] for text in measured["hours"]}
+        listed = ", ".join(f"TIMESTAMP_NTZ '{text}'" for text in measured["hours"])
+        is_touched = F.expr(f"hour_start IN ({listed or 'NULL'})")
+
+        stored = seen.read_partitions("fetch_day", days, facts.schema).where(is_touched)
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(facts.withColumn("is_new", F.lit(True)))
+        distinct = materialize(both.groupBy(*facts.columns).agg(F.bool_and("is_new").alias("is_new")))
+        counts = fetches.hourly_health(distinct).withColumn("fetch_day", hour.cast("date"))
+        other_hours = gold.read_partitions("fetch_day", days, counts.schema).where(~is_touched)
+        steps = {
+            "responses": partial(seen.append, distinct.where("is_new").drop("is_new"), ["fetch_day"]),
+            "counts": partial(gold.overwrite_partitions, counts.union(other_hours), "fetch_day"),
+        }
+        run_together(responses.sparkSession, steps)
 
     def read(self) -> DataFrame:
         counts = "n_responses bigint, n_good bigint, n_no_answer bigint, good_bytes bigint"

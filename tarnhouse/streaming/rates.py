@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.lake import Lake
+from tarnhouse.session import materialize_measuring
 from tarnhouse.streaming import batches
 from tarnhouse.subjects import rates
 
@@ -32,7 +33,10 @@ class RateHistory:
 
     def apply_batch(self, responses: DataFrame, batch_id: int) -> None:
         quotes = rates.quotes(responses).select(*_QUOTE, F.col("quoted_at").cast("date").alias("quote_day"))
-        batches.Arrivals.of(quotes.distinct(), "quote_day").append_new_to(self.lake.in_gold(self.name), _QUOTE)
+        quotes, measured = materialize_measuring(quotes.distinct(), days=F.collect_set(F.expr("string(quote_day)")))
+        history = self.lake.in_gold(self.name)
+        stored = history.read_partitions("quote_day", measured["days"], quotes.schema)
+        history.append(quotes.join(stored, list(_QUOTE), "left_anti"), ["quote_day"])
 
     def read(self) -> DataFrame:
         schema = "chart string, currency string, quoted_at timestamp_ntz, rate double, quote_day date"

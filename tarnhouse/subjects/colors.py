@@ -12,7 +12,6 @@ from tarnhouse.functions import extended_json, variants
 from tarnhouse.functions.text import bind, matches
 from tarnhouse.operators import kmeans
 from tarnhouse.operators.groups import latest
-from tarnhouse.operators.reshape import with_json
 from tarnhouse.session import materialize
 
 VERSION = ("dumped_at", "object_key", "doc_no")
@@ -39,11 +38,6 @@ def unreadable_dumps(dumps: DataFrame) -> DataFrame:
     return dumps.where(_dump_elements(dumps).isNull()).select("object_key")
 
 
-def exported_documents(lines: DataFrame) -> DataFrame:
-    """One row per `document` of an export that has one in the text `value` of each row."""
-    return with_json(lines, F.col("value")).select("document").where(variants.is_object(F.col("document")))
-
-
 def _identity() -> list[Column]:
     document = F.col("document")
     return [
@@ -67,7 +61,7 @@ def color_rows(documents: DataFrame) -> DataFrame:
 
     swatch = F.struct(
         variants.string(document, "$.swatch.finish").alias("finish"),
-        variants.number(document, "$.swatch.opacity").alias("opacity"),
+        extended_json.double_at(document, "$.swatch.opacity").alias("opacity"),
     )
     typed = documents.select(
         *_identity(),

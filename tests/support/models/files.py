@@ -174,3 +174,20 @@ def infer_csv_schemas(tables):
             values = [fields[index] for fields in lines[1:] if len(fields) > index and fields[index]]
             fitting = (kind for kind, fits in CSV_TYPES.items() if values and all(map(fits, values)))
             yield file.file_path, index + 1, name, len(values), next(fitting, "string")
+
+
+def promote_mixed_csv(tables):
+    cells = []
+    for file in greatest_per(tables.rows("local_files"), base_name, lambda file: (file.modified_at, file.file_path)):
+        key = base_name(file)
+        if key.endswith(".csv") and len(key.encode()) <= 255 and decoded(file.file_bytes):
+            header, *lines = [fields for _, fields in numbered_lines(file.file_bytes)] or [[]]
+            for fields in lines:
+                record = dict(reversed(list(zip(map(str.lower, header), fields))))
+                filled = filter(all, record.items())
+                cells += [SimpleNamespace(key=key, name=name, text=text) for name, text in filled]
+    for name, column in grouped(cells, lambda cell: cell.name).items():
+        kind = next((kind for kind, fits in CSV_TYPES.items() if all(fits(cell.text) for cell in column)), "string")
+        parse = {"int": int, "bigint": int, "double": float, "boolean": str.lower}.get(kind, str)
+        for key, own in grouped(column, lambda cell: cell.key).items():
+            yield key, name, kind, len(own), len({parse(cell.text) for cell in own})

@@ -90,12 +90,13 @@ def publish_shared_catalog(tables):
             partitioning = f", partitioned_by = ARRAY[{', '.join(map(quoted, folders))}]"
             sync = [f"CALL minio.system.sync_partition_metadata('gold', {quoted(dataset)}, 'FULL')"]
         ddl, bad_column = ddl_and_bad_column(dataset, columns, partitioning)
-        if columns == [(column.col_name, column.spark_type) for column in catalog[dataset]]:
-            action, statements = "keep", sync
+        registered = [(column.col_name, column.spark_type) for column in catalog[dataset]]
+        if registered in (columns, columns_in(file)):
+            action, statements = "keep", sync if registered == columns else []
         elif ddl is None:
             action, statements = "unsupported", []
         elif catalog[dataset]:
-            action, statements = "replace", [f"DROP TABLE IF EXISTS minio.gold.{identifier(dataset)}", ddl, *sync]
+            action, statements = "drifted", []
         else:
             action, statements = "create", [ddl, *sync]
         yield dataset, action, f"s3a://gold/{dataset}/", statements, bad_column

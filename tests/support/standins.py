@@ -96,3 +96,7 @@ def write_files(folder: Path | str, files: dict[str, bytes]) -> str:
 
 def data_files(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
+
+
+def current_files(dataset) -> set[str]:
+    return set(dataset.read().inputFiles())

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import shutil
+import sys
 from contextlib import contextmanager
-from itertools import count
-from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tarnhouse.storage import folders
 
@@ -23,20 +21,22 @@ def failing(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def stop_at_rename(number: int, midway: bool = False):
-    """Make one rename fail. With `midway` it has copied one file by then, as on an object store."""
-    move, numbers = folders.move, count(1)
+def stop_at_step(number: int):
+    """Make one step fail: a rename, which may never be of a data file, or a statement that alters a table."""
+    move, sql, numbers = folders.move, SparkSession.sql, iter(range(1, sys.maxsize))
 
     def move_or_stop(spark, source: str, target: str) -> None:
-        if next(numbers) != number:
-            return move(spark, source, target)
-        files = [Path(source)] if Path(source).is_file() else sorted(Path(source).rglob("part-*"))
-        for file in files[:1] if midway else []:
-            copy = Path(target) / file.relative_to(source)
-            copy.parent.mkdir(parents=True, exist_ok=True)
-            shutil.copy(file, copy)
-        raise Stopped(source)
+        assert source.endswith(".draft")
+        if next(numbers) == number:
+            raise Stopped(source)
+        move(spark, source, target)
+
+    def run_or_stop(spark, statement: str, *values, **relations) -> DataFrame:
+        if statement.startswith("ALTER") and next(numbers) == number:
+            raise Stopped(statement)
+        return sql(spark, statement, *values, **relations)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(folders, "move", move_or_stop)
+        patch.setattr(SparkSession, "sql", run_or_stop)
         yield

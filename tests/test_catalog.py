@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -11,6 +13,7 @@ from pyarrow import parquet
 
 from tarnhouse.catalog import publishing, schemas, tables
 from tarnhouse.catalog.crawler import crawl
+from tarnhouse.catalog.definitions import reopen_catalog, save_catalog
 from tarnhouse.catalog.footers import scan_footers
 from tests.support.compare import assert_same_rows
 from tests.support.standins import RecordingConnection, data_files, write_files
@@ -93,13 +96,13 @@ def test_sql_appends_to_a_table_s_own_folder_and_creates_tables_as_orc(spark, la
     dataset.overwrite(spark.range(2))
     outcomes(lake)
     ask(lake, "INSERT INTO numbers VALUES (7)")
-    assert_same_rows(dataset.read(), [(0,), (1,), (7,)])
+    assert_same_rows(spark.read.parquet(dataset.location()), [(0,), (1,), (7,)])
 
     created = tables.create_table_as(spark, lake.database, "total", "SELECT sum(id) AS total FROM numbers")
     assert_same_rows(created, [(8,)])
     ask(lake, "CREATE TABLE plain AS SELECT * FROM numbers")
     formats = {(path.parent.name, path.suffix) for path in data_files(lake.gold)}
-    assert formats == {("numbers", ".parquet"), ("total", ".orc"), ("plain", ".orc")}
+    assert formats == {(Path(dataset.location()).name, ".parquet"), ("total", ".orc"), ("plain", ".orc")}
     assert outcomes(lake) == {"numbers": "unchanged"}
 
 
@@ -134,12 +137,60 @@ def test_publishing_sends_what_is_new_changed_or_was_refused(spark, lake, tmp_pa
     assert_same_rows(report, [("same", "create", None), ("changed", "create", None), refusal])
 
     lake.in_gold("changed").overwrite(spark.sql("SELECT 'x' AS a, 2024 AS year"), ["year"])
+    location = lake.in_gold("changed").location()
     report, sent = publish(tmp_path / "second")
     assert_same_rows(report, [("same", "keep", None), ("changed", "replace", None), refusal])
     assert sent == [
         "CREATE SCHEMA IF NOT EXISTS hive.gold",
         'DROP TABLE IF EXISTS hive.gold."changed"',
         'CREATE TABLE IF NOT EXISTS hive.gold."changed" ("a" varchar, "year" varchar) '
-        f"WITH (external_location = '{lake.gold}/changed/', format = 'PARQUET', partitioned_by = ARRAY['year'])",
-        "CALL hive.system.sync_partition_metadata('gold', 'changed', 'FULL')",
+        f"WITH (external_location = '{location}/', format = 'PARQUET', partitioned_by = ARRAY['year'])",
+        "CALL hive.system.register_partition('gold', 'changed', ARRAY['year'], ARRAY['2024'], "
+        f"'{location}/year=2024/')",
     ]
+
+    lake.in_gold("same").overwrite(spark.sql("SELECT 2 AS a"))
+    report, sent = publish(tmp_path / "third")
+    assert_same_rows(report, [("same", "move", None), ("changed", "keep", None), refusal])
+    assert len(sent) == 3 and lake.in_gold("same").location() in sent[-1]
+
+
+def test_dataset_answers_to_its_own_name_until_another_needs_it(spark, lake):
+    lake.in_gold("Sales").overwrite(spark.range(1))
+    outcomes(lake)
+    lake.in_gold("SALES").overwrite(spark.range(2))
+    lake.in_gold("Sales").overwrite(spark.range(3))
+    assert outcomes(lake) == {"Sales": "unchanged", "SALES": "registered"}
+    assert ask(lake, "SELECT * FROM Sales").count() == 3
+    assert ask(lake, f"SELECT * FROM {tables.table_names_for('SALES')[1]}").count() == 2
+
+
+def test_crawl_starts_no_job_per_dataset_and_a_recrawl_calls_the_catalog_only_for_changes(spark, lake, monkeypatch):
+    lake.in_gold("first").overwrite(spark.range(1, numPartitions=1))
+    [written] = data_files(lake.gold)
+    write_files(lake.gold, {f"copy_{number}/a.parquet": written.read_bytes() for number in range(100)})
+    spark.sparkContext.setJobGroup(lake.database, "the first crawl")
+    assert set(outcomes(lake).values()) == {"registered"}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(lake.database)) < 25
+
+    write_files(lake.gold, {"copy_7/b.parquet": written.read_bytes()})
+    monkeypatch.setattr(tables, "register_table", Mock(wraps=tables.register_table))
+    assert set(outcomes(lake).values()) == {"unchanged"}
+    assert [call.args[2] for call in tables.register_table.call_args_list] == ["copy_7"]
+    assert ask(lake, "SELECT * FROM copy_7").count() == 2
+
+
+def test_tables_and_views_are_reopened_from_the_lake_alone(spark, lake):
+    lake.in_gold("by_year").overwrite(spark.sql("SELECT 1 AS a, 2020 AS year"), ["year"])
+    outcomes(lake)
+    ask(lake, "CREATE TABLE own AS SELECT 7 AS n")
+    ask(lake, "CREATE VIEW z_inner (renamed) AS SELECT a + year AS total FROM by_year")
+    ask(lake, "CREATE VIEW a_outer AS SELECT renamed FROM z_inner UNION ALL SELECT n FROM own")
+    save_catalog(lake)
+    lake.in_gold("by_year").overwrite_partitions(spark.sql("SELECT 2 AS a, 'new' AS b, 2021 AS year"), "year")
+
+    later = replace(lake, database=f"{lake.database}_later")
+    for _ in range(2):
+        reopen_catalog(later)
+        assert_same_rows(tables.list_columns(spark, later.database), tables.list_columns(spark, lake.database))
+        assert_same_rows(ask(later, "SELECT * FROM a_outer"), [(2021,), (2023,), (7,)])

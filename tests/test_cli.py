@@ -59,7 +59,7 @@ def test_sources_reach_sql_stage_by_stage_and_in_one_run(spark, run, tmp_path, m
     assert run("ingest", "--output", f"{tmp_path}/landed", sections=SOURCES) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/landed"), [("files", 1, 1), ("firms", 2, 2), ("api", 2, 1)])
     assert run("promote", sections=SOURCES) == 0
-    assert (tmp_path / "gold/sales/currency=ZEB").is_dir()
+    assert any((tmp_path / "gold/sales").rglob("currency=ZEB"))
     question = "SELECT sum(amount * rate) FROM sales JOIN firms USING (id) NATURAL JOIN rates WHERE name = :name"
     assert run("sql", question, "--value", "name=O'Brien", "--output", f"{tmp_path}/answer") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/answer"), [(3.0,)])
@@ -76,7 +76,7 @@ def test_looking_after_a_lake(spark, lake, run, tmp_path, capsys):
         ("compact", "numbers"): "|after |1 ",
         ("merge", "numbers", f"{tmp_path}/log", "--key", "id", "--version", "version"): "|7 ",
         ("list", "gold"): "broken/a.parquet",
-        ("zones",): "|silver   |0 ",
+        ("zones",): "|bronze   |0 ",
         ("publish", "hive.gold"): 'CREATE TABLE IF NOT EXISTS hive.gold."numbers" ("id" bigint, "version" int)',
     }
     for argv, shown in commands.items():

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from itertools import count
 
 import pytest
 
+from tarnhouse.catalog.crawler import crawl
+from tarnhouse.catalog.tables import attach
+from tarnhouse.plans import maintain
 from tarnhouse.storage.datasets import Dataset
+from tarnhouse.storage.stored_files import find_leftovers
 from tests.support.compare import assert_same_rows
-from tests.support.standins import data_files
-from tests.support.stops import Stopped, failing, stop_at_rename
+from tests.support.standins import current_files, data_files, write_files
+from tests.support.stops import Stopped, failing, stop_at_step
 
 
 def numbers(spark, start: int, end: int, label: str = "old", n_files: int = 1):
@@ -18,9 +23,9 @@ def numbers(spark, start: int, end: int, label: str = "old", n_files: int = 1):
 
 def test_overwrite_may_read_what_it_replaces_and_keeps_that(spark, lake):
     dataset = lake.in_gold("numbers")
-    dataset.overwrite(numbers(spark, 0, 6))
+    earlier = dataset.overwrite(numbers(spark, 0, 6))
     assert_same_rows(dataset.overwrite(dataset.read().where("id < 2")), numbers(spark, 0, 2))
-    assert_same_rows(spark.read.parquet(dataset.history()[-1]), numbers(spark, 0, 6))
+    assert_same_rows(earlier, numbers(spark, 0, 6))
 
 
 def test_failed_write_leaves_the_earlier_rows(spark, lake):
@@ -28,42 +33,89 @@ def test_failed_write_leaves_the_earlier_rows(spark, lake):
     dataset.overwrite(numbers(spark, 0, 6))
     with pytest.raises(Exception, match="the source broke"):
         dataset.overwrite(failing(numbers(spark, 0, 9, "new")))
-    dataset.recover()
     assert_same_rows(dataset.read(), numbers(spark, 0, 6))
 
 
-@pytest.mark.parametrize("midway", [False, True])
-@pytest.mark.parametrize("whole", [False, True])
-def test_stop_at_any_rename_ends_with_the_old_rows_or_the_new(spark, lake, whole, midway):
-    old, delivery = numbers(spark, 0, 6), numbers(spark, 0, 2, "new")
-    before = sorted(old.collect())
-    after = sorted(delivery.collect() + [row for row in before if not whole and row.part == 2])
+@pytest.mark.parametrize("job", ["merge", "compact"])
+def test_table_and_fresh_crawl_have_all_old_rows_or_all_new_after_a_stop_at_any_step(spark, lake, job):
+    old = numbers(spark, 0, 8, n_files=4)
+    new = numbers(spark, 0, 2, "new").union(old.where("id > 1")) if job == "merge" else old
+    log, names = numbers(spark, 0, 2, "new").selectExpr("*", "id AS change_id", "false AS is_deleted"), []
     for number in count(1):
-        dataset = lake.in_gold(f"stopped_at_{number}")
-        dataset.overwrite(old, ["part"])
-        try:
-            with stop_at_rename(number, midway):
-                if whole:
-                    dataset.overwrite(delivery, ["part"])
-                else:
-                    dataset.overwrite_partitions(delivery, "part")
-        except Stopped:
-            dataset.recover()
-            assert sorted(dataset.read(old.schema).collect()) == (before if number == 1 and not midway else after)
-        else:
+        names.append(name := f"stopped_at_{number}")
+        lake.in_gold(name).overwrite(old)
+        attach(spark, lake.database, lake.gold, {name: lake.in_gold(name).uri})
+        with suppress(Stopped), stop_at_step(number):
+            maintain.merge_changes(lake, name, log, "id", "part") if job == "merge" else maintain.compact(lake, name)
             break
-    assert number > 4
+
+    crawl(spark, lake.gold, f"{lake.database}_fresh")
+    # The last steps are the note, the table's location and its properties, and the last run was not stopped.
+    assert len(names) > 3
+    for database, n_new in ((lake.database, 2), (f"{lake.database}_fresh", 3)):
+        for name in names:
+            assert_same_rows(spark.table(f"{database}.{name}"), new if name in names[-n_new:] else old)
 
 
-def test_only_delivered_partitions_are_touched_whatever_their_values(spark, lake):
-    dataset, values = lake.in_gold("odd [1]*"), [None, "a/b=c: [x]%", "é"]
+def test_partitions_are_replaced_together_and_a_crawl_completes_a_stopped_table(spark, lake):
+    old, delivery = numbers(spark, 0, 6), numbers(spark, 0, 2, "new")
+    states = {1: old, 4: delivery.union(old.where("part = 2"))}
+    for number, state in states.items():
+        dataset = lake.in_gold(f"stopped_at_{number}")
+        dataset.overwrite(old, ["part"])
+        attach(spark, lake.database, lake.gold, {dataset.name: dataset.uri})
+        with pytest.raises(Stopped), stop_at_step(number):
+            dataset.overwrite_partitions(delivery, "part")
+        assert_same_rows(dataset.read(), state)
+    crawl(spark, lake.gold, lake.database)
+    for number, state in states.items():
+        assert_same_rows(spark.table(f"{lake.database}.stopped_at_{number}"), state)
+
+
+@pytest.mark.parametrize("name", ["odd [1]*", "registered"])
+def test_only_delivered_partitions_are_touched_whatever_their_values(spark, lake, name):
+    dataset, values = lake.in_gold(name), [None, "a/b=c: [x]%'", "é"]
     dataset.overwrite(spark.createDataFrame([(1, value) for value in values], "n int, part string"), ["part"])
-    untouched = data_files(f"{dataset.uri}/part=é")
+    attach(spark, lake.database, lake.gold, {name: dataset.uri} if name == "registered" else {})
+    files = current_files(dataset)
     dataset.overwrite_partitions(
         spark.createDataFrame([(2, value) for value in values[:2]], "n int, part string"), "part"
     )
-    assert_same_rows(dataset.read(), [(2, None), (2, values[1]), (1, "é")])
-    assert untouched and untouched < data_files(dataset.uri)
+    rows = spark.table(f"{lake.database}.{name}") if name == "registered" else dataset.read()
+    assert_same_rows(rows, [(2, None), (2, values[1]), (1, "é")])
+    assert len(files & current_files(dataset)) == 1
+
+
+def test_folder_of_another_tool_is_changed_and_appended_to_like_any_dataset(spark, lake):
+    dataset = lake.in_gold("theirs")
+    numbers(spark, 0, 3).write.partitionBy("part").parquet(dataset.uri)
+    crawl(spark, lake.gold, lake.database)
+    dataset.overwrite_partitions(numbers(spark, 3, 4, "new"), "part")
+    dataset.append(numbers(spark, 6, 8, "more"), ["part"])
+    expected = numbers(spark, 1, 3).union(numbers(spark, 3, 4, "new")).union(numbers(spark, 6, 8, "more"))
+    assert_same_rows(dataset.read(), expected)
+    assert_same_rows(spark.table(f"{lake.database}.theirs"), expected)
+
+
+def test_append_leaves_out_what_a_killed_job_left_in_the_folder(spark, lake):
+    dataset = lake.in_gold("numbers")
+    dataset.overwrite(numbers(spark, 0, 3))
+    [written] = data_files(dataset.uri)
+    left = "_temporary/0/task_202401010000_0001_m_000000/part-0.parquet"
+    write_files(dataset.location(), {left: written.read_bytes()})
+    dataset.append(numbers(spark, 3, 5))
+    assert_same_rows(dataset.read(), numbers(spark, 0, 5))
+
+
+def test_leftovers_are_exactly_the_files_that_no_table_reads(spark, lake):
+    dataset = lake.in_gold("numbers")
+    dataset.overwrite(numbers(spark, 0, 6), ["part"])
+    dataset.overwrite_partitions(numbers(spark, 0, 1, "new"), "part")
+    with pytest.raises(Stopped), stop_at_step(1):
+        dataset.overwrite(numbers(spark, 0, 9))
+    unused = {f"file://{lake.gold}/{row.stored_key}" for row in find_leftovers(spark, lake.gold).collect()}
+    assert {f"file://{path}" for path in data_files(lake.gold)} - unused == current_files(dataset)
+    assert not any("/_current/" in key for key in unused)
 
 
 def test_partitions_keep_their_inner_levels_and_other_layouts_are_refused(spark, lake):
@@ -75,27 +127,18 @@ def test_partitions_keep_their_inner_levels_and_other_layouts_are_refused(spark,
         dataset.overwrite_partitions(numbers(spark, 0, 1), "label")
 
 
-@pytest.mark.parametrize("partition_by", [[], ["label", "part"]])
-def test_replacing_keys_rewrites_only_their_files(spark, lake, partition_by):
-    dataset, old = lake.in_gold("numbers"), numbers(spark, 0, 9, "a b/c%", n_files=3)
+@pytest.mark.parametrize("partition_by, n_untouched", [([], 0), (["part", "label"], 1)])
+def test_update_rewrites_only_the_partitions_that_rows_leave_or_enter(spark, lake, partition_by, n_untouched):
+    dataset, old = lake.in_gold("numbers"), numbers(spark, 0, 4, "a b/c%")
     dataset.overwrite(old, partition_by)
-    files = data_files(dataset.uri)
-    delivery = numbers(spark, 0, 1, "new").union(numbers(spark, 30, 31, "new"))
-    dataset.replace_keys(delivery.select("id"), delivery)
-    assert_same_rows(dataset.read(), old.where("id > 0").union(delivery))
-    assert len(files) == 3 and len(files & data_files(dataset.uri)) == 2
-
-
-def test_change_to_too_many_files_rewrites_the_dataset(spark, lake, monkeypatch):
-    monkeypatch.setattr("tarnhouse.storage.datasets.MAX_NAMED_FILES", 1)
-    dataset, old, delivery = lake.in_gold("numbers"), numbers(spark, 0, 9), numbers(spark, 0, 2, "new")
-    dataset.overwrite(old, ["part"])
-    dataset.replace_keys(delivery.select("id"), delivery)
-    assert_same_rows(dataset.read(), old.where("id > 1").union(delivery))
-    assert dataset.partition_columns() == ["part"]
+    files, moved = current_files(dataset), spark.sql("SELECT 1L AS id, 'new' AS label, 0 AS part")
+    dataset.update(moved.select("id"), lambda rows: moved.unionByName(rows.where("id <> 1")), old.schema)
+    assert_same_rows(dataset.read().select(*old.columns), old.where("id <> 1").union(moved))
+    assert len(files & current_files(dataset)) == n_untouched
+    assert dataset.snapshot().partition_by == partition_by
 
 
-@pytest.mark.parametrize("name", ["", "..", "a/b", "_history"])
+@pytest.mark.parametrize("name", ["", "..", "a/b", "_managed"])
 def test_name_must_be_one_visible_folder(spark, name):
     with pytest.raises(ValueError, match="Not a dataset name"):
         Dataset(spark, "/zone", name)

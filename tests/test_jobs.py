@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
 from tarnhouse.catalog.crawler import crawl
 from tarnhouse.catalog.tables import run_sql
+from tarnhouse.lake import TOP
 from tarnhouse.plans import inferred, ingest, maintain, promote
 from tarnhouse.plans.refresh import refresh
 from tarnhouse.queries import inputs
@@ -19,7 +21,7 @@ from tarnhouse.sources.tables import load_table
 from tests.support.compare import Tables, assert_same_rows
 from tests.support.models import documents as document_models
 from tests.support.models import files as file_models
-from tests.support.standins import data_files, losing_first_attempts, write_files
+from tests.support.standins import current_files, data_files, losing_first_attempts, write_files
 from tests.support.stops import Stopped, failing
 
 RESPONSE = "response_id bigint, url string, object_key string, fetched_at timestamp_ntz, http_status int, body string"
@@ -190,13 +192,13 @@ def test_compaction_merges_small_files_and_leaves_large_ones(spark, lake, partit
 
     dataset = lake.in_gold("grown")
     dataset.overwrite(rows(8, 8000), partition_by)
-    large = data_files(dataset.uri)
+    large = {path.read_bytes() for path in data_files(dataset.uri)}
     for start in range(0, 8, 2):
         dataset.append(rows(start, start + 2), partition_by)
 
     before, after = maintain.compact(lake, "grown", target_bytes=40_000)
     assert (before.n_files, after.n_files) == (5 * len(large), 2 * len(large))
-    assert large < data_files(dataset.uri)
+    assert large < {Path(uri.removeprefix("file://")).read_bytes() for uri in current_files(dataset)}
     assert_same_rows(dataset.read(), rows(0, 8000))
     compacted = data_files(dataset.uri)
     assert maintain.compact(lake, "grown", target_bytes=40_000) == (after, after)
@@ -209,6 +211,66 @@ def test_compaction_keeps_columns_that_only_some_files_have(spark, lake):
         dataset.append(spark.sql(f"SELECT {text}, '007' AS code"), ["code"])
     assert maintain.compact(lake, "grown").after.n_files == 1
     assert_same_rows(
-        spark.read.parquet(f"{dataset.uri}/code=007").select("a", "b", "c"),
-        [(1, None, None), (2, "x", None), (3, None, "y")],
+        dataset.read("a int, b string, c string, code string"),
+        [(1, None, None, "007"), (2, "x", None, "007"), (3, None, "y", "007")],
     )
+
+
+def test_older_update_in_a_later_log_does_not_undo_a_delete(spark, lake):
+    def merge(*changes: str):
+        log = spark.sql(f"SELECT * FROM VALUES {', '.join(changes)} AS log(id, version, change_id, is_deleted)")
+        return maintain.merge_changes(lake, "things", log, "id", "version")
+
+    lake.in_gold("things").overwrite(spark.sql("SELECT explode(array(1, 2)) AS id, 0 AS version"))
+    assert merge("(1, 5, 1, true)", "(2, 5, 2, true)").isEmpty()
+    assert_same_rows(merge("(1, 4, 3, false)", "(2, 6, 4, false)"), [(2, 6)])
+
+
+def test_extract_of_one_column_keeps_its_null_rows(spark, lake):
+    source = ingest.SqlSource(spark.sql("SELECT explode(array('a', NULL, '', NULL)) AS note"), "notes.csv")
+    assert_same_rows(source.land(lake).stored, source.rows)
+    assert_same_rows(inferred.from_csv("notes.csv")(lake), [("a",), (None,), (None,), (None,)])
+
+
+def test_landing_fails_if_its_counts_differ(spark, lake):
+    with pytest.raises(OSError, match="1 rows were offered .* but 2"):
+        ingest.CollectionSource(spark.sql(r"SELECT '{\n}' AS document"), "export").land(lake)
+    assert not lake.in_bronze("export").exists()
+
+
+def test_files_land_under_their_plain_names_and_unfit_ones_are_reported(spark, lake):
+    contents = {"a/_x.csv": b"N,Day\n1,2024-01-02", "b/y.csv": b"n,,n\n2.5,3,4"}
+    contents |= {"bad.csv": b"\xff", f"{'é' * 130}.csv": b""}
+    files = spark.createDataFrame(contents.items(), "file_path string, content binary").selectExpr("*", "0 modified_at")
+    ingest.FileSource(files, TOP).land(lake)
+    assert (Path(lake.bronze) / "_x.csv").read_bytes() == contents["a/_x.csv"]
+    assert_same_rows(inferred.from_mixed_csv()(lake), [("_x.csv", date(2024, 1, 2), 1.0), ("y.csv", None, 2.5)])
+    assert_same_rows(lake.quarantine("file").read(), [(f"{'é' * 130}.csv",)])
+    assert_same_rows(lake.quarantine("mixed_csv").read(), [("bad.csv",)])
+
+
+@pytest.mark.parametrize("key", ["cores.json", "cores.json/a.json"])
+def test_export_of_one_array_is_promoted_and_a_cut_off_one_leaves_gold(lake, key):
+    export = b'[{"_id": {"$oid": "ab"}, "color": "red"}, {"_id": "plain"}]'
+    write_files(lake.bronze, {key: export})
+    promote.promote(lake, "cores", promote.exported_colors)
+    write_files(lake.bronze, {key: export[:-1]})
+    with pytest.raises(Exception, match="The export cores.json is unreadable"):
+        promote.promote(lake, "cores", promote.exported_colors)
+    assert_same_rows(lake.in_gold("cores").read().select("_id", "color"), [("ab", "red"), ("plain", None)])
+
+
+@pytest.mark.parametrize("ids", [[1, 2], [{"a": 1}, {"a": 2, "b": [3]}], [{"$oid": "ab"}, {"a": 1}, 7, "x", None]])
+def test_any_id_is_kept(lake, ids):
+    write_files(lake.bronze, {"export/a.json": json.dumps([{"_id": value} for value in ids]).encode()})
+    texts = (json.dumps(value, separators=(",", ":")) for value in ids)
+    expected = [({'{"$oid":"ab"}': "ab", '"x"': "x", "null": None}.get(text, text),) for text in texts]
+    assert_same_rows(inferred.from_collection("export")(lake), expected)
+
+
+def test_fields_may_differ_only_in_case_at_any_depth(lake):
+    lines = b'{"Name": "a", "name": 1, "in": [{"X": 1.5, "x": {}}], "_ID": 2}\n\n{"name": "b", "OBJECT<`": null}'
+    write_files(lake.bronze, {"export/a.json": lines})
+    rows = promote.promote(lake, "documents", inferred.from_collection("export"))
+    assert rows.columns == ["_id", "Name", "OBJECT<`", "_ID_", "in", "name_"]
+    assert_same_rows(rows.drop("_id"), [("a", None, 2, [Row(X=1.5, x_="{}")], "1"), (None, None, None, None, "b")])

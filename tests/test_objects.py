@@ -28,10 +28,10 @@ def test_bytes_survive_and_a_key_put_again_is_replaced(spark, store):
 
 
 def test_any_text_is_a_key_and_none_leads_outside(spark, store, tmp_path):
-    keys = ["../../up", "/etc/root", "", ".", "..", "a", "a/b", "a-b", "x" * 400, "nul\x00"]
+    keys = ["../../up", "/etc/root", "", ".", "..", "a", "a/b", "a-b", "x" * 400, "nul\x00", "a\tb", "é~/+ %.key" * 40]
     rows = [(key, key.encode()) for key in keys]
     assert_same_rows(store.get(store.put(spark.createDataFrame(rows, OBJECT))), rows)
-    assert store.listing().count() == len(keys)
+    assert_same_rows(store.read(), rows)
     assert [path.name for path in tmp_path.iterdir()] == ["bronze"]
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tarnhouse.queries import inputs
 from tarnhouse.sources.tables import load_table
@@ -14,7 +17,7 @@ from tarnhouse.streaming.fetch_health import FetchHealth
 from tarnhouse.streaming.rates import RateHistory
 from tarnhouse.subjects import colors
 from tests.support.compare import assert_same_rows
-from tests.support.stops import Stopped, stop_at_rename
+from tests.support.stops import Stopped, stop_at_step
 
 FEEDS = {
     EnterpriseRecords: "local_files",
@@ -36,7 +39,7 @@ def test_shuffled_and_twice_stopped_stream_equals_one_batch(spark, lake, tmp_pat
 
     def apply_and_stop(batch, batch_id: int) -> None:
         handed_over.append(batch_id)
-        with stop_at_rename(3 if handed_over == [0, 1] else 0):
+        with stop_at_step(1 if handed_over == [0, 1] else 0):
             job.apply_batch(batch, batch_id)
         if batch_id == 1:
             raise Stopped
@@ -50,3 +53,43 @@ def test_shuffled_and_twice_stopped_stream_equals_one_batch(spark, lake, tmp_pat
     assert_same_rows(job.read(), at_once.read())
     if job_type is CurrentColors:
         assert_same_rows(lake.quarantine(job.name).read().select("object_key"), colors.unreadable_dumps(rows))
+
+
+def arrivals(spark, start: int, end: int, day: int):
+    """Made-up input for any of the streams, with ids and file names that lie scattered among the earlier ones."""
+    name, moment = "md5(string(id))", f"timestampadd(HOUR, {24 * day} + id % 24, TIMESTAMP_NTZ '2024-01-01')"
+    records = f"array_join(transform(sequence(0, 40), n -> '2021,1,1,' || md5({name} || n)), '\\n')"
+    return spark.range(start, end, numPartitions=1).selectExpr(
+        *(f"{moment} AS {column}" for column in ("modified_at", "fetched_at", "dumped_at")),
+        *("id AS response_id", "'https://shop.example/' AS url", "200 AS http_status", "'' AS body"),
+        *(f"'annual-enterprise-' || {name} || '.csv' AS file_path", f"binary({records}) AS content"),
+        *(f"{name} AS object_key", f"to_json(array(named_struct('_id', {name}))) AS dump_json"),
+    )
+
+
+def stored_bytes_moved(spark) -> int:
+    counters = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(counter.getBytesRead() + counter.getBytesWritten() for counter in counters)
+
+
+@pytest.mark.parametrize("job_type, n_rows", [(EnterpriseRecords, 30), (FetchHealth, 2_000), (CurrentColors, 2_000)])
+def test_small_batch_costs_about_the_same_when_ten_times_as_much_is_stored(spark, lake, job_type, n_rows):
+    costs = []
+    for n_days in (1, 10):
+        job = job_type(lake, f"of_{n_days}_days")
+        days = (arrivals(spark, day * n_rows, (day + 1) * n_rows, day) for day in range(n_days))
+        job.apply_batch(reduce(DataFrame.union, days).coalesce(1), 0)
+        before = stored_bytes_moved(spark)
+        job.apply_batch(arrivals(spark, -10, 0, 0), 1)
+        costs.append(stored_bytes_moved(spark) - before)
+    assert costs[1] < 1.5 * costs[0]
+
+
+def test_stop_between_folding_and_clearing_the_deltas_counts_nothing_twice(spark, lake):
+    job = CurrentColors(lake, fold_share=100)
+    for batch_id in range(3):
+        job.apply_batch(arrivals(spark, 0, 5, batch_id), batch_id)
+    with pytest.raises(Stopped), stop_at_step(2):
+        job.fold()
+    job.apply_batch(arrivals(spark, 0, 5, 2), 2)
+    assert [row.n_versions for row in job.read().collect()] == [3] * 5
