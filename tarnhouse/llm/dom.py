@@ -40,7 +40,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Node(NamedTuple):
-    """A block element, with the `names` that its attributes give it, or a run of `text` between block boundaries."""
+    """A block element, with the `names` that its attributes give it, or a run of `text` between block boundaries.
+
+    A run that lies wholly inside an inline element has the names of that.
+    """
 
     parent: int
     depth: int
@@ -55,6 +58,7 @@ class _Open(NamedTuple):
     block: int
     is_link: bool
     is_hidden: bool
+    inline_names: str
 
 
 def parse_blocks(html: str) -> list[Node]:
@@ -88,8 +92,8 @@ def parse_blocks(html: str) -> list[Node]:
 class _Tree:
     def __init__(self):
         self.nodes = [Node(-1, 0, "body")]
-        self._open, self._n_open = [_Open("body", 0, False, False)], Counter()
-        self._run, self._n_link_chars, self._follows_break = [], 0, False
+        self._open, self._n_open = [_Open("body", 0, False, False, "")], Counter()
+        self._run, self._run_names, self._n_link_chars, self._follows_break = [], set(), 0, False
 
     def open(self, tag: str, attributes: str) -> None:
         names, is_hidden = _read_attributes(attributes) if attributes else ("", False)
@@ -99,11 +103,12 @@ class _Tree:
             self.end_run()
         elif (tag in _FORMATTING and not is_hidden) or (tag != "a" and attributes.endswith("/")):
             return
-        _, block, in_link, in_hidden = self._open[-1]
+        _, block, in_link, in_hidden, inline_names = self._open[-1]
         if tag in _BLOCKS:
             self.nodes.append(Node(block, self.nodes[block].depth + 1, tag, names))
-            block = len(self.nodes) - 1
-        self._open.append(_Open(tag, block, in_link or tag == "a", in_hidden or is_hidden or tag in _NOT_SHOWN_AS_TEXT))
+            block, names, inline_names = len(self.nodes) - 1, "", ""
+        is_hidden = is_hidden or in_hidden or tag in _NOT_SHOWN_AS_TEXT
+        self._open.append(_Open(tag, block, in_link or tag == "a", is_hidden, names or inline_names))
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -116,10 +121,12 @@ class _Tree:
 
     def add_text(self, source: str) -> None:
         if not self._open[-1].is_hidden:
-            text = unescape(_OVERLONG_REFERENCE.sub("�", source)) if "&" in source else source
+            text = unescape(_OVERLONG_REFERENCE.sub("\ufffd", source)) if "&" in source else source
             self._run.append(text)
-            self._n_link_chars += len(text.strip()) if self._open[-1].is_link else 0
-            self._follows_break &= text.isspace()
+            if shown := text.strip():
+                self._run_names.add(self._open[-1].inline_names)
+                self._n_link_chars += len(shown) if self._open[-1].is_link else 0
+                self._follows_break = False
 
     def break_line(self) -> None:
         if self._follows_break:
@@ -130,10 +137,10 @@ class _Tree:
     def end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
-                block = self._open[-1].block
+                block, names = self._open[-1].block, self._run_names.pop() if len(self._run_names) == 1 else ""
                 n_link_chars = min(self._n_link_chars, len(text))
-                self.nodes.append(Node(block, self.nodes[block].depth + 1, TEXT, "", text, n_link_chars))
-            self._run, self._n_link_chars = [], 0
+                self.nodes.append(Node(block, self.nodes[block].depth + 1, TEXT, names, text, n_link_chars))
+            self._run, self._run_names, self._n_link_chars = [], set(), 0
 
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:

@@ -16,15 +16,21 @@ _KINDS = (TEXT, "p", "h1", "h2 h3 h4 h5 h6", "li dt dd", "ul ol dl", "blockquote
 N_KINDS = len(_KINDS) + 1
 _KIND_OF_TAG = {tag: kind for kind, tags in enumerate(_KINDS) for tag in tags.split()}
 
-MAIN, CONTENT, HEADER, CHROME, COMMENTS, LANDMARK = (1 << bit for bit in range(6))
+ARTICLE, CONTENT, HEADER, CHROME, COMMENTS, LANDMARK = (1 << bit for bit in range(6))
 
 # What element names, and the words that sites commonly use in classes, ids and roles, suggest.
-_TAG_CUES = {MAIN: "article main", LANDMARK: "h1 main", HEADER: "header", CHROME: "aside dialog footer form menu nav"}
+_TAG_CUES = {
+    ARTICLE: "article",
+    CONTENT: "main",
+    LANDMARK: "h1 main",
+    HEADER: "header",
+    CHROME: "aside dialog footer form menu nav",
+}
 _NAME_CUES = {
     CONTENT: "article blog body content entry main post prose story text",
     HEADER: "head header masthead top topbar",
     CHROME: (
-        "ad ads adsense advert advertisement advertising alert aside author banner bio bottom breadcrumb breadcrumbs "
+        "ad ads adsbygoogle adsense advert alert aside author banner bio bottom breadcrumb breadcrumbs "
         "byline complementary consent contentinfo cookie cookies copyright cta dialog disclaimer foot footer gdpr "
         "legal login menu meta modal nav navbar navigation newsletter notice overlay pager pagination paywall popular "
         "popup promo rail recommended related search share sharing side sidebar signup social sponsor sponsored "
@@ -34,6 +40,8 @@ _NAME_CUES = {
 }
 _CUE_OF_NAME = {name: cue for cue, names in _NAME_CUES.items() for name in names.split()}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that are unmistakable even within a longer word, such as "commentlist".
+_LONG_NAME = re.compile("adsbygoogle|advert|breadcrumb|comment(?!ary)|cookie|footer|sidebar")
 _LENGTH_STEPS = (0, 20, 60, 150, 400)
 
 
@@ -73,21 +81,23 @@ def describe_pages(pages: list[list[Node]]) -> Evidence:
 def _place_features(forest: Forest, cues: np.ndarray, block_kinds: np.ndarray, plain_chars: np.ndarray) -> list:
     """Where each node lies: under which cues, and in or around the likeliest homes of the article."""
     under = forest.inherit(cues)
-    is_in_body = under & (MAIN | CONTENT) > 0
+    is_in_body = under & (ARTICLE | CONTENT) > 0
     is_aside = (under & (CHROME | COMMENTS) > 0) | ((under & HEADER > 0) & ~is_in_body)
     is_headline = (block_kinds == _KIND_OF_TAG["h1"]) & ~is_aside
     own_prose = np.where(is_aside, 0, plain_chars)
     prose = forest.sum_below(own_prose)
-    # The text of a paragraph or heading counts for the element around it, and any other for the one that it is in.
+    # The text of a paragraph, or of any block with nothing else in it, counts for the element around that block.
     is_paragraph = np.isin(block_kinds, [_KIND_OF_TAG[tag] for tag in ("p", "h1", "h2", "pre")])
+    is_paragraph |= np.bincount(forest.parents, minlength=len(cues))[forest.parents] == 1
     containers = np.where(is_paragraph, forest.parents[forest.parents], forest.parents)
+    holds_story = (forest.sum_below(is_headline) > 0) & (2 * prose > forest.at_root(prose))
     homes = [
         forest.is_largest(np.bincount(containers, own_prose, len(cues))),
-        forest.is_largest(np.where(cues & MAIN > 0, prose, 0)),
+        forest.is_largest(np.where(cues & ARTICLE > 0, prose, 0)),
         forest.is_largest(np.where(cues & CONTENT > 0, prose, 0)),
-        forest.is_largest((forest.sum_below(is_headline) > 0) * (2 * prose > forest.at_root(prose)) * np.arange(len(cues))),
+        forest.is_largest(np.where(holds_story, np.arange(len(cues)), 0)),
     ]
-    columns = [under & cue > 0 for cue in (MAIN, CONTENT, HEADER, CHROME, COMMENTS)]
+    columns = [under & cue > 0 for cue in (ARTICLE, CONTENT, HEADER, CHROME, COMMENTS)]
     columns += [is_aside, is_headline, prose > 0, prose / np.maximum(forest.at_root(prose), 1)]
     for is_home in homes:
         is_inside, holds_home = forest.inherit(is_home), forest.sum_below(is_home) > 0
@@ -97,4 +107,5 @@ def _place_features(forest: Forest, cues: np.ndarray, block_kinds: np.ndarray, p
 
 def _cues(tag: str, names: str) -> int:
     found = {cue for cue, tags in _TAG_CUES.items() if tag in tags.split()}
-    return sum(found | {_CUE_OF_NAME.get(word.lower(), 0) for word in _NAME_WORD.findall(names)})
+    words = _NAME_WORD.findall(names) + _LONG_NAME.findall(names.lower())
+    return sum(found | {_CUE_OF_NAME.get(word.lower(), 0) for word in words})
