@@ -23,7 +23,7 @@ def local_roots(n_nodes: int, firsts: np.ndarray, seconds: np.ndarray) -> np.nda
 
 
 def component_roots(links: DataFrame) -> DataFrame:
-    """From links between a `node` and a smaller `parent`, the `root`, or smallest node, of every other node's component.
+    """From links between a `node` and a smaller `parent`, each `node` with a smaller `root`: its component's least.
 
     Each pass hooks a node to its smallest parent, hands its other links to that parent, and skips a generation
     (Liu and Tarjan, 2019), so the passes grow with the logarithm of the longest chain. The links of one node are

@@ -62,7 +62,8 @@ def join_cells(members: DataFrame, sets_of: Callable[[pa.Array], Ragged], percen
         pending = _divided(pending.join(cells.where("NOT is_dense"), "cell"), space_of, capacity)
 
     small_cells = reduce(DataFrame.union, (part.select("cell", "side", *_CARRIED) for part in fitting))
-    return reduce(DataFrame.union, map(_joined_cliques, cliques[1:]), _joined(small_cells, space_of, total_load / capacity))
+    compared = _joined(small_cells, space_of, total_load / capacity)
+    return reduce(DataFrame.union, map(_joined_cliques, cliques[1:]), compared)
 
 
 def _measure_cells(members: DataFrame, capacity: int) -> tuple[DataFrame, dict[str, int]]:

@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     Rows with a null id stay, and so does each document without words.
     """
     components = jaccard_components(docs, shingle_words, percent).where("doc_id IS NOT NULL")
-    per_id = components.groupBy("doc_id").agg(F.expr("max(component_id) < doc_id AS goes"), F.count("*").alias("n_rows"))
+    per_id = components.groupBy("doc_id").agg(*map(F.expr, ("max(component_id) < doc_id AS goes", "count(*) n_rows")))
     affected, measured = materialize_measuring(
         per_id.where("goes OR n_rows > 1"), materialize_as_table, n_ids=F.count("*"), n_going=F.count_if("goes")
     )

@@ -120,4 +120,5 @@ def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+    held_out = is_held_out(F.col("doc_id"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

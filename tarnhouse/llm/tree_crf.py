@@ -77,7 +77,7 @@ class TreeCrf:
         return model
 
     def marginals(self, seen: Evidence) -> tuple[np.ndarray, np.ndarray]:
-        """For each node, the probability that it is content, and that of each pair of its parent's and its own label."""
+        """Each node's probability of being content, and that of each pair of its parent's label and its own."""
         forest, potentials = seen.forest, self.pair_weights[seen.kinds]
         # Upward, a node gathers the log-odds that its own subtree gives it and sends its parent theirs.
         odds = (seen.features @ self.node_weights).astype(np.float64)

@@ -68,7 +68,8 @@ def test_counterfactuals_swap_whole_terms_within_their_kind():
 def test_pairing_ends_false_alarms_on_neutral_mentions_and_keeps_the_true_ones(spark):
     # In these labels one group is named only where it is insulted, the bias that real annotations often have.
     slurs = [(f"{prose(n, 20)}. my gay neighbour is a {INSULTS[n % 4]}.", 1) for n in range(60)]
-    tables = labelled(spark, slurs + [(f"{prose(n, 20)}. my straight neighbour is a {prose(-n, 1)}.", 0) for n in range(200)])
+    remarks = [(f"{prose(n, 20)}. my straight neighbour is a {prose(-n, 1)}.", 0) for n in range(200)]
+    tables = labelled(spark, slurs + remarks)
     neutral = pa.array([f"a gay couple {prose(n, 8)}" for n in range(20)])
     toxic = pa.array([f"my straight neighbour is a {insult}" for insult in INSULTS])
     assert fit_toxicity(*tables, pairing=0).score(neutral).min() > 10 * fit_toxicity(*tables).score(neutral).max()

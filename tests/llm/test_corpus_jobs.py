@@ -74,8 +74,9 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         "near_duplicates": [clean[0], clean[0], edited(clean[149], 0, 1)],
         "decontamination": [f"{prose('before', 40)} {prose('item', 30)}"],
     }
-    rows = list(enumerate([("clean", text) for text in clean] + [(kind, text) for kind in planted for text in planted[kind]]))
-    labels = [(no, int(kind != "quality"), int(kind == "toxicity")) for no, (kind, _) in rows] + [(None, 1, 1), (0, None, None)]
+    rows = list(enumerate((kind, text) for kind, texts in {"clean": clean, **planted}.items() for text in texts))
+    labels = [(no, int(kind != "quality"), int(kind == "toxicity")) for no, (kind, _) in rows]
+    labels += [(None, 1, 1), (0, None, None)]
     rows.append(rows[5])
     folder = write_corpus(spark, tmp_path, [text for _, (_, text) in rows], [no for no, _ in rows], labels)
 

@@ -50,7 +50,8 @@ def test_light_edits_leak_but_shuffles_halves_and_neighbouring_documents_do_not(
 
 
 def test_leaks_of_odd_rows(spark):
-    benchmark = items(spark, [None, "", "?!", LONG_TEXT[-99:], LONG_TEXT[-99:], prose("odd", 30)], [1, 2, 3, 4, 4, None])
+    texts = [None, "", "?!", LONG_TEXT[-99:], LONG_TEXT[-99:], prose("odd", 30)]
+    benchmark = items(spark, texts, [1, 2, 3, 4, 4, None])
     found = added_to_odd_rows(spark, partial(with_leaks, items=benchmark), "leaks")
     assert found["null"] == found["empty"] == found["blank"] == ([],)
     assert (found["long"], found["plain"]) == (([(4, 249_980, 1.0)],), ([(None, 0, 1.0)],))

@@ -43,7 +43,7 @@ def model(spark):
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div></body>e", ["a", "b", "c", "d", "e"]),
         ('a<p>b<a href="cut off', ["a", "b"]),
         ("a<script>never closed<p>b", ["a"]),
-        (f"&#{'9' * 5_000};", ["�"]),
+        (f"&#{'9' * 5_000};", ["\ufffd"]),
     ],
 )
 def test_blocks_of_tidy_and_broken_markup(html, blocks):

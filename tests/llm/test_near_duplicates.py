@@ -20,13 +20,13 @@ from tests.support.compare import assert_same_rows
 
 def by_all_pairs(texts: list[str], width: int = 5, percent: int = 80) -> list[tuple]:
     split = [re.findall(rb"[^\x20\x09-\x0D]+", text.encode().lower()) for text in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))} for words in split]
+    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split]
     components, n_links = list(range(len(texts))), [0] * len(texts)
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * (shared := len(sets[a] & sets[b])) >= percent * (len(sets[a]) + len(sets[b]) - shared):
             n_links[a], n_links[b] = n_links[a] + 1, n_links[b] + 1
             low, high = sorted((components[a], components[b]))
-            components = [low if component == high else component for component in components] if low < high else components
+            components = [low if component == high else component for component in components]
     return list(zip(range(len(texts)), map(len, sets), components, n_links))
 
 
@@ -66,12 +66,13 @@ def test_pivots_separate_distant_groups_and_tight_ones_need_no_comparing():
 @pytest.fixture(scope="module")
 def corpus() -> list[str]:
     """Loose and tight groups of copies, a drifting chain, a hot passage, ties at the threshold and tiny texts."""
-    base, tight, drifting, passage = prose("base", 150), prose("tight", 300), prose("drift", 400).split(), prose("hot", 60)
+    base, tight, passage = prose("base", 150), prose("tight", 300), prose("hot", 60)
+    drifting = prose("drift", 400).split()
     texts = [edited(base, n, n % 5) for n in range(120)] + [edited(tight, n, 1) for n in range(60)]
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 3)]
     texts += [f"{prose(n, n % 30)} {passage}" for n in range(90)] + [prose(n, 40) for n in range(200, 240)]
     texts += [" ".join(prose("tie", 104).split()[:n_words]) for n_words in (104, 84, 67)]
-    texts += ["One two", "one\tTWO ", "É", "é", "", " ", "a a a a a", "a a a a a a a", "a b", "a b"]
+    texts += ["One two", "one\tTWO ", "É", "é", "", " ", "a a a a a", "a a a a a a a", "a\u00a0b", "a b"]
     random.Random(0).shuffle(texts)
     return texts
 
@@ -79,7 +80,9 @@ def corpus() -> list[str]:
 @pytest.mark.parametrize(
     "width, percent, task_shingles, sample_texts", [(5, 80, 2_000_000, 2_000), (5, 80, 3_000, 30), (2, 55, 8_000, 0)]
 )
-def test_join_equals_all_pairs_however_it_is_divided(spark, corpus, monkeypatch, width, percent, task_shingles, sample_texts):
+def test_join_equals_all_pairs_however_it_is_divided(
+    spark, corpus, monkeypatch, width, percent, task_shingles, sample_texts
+):
     monkeypatch.setattr(neighbourhoods, "_SAMPLE_TEXTS", sample_texts)
     found = jaccard_components(documents(spark, corpus), width, percent, task_shingles)
     assert_same_rows(found, by_all_pairs(corpus, width, percent))

@@ -18,7 +18,7 @@ from tarnhouse.llm.queries import TOKENIZER
 from tarnhouse.llm.tokens import build_lookup, tokenizer_path, with_token_counts
 from tests.llm.samples import LONG_TEXT, added_to_odd_rows, documents, prose
 
-TRICKY = [*"aJ'sİΣß7.,;!?|<= \n \u0085\x1c\x00̸̌漢😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'re", "the"]
+TRICKY = [*"aJ'sİΣß7.,;!?|<= \n\u00a0\u0085\x1c\x00\u030c\u0338漢😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'re", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +30,8 @@ def encode():
 @pytest.fixture(scope="module")
 def lookup(spark):
     """Both tiers are so small that most words miss the table and the cache keeps starting again."""
-    return build_lookup(documents(spark, [prose(1, 900), "the the"]), tokenizer_path(TOKENIZER), table_size=20, cache_size=50)
+    docs = documents(spark, [prose(1, 900), "the the"])
+    return build_lookup(docs, tokenizer_path(TOKENIZER), table_size=20, cache_size=50)
 
 
 @given(st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(max_size=30), max_size=6))

@@ -21,7 +21,8 @@ def intervals_of(spark, entries: list[tuple]):
 
 
 def test_entries_become_spans_that_neither_overlap_nor_repeat(spark):
-    log = [(1, "remove"), (2, "block"), (2, "block"), (3, " BLOCK"), (5, "remove"), (7, "allow"), (9, "allow"), (9, "block")]
+    log = [(1, "remove"), (2, "block"), (2, "block"), (3, " BLOCK"), (5, "remove")]
+    log += [(7, "allow"), (9, "allow"), (9, "block")]
     entries = [("*.Bad.example/", action, "spam", day(number)) for number, action in log]
     entries += [(None, "block", None, day(1)), ("/a", "block", None, day(1)), ("b.example", None, None, day(1))]
     entries += [("b.example", "block", None, None), ("b.example", "ponder", None, day(1))]
@@ -31,12 +32,14 @@ def test_entries_become_spans_that_neither_overlap_nor_repeat(spark):
 
 def test_every_capture_gets_the_most_specific_entry_of_its_moment(spark):
     chooser = random.Random(0)
-    hosts, paths = ["example", "a.example", "x.a.example", "xa.example", *["hot.example"] * 3], ["", "/p", "/p/q", "/pq"]
+    hosts = ["example", "a.example", "x.a.example", "xa.example", *["hot.example"] * 3]
+    paths = ["", "/p", "/p/q", "/pq"]
 
     def place() -> tuple[str, str, datetime]:
         return chooser.choice(hosts), chooser.choice(paths), day(chooser.randint(1, 28))
 
-    log, captures = [(*place(), chooser.choice(["remove", *ACTIONS])) for _ in range(150)], [place() for _ in range(600)]
+    log = [(*place(), chooser.choice(["remove", *ACTIONS])) for _ in range(150)]
+    captures = [place() for _ in range(600)]
 
     def replay(host: str, path: str, moment: datetime) -> tuple:
         ordered = sorted(log, key=lambda entry: (entry[2], ACTIONS.index(entry[3])))
@@ -44,7 +47,8 @@ def test_every_capture_gets_the_most_specific_entry_of_its_moment(spark):
         covering = [
             (len(listed_host), len(listed_path), listed_host + listed_path, action == "block")
             for (listed_host, listed_path), action in state.items()
-            if action != "remove" and f".{host}".endswith(f".{listed_host}") and f"{path}/".startswith(f"{listed_path}/")
+            if action != "remove"
+            if f".{host}".endswith(f".{listed_host}") and f"{path}/".startswith(f"{listed_path}/")
         ]
         return f"https://{host}{path}?q=/p", moment, *max(covering, default=(0, 0, None, False))[2:]
 
@@ -55,12 +59,14 @@ def test_every_capture_gets_the_most_specific_entry_of_its_moment(spark):
 
 
 def test_odd_captures(spark):
-    blocked = ["HTTP://me:pw@WWW.Bad.Example.:8080/x#y", "bad.example", "//[::1]:80/", f"http://{'a.' * 9_999}bad.example/" * 9]
+    blocked = ["HTTP://me:pw@WWW.Bad.Example.:8080/x#y", "bad.example", "//[::1]:80/"]
+    blocked += [f"http://{'a.' * 9_999}bad.example/" * 9]
     passed = [None, "", "not a url", "http://bad.example@good.example/", "http://good.example/bad.example"]
     expected = [(url, day(5), url in blocked) for url in 2 * (blocked + passed)] + [(blocked[0], None, False)]
     captures = spark.createDataFrame([row[:2] for row in expected], CAPTURE).coalesce(2)
     captures = captures.selectExpr("*", "1 AS pattern", "2 AS asked_url", "3 AS listing", "4 AS is_blocked")
-    judged = with_listings(captures, intervals_of(spark, [(host, "block", None, day(1)) for host in ("bad.example", "[::1]")]))
+    intervals = intervals_of(spark, [(host, "block", None, day(1)) for host in ("bad.example", "[::1]")])
+    judged = with_listings(captures, intervals)
     assert_same_rows(judged.drop("listing"), [(url, moment, 1, 2, is_blocked) for url, moment, is_blocked in expected])
 
 

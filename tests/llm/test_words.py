@@ -14,7 +14,7 @@ from tarnhouse.llm.arrays import HashTable, mix
 from tarnhouse.llm.tasks import SLICE_BYTES, slices
 from tarnhouse.llm.words import FOLD_ASCII_CASE, shingles, split_terms, split_words
 
-TEXTS = st.lists(st.none() | st.text("abAB é \x00\t\n\x0b漢", max_size=60), max_size=8)
+TEXTS = st.lists(st.none() | st.text("abAB é\u00a0\x00\t\n\x0b漢", max_size=60), max_size=8)
 
 
 @given(TEXTS, st.integers(1, 5))
@@ -32,7 +32,7 @@ def test_shingles_have_equal_hashes_exactly_when_their_words_are_equal(texts, wi
 
 
 def test_terms_lose_case_and_punctuation_in_any_script():
-    terms = split_terms(pa.array(["«ÉTÉ» it’s—2x。漢字, Straße!"]))
+    terms = split_terms(pa.array(["«ÉTÉ»\u00a0it’s—2x。漢字, Straße!"]))
     assert terms.strings(np.arange(len(terms.starts))) == ["été", "it", "s", "2x", "漢字", "straße"]
 
 
