@@ -68,8 +68,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_sizes: int = 256) -> DataF
     stored = materialize_as_table(pieces.drop("sequence_id", "offset"))
     size = F.when(F.col("length").between(1, max_tokens), F.expr(f"(length * {n_sizes}L - 1) DIV {max_tokens}"))
     sized = stored.select(F.struct("*").alias("piece"), size.alias("size"))
-    # Pieces that tie on this hash are equal, so it does not matter which of them takes which place.
-    sized = sized.withColumn("turn", F.xxhash64("piece")).withColumn("lane", F.pmod("turn", F.lit(n_lanes)))
+    # Pieces that tie on this hash are equal, so it does not matter which of them takes which place. Lanes
+    # are ranges of it, so their number does not change the ranks.
+    lane = F.shiftright(F.shiftright("turn", 32) * n_lanes, 32)
+    sized = sized.withColumn("turn", F.xxhash64("piece")).withColumn("lane", lane)
 
     histogram = sized.groupBy("size", "lane").count().toArrow().sort_by([("size", "ascending"), ("lane", "ascending")])
     if histogram["size"].null_count:
