@@ -107,9 +107,9 @@ def counterfactuals(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) ->
     others = {term: [other for other in kind if other != term] for kind in identity_terms for term in kind}
     if not others:
         return
-    mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, others))})\b")
-    choose = random.Random(0).choice
-    for text in texts.filter(pc.match_substring_regex(texts, mention.pattern, ignore_case=True)).to_pylist():
+    any_term = "|".join(map(re.escape, others))
+    mention, choose = re.compile(rf"\b(?:{any_term})\b"), random.Random(0).choice
+    for text in texts.filter(pc.match_substring_regex(texts, any_term, ignore_case=True)).to_pylist():
         for sentence in filter(mention.search, _SENTENCE.findall(text.lower())):
             yield sentence, mention.sub(lambda term: choose(others[term[0]]), sentence)
 
