@@ -145,12 +145,17 @@ def intersection_sizes(sets: Ragged, firsts: np.ndarray, seconds: np.ndarray) ->
     if not len(own.values):
         return sizes
     order = np.argsort(own.values)
-    is_new = np.diff(own.values[order], prepend=~own.values[order[:1]], append=~own.values[order[-1:]]) != 0
-    # A value that only one row has adds nothing to the intersection of two different rows.
-    is_shared = ~(is_new[:-1] & is_new[1:])
-    owners, columns = own.owners()[order[is_shared]], np.cumsum(is_new[:-1][is_shared]) - 1
+    ordered = own.values[order]
+    holders = Ragged(own.owners()[order], np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])))
+    # A value counts only if several rows have it, and among them one of each side.
+    counts = holders.sizes > 1
+    for side in (firsts, seconds):
+        if len(side) < len(rows):
+            counts &= np.logical_or.reduceat(np.isin(rows, side)[holders.values], holders.bounds[:-1])
+    holders = holders.take(np.flatnonzero(counts))
+    owners, columns = holders.values, holders.owners()
     width = max(_MATRIX_ENTRIES // len(rows), 1)
-    for first_column in range(0, int(columns.max(initial=-1)) + 1, width):
+    for first_column in range(0, len(holders), width):
         start, end = np.searchsorted(columns, [first_column, first_column + width])
         incidence = np.zeros((len(rows), columns[end - 1] - first_column + 1), np.float32)
         incidence[owners[start:end], columns[start:end] - first_column] = 1
