@@ -66,8 +66,9 @@ def with_leaks(
     of equals. Words weigh by their inverse document frequency among the items, and a shingle weighs as its words.
     Items are broadcast in blocks of about `bytes_per_pass`, and each block takes a pass over the documents.
 
-    A null or empty text has an empty list, and an item without words matches nothing. Repeated items count once,
-    and a null `item_id` is reported as null. Every document row is kept, and every column but one named `output`.
+    A null or empty text has an empty list, and an item without words matches nothing. Repeated items count once, and
+    a null `item_id` is reported as null. Every document row is kept, and every column but one named `output`. An
+    empty table gives no rows.
     """
     items = items.select(F.col("item_id").cast("bigint").alias("item_id"), text_of("text")).distinct()
     n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text") + _ITEM_BYTES)).first()

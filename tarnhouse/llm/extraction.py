@@ -41,9 +41,9 @@ def fit_extractor(
 def with_main_text(pages: DataFrame, model: TreeCrf, html: str = "html", output: str = "text") -> DataFrame:
     """Add the blocks of each whole page that are more likely content than not, in page order and without a shuffle.
 
-    Character references are decoded, white space within a block is one space, and blocks lie apart by two newlines.
-    A null or empty page gives the empty text, and a broken or cut-off one what it has. Every row is kept, repeated
-    ones too, and so is every column but one that is already named `output`.
+    Character references are decoded, white space within a block is one space, and blocks lie apart by two newlines. A
+    null or empty page gives the empty text, and a broken or cut-off one what it has. Every row is kept, repeated ones
+    too, and so is every column but one that is already named `output`. An empty table gives no rows.
     """
     shared = share(pages.sparkSession, model)
     return pages.withColumn(output, per_text(lambda sources: _main_texts(sources, shared()), "string", html))

@@ -88,7 +88,8 @@ def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel, text: str = "t
     """Add each whole text's `n_words`, their summed `log_likelihood`, and `perplexity` per word, without a shuffle.
 
     Closing punctuation counts as a word. A null or empty text has no words, log-likelihood 0 and a null perplexity.
-    Every row is kept, repeated ones too, and so is every column but those of the three added names.
+    Every row is kept, repeated ones too, and so is every column but those of the three added names. An empty table
+    gives no rows.
     """
     shared = share(docs.sparkSession, model)
 

@@ -27,7 +27,7 @@ _MAX_BROADCAST_IDS = 2_000_000
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, task_shingles: int = 2_000_000
 ) -> DataFrame:
-    """For each row of `doc_id` and `text`: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """For each row of `doc_id` and whole `text`: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     Words lie between ASCII white space, with A to Z lower-cased. A text's set is its distinct runs of
     `shingle_words` words, or all its words as one if it has fewer. Two documents are linked if they share at least
@@ -35,8 +35,8 @@ def jaccard_components(
     rows that a document is linked with. A task compares about `task_shingles` shingles at a time.
 
     A text that is null or has no word is linked with nothing, and so is a row with a null id, whose component is
-    null. Repeated rows are copies of each other. An id should name one text; texts that share one may be given
-    each other's links. Other columns are ignored.
+    null. Repeated rows are copies of each other. An id should name one text; texts that share one may be given each
+    other's links. Other columns are ignored. An empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100.")

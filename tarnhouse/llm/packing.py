@@ -26,7 +26,7 @@ _MAX_LANES = 4_096
 
 
 def cut_pieces(docs: DataFrame, lookup: TokenLookup, max_tokens: int, end_id: int) -> DataFrame:
-    """Encode each `text`, append `end_id`, and cut the ids after every `max_tokens`.
+    """Encode each whole `text`, append `end_id`, and cut the ids after every `max_tokens`.
 
     Gives `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and `ids`, which are
     little-endian unsigned 32-bit integers. A null or empty text is one piece of `end_id` alone. Every row is a
@@ -60,8 +60,9 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, n_sizes: int = 256) -> DataF
     """Add `sequence_id`, counted from 0, and `offset`, the tokens before the piece in that sequence.
 
     Pieces need a `length` from 1 to `max_tokens`; any other, or null, is refused. Their other columns are carried
-    along, but for two of the added names, and repeated rows get a place each. For planning, lengths are rounded up
-    to `n_sizes` steps, which costs half a step of padding per piece. Offsets follow the true lengths without gaps.
+    along, but for two of the added names, and repeated rows get a place each. For planning, lengths are rounded up to
+    `n_sizes` steps, which costs half a step of padding per piece. Offsets follow the true lengths without gaps. An
+    empty table gives no rows.
     """
     spark = pieces.sparkSession
     n_sizes, n_lanes = min(n_sizes, max_tokens), min(task_count(spark), _MAX_LANES)

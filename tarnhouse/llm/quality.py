@@ -115,10 +115,10 @@ def fit_quality(
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text: str = "text", output: str = "quality") -> DataFrame:
-    """Add the probability that each text is of good quality, judged from all its passages and without a shuffle.
+    """Add the probability that each whole text is of good quality, judged from all its passages, without a shuffle.
 
-    A text that is null or has no word scores 0. Every row is kept, repeated ones too, and so is every column but
-    one that is already named `output`.
+    A text that is null or has no word scores 0. Every row is kept, repeated ones too, and so is every column but one
+    that is already named `output`. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
     return docs.withColumn(output, per_text(lambda texts: pa.array(shared().score(texts)), "double", text))

@@ -119,8 +119,9 @@ def build_lookup(
 def with_token_counts(docs: DataFrame, lookup: TokenLookup, text: str = "text", output: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of each whole text, without a shuffle.
 
-    A null or empty text has none. A special string inside a text counts as the tokenizer's default has it. Every
-    row is kept, repeated ones too, and so is every column but one that is already named `output`.
+    A null or empty text has none. A special string inside a text counts as the tokenizer's default has it. Every row
+    is kept, repeated ones too, and so is every column but one that is already named `output`. An empty table gives no
+    rows.
     """
     shared = share(docs.sparkSession, lookup)
     return docs.withColumn(output, per_text(lambda texts: pa.array(shared().counts(texts)), "bigint", text))

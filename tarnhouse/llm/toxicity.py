@@ -95,8 +95,8 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "toxicity") -> DataFrame:
     """Add the probability that each whole text is toxic, without a shuffle.
 
-    A null or empty text gets the model's base rate. Every row is kept, repeated ones too, and so is every column
-    but one that is already named `output`.
+    A null or empty text gets the model's base rate. Every row is kept, repeated ones too, and so is every column but
+    one that is already named `output`. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
     return docs.withColumn(output, per_text(lambda texts: pa.array(shared().score(texts)), "double", text))

@@ -53,7 +53,8 @@ def with_listings(captures: DataFrame, intervals: DataFrame, url: str = "url", t
     covers, or whose address or time is null, has a null listing and is not blocked. Every row is kept, repeated
     ones too, and so is every column but those of the two added names.
 
-    Captures and spans meet on one timeline, so a busy host whose listing often changes forms no pairs.
+    Captures and spans meet on one timeline, so a busy host whose listing often changes forms no pairs. An empty list
+    blocks nothing, and no captures give no rows.
     """
     listed_host = F.substring_index("pattern", "/", 1)
     intervals, deepest = materialize_measuring(
