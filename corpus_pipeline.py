@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of tables. Its result is
 written as Parquet and read again, so a lost executor never costs more than a part of one stage. The classifiers
 learn from the folder's labelled documents, whatever an earlier stage has removed.
+
+Every stage reads whole texts and gives no rows for none. The filters keep all columns, whatever their names or nulls,
+and treat repeated rows alike until deduplication leaves one of them.
 """
 
 from __future__ import annotations
