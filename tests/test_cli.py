@@ -116,6 +116,6 @@ def test_example_settings_are_valid(spark, monkeypatch):
         monkeypatch.setenv(name, "made up for the test")
     settings = Settings.load(Path(__file__).parents[1] / "examples" / "lake.toml")
     assert settings.open_lake(spark).gold == "s3a://gold"
-    assert len(settings.chosen_sources(spark)) == 5
+    assert len(settings.chosen_sources(spark)) == 6
     assert settings.chosen_promotions(list(STANDARD_PROMOTIONS)) == STANDARD_PROMOTIONS
-    assert len(settings.chosen_promotions()) == 7
+    assert len(settings.chosen_promotions()) == 8
