@@ -88,7 +88,7 @@ def _hop(reached: DataFrame, steps: DataFrame, hubs: list) -> DataFrame:
 
 
 def _with_chains_collapsed(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """Let each edge start as far back as there is only one way to its source. Every round doubles how far that is."""
+    """Let each edge start as far back as there is only one way to its source. Every pass doubles how far that is."""
     edges, n_edges = _stored(edges)
     for _ in range(n_edges.bit_length()):
         ways_in = edges.groupBy(F.col("target").alias("node")).agg(F.count("*"), F.min("source"), F.min("length"))

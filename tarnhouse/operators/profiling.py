@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tarnhouse.functions.text import quote_name
+from tarnhouse.functions.text import column_named, quote_name
 
 # Sketches of 2^14 buckets have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -33,6 +33,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return names.join(profile, "position", "left").fillna(0, ["n_rows", "n_null", "n_distinct"]).drop("position")
 
 
+def count_values(rows: DataFrame) -> DataFrame:
+    """One row per column, from one scan: `col_name`, `col_type` and its `n_values` that are not null."""
+    columns = (
+        F.struct(F.lit(name).alias("col_name"), F.lit(kind).alias("col_type"), F.count(column_named(name)).alias("n"))
+        for name, kind in rows.dtypes
+    )
+    return rows.agg(F.array(*columns).alias("all")).select(F.inline("all")).withColumnRenamed("n", "n_values")
+
+
 def values_per_group(rows: DataFrame, group: str) -> DataFrame:
     """Per `group` and other column that has values in it: `col_name`, `col_type`, `n_values` and `n_distinct`."""
     fields = [field for field in rows.schema if field.name != group]

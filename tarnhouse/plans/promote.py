@@ -81,8 +81,9 @@ def exported_colors(lake: Lake) -> DataFrame:
 def dumped_colors(lake: Lake) -> DataFrame:
     """The documents of all landed dump files. Files that are not a complete JSON array are quarantined by name."""
     dumps = lake.objects(COLOR_DUMPS).read().selectExpr("object_key", "string(content) AS dump_json")
-    lake.quarantine(COLOR_DUMPS).overwrite(colors.unreadable_dumps(dumps))
-    return colors.color_rows(colors.dumped_documents(dumps))
+    parsed = materialize(colors.parse_dumps(dumps))
+    lake.quarantine(COLOR_DUMPS).overwrite(colors.unreadable_dumps(parsed))
+    return colors.color_rows(colors.dumped_documents(parsed))
 
 
 def api_rates(lake: Lake) -> DataFrame:
@@ -122,6 +123,7 @@ def screen_api_responses(lake: Lake, responses: DataFrame, name: str = "api_payl
 def clean_into_silver(lake: Lake, files: DataFrame, dataset: str = "enterprise_records") -> None:
     """Store the usable records of the current enterprise files in silver, and the others in quarantine."""
     cleaned = enterprises.clean_records(enterprises.current_records(files))
+    cleaned = materialize(cleaned.withColumn("line", F.expr("IF(is_usable, NULL, line)")))
     usable = cleaned.where("is_usable").drop("is_usable", "line")
     rejected = cleaned.where("NOT is_usable").select("file_path", "line_no", "line")
     steps = {

@@ -42,12 +42,12 @@ def daily_rate_candles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def infer_json_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every field path in the collection's dumps, with how common it is and which types it has."""
-    return json_schema.infer_json_schema(colors.dumped_documents(_dumps(spark, sf_dir)))
+    return json_schema.infer_json_schema(colors.dumped_documents(colors.parse_dumps(_dumps(spark, sf_dir))))
 
 
 def unwrap_extended_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each dumped document's id, use count and dates as plain typed columns."""
-    return colors.unwrapped(colors.dumped_documents(_dumps(spark, sf_dir)))
+    return colors.unwrapped(colors.dumped_documents(colors.parse_dumps(_dumps(spark, sf_dir))))
 
 
 def reconcile_collection(spark: SparkSession, sf_dir: str) -> DataFrame:

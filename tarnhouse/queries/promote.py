@@ -9,14 +9,14 @@ from tarnhouse.catalog.tables import run_sql
 from tarnhouse.lake import TOP, Lake
 from tarnhouse.operators.comparison import compare_copy
 from tarnhouse.operators.csv_union import SOURCE
-from tarnhouse.operators.profiling import values_per_group
+from tarnhouse.operators.profiling import count_values, values_per_group
 from tarnhouse.operators.reshape import cast_columns
 from tarnhouse.plans import inferred, maintain, promote
 from tarnhouse.plans.ingest import FileSource, Source
 from tarnhouse.plans.refresh import refresh
 from tarnhouse.queries import inputs
 from tarnhouse.queries.texts import statement
-from tarnhouse.sources.tables import load_table
+from tarnhouse.sources.tables import load_for_parsing, load_table
 
 # Inference picks the narrowest type that the values at hand allow. These are the types that readers can count on.
 RESEARCH_TYPES = {
@@ -95,6 +95,14 @@ def promote_inferred_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _land_and_promote(spark, source, "rates", inferred.from_keyed_records(source.key, "$.bpi", "entry_key"))
 
 
+def promote_keyed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Promote the stock feeds, which declare no schema; the type and number of values of each column found."""
+    lake, feeds = Lake.scratch(spark, pack_objects=True), load_for_parsing(spark, sf_dir, "keyed_documents")
+    lake.objects("stock").put(feeds.selectExpr("string(document_id) AS object_key", "binary(body) AS content"))
+    gold = promote.promote(lake, "stock", inferred.from_keyed_records("stock", key_as="article_code"))
+    return count_values(gold)
+
+
 def promote_via_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clean the enterprise records into silver; from there, one exact figure per firm, year and variable."""
     lake = Lake.scratch(spark)

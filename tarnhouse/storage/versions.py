@@ -40,6 +40,8 @@ class Snapshot:
 
     @classmethod
     def current(cls, spark: SparkSession, uri: str) -> Snapshot:
+        if folders.is_file(spark, uri):
+            return cls(spark, uri)
         if number := _last_note(spark, uri):
             return cls(spark, uri, number, **json.loads(folders.read_note(spark, f"{uri}/{NOTES}/{number}")))
         names, folder = [], uri

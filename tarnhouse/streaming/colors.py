@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarnhouse.lake import Lake
-from tarnhouse.session import run_together
+from tarnhouse.session import materialize, run_together
 from tarnhouse.storage import folders
 from tarnhouse.streaming import batches
 from tarnhouse.subjects import colors
@@ -41,9 +41,10 @@ class CurrentColors:
 
     def apply_batch(self, dumps: DataFrame, batch_id: int) -> None:
         spark, deltas, gold = self.lake.spark, self.lake.in_silver(self.name), self.lake.in_gold(self.name)
+        parsed = materialize(colors.parse_dumps(dumps))
         delta, unreadable = (
             rows.withColumn("batch_id", F.lit(batch_id))
-            for rows in (colors.last_dumped(dumps), colors.unreadable_dumps(dumps))
+            for rows in (colors.last_dumped(parsed), colors.unreadable_dumps(parsed))
         )
         steps = {
             "delta": partial(deltas.overwrite_partitions, delta, "batch_id"),

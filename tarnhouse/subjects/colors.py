@@ -18,24 +18,25 @@ VERSION = ("dumped_at", "object_key", "doc_no")
 CHANNELS = ("red", "green", "blue")
 
 
-def _dump_elements(dumps: DataFrame) -> Column:
+def parse_dumps(dumps: DataFrame) -> DataFrame:
+    """Replace `dump_json` with its `elements`, which are null unless it is a complete JSON array."""
     variants.allow_repeated_names(dumps.sparkSession)
-    return variants.parse_strictly(F.col("dump_json"), "array<variant>")
+    return dumps.withColumn("elements", variants.parse_strictly(F.col("dump_json"), "array<variant>")).drop("dump_json")
 
 
-def dumped_documents(dumps: DataFrame) -> DataFrame:
-    """One row per `document`, with its position `doc_no`, in every dump that is a complete JSON array."""
+def dumped_documents(parsed: DataFrame) -> DataFrame:
+    """One row per `document` of parsed dumps, with its position `doc_no`."""
     return (
-        dumps.select("*", F.posexplode(_dump_elements(dumps)).alias("doc_no", "document"))
-        .drop("dump_json")
+        parsed.select("*", F.posexplode_outer("elements").alias("doc_no", "document"))
+        .drop("elements")
         .where(variants.is_object(F.col("document")))
         .withColumn("doc_no", F.col("doc_no") + 1)
     )
 
 
-def unreadable_dumps(dumps: DataFrame) -> DataFrame:
-    """The `object_key` of each dump that is cut off or not an array."""
-    return dumps.where(_dump_elements(dumps).isNull()).select("object_key")
+def unreadable_dumps(parsed: DataFrame) -> DataFrame:
+    """The `object_key` of each parsed dump that is cut off or not an array."""
+    return parsed.where("elements IS NULL").select("object_key")
 
 
 def _identity() -> list[Column]:
@@ -91,15 +92,15 @@ def unwrapped(documents: DataFrame) -> DataFrame:
     )
 
 
-def last_dumped(dumps: DataFrame) -> DataFrame:
+def last_dumped(parsed: DataFrame) -> DataFrame:
     """The latest version of each document that has an id, and in `n_versions` how often it was dumped."""
-    versions = dumped_documents(dumps).select(F.inline(F.array(F.struct(*_identity()))), *VERSION)
+    versions = dumped_documents(parsed).select(F.inline(F.array(F.struct(*_identity()))), *VERSION)
     return latest(versions.where("_id IS NOT NULL"), ["_id"], VERSION, count_as="n_versions")
 
 
 def reconcile(live: DataFrame, dumps: DataFrame) -> DataFrame:
     """The documents that were added, removed or changed in `live` (`_id`, `color`, `value`) since last dumped."""
-    old = last_dumped(dumps).selectExpr("_id", "struct(color, value) AS old")
+    old = last_dumped(parse_dumps(dumps)).selectExpr("_id", "struct(color, value) AS old")
     new = live.selectExpr("_id", "struct(color, value) AS new")
     return (
         old.join(new, "_id", "full")

@@ -551,6 +551,15 @@ def catalog_columns() -> pa.Table:
     return table(columns, [(*row, minute(0)) for row in rows])
 
 
+def keyed_documents() -> pa.Table:
+    bodies = [
+        '{"a": {"n": 1, "N": 2.5, "É": true, "é": null, "x.y`": [1], "Article_Code": "7"}, "b": {}, "c": 3}',
+        '{"a": {"n": "replaced"}, "a": {"n": 9007199254740993, "N": 1, "big": 18446744073709551616, "": {}}}',
+        *(None, "", '{"a": {"n": 1}', '[{"n": 1}]', "<html>"),
+    ]
+    return table({"document_id": LONG, "body": TEXT}, enumerate(bodies))
+
+
 def trade_tables() -> dict[str, pa.Table]:
     lines = [
         (1, 10.0, 0.5),
@@ -591,7 +600,7 @@ def trade_tables() -> dict[str, pa.Table]:
 
 def write(folder: Path, with_rows: bool = True) -> str:
     builders = [local_files, research, research_changes, firms, industries, colors, color_dumps]
-    builders += [api_responses, page_responses, lake_objects, gold_footers, catalog_columns]
+    builders += [api_responses, page_responses, lake_objects, gold_footers, catalog_columns, keyed_documents]
     for name, rows in ({build.__name__: build() for build in builders} | trade_tables()).items():
         parquet.write_table(rows if with_rows else rows.slice(0, 0), folder / f"{name}.parquet")
     return str(folder)

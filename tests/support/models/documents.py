@@ -100,6 +100,21 @@ def promote_inferred_records(tables):
     return zip([name for name, _ in records], *map(column, sorted({field for _, entry in records for field in entry})))
 
 
+def promote_keyed_documents(tables):
+    feeds = (at(parse(feed.body), dict) or {} for feed in tables.rows("keyed_documents"))
+    records = [record for feed in feeds for record in feed.values() if isinstance(record, dict)]
+    taken = {"article_code"}
+    yield "article_code", "string", len(records)
+    for field in sorted({field for record in records for field in record}):
+        values, name = [record[field] for record in records if record.get(field) is not None], field or "_"
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        kinds = sorted({"float" if type(v) is int and at(v, int) is None else type(v).__name__ for v in values})
+        types = {"int": "bigint", "bool": "boolean", "float": "double", "float int": "double"}
+        yield name, types.get(" ".join(kinds), "string"), len(values)
+
+
 def as_text(value) -> str:
     if isinstance(value, str):
         return value

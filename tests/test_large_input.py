@@ -41,7 +41,8 @@ def one_row(spark, text: str, name: str):
     ],
 )
 def test_dump_gives_every_document_whatever_its_size(spark, elements, n_documents):
-    assert colors.dumped_documents(one_row(spark, f"'[' || {elements} || ']'", "dump_json")).count() == n_documents
+    parsed = colors.parse_dumps(one_row(spark, f"'[' || {elements} || ']'", "dump_json"))
+    assert colors.dumped_documents(parsed).count() == n_documents
 
 
 def test_broken_text_beyond_the_quick_parser_s_limits_is_still_only_invalid(spark):

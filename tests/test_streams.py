@@ -52,7 +52,8 @@ def test_shuffled_and_twice_stopped_stream_equals_one_batch(spark, lake, tmp_pat
     assert handed_over == [0, 1, 1]
     assert_same_rows(job.read(), at_once.read())
     if job_type is CurrentColors:
-        assert_same_rows(lake.quarantine(job.name).read().select("object_key"), colors.unreadable_dumps(rows))
+        unreadable = colors.unreadable_dumps(colors.parse_dumps(rows))
+        assert_same_rows(lake.quarantine(job.name).read().select("object_key"), unreadable)
 
 
 def arrivals(spark, start: int, end: int, day: int):
