@@ -17,6 +17,8 @@ from tarnhouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from tarnhouse.llm.queries import TOKENIZER
 from tarnhouse.llm.tokens import build_lookup, tokenizer_path, with_token_counts
 from tests.llm.samples import LONG_TEXT, added_to_odd_rows, documents, prose
+from tests.support.compare import assert_same_rows
+from tests.support.standins import losing_first_attempts
 
 TRICKY = [*"aJ'sİΣß7.,;!?|<= \n\u00a0\u0085\x1c\x00\u030c\u0338漢😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'re", "the"]
 
@@ -99,6 +101,12 @@ def test_sequences_hold_every_id_once_with_little_padding(spark, lookup, encode)
     assert max(filled.values()) <= 128 and sum(filled.values()) > 0.99 * 128 * len(sequences)
 
 
+def test_plan_is_the_same_after_lost_tasks_and_in_other_partitions(spark, lookup):
+    docs = documents(spark, [prose(n, n % 50) for n in range(200)])
+    inputs = docs.coalesce(1), losing_first_attempts(docs)
+    assert_same_rows(*(pack_pieces(cut_pieces(rows, lookup, 64, 1), 64) for rows in inputs))
+
+
 @pytest.mark.parametrize("n_ids, padded", [(4, [5] * 4), (3, [5] * 3 + [9] * 5)])
 def test_only_a_power_of_two_is_left_unpadded(spark, n_ids, padded):
     pieces = spark.sql(f"SELECT 0 AS sequence_id, 0 AS offset, {n_ids} AS length, X'{'05000000' * n_ids}' AS ids")
