@@ -22,9 +22,19 @@ Value = TypeVar("Value")
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TREE_FAN_IN = 32
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand tasks a few slices of text at a time, in a session that has not been given a batch size.
+
+    By default it hands over up to 64 MiB, which an executor and its workers then hold several times outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def text_of(column: str) -> Column:
     """The column as valid UTF-8, with null as the empty text."""
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
@@ -70,14 +80,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast `value`. In a task the returned function gives the worker's own copy, which outlives the task."""
+    """Prepare tasks that work on texts with `value`, by broadcasting it and by `limit_batches`.
+
+    In a task the returned function gives the worker's own copy of the value, which outlives the task.
+    """
+    limit_batches(spark)
     # Spark pickles a broadcast by reference to its classes, which executors may not be able to import.
     box = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
 
     def own_copy() -> Value:
         held = box.value
         if "value" not in held:
-            held["value"] = pickle.loads(held["pickled"])
+            held["value"] = pickle.loads(held.pop("pickled"))
         return held["value"]
 
     return own_copy
