@@ -23,10 +23,10 @@ def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 10)
     """
     edges = edges.where("source <> target").join(starts.selectExpr("node AS target"), "target", "left_anti")
     edges, n_edges = _stored(edges.selectExpr("source", "target", "1L AS length"))
-    hubs = find_hubs(edges, n_edges)
     reached, settled = starts.selectExpr("node", "0L AS depth", "true AS is_frontier"), []
     is_final = F.lit(True)
     while True:
+        hubs = find_hubs(edges, n_edges)
         steps = _steps(edges, reached.where(~is_final), hubs)
         for _ in range(hops_per_pass):
             reached = _hop(reached, steps, hubs)
@@ -42,7 +42,8 @@ def hop_distances(edges: DataFrame, starts: DataFrame, hops_per_pass: int = 10)
         edges = edges.join(closed.selectExpr("node AS target"), "target", "left_anti")
         edges = edges.join(closed.where("NOT is_frontier").selectExpr("node AS source"), "source", "left_anti")
         reached = reached.where(F.col("is_frontier") | ~is_final)
-        edges = _with_chains_collapsed(edges, reached)
+        edges, n_edges = _stored(edges)
+        edges = _with_chains_collapsed(edges, n_edges, reached)
 
 
 def find_hubs(edges: DataFrame, n_edges: int) -> list:
@@ -87,9 +88,8 @@ def _hop(reached: DataFrame, steps: DataFrame, hubs: list) -> DataFrame:
     )
 
 
-def _with_chains_collapsed(edges: DataFrame, reached: DataFrame) -> DataFrame:
+def _with_chains_collapsed(edges: DataFrame, n_edges: int, reached: DataFrame) -> DataFrame:
     """Let each edge start as far back as there is only one way to its source. Every pass doubles how far that is."""
-    edges, n_edges = _stored(edges)
     for _ in range(n_edges.bit_length()):
         ways_in = edges.groupBy(F.col("target").alias("node")).agg(F.count("*"), F.min("source"), F.min("length"))
         ways_in = ways_in.toDF("node", "n_ways", "before", "lead")

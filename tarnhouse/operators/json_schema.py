@@ -88,7 +88,8 @@ def _storable(inferred: T.DataType, rename: Callable[[list[str]], list[str]]) ->
             return T.StructType(list(map(T.StructField, rename(inferred.names), types)))
         case T.ArrayType():
             return T.ArrayType(_storable(inferred.elementType, rename))
-        case T.DecimalType() if inferred.scale:
+        # Only integers beyond 64 bits stay decimals.
+        case T.DecimalType() if inferred.scale or inferred.precision < 19:
             return T.DoubleType()
         case T.StructType() | T.VariantType() | T.NullType():
             return T.StringType()

@@ -52,11 +52,14 @@ def test_broken_text_beyond_the_quick_parser_s_limits_is_still_only_invalid(spar
     assert_same_rows(rows.where("document IS NOT NULL").select("text"), [(deep,)])
 
 
-def test_choice_that_the_session_has_made_about_repeated_names_stands(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+def test_repeated_names_are_allowed_unless_the_session_has_chosen_otherwise(spark):
+    session, setting = spark.newSession(), "spark.sql.variant.allowDuplicateKeys"
+    session.conf.unset(setting)
+    parsed = with_json(session.range(1, numPartitions=1), F.lit('{"a": 1, "a": 2}'))
+    assert_same_rows(parsed.select(variants.integer(F.col("document"), "$.a")), [(2,)])
+    session.conf.set(setting, "false")
     variants.allow_repeated_names(session)
-    assert session.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert session.conf.get(setting) == "false"
 
 
 def test_fields_beyond_the_widest_table_are_kept_in_a_map(spark):
