@@ -26,9 +26,6 @@ SUBSETS = ((4, 4), (16, 16), (64, 32), (256, 32), (1024, 32))
 
 _LEXICON_BITS = 26
 _LEAST_KEPT_SHARE = 0.1
-_SIGNATURE = np.dtype(">u4")
-# The signature of the whole lexicon serves as a key across a corpus, so it is longer than those of the subsets.
-_KEY_SIGNATURES = 2
 
 
 @dataclass(frozen=True)
@@ -45,9 +42,9 @@ class Lexicon:
 def build_lexicon(
     docs: DataFrame, text: str = "text", min_idf: float = math.log(10), max_idf: float = math.log(50_000)
 ) -> Lexicon:
-    """The terms of at least two texts whose `ln(texts / texts with the term)` lies in the band, counted over all rows."""
+    """The terms of two or more of all texts whose `ln(texts / texts with the term)` lies in the band."""
     idf = F.log(F.lit(docs.count()) / F.col("count"))
-    in_band = document_frequencies(docs, text, _LEXICON_BITS).where((F.col("count") > 1) & idf.between(min_idf, max_idf))
+    in_band = document_frequencies(docs, text, _LEXICON_BITS).where("count > 1").where(idf.between(min_idf, max_idf))
     bits = F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")
     packed = in_band.groupBy(F.shiftright("key", 6).alias("place")).agg(bits).toArrow()
     bitmap = np.zeros(1 << (_LEXICON_BITS - 6), np.int64)
@@ -62,44 +59,33 @@ def with_fingerprints(
     output: str = "fingerprint",
     subsets: Sequence[tuple[int, int]] = SUBSETS,
 ) -> DataFrame:
-    """Add the binary fingerprint of each whole text, without a shuffle.
+    """Add the fingerprint of each whole text, without a shuffle: a list of 64-bit signatures.
 
-    It is eight bytes for the whole lexicon and four for each subset, zero where the text has none of its terms.
-    If less than a tenth of a text's terms are in the lexicon, the eight bytes sign all its terms instead, so that
-    a few shared terms do not make it a copy. Null and empty texts share one fingerprint. Every row is kept, repeated
-    ones too, and so is every column but one that is already named `output`.
+    The first is that of the whole lexicon, and one follows for each subset of which the text has a term. If less than
+    a tenth of a text's terms are in the lexicon, the first signs all its terms instead, so that a few shared terms do
+    not make it a copy. Null and empty texts share one fingerprint. Every row is kept, repeated ones too, and so is
+    every column but one that is already named `output`. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, lexicon)
-    return docs.withColumn(output, per_text(lambda texts: _fingerprints(texts, shared(), subsets), "binary", text))
+    signatures = per_text(lambda texts: _fingerprints(texts, shared(), subsets), "array<bigint>", text)
+    return docs.withColumn(output, signatures)
 
 
 def duplicate_key(fingerprint: Column) -> Column:
     """The signature of the whole lexicon. Texts that differ only in common or rare terms, or in order, share it."""
-    return F.substring(fingerprint, 1, _KEY_SIGNATURES * _SIGNATURE.itemsize)
+    return fingerprint[0]
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """Of the signatures that either fingerprint has, the share on which they agree; null if either is null."""
-
-    @F.arrow_udf("double")
-    def agreement(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(map(_agreement, firsts.to_pylist(), seconds.to_pylist()), pa.float64())
-
-    return agreement(first, second)
-
-
-def _agreement(first: bytes | None, second: bytes | None) -> float | None:
-    if first is None or second is None:
-        return None
-    ours, theirs = (np.frombuffer(fingerprint, np.uint32)[_KEY_SIGNATURES - 1 :] for fingerprint in (first, second))
-    return 1 - np.count_nonzero(ours ^ theirs) / np.count_nonzero(ours | theirs)
+    """The share of two fingerprints' signatures that both have; null if either is null."""
+    return 2 * F.array_size(F.array_intersect(first, second)) / (F.array_size(first) + F.array_size(second))
 
 
 def _fingerprints(texts: pa.Array, lexicon: Lexicon, subsets: Sequence[tuple[int, int]]) -> pa.Array:
     terms = split_terms(texts).hashes().distinct()
     kept = terms.where(lexicon.holds(terms.values))
-    keys = np.where(kept.sizes >= _LEAST_KEPT_SHARE * terms.sizes, _hash_in_order(kept), _hash_in_order(terms)) | 1
-    signatures, text = [keys >> 32, keys], kept.owners()
+    keys = np.where(kept.sizes >= _LEAST_KEPT_SHARE * terms.sizes, _hash_in_order(kept), _hash_in_order(terms))
+    hashes, sizes, text = [keys], [np.ones(len(texts))], kept.owners()
     for seed, (n_parts, n_taken) in enumerate(subsets):
         part = (mix(kept.values + seed) % n_parts).view(np.int64)
         taken = np.flatnonzero(part < n_taken)
@@ -107,9 +93,11 @@ def _fingerprints(texts: pa.Array, lexicon: Lexicon, subsets: Sequence[tuple[int
         taken = taken[np.argsort(part[taken].astype(np.uint16), kind="stable")]
         bounds = np.searchsorted(part[taken] * len(texts) + text[taken], np.arange(n_taken * len(texts) + 1))
         in_subsets = Ragged(kept.values[taken], bounds)
-        signed = np.where(in_subsets.sizes > 0, _hash_in_order(in_subsets) | 1, 0)
-        signatures.extend(signed.reshape(n_taken, len(texts)))
-    return pa.array([row.tobytes() for row in np.column_stack(signatures).astype(_SIGNATURE)], pa.binary())
+        hashes.extend(_hash_in_order(in_subsets).reshape(n_taken, len(texts)))
+        sizes.extend(in_subsets.sizes.reshape(n_taken, len(texts)))
+    signatures = mix(np.column_stack(hashes) + np.arange(len(hashes), dtype=np.uint64))
+    of_all_subsets = Ragged(signatures.ravel(), np.arange(len(texts) + 1) * len(hashes))
+    return of_all_subsets.where(np.column_stack(sizes).ravel() > 0).to_arrow()
 
 
 def _hash_in_order(terms: Ragged) -> np.ndarray:

@@ -30,7 +30,8 @@ def test_keys_are_equal_exactly_when_the_terms_in_the_band_are(spark):
 def test_likeness_falls_as_more_is_edited(spark):
     lexicon = build_lexicon(documents(spark, CORPUS))
     versions = documents(spark, [edited(CORPUS[0], 1, n_edits) for n_edits in (0, 3, 20, 75, 152)])
-    signed = with_fingerprints(with_fingerprints(versions, lexicon).withColumn("text", F.lit(CORPUS[0])), lexicon, output="first")
+    signed = with_fingerprints(versions, lexicon).withColumn("text", F.lit(CORPUS[0]))
+    signed = with_fingerprints(signed, lexicon, output="first")
     found = [value for (value,) in signed.select(likeness(F.col("fingerprint"), F.col("first"))).collect()]
     assert found == sorted(set(found), reverse=True)
     assert found[0] == 1 and found[1] > 0.7 and found[-1] < 0.05
@@ -42,6 +43,7 @@ def test_fingerprints_of_odd_rows(spark):
 
     found = added_to_odd_rows(spark, fingerprint, "fingerprint")
     assert found["null"] == found["empty"] == found["blank"]
-    assert len(set(found.values())) == 3
+    assert len({signatures[0] for (signatures,) in found.values()}) == 3
     alike = partial(likeness, F.lit(found["empty"][0]))
-    assert spark.range(1).select(alike(F.lit(found["null"][0])), alike(F.lit(None).cast("binary"))).first() == (1, None)
+    others = F.lit(found["null"][0]), F.lit(None).cast("array<bigint>")
+    assert spark.range(1).select(*map(alike, others)).first() == (1, None)
