@@ -9,23 +9,37 @@ A piece that holds several of the tokenizer's pre-tokens, such as `isn't`, is lo
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tarnhouse.llm.arrays import HashTable, Ragged, bounds_of, ranges
 from tarnhouse.llm.tasks import per_text, share, text_of
-from tarnhouse.llm.words import split_pre_tokens
+from tarnhouse.llm.words import Words, split_at_lone_spaces, split_pre_tokens
+
+Encode = Callable[[list[str]], list[list[int]]]
+Split = Callable[[pa.Array], Words]
+
+# How to cut a text for a tokenizer that drops white space, for one whose tokens hold the space before a word
+# (byte-level BPE), and for one that puts its own mark before whatever it is given (SentencePiece).
+_SPLITS = (
+    split_pre_tokens,
+    partial(split_at_lone_spaces, keep_space=True),
+    partial(split_at_lone_spaces, keep_space=False),
+)
 
 # The frequent table is learnt from at most so many texts of at most so many bytes.
 _SAMPLE_TEXTS, _SAMPLE_TEXT_BYTES = 2_000, 8_192
 
-# Text on which a tokenizer shows whether its tokens reach across white space or into closing punctuation.
-_PROBE = "It's  a test, isn't it?\n\nYes:\t42.5 cafés; (more)! "
+# Text on which a tokenizer shows which of those cuts leave its tokens as they are.
+_PROBE = "It's  a test, isn't it?\n\nYes:\t42.5 cafés; (more) of the same! "
 
 # A table entry holds where a pre-token's ids start in the pool above these bits, and their number within them.
 _LENGTH_BITS = 32
@@ -42,13 +56,13 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class TokenLookup:
-    """Gives what a `tokenizers` tokenizer gives without added special tokens, truncation or padding."""
+    """Gives what `encode` gives for whole texts, from the pieces into which `split` cuts them."""
 
-    def __init__(self, tokenizer: Tokenizer, sample: pa.Array, table_size: int, cache_size: int):
-        self._tokenizer, self._cache_size = tokenizer, cache_size
+    def __init__(self, encode: Encode, split: Split, sample: pa.Array, table_size: int, cache_size: int):
+        self._ids_of, self._split, self._cache_size = encode, split, cache_size
         self._pool, self._pool_size = np.zeros(0, np.uint32), 0
 
-        pieces = split_pre_tokens(sample)
+        pieces = self._split(sample)
         keys, examples, counts = np.unique(pieces.hashes().values, return_index=True, return_counts=True)
         frequent = np.argsort(-counts, kind="stable")[: min(table_size, np.count_nonzero(counts > 1))]
         self._frequent = HashTable(2 * len(frequent))
@@ -66,7 +80,7 @@ class TokenLookup:
         return Ragged(self._pool[ranges(entries.values >> _LENGTH_BITS, lengths)], bounds_of(lengths)[entries.bounds])
 
     def _look_up(self, texts: pa.Array) -> Ragged:
-        pieces = split_pre_tokens(texts)
+        pieces = self._split(texts)
         keys = pieces.hashes()
         entries = self._frequent.get(keys.values)
         missed = np.flatnonzero(entries < 0)
@@ -88,7 +102,7 @@ class TokenLookup:
 
     def _encode(self, pieces: list[str]) -> np.ndarray:
         """Add the pieces' ids to the pool and return their table entries."""
-        encoded = [piece.ids for piece in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        encoded = self._ids_of(pieces)
         bounds = self._pool_size + bounds_of([len(ids) for ids in encoded])
         if bounds[-1] > len(self._pool):
             self._pool = np.pad(self._pool[: self._pool_size], (0, bounds[-1]))
@@ -102,18 +116,14 @@ def build_lookup(
 ) -> TokenLookup:
     """A lookup whose table holds the `table_size` pre-tokens that are most frequent in a few of the texts.
 
-    Each worker caches up to `cache_size` others. The tokenizer must drop white space, as those with word-end marks
-    and WordPiece do; any other is refused. Its file is read here and need not exist on the executors.
+    Each worker caches up to `cache_size` others. The file is a `sentencepiece` model if its name ends in `.model`, and
+    otherwise one of `tokenizers`. It is read here and need not exist on the executors. No special tokens are added,
+    and nothing is truncated or padded. A tokenizer that is seen to join words across a space is refused.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    probe = pa.array([_PROBE])
-    expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if TokenLookup(tokenizer, probe, 0, 0).ids(probe).values.tolist() != expected:
-        raise ValueError(f"The tokens of {tokenizer_file} depend on white space, so they cannot be looked up by word.")
+    encode = _read_tokenizer(tokenizer_file)
+    split = _split_for(encode)
     sample = docs.select(text_of(text)).where(F.octet_length("text") <= _SAMPLE_TEXT_BYTES).take(_SAMPLE_TEXTS)
-    return TokenLookup(tokenizer, pa.array([row.text for row in sample], pa.string()), table_size, cache_size)
+    return TokenLookup(encode, split, pa.array([row.text for row in sample], pa.string()), table_size, cache_size)
 
 
 def with_token_counts(docs: DataFrame, lookup: TokenLookup, text: str = "text", output: str = "n_tokens") -> DataFrame:
@@ -125,3 +135,21 @@ def with_token_counts(docs: DataFrame, lookup: TokenLookup, text: str = "text",
     """
     shared = share(docs.sparkSession, lookup)
     return docs.withColumn(output, per_text(lambda texts: pa.array(shared().counts(texts)), "bigint", text))
+
+
+def _read_tokenizer(file: str) -> Encode:
+    if file.endswith(".model"):
+        model = SentencePieceProcessor(model_file=file)
+        return lambda texts: model.encode(texts, num_threads=1)
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda texts: [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _split_for(encode: Encode) -> Split:
+    probe = pa.array([_PROBE])
+    for split in _SPLITS:
+        if [TokenLookup(encode, split, probe, 0, 0).ids(probe).values.tolist()] == encode([_PROBE]):
+            return split
+    raise ValueError("This tokenizer's tokens reach across words, so they cannot be looked up by word.")

@@ -55,7 +55,7 @@ class Words:
         return at_each_byte[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
 
-def text_bytes(texts: pa.Array, translation: bytes) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array, translation: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """The translated bytes of all texts with spaces around each, and where each text starts. Null is empty."""
     encoded = pc.fill_null(texts.cast(pa.large_binary()), b"").to_pylist()
     joined = bytearray(b" ").join([b"", *encoded, b" " * 8]).translate(translation)
@@ -90,6 +90,24 @@ def split_pre_tokens(texts: pa.Array) -> Words:
     return Words(data, cuts[opening], cuts[opening + 1], np.searchsorted(cuts[opening], text_starts))
 
 
+def split_at_lone_spaces(texts: pa.Array, keep_space: bool) -> Words:
+    """Cut only at a space between two visible characters, which then opens the next piece or is dropped.
+
+    All other white space stays inside the pieces.
+    """
+    data, text_starts = text_bytes(texts, None)
+    is_space = data == SPACE
+    is_space[text_starts - 1] = False
+    cuts = np.flatnonzero(is_space[: text_starts[-1]])
+    # White space beyond ASCII is among the characters that start with these bytes.
+    may_follow_space = (data[cuts - 2] == 0xC2) | np.isin(data[cuts - 3], (0xE1, 0xE2, 0xE3))
+    cuts = cuts[(data[cuts - 1] > SPACE) & (data[cuts + 1] > SPACE) & ~may_follow_space]
+    filled = np.flatnonzero(np.diff(text_starts) > 1)
+    starts = np.sort(np.append(text_starts[filled], cuts if keep_space else cuts + 1))
+    ends = np.sort(np.append(text_starts[filled + 1] - 1, cuts))
+    return Words(data, starts, ends, np.searchsorted(starts, text_starts))
+
+
 def _between_spaces(data: np.ndarray, text_starts: np.ndarray) -> Words:
     is_space = data == SPACE
     starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T.copy()

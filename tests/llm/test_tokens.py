@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 from itertools import product
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tarnhouse.llm.cutting_stock import best_pattern, plan_patterns, solve_relaxation
 from tarnhouse.llm.packing import assemble_sequences, cut_pieces, pack_pieces
@@ -44,9 +47,24 @@ def test_lookup_gives_the_tokenizer_s_ids(lookup, encode, texts):
     assert counts.tolist() == ids.sizes.tolist()
 
 
-def test_tokenizer_that_keeps_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="depend on white space"):
-        build_lookup(documents(spark, []), tokenizer_path("byte_bpe_50k.json"))
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_tokenizers_that_keep_white_space_give_their_own_ids_in_tasks(spark, name):
+    parts, random = [*TRICKY, *" " * 12, *"\t\u1680\u2003\u205f\u3000\u2581"], Random(0)
+    texts = ["".join(random.choices(parts, k=n % 30)) for n in range(3_000)] + [prose(1, 900)]
+    docs, file = documents(spark, texts), tokenizer_path(name)
+    if name.endswith(".model"):
+        expected = SentencePieceProcessor(model_file=file).encode(texts)
+    else:
+        expected = [text.ids for text in Tokenizer.from_file(file).encode_batch(texts, add_special_tokens=False)]
+    pieces = cut_pieces(docs, build_lookup(docs, file, table_size=20, cache_size=50), 10**6, end_id=1)
+    assert [np.frombuffer(piece.ids, "<u4")[:-1].tolist() for piece in pieces.orderBy("doc_id").collect()] == expected
+
+
+def test_tokenizer_that_joins_words_is_refused(spark, tmp_path):
+    vocabulary = {token: number for number, token in enumerate(["a", " ", "t", "a ", "a t"])}
+    Tokenizer(BPE(vocabulary, [("a", " "), ("a ", "t")])).save(str(tmp_path / "phrases.json"))
+    with pytest.raises(ValueError, match="reach across words"):
+        build_lookup(documents(spark, []), str(tmp_path / "phrases.json"))
 
 
 def test_token_counts_of_odd_rows(spark, lookup, encode):
