@@ -89,13 +89,22 @@ def _hop(reached: DataFrame, steps: DataFrame, hubs: list) -> DataFrame:
 
 
 def _with_chains_collapsed(edges: DataFrame, n_edges: int, reached: DataFrame) -> DataFrame:
-    """Let each edge start as far back as there is only one way to its source. Every pass doubles how far that is."""
+    """Let each edge start as far back as there is only one way to its source. Every pass doubles how far that is.
+
+    No shortest path comes from the edge's own target, so a chain that also links backwards collapses as well.
+    """
+    way = F.struct("source", "length")
+    only_way = F.expr("CASE WHEN other.source IN (one.source, target) THEN one WHEN one.source = target THEN other END")
     for _ in range(n_edges.bit_length()):
-        ways_in = edges.groupBy(F.col("target").alias("node")).agg(F.count("*"), F.min("source"), F.min("length"))
-        ways_in = ways_in.toDF("node", "n_ways", "before", "lead")
-        only_ways = ways_in.where("n_ways = 1").join(reached, "node", "left_anti")
-        moved = edges.join(as_lookup(only_ways), F.expr("source = node"), "left").selectExpr(
-            "coalesce(before, source) AS source", "target", "length + coalesce(lead, 0) AS length", "lead"
+        ways_in = edges.groupBy("target").agg(F.count("*"), F.min(way), F.max(way))
+        ways_in = ways_in.toDF("node", "n_ways", "one", "other")
+        few_ways = ways_in.where("n_ways <= 2").join(reached, "node", "left_anti")
+        moved = edges.join(as_lookup(few_ways), F.expr("source = node"), "left").withColumn("way", only_way)
+        moved = moved.selectExpr(
+            "coalesce(way.source, source) AS source",
+            "target",
+            "length + coalesce(way.length, 0) AS length",
+            "way.length AS lead",
         )
         stored, measured = materialize_measuring(moved, materialize_as_table, n_moved=F.count("lead"))
         edges = stored.drop("lead").where("source <> target")

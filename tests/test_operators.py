@@ -98,18 +98,22 @@ def test_chain_of_a_hundred_thousand_nodes_reaches_its_top(spark):
     assert tops.where("top = 0 AND hops = node").count() == 100_000
 
 
-@pytest.mark.parametrize("hops_per_pass", [2, 5])
-def test_hop_distances_equal_a_plain_search(spark, hops_per_pass):
-    chance = random.Random(4)
-    edges = {(chance.randrange(80), chance.choice([3, chance.randrange(80), chance.randrange(80)])) for _ in range(260)}
-    depths = {0: 0, 1: 0, 999: 0}
+def plain_search(edges, starts):
+    depths = dict.fromkeys(starts, 0)
     for node in (queue := list(depths)):
         for target in {target for source, target in edges if source == node} - depths.keys():
             depths[target] = depths[node] + 1
             queue.append(target)
+    return depths
+
+
+@pytest.mark.parametrize("hops_per_pass", [2, 5])
+def test_hop_distances_equal_a_plain_search(spark, hops_per_pass):
+    chance = random.Random(4)
+    edges = {(chance.randrange(80), chance.choice([3, chance.randrange(80), chance.randrange(80)])) for _ in range(260)}
     starts = spark.createDataFrame([(0,), (1,), (999,)], "node long")
     found = graph.hop_distances(spark.createDataFrame(edges, "source long, target long"), starts, hops_per_pass)
-    assert_same_rows(found, depths.items())
+    assert_same_rows(found, plain_search(edges, [0, 1, 999]).items())
 
 
 def test_long_chains_take_few_hops_and_a_shorter_way_still_wins(spark, monkeypatch):
@@ -121,6 +125,16 @@ def test_long_chains_take_few_hops_and_a_shorter_way_still_wins(spark, monkeypat
     assert graph._hop.call_count <= 15
 
 
+def test_chain_that_also_links_backwards_takes_few_hops(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_hop", Mock(wraps=graph._hop))
+    forwards = {(node, node + 1) for node in range(1_000)} | {(100, 700)}
+    edges = forwards | {(target, source) for source, target in forwards}
+    rows = spark.createDataFrame(edges, "source long, target long")
+    found = graph.hop_distances(rows, spark.sql("SELECT 0L AS node"), hops_per_pass=5)
+    assert_same_rows(found, plain_search(edges, [0]).items())
+    assert graph._hop.call_count <= 15
+
+
 def test_hub_is_spread_over_tasks(spark):
     edges = spark.range(1, 45_000).selectExpr("IF(id < 15000, 0, id - 14999) AS source", "id AS target")
     sizes = graph.with_lanes(edges, graph.find_hubs(edges, 45_000)).groupBy("source", "lane").count()
