@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,8 @@ _PROBE = "It's  a test, isn't it?\n\nYes:\t42.5 cafés; (more) of the same! "
 _LENGTH_BITS = 32
 _LENGTH_MASK = (1 << _LENGTH_BITS) - 1
 _CACHED_IDS_PER_ENTRY = 8
+# A tokenizer's answer is many times the size of its ids, and a process keeps the memory of its largest call.
+_PIECES_PER_CALL = 1_024
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -102,7 +104,7 @@ class TokenLookup:
 
     def _encode(self, pieces: list[str]) -> np.ndarray:
         """Add the pieces' ids to the pool and return their table entries."""
-        encoded = self._ids_of(pieces)
+        encoded = [ids for some in batched(pieces, _PIECES_PER_CALL) for ids in self._ids_of(list(some))]
         bounds = self._pool_size + bounds_of([len(ids) for ids in encoded])
         if bounds[-1] > len(self._pool):
             self._pool = np.pad(self._pool[: self._pool_size], (0, bounds[-1]))
