@@ -6,6 +6,7 @@ import random
 from itertools import product
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 WORDS = ["".join(letters) for letters in product("bdfgklmnprst", "aeiou", "bdfgklmnprst", "aeiou")]
@@ -42,6 +43,7 @@ def added_to_odd_rows(spark: SparkSession, operator, *added: str) -> dict[str, t
     assert [(row.doc_id, row.text) for row in found] == [(row.doc_id, row.text) for row in rows.collect()]
     assert {row[name] for row in found for name in clashing} == {"mine"}
     values = [tuple(row[name] for name in added) for row in found]
-    assert all(repr(value)[:8] == repr(values[4])[:8] for value in values[5:])
+    plain = tuple(pytest.approx(value, rel=1e-5) if isinstance(value, float) else value for value in values[4])
+    assert values[5:] == [plain, plain]
     assert operator(rows.where("doc_id < 0")).collect() == []
     return dict(zip(texts, values))
