@@ -10,6 +10,9 @@ and treat repeated rows alike until deduplication leaves one of them.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,9 @@ from tarnhouse.llm.quality import fit_quality, with_quality
 from tarnhouse.llm.queries import GOOD_FROM, TOXIC_FROM, packing_plan, training_tables
 from tarnhouse.llm.tasks import unused_name
 from tarnhouse.llm.toxicity import fit_toxicity, with_toxicity
-from tarnhouse.session import materialize_as_table
+from tarnhouse.session import build_session, materialize_as_table
 from tarnhouse.sources.tables import load_for_parsing, load_table
+from tarnhouse.storage.datasets import Dataset
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +72,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, Dataset]:
+    """Like `run`, but keep each stage's result as a dataset of its name below `output`, and return those.
+
+    A stage that is already complete there is not run again, so a run that stopped goes on where it was. Other input
+    therefore needs another `output`.
+    """
+    docs = load_for_parsing(spark, sf_dir, "documents", "doc_id")
+    results = {name: Dataset(spark, output, name) for name, _ in STAGES}
+    for name, stage in STAGES:
+        docs = results[name].read() if results[name].exists() else results[name].overwrite(stage(spark, docs, sf_dir))
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print each stage's name, rows and folder."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for each stage's result; give it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    for name, result in run_into(build_session(), options.tables, options.output).items():
+        print(name, result.read().count(), result.location(), sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from unittest.mock import Mock
 
 import pytest
 from tokenizers import Tokenizer
@@ -91,3 +92,18 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
 
 def test_pipeline_of_no_documents_packs_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
+
+
+def test_stopped_run_resumes_at_the_unfinished_stage_and_ends_like_an_unbroken_one(spark, tmp_path, monkeypatch):
+    def fails_while_writing(spark, docs, folder):
+        return docs.where("assert_true(doc_id < 0, 'stopped') IS NULL")
+
+    folder, stages = data_folder("sf0.001"), {name: Mock(wraps=stage) for name, stage in corpus_pipeline.STAGES}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list({**stages, "near_duplicates": fails_while_writing}.items()))
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([folder, str(tmp_path)])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+    results = corpus_pipeline.run_into(spark, folder, str(tmp_path))
+    assert [stage.call_count for stage in stages.values()] == [1] * len(stages)
+    assert_same_rows(results["packing"].read(), corpus_pipeline.run(spark, folder))
