@@ -3,6 +3,9 @@
 Every word is predicted from the words on both sides of it, and the log-probabilities are summed. The most frequent
 words are symbols of their own to the network. Any other word is the symbol of its *shape*, a hash of how it
 starts, and has the share of that symbol that its count in the corpus gives it.
+
+The counts of frequent words are broadcast. Those of the *rare* words, which are all others, stay in a table that
+grows with the corpus and is joined to the texts' words.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm.arrays import HashTable, Ragged, mix
 from tarnhouse.llm.counting import count_keys
 from tarnhouse.llm.learning import Adam, turn_of
-from tarnhouse.llm.tasks import per_text, share, sum_over_tasks, with_fields
+from tarnhouse.llm.tasks import per_text, share, sum_over_tasks, text_of, unused_name, with_fields
 from tarnhouse.llm.window_network import N_PARAMETERS, N_SYMBOLS, WindowNetwork, contexts_of
 from tarnhouse.llm.words import split_pre_tokens
 from tarnhouse.session import materialize_as_table
@@ -27,38 +30,50 @@ from tarnhouse.session import materialize_as_table
 _N_SHAPES = 256
 _N_WORD_SYMBOLS = N_SYMBOLS - _N_SHAPES
 _BATCH_WORDS = 4_096
-_SCORES = "struct<n_words: bigint, log_likelihood: double, perplexity: double>"
+# A word that the corpus lacks counts as less than any that it has.
+_UNSEEN_COUNT = 0.5
+_PARTIAL_SCORES = "struct<n_words: bigint, log_likelihood: double, key: array<bigint>, occurrences: array<bigint>>"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """For each known word, and after those for an unknown word of each shape: its symbol and its log share of it."""
+    """For each frequent word, and after those for an unseen word of each shape: its symbol and its log share of it."""
 
     numbers: HashTable
     symbols: np.ndarray
     log_shares: np.ndarray
     symbol_counts: np.ndarray
 
-    def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        keys = _word_keys(texts)
+    def encode(self, keys: Ragged) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """Each word's symbol and log share, and whether it is rare and was therefore taken as unseen."""
         numbers = self.numbers.get(keys.values)
-        numbers = np.where(numbers < 0, self.numbers.size + (keys.values % _N_SHAPES).view(np.int64), numbers)
-        return keys.with_values(self.symbols[numbers]), self.log_shares[numbers]
+        is_rare = numbers < 0
+        numbers = np.where(is_rare, self.numbers.size + (keys.values % _N_SHAPES).view(np.int64), numbers)
+        return keys.with_values(self.symbols[numbers]), self.log_shares[numbers], is_rare
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """`rare_words` has the `key` of each counted word outside the vocabulary, and its log `gain` over an unseen one."""
+
     vocabulary: Vocabulary
     network: WindowNetwork
+    rare_words: DataFrame
 
     def log_probabilities(self, texts: pa.Array) -> Ragged:
-        """For each word of each text, the natural logarithm of its probability given the words around it."""
-        symbols, log_shares = self.vocabulary.encode(texts)
-        contexts, found = contexts_of(symbols), log_shares.astype(np.float64)
-        for start in range(0, len(found), _BATCH_WORDS):
-            batch = slice(start, start + _BATCH_WORDS)
-            found[batch] += self.network.log_probabilities(contexts[batch], symbols.values[batch])
-        return symbols.with_values(found)
+        """For each word of each text, the natural logarithm of its probability given the words around it.
+
+        Rare words are looked up by a Spark job, so this is for texts at hand and cannot be called in a task.
+        """
+        keys = _word_keys(texts)
+        found, is_rare = _predict(self.vocabulary, self.network, keys)
+        if is_rare.any():
+            wanted, places = np.unique(keys.values[is_rare].view(np.int64), return_inverse=True)
+            asked = self.rare_words.sparkSession.createDataFrame(pa.table({"key": wanted}))
+            counted, gains = self.rare_words.join(asked, "key", "semi").toArrow(), np.zeros(len(wanted))
+            gains[wanted.searchsorted(counted["key"].to_numpy())] = counted["gain"].to_numpy()
+            found.values[is_rare] += gains[places]
+        return found
 
 
 def fit_language_model(
@@ -73,33 +88,70 @@ def fit_language_model(
 
     Training runs in stages, each up to the next share of the texts in `stage_ends`. Every task trains a copy of the
     network on its own texts, and the copies are averaged by their words. The short first stage gives the later
-    copies a common start, which is what lets them be averaged. Counts are kept for the words that make up at least
-    one in `max_words` of the corpus, which bounds the model. Null and empty texts add nothing.
+    copies a common start, which is what lets them be averaged. Every word keeps its exact count. Those that make up
+    at least one in `max_words` of the corpus are broadcast, and the others are stored in a table that lasts as long
+    as the application. Null and empty texts add nothing.
     """
-    vocabulary = _count_vocabulary(docs, text, max_words)
-    model = LanguageModel(vocabulary, WindowNetwork.untrained(vocabulary.symbol_counts))
+    vocabulary, rare_words = _count_vocabulary(docs, text, max_words)
+    network = WindowNetwork.untrained(vocabulary.symbol_counts)
     turn = turn_of(text)
     for start, end in pairwise([-1.0, *stage_ends]):
-        model = _train(model, docs.where((turn > start) & (turn <= end)), text, learning_rate)
-    return model
+        network = _train(vocabulary, network, docs.where((turn > start) & (turn <= end)), text, learning_rate)
+    return LanguageModel(vocabulary, network, rare_words)
 
 
 def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add each whole text's `n_words`, their summed `log_likelihood`, and `perplexity` per word, without a shuffle.
+    """Add each whole text's `n_words`, their summed `log_likelihood`, and `perplexity` per word.
+
+    The scores are computed at once and joined to the rows by a digest of the text, so a text itself is shuffled
+    only if the caller keeps its column.
 
     Closing punctuation counts as a word. A null or empty text has no words, log-likelihood 0 and a null perplexity.
     Every row is kept, repeated ones too, and so is every column but those of the three added names. An empty table
     gives no rows.
     """
-    shared = share(docs.sparkSession, model)
+    digest = F.unhex(F.sha2(text_of(text), 256))
+    partial = docs.select(digest.alias("digest"), _partial_scores(model, text).alias("scores"))
+    partial = materialize_as_table(partial.select(F.monotonically_increasing_id().alias("row"), "digest", "scores.*"))
+    rare = partial.select("row", F.inline(F.arrays_zip("key", "occurrences"))).join(model.rare_words, "key")
+    gains = rare.groupBy("row").agg(F.sum(F.col("occurrences") * F.col("gain")).alias("gain"))
+
+    n_words, total = F.max("n_words"), F.max(F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0)))
+    fields = {"n_words": n_words, "log_likelihood": total, "perplexity": F.exp(F.try_divide(-total, n_words))}
+    record = F.struct(*(value.alias(name) for name, value in fields.items()))
+    scores = materialize_as_table(partial.join(gains, "row", "left").groupBy("digest").agg(record.alias("scores")))
+
+    key, holder = unused_name(docs, "digest"), unused_name(docs, "scores")
+    joined = docs.withColumn(key, digest).join(scores.toDF(key, holder), key, "left")
+    return with_fields(joined, F.col(holder), *fields).drop(key, holder)
+
+
+def _partial_scores(model: LanguageModel, text: str) -> Column:
+    """Each text's score if its rare words were unseen, with the `key` and `occurrences` of each of those."""
+    shared = share(model.rare_words.sparkSession, (model.vocabulary, model.network))
 
     def score(texts: pa.Array) -> pa.Array:
-        found = shared().log_probabilities(texts)
-        perplexity = pa.array(np.exp(-found.sums() / np.maximum(found.sizes, 1)), mask=found.sizes == 0)
-        return pa.StructArray.from_arrays([found.sizes, found.sums(), perplexity], names)
+        keys = _word_keys(texts)
+        found, is_rare = _predict(*shared(), keys)
+        rare = keys.where(is_rare)
+        words, numbers = np.unique(rare.values, return_inverse=True)
+        pairs, occurrences = np.unique(rare.owners() * len(words) + numbers, return_counts=True)
+        owners, numbers = np.divmod(pairs, len(words))
+        distinct = Ragged(words[numbers], owners.searchsorted(np.arange(len(texts) + 1)))
+        columns = [found.sizes, found.sums(), distinct.to_arrow(), distinct.with_values(occurrences).to_arrow()]
+        return pa.StructArray.from_arrays(columns, ["n_words", "log_likelihood", "key", "occurrences"])
+
+    return per_text(score, _PARTIAL_SCORES, text)
+
 
-    names = ["n_words", "log_likelihood", "perplexity"]
-    return with_fields(docs, per_text(score, _SCORES, text), *names)
+def _predict(vocabulary: Vocabulary, network: WindowNetwork, keys: Ragged) -> tuple[Ragged, np.ndarray]:
+    """Each word's log-probability, and whether it is rare and so still lacks its gain."""
+    symbols, log_shares, is_rare = vocabulary.encode(keys)
+    contexts, found = contexts_of(symbols), log_shares.astype(np.float64)
+    for start in range(0, len(found), _BATCH_WORDS):
+        batch = slice(start, start + _BATCH_WORDS)
+        found[batch] += network.log_probabilities(contexts[batch], symbols.values[batch])
+    return symbols.with_values(found), is_rare
 
 
 def _word_keys(texts: pa.Array) -> Ragged:
@@ -111,12 +163,14 @@ def _word_keys(texts: pa.Array) -> Ragged:
     return hashes.with_values(hashes.values * _N_SHAPES + shapes[openings])
 
 
-def _count_vocabulary(docs: DataFrame, text: str, max_words: int) -> Vocabulary:
+def _count_vocabulary(docs: DataFrame, text: str, max_words: int) -> tuple[Vocabulary, DataFrame]:
+    """The frequent words, and the table of all others."""
     counts = materialize_as_table(count_keys(docs, text, lambda texts: _word_keys(texts).values))
-    by_shape = counts.groupBy(F.pmod("key", F.lit(_N_SHAPES))).agg(F.sum("count"), F.count("*")).toArrow()
-    shape_counts, shape_words = (np.bincount(by_shape[0].to_numpy(), by_shape[n].to_numpy(), _N_SHAPES) for n in (1, 2))
-    known = counts.where(F.col("count") >= max(2.0, float(shape_counts.sum()) / max_words)).toArrow()
-    known = known.sort_by([("count", "descending"), ("key", "ascending")])
+    by_shape = counts.groupBy(F.pmod("key", F.lit(_N_SHAPES))).agg(F.sum("count")).toArrow()
+    shape_counts = np.bincount(by_shape[0].to_numpy(), by_shape[1].to_numpy(), _N_SHAPES)
+    is_frequent = F.col("count") >= max(2.0, float(shape_counts.sum()) / max_words)
+    rare_words = counts.where(~is_frequent).select("key", F.log(F.col("count") / _UNSEEN_COUNT).alias("gain"))
+    known = counts.where(is_frequent).toArrow().sort_by([("count", "descending"), ("key", "ascending")])
     keys, known_counts = known["key"].to_numpy().view(np.uint64), known["count"].to_numpy()
 
     numbers, shapes = np.arange(len(keys)), (keys % _N_SHAPES).view(np.int64)
@@ -124,23 +178,24 @@ def _count_vocabulary(docs: DataFrame, text: str, max_words: int) -> Vocabulary:
     table.put(keys, numbers)
     known_symbols = np.where(numbers < _N_WORD_SYMBOLS, numbers, _N_WORD_SYMBOLS + shapes)
     symbols = np.append(known_symbols, _N_WORD_SYMBOLS + np.arange(_N_SHAPES))
-    # The unknown words of a shape, with one more for those never seen, share what the known ones leave.
-    entry_counts = np.append(known_counts, 1 + shape_counts - np.bincount(shapes, known_counts, _N_SHAPES))
-    entry_words = np.append(np.ones(len(keys)), 1 + shape_words - np.bincount(shapes, minlength=_N_SHAPES))
-    symbol_counts = np.bincount(symbols, entry_counts, N_SYMBOLS)
-    log_shares = np.log(entry_counts / entry_words / symbol_counts[symbols])
-    return Vocabulary(table, symbols.astype(np.int16), log_shares.astype(np.float32), symbol_counts)
+    rare_counts = shape_counts - np.bincount(shapes, known_counts, _N_SHAPES)
+    symbol_counts = np.bincount(symbols, np.append(known_counts, rare_counts + _UNSEEN_COUNT), N_SYMBOLS)
+    log_shares = np.log(np.append(known_counts, np.full(_N_SHAPES, _UNSEEN_COUNT)) / symbol_counts[symbols])
+    return Vocabulary(table, symbols.astype(np.int16), log_shares.astype(np.float32), symbol_counts), rare_words
 
 
-def _train(model: LanguageModel, docs: DataFrame, text: str, learning_rate: float) -> LanguageModel:
-    shared = share(docs.sparkSession, model)
+def _train(
+    vocabulary: Vocabulary, initial: WindowNetwork, docs: DataFrame, text: str, learning_rate: float
+) -> WindowNetwork:
+    shared = share(docs.sparkSession, (vocabulary, initial))
 
     def train_copy(slices: Iterator[pa.Array]) -> np.ndarray:
         """The trained parameters times the number of words, followed by that number."""
-        network, n_words = WindowNetwork(shared().network.vector.copy()), 0
+        words, start = shared()
+        network, n_words = WindowNetwork(start.vector.copy()), 0
         optimiser = Adam({"all": network.vector}, learning_rate)
         for texts in slices:
-            symbols, _ = shared().vocabulary.encode(texts)
+            symbols, _, _ = words.encode(_word_keys(texts))
             contexts, n_batches = contexts_of(symbols), -(-len(symbols.values) // _BATCH_WORDS)
             # Taking every n-th word mixes all texts of the slice into each batch.
             for first in range(n_batches):
@@ -150,5 +205,5 @@ def _train(model: LanguageModel, docs: DataFrame, text: str, learning_rate: floa
 
     total = sum_over_tasks(docs, text, train_copy, N_PARAMETERS + 1)
     if not total[-1]:
-        return model
-    return LanguageModel(model.vocabulary, WindowNetwork((total[:-1] / total[-1]).astype(np.float32)))
+        return initial
+    return WindowNetwork((total[:-1] / total[-1]).astype(np.float32))

@@ -59,6 +59,21 @@ def test_a_word_is_predicted_from_either_side(model):
     assert found[0][0] > found[1][0] + 2 and found[0][-1] > found[2][-1] + 2
 
 
+def test_words_too_rare_to_be_broadcast_score_by_their_exact_counts(spark):
+    # These words start alike, so only their counts tell them apart. The last is never seen.
+    counts = {"zza": 40, "zzb": 5, "zzc": 1, "zzd": 0}
+    corpus = ["the " * 1_000, *(f"{word} " * count for word, count in counts.items())]
+    model = fit_language_model(documents(spark, corpus), max_words=4)
+    texts = [f"the {word} the {word}" for word in counts] * 2
+    rows = with_pseudo_likelihood(documents(spark, texts, [1, 1, None, None] * 2), model).collect()
+    assert sorted(row.text for row in rows) == sorted(texts)
+    scores = {row.text: row.log_likelihood for row in rows}
+    often, seldom, once, never = (scores[text] for text in texts[:4])
+    assert [often - once, seldom - once] == pytest.approx([2 * math.log(40), 2 * math.log(5)], rel=1e-5)
+    assert never < once - 1
+    assert model.log_probabilities(pa.array(texts)).sums() == pytest.approx([scores[text] for text in texts], rel=1e-5)
+
+
 def test_scores_of_odd_rows(spark):
     def score(rows):
         return with_pseudo_likelihood(rows, fit_language_model(rows))
