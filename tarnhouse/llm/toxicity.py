@@ -3,6 +3,9 @@
 It is a sparse logistic model over the words, stems and word pairs of a text. Training adds counterfactual logit
 pairing (Garg et al., 2019): every labelled sentence that names a group is rewritten to name another, and the change
 of its logit is penalised. Weights are never negative, so kind words do not cancel an insult.
+
+A passage starts at every word, and a text has the logit of its worst one, in training as in scoring. Clean text
+around a toxic passage therefore never hides it, however long the document is.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tarnhouse.llm.arrays import Ragged, mix
+from tarnhouse.llm.arrays import Ragged, bounds_of, mix, ranges
 from tarnhouse.llm.counting import slots_of
 from tarnhouse.llm.learning import Adam, Examples, SampleBound, labelled_sample, sigmoid
 from tarnhouse.llm.tasks import per_text, share, slices
@@ -37,7 +40,7 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = (4, 5, 6, 7)
-# Beyond this many words, a text's counts are divided by the root of its length, as chance hits grow with it.
+# Evidence adds up only within so many consecutive words, as chance hits grow with a text's length.
 _PASSAGE_WORDS = 100
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _FILTER_BITS = 20
@@ -52,7 +55,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        return sigmoid(self.bias + _Matrix.of(texts, self.features).times(self.weights))
+        return sigmoid(self.bias + _Passages.of(texts, self.features).worst(self.weights).times(self.weights))
 
 
 def fit_toxicity(
@@ -74,9 +77,9 @@ def fit_toxicity(
     """
     examples = labelled_sample(docs, labels, label, bound)
     features, evidence = _telling_features(examples)
-    labelled = _Matrix.of(examples.texts, features)
     pairs = list(counterfactuals(examples.texts, identity_terms))
-    said, swapped = (_Matrix.of(pa.array([pair[side] for pair in pairs], pa.string()), features) for side in (0, 1))
+    sentences = (pa.array([pair[side] for pair in pairs], pa.string()) for side in (0, 1))
+    passages = [_Passages.of(texts, features) for texts in (examples.texts, *sentences)]
 
     # A feature with little evidence pays more for its weight, so that chance words do not share in an insult's.
     prices = sparsity * (1 + 100 / evidence)
@@ -84,6 +87,8 @@ def fit_toxicity(
     weights, bias = np.zeros(len(features)), np.array([-2.0])
     optimiser = Adam({"weights": weights, "bias": bias}, rate=0.1)
     for _ in range(n_steps):
+        # Among passages of equal weight, as all are at first, the one with the most evidence is learned from.
+        labelled, said, swapped = (each.worst(weights + 1e-9 * evidence) for each in passages)
         errors = examples.weights * (sigmoid(bias + labelled.times(weights)) - examples.labels) / n_examples
         changes = 2 * pairing * (said.times(weights) - swapped.times(weights)) / max(len(pairs), 1)
         gradient = labelled.column_sums(errors) + said.column_sums(changes) - swapped.column_sums(changes)
@@ -115,43 +120,70 @@ def counterfactuals(texts: pa.Array, identity_terms: Sequence[Sequence[str]]) ->
 
 
 def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Hashes of each word, of the pair that it ends and of the stems that it goes beyond; and each text's words."""
+    """Hashes of each word, of the pair that it ends and of the stems that it goes beyond; and that word's number."""
     terms = split_terms(texts)
     words, lengths = terms.hashes(), terms.ends - terms.starts
     kinds = [words.values, mix(words.values + mix(np.roll(words.values, 1)))]
     kinds += [mix(terms.hashes(n_bytes).values) for n_bytes in _STEM_BYTES]
     applies = [lengths > 0, words.places() > 0, *(lengths > n_bytes for n_bytes in _STEM_BYTES)]
-    every_kind = Ragged(np.column_stack(kinds).ravel(), words.bounds * len(kinds))
-    return every_kind.where(np.column_stack(applies).ravel()), words.sizes
+    kept = np.flatnonzero(np.column_stack(applies))
+    word_numbers = kept // len(kinds)
+    return Ragged(np.column_stack(kinds).take(kept), word_numbers.searchsorted(words.bounds)), word_numbers
 
 
 @dataclass(frozen=True)
-class _Matrix:
-    """For each text, the position in a list of features of every occurrence of one, and what an occurrence counts."""
+class _Passages:
+    """For each text, the position in a list of features of every occurrence of one.
+
+    The passage that starts with occurrence `i` holds `sizes[i]` of them. As no weight is negative, a passage that
+    starts anywhere else weighs no more than one of these.
+    """
 
     occurrences: Ragged
-    scales: np.ndarray
+    sizes: np.ndarray
     n_features: int
 
     @classmethod
-    def of(cls, texts: pa.Array, features: np.ndarray) -> _Matrix:
+    def of(cls, texts: pa.Array, features: np.ndarray) -> _Passages:
         may_be_known = np.zeros(1 << _FILTER_BITS, bool)
         may_be_known[slots_of(features, _FILTER_BITS)] = True
-        parts, scales = [], []
+        parts, sizes = [], []
         for rows in slices(texts):
-            found, n_words = _features(texts[rows])
-            found = found.where(may_be_known[slots_of(found.values, _FILTER_BITS)])
+            found, word_numbers = _features(texts[rows])
+            is_likely = may_be_known[slots_of(found.values, _FILTER_BITS)]
+            found = found.where(is_likely)
             positions = np.minimum(np.searchsorted(features, found.values), len(features) - 1)
-            parts.append(found.with_values(positions).where(features[positions] == found.values))
-            scales.append(np.maximum(n_words / _PASSAGE_WORDS, 1) ** -0.5)
-        return cls(Ragged.concat(parts), np.concatenate(scales), len(features))
+            is_known = features[positions] == found.values
+            parts.append(found.with_values(positions).where(is_known))
+            # The gap after each text keeps a passage from running on into the next.
+            places = word_numbers[is_likely][is_known] + _PASSAGE_WORDS * parts[-1].owners()
+            sizes.append(places.searchsorted(places + _PASSAGE_WORDS) - np.arange(len(places)))
+        return cls(Ragged.concat(parts), np.concatenate(sizes), len(features))
+
+    def worst(self, weights: np.ndarray) -> _Matrix:
+        """Each text's passage of the highest weight."""
+        found, is_filled = self.occurrences, self.occurrences.sizes > 0
+        running = np.append(0.0, np.cumsum(weights[found.values]))
+        totals = running[np.arange(len(self.sizes)) + self.sizes] - running[:-1]
+        firsts = found.bounds[:-1][is_filled]
+        highest = np.flatnonzero(totals == np.repeat(np.maximum.reduceat(totals, firsts), found.sizes[is_filled]))
+        starts, sizes = highest[highest.searchsorted(firsts)], np.zeros(len(found), np.int64)
+        sizes[is_filled] = self.sizes[starts]
+        return _Matrix(Ragged(found.values[ranges(starts, self.sizes[starts])], bounds_of(sizes)), self.n_features)
+
+
+@dataclass(frozen=True)
+class _Matrix:
+    """For one passage of each text, the position in a list of features of every occurrence of one."""
+
+    occurrences: Ragged
+    n_features: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return self.scales * self.occurrences.with_values(weights[self.occurrences.values]).sums()
+        return self.occurrences.with_values(weights[self.occurrences.values]).sums()
 
     def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
-        weights = np.repeat(self.scales * row_weights, self.occurrences.sizes)
-        return np.bincount(self.occurrences.values, weights, self.n_features)
+        return np.bincount(self.occurrences.values, np.repeat(row_weights, self.occurrences.sizes), self.n_features)
 
 
 def _telling_features(examples: Examples) -> tuple[np.ndarray, np.ndarray]:

@@ -60,6 +60,18 @@ def test_unseen_toxic_texts_are_told_from_clean_ones(toxicity):
     assert toxicity.score(pa.array([prose(n, n - 995) for n in range(1_000, 1_300)])).max() < 0.5
 
 
+@pytest.mark.parametrize("n_before", [0, 9_950, 10_025, 20_000])
+def test_toxic_paragraph_is_found_anywhere_in_a_long_clean_text(toxicity, n_before):
+    before, paragraph, after = prose("before", n_before), insulting(1_001), prose("after", 20_000 - n_before)
+    alone, within, clean = toxicity.score(pa.array([paragraph, f"{before} {paragraph} {after}", f"{before} {after}"]))
+    assert clean < 0.5 < alone <= within + 1e-9
+
+
+def test_insults_add_up_within_a_passage_but_not_beyond_it_or_across_texts(toxicity):
+    one, near, far = toxicity.score(pa.array(["dolt", f"dolt {'x ' * 98}dolt", f"dolt {'x ' * 99}dolt"]))
+    assert near > one == pytest.approx(far)
+
+
 def test_counterfactuals_swap_whole_terms_within_their_kind():
     texts = pa.array(["Nothing here. Two WOMEN sang! A womanly mention.", "no one"])
     assert list(counterfactuals(texts, [("women", "men")])) == [(" two women sang", " two men sang")]
