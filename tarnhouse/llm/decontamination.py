@@ -7,6 +7,9 @@ a Hamming radius. Each such candidate is then verified on the exact shingles.
 Window sizes form a ladder, so that their number grows with the logarithm of the longest item. An item takes the
 largest size that fits in it, at least four fifths of its words, and is indexed by such windows at both its ends.
 A copy that differs only in case, spacing or punctuation has distance 0 and is therefore always found.
+
+An edit can move a fingerprint beyond any useful radius, so an item is also indexed by short anchors: shingles of
+more weight than a leak may lack. Every leak holds some of those, and so none is missed, whatever the radius.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarnhouse.llm.arrays import Ragged, bounds_of
+from tarnhouse.llm.arrays import HashTable, Ragged, bounds_of, ranges
 from tarnhouse.llm.counting import document_frequencies, slots_of
 from tarnhouse.llm.tasks import per_text, share, text_of
 from tarnhouse.llm.words import shingles, split_terms
@@ -45,7 +48,10 @@ _VOTES = np.concatenate([_MAX_WEIGHT + weight * _SIGNS for weight in range(_MAX_
 
 @dataclass(frozen=True)
 class LeakRule:
-    """A window within `radius` bits of an item leaks it if it holds `similarity` of the item's shingle weight."""
+    """A window of an item's length leaks it if it holds `similarity` of the item's shingle weight.
+
+    Texts within `radius` bits of an item are verified, as are those that hold its short anchors.
+    """
 
     radius: int = 11
     shingle_words: int = 5
@@ -134,6 +140,41 @@ def window_fingerprints(votes: np.ndarray, size: int) -> np.ndarray:
     return np.packbits((votes[size:] - votes[:-size]).view(np.uint16) > _MAX_WEIGHT * size).view(np.uint64)
 
 
+class _ShortAnchors:
+    """Finds every text that holds `similarity` of an item's shingle weight, and few others.
+
+    An item is listed under the shingles that the fewest items share, up to twice the weight that a leak may lack.
+    A text that lacks more than is allowed among these alone cannot leak the item.
+    """
+
+    def __init__(self, shingled: list[tuple[np.ndarray, np.ndarray]], similarity: float):
+        keys, weights = map(np.concatenate, zip(*shingled))
+        weights = Ragged(weights, bounds_of([len(own) for own, _ in shingled]))
+        items, may_lack = weights.owners(), np.ceil((1 - similarity) * weights.sums())
+        _, numbers, n_sharing = np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.lexsort((-weights.values, n_sharing[numbers], items))
+        running = bounds_of(weights.values[order])
+        chosen = order[running[:-1] - running[weights.bounds[items]] <= 2 * may_lack[items]]
+        chosen = chosen[np.argsort(keys[chosen])]
+
+        listed, sizes = np.unique(keys[chosen], return_counts=True)
+        # Nearly every lookup is a miss, and in a sparse table a miss ends at its first slot.
+        self._numbers = HashTable(max(len(listed), 1 << 16))
+        self._numbers.put(listed, np.arange(len(listed)))
+        self._entries = Ragged(np.column_stack([items[chosen], weights.values[chosen]]), bounds_of(sizes))
+        self._needed = np.bincount(items[chosen], weights.values[chosen], len(shingled)) - may_lack
+
+    def search(self, texts: Ragged) -> Iterator[tuple[int, int]]:
+        """Pairs of the positions of a text, given as its shingles, and of an item."""
+        numbers = self._numbers.get(texts.values)
+        hits = texts.with_values(numbers).where(numbers >= 0)
+        for text in np.flatnonzero(hits.sizes).tolist():
+            owners, weights = self._entries.take(np.unique(hits[text])).values.T
+            items, places = np.unique(owners, return_inverse=True)
+            for item in items[np.bincount(places, weights) >= self._needed[items]].tolist():
+                yield text, item
+
+
 class _Benchmark:
     """A block of items, indexed by the fingerprints of their anchors: the windows that cover each item."""
 
@@ -145,24 +186,32 @@ class _Benchmark:
             words = self._words[item]
             size = _window_size(len(words))
             for offset in [*range(0, len(words) - size, size), len(words) - size]:
-                self._anchors.setdefault(size, []).append((item, offset))
+                self._anchors.setdefault(size, []).append(item)
                 fingerprints.setdefault(size, []).append(window_fingerprints(self._votes(words[offset:][:size]), size))
         self._indexes = {size: HammingIndex(np.concatenate(own), rule.radius) for size, own in fingerprints.items()}
+        shingled = [self._weighted_shingles(self._words[item]) for item in range(len(self._words))]
+        self._short_anchors = _ShortAnchors(shingled, rule.similarity) if shingled else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = split_terms(texts).hashes()
-        starts = {}
-        for text, item, start in self._candidates(words):
-            starts.setdefault((text, item), set()).add(start)
+        pairs, candidates = set(self._candidates(words)), {}
+        if self._short_anchors:
+            pairs.update(self._short_anchors.search(shingles(words, self._rule.shingle_words)))
+        for text, item in pairs:
+            candidates.setdefault((text, self._width(self._words[item])), []).append(item)
         leaks = [[] for _ in range(len(texts))]
-        for (text, item), own_starts in starts.items():
-            start, similarity = self._best_window(words[text], sorted(own_starts), self._words[item])
-            if similarity >= self._rule.similarity:
-                leaks[text].append((self._ids[item], start, similarity))
+        for (text, width), items in candidates.items():
+            held = _shingles_of(words[text], width)
+            places = np.argsort(held, kind="stable")
+            held = held[places]
+            for item in items:
+                start, similarity = self._best_window(held, places, self._words[item])
+                if similarity >= self._rule.similarity:
+                    leaks[text].append((self._ids[item], start, similarity))
         return pa.array(leaks, _LEAKS_IN_ARROW)
 
-    def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
-        """A text, an item and the word at which it would start there, for each window near one of its anchors."""
+    def _candidates(self, words: Ragged) -> Iterator[tuple[int, int]]:
+        """A text and an item, for each window of the text near one of the item's anchors."""
         largest = max(self._indexes, default=0)
         # Words without a vote on both sides of a text let windows overhang it, as an item does that it cuts short.
         margin = math.ceil(largest * (1 - self._rule.similarity))
@@ -172,29 +221,35 @@ class _Benchmark:
             votes = self._votes(padded[first : first + _CHUNK_WORDS + largest])
             for size, index in self._indexes.items():
                 for window, anchor in index.search(window_fingerprints(votes[: _CHUNK_WORDS + size], size)):
-                    item, offset = self._anchors[size][anchor]
                     text = int(bounds.searchsorted(first + window, "right")) - 1
                     if first + window + size <= bounds[text + 1]:
-                        yield text, item, max(first + window - offset - int(bounds[text]) - margin, 0)
-
-    def _best_window(self, text: np.ndarray, starts: list[int], item: np.ndarray) -> tuple[int, float]:
-        """The start of the item-sized window that holds most of the item's shingle weight, and that share."""
-        width = min(self._rule.shingle_words, len(item))
-        wanted, places = np.unique(_shingles_of(item, width), return_index=True)
+                        yield text, self._anchors[size][anchor]
+
+    def _best_window(self, held: np.ndarray, places: np.ndarray, item: np.ndarray) -> tuple[int, float]:
+        """Of all item-sized windows, the start of the one with most of the item's shingle weight, and that share.
+
+        The text is given as its sorted shingles and their places.
+        """
+        wanted, weights = self._weighted_shingles(item)
+        firsts = held.searchsorted(wanted)
+        counts = held.searchsorted(wanted, "right") - firsts
+        found, gains = places[ranges(firsts, counts)], np.repeat(weights, counts)
+        # An occurrence counts for the windows that hold it and no earlier one of the same shingle.
+        past_earlier = np.where(ranges(0, counts) > 0, np.roll(found, 1) + 1, 0)
+        enters = np.maximum(found + self._width(item) - len(item), past_earlier)
+        starts, steps = np.unique(np.concatenate([[0], enters, found + 1]), return_inverse=True)
+        totals = np.bincount(steps, np.concatenate([[0], gains, -gains])).cumsum()
+        return int(starts[totals.argmax()]), float(totals.max() / weights.sum())
+
+    def _weighted_shingles(self, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """An item's distinct shingles and their weights."""
+        width = self._width(item)
+        distinct, places = np.unique(_shingles_of(item, width), return_index=True)
         running = bounds_of(self._weights[slots_of(item, _WEIGHT_BITS)])
-        weights = running[places + width] - running[places]
-        best_start, best = 0, 0.0
-        for start in starts:
-            held = _shingles_of(text[start : start + len(item)], width)
-            positions = np.minimum(wanted.searchsorted(held), len(wanted) - 1)
-            is_held = np.zeros(len(wanted), bool)
-            is_held[positions[wanted[positions] == held]] = True
-            similarity = float(weights @ is_held / weights.sum())
-            if similarity > best:
-                best_start, best = start, similarity
-            if best == 1:
-                break
-        return best_start, best
+        return distinct, running[places + width] - running[places]
+
+    def _width(self, item: np.ndarray) -> int:
+        return min(self._rule.shingle_words, max(len(item), 1))
 
     def _votes(self, words: np.ndarray) -> np.ndarray:
         return running_votes(words, self._weights[slots_of(words, _WEIGHT_BITS)] * (words != 0))

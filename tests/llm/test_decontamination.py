@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tarnhouse.llm.arrays import mix
-from tarnhouse.llm.decontamination import HammingIndex, running_votes, window_fingerprints, with_leaks
+from tarnhouse.llm.decontamination import HammingIndex, LeakRule, running_votes, window_fingerprints, with_leaks
 from tests.llm.samples import LONG_TEXT, added_to_odd_rows, documents, prose
 
 
@@ -49,6 +49,19 @@ def test_light_edits_leak_but_shuffles_halves_and_neighbouring_documents_do_not(
     assert found[0].leaks[0].similarity == pytest.approx(51 / 56)
 
 
+@pytest.mark.parametrize("radius", [3, 11])
+def test_every_edited_copy_that_meets_the_rule_is_found_at_any_radius(spark, radius):
+    # The items and their damaged copies are made up.
+    benchmark, texts, expected = [prose(f"item {no}", 60 + no) for no in range(60)], [], []
+    for no, words in enumerate(map(str.split, benchmark)):
+        cut = len(words) * 15 // 100
+        for copy in (words[:-cut], words[cut:], [*words[:25], *"vwxyz", *words[30:]]):
+            texts.append(" ".join([prose(no, 90), *words[20:25], *copy, prose(-no, 90)]))
+            expected.append([no])
+    found = with_leaks(documents(spark, texts), items(spark, benchmark), LeakRule(radius=radius)).collect()
+    assert [[leak.item_id for leak in row.leaks] for row in found] == expected
+
+
 def test_leaks_of_odd_rows(spark):
     texts = [None, "", "?!", LONG_TEXT[-99:], LONG_TEXT[-99:], prose("odd", 30)]
     benchmark = items(spark, texts, [1, 2, 3, 4, 4, None])
