@@ -75,6 +75,23 @@ class FolderClient:
             yield stream
         system.move(upload, f"{root}/{key}")
 
+    @property
+    def is_mounted(self) -> bool:
+        system, _ = self._connection
+        return system.type_name == "local"
+
+    @contextmanager
+    def create_shared(self, key: str, n_bytes: int) -> Iterator[str]:
+        """In a mounted folder, the path of a file for several tasks to fill. It appears under `key` afterwards."""
+        system, root = self._connection
+        parent = f"{root}/{key}".rpartition("/")[0]
+        system.create_dir(parent)
+        upload = f"{parent}/.{uuid.uuid4().hex}.partial"
+        with open(upload, "xb") as stream:
+            stream.truncate(n_bytes)
+        yield upload
+        system.move(upload, f"{root}/{key}")
+
     def put(self, key: str, content: bytes) -> None:
         system, root = self._connection
         if self._is_object_store:

@@ -11,14 +11,15 @@ import json
 import shutil
 from codecs import BOM_UTF8
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarnhouse.session import scratch_folder
+from tarnhouse.session import scratch_folder, task_count
 from tarnhouse.storage import folders
 from tarnhouse.storage.clients import FolderClient
 from tarnhouse.storage.objects import BLOCK_BYTES, inspect_objects
@@ -32,26 +33,49 @@ _NOT_JSON = b"?"
 def write_array(documents: DataFrame, folder: str, key: str) -> None:
     """Store a column of one-line documents as the object `key`, which appears whole or not at all.
 
-    All tasks render the documents. A single object is a single stream, so one task then joins their bytes.
+    All tasks render the documents. In a mounted folder, tasks then copy each part to its own range of the file.
+    Arrow writes to other stores only as a single stream, so there one task joins the parts.
     """
     spark = documents.sparkSession
     rendered = f"{scratch_folder(spark, 'array')}/lines"
     documents.write.option("lineSep", ",").option("compression", "none").text(rendered)
     folders.make(spark, folder)
     source, target = FolderClient.at(spark, rendered), FolderClient.at(spark, folder)
+    parts = [(part.base_name, part.size) for part in source.entries("") if part.base_name.startswith("part-")]
+    parts = sorted((name, size) for name, size in parts if size)
+    offsets = list(accumulate((size for _, size in parts), initial=0))
+
+    def copy_part(number: int, outgoing: BinaryIO) -> None:
+        """A part gives up its last comma for the bracket or comma before it, and so keeps its size."""
+        name, size = parts[number]
+        outgoing.write(b"," if number else b"[")
+        with source.open(name) as incoming:
+            shutil.copyfileobj(incoming.get_stream(0, size - 1), outgoing, BLOCK_BYTES)
+        if number == len(parts) - 1:
+            outgoing.write(b"]")
+
+    def fill_ranges(upload: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(upload, "r+b") as outgoing:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    outgoing.seek(offsets[number])
+                    copy_part(number, outgoing)
+        return iter(())
 
     def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for part in source.entries("") if part.base_name.startswith("part-") and part.size)
         with target.create(key) as outgoing:
-            outgoing.write(b"[")
-            for number, part in enumerate(parts):
-                outgoing.write(b"," if number else b"")
-                with source.open(part.base_name) as incoming:
-                    shutil.copyfileobj(incoming.get_stream(0, part.size - 1), outgoing, BLOCK_BYTES)
-            outgoing.write(b"]")
+            for number in range(len(parts)):
+                copy_part(number, outgoing)
         return batches
 
-    spark.range(1, numPartitions=1).mapInArrow(join_parts, "id bigint").collect()
+    if not parts:
+        target.put(key, b"[]")
+    elif target.is_mounted:
+        numbers = spark.range(len(parts), numPartitions=min(len(parts), task_count(spark)))
+        with target.create_shared(key, offsets[-1] + 1) as upload:
+            numbers.mapInArrow(lambda batches: fill_ranges(upload, batches), "id bigint").collect()
+    else:
+        spark.range(1, numPartitions=1).mapInArrow(join_parts, "id bigint").collect()
 
 
 def read_elements(spark: SparkSession, folder: str, key: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:

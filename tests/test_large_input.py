@@ -125,3 +125,20 @@ def test_array_written_by_many_tasks_is_read_by_many(spark, tmp_path, n_document
     json_arrays.write_array(documents, str(tmp_path), "all.json")
     assert len(json.loads((tmp_path / "all.json").read_text())) == n_documents
     assert_same_rows(json_arrays.read_elements(spark, str(tmp_path), "all.json", block_bytes=257), documents)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_array_is_joined_by_one_task_only_where_the_store_needs_it(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(json_arrays.FolderClient, "is_mounted", is_mounted, raising=False)
+    documents = spark.range(0, 200, numPartitions=8).where("id >= 50").selectExpr("to_json(struct(id, 'é' AS mark))")
+    (tmp_path / "all.json").write_text("older and longer " * 1_000)
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        json_arrays.write_array(documents, str(tmp_path), "all.json")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup(str(tmp_path)) for stage in tracker.getJobInfo(job).stageIds]
+    assert (min(tracker.getStageInfo(stage).numTasks for stage in stages) > 1) == is_mounted
+    assert json.loads((tmp_path / "all.json").read_bytes()) == [{"id": no, "mark": "é"} for no in range(50, 200)]
+    assert [path.name for path in tmp_path.iterdir()] == ["all.json"]
