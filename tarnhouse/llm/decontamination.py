@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tarnhouse.llm.arrays import HashTable, Ragged, bounds_of, ranges
 from tarnhouse.llm.counting import document_frequencies, slots_of
+from tarnhouse.llm.memory import releases_memory
 from tarnhouse.llm.tasks import per_text, share, text_of
 from tarnhouse.llm.words import shingles, split_terms
 from tarnhouse.session import materialize_as_table
@@ -58,6 +59,7 @@ class LeakRule:
     similarity: float = 0.8
 
 
+@releases_memory
 def with_leaks(
     docs: DataFrame,
     items: DataFrame,

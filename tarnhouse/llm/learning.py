@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarnhouse.llm.memory import releases_memory
 from tarnhouse.llm.tasks import text_of
 from tarnhouse.session import materialize_as_table, materialize_measuring
 
@@ -43,6 +44,7 @@ def turn_of(column: str) -> Column:
     return (F.pmod(F.xxhash64(column), F.lit(_TURNS)) / _TURNS).alias("turn")
 
 
+@releases_memory
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> Examples:
     """Whole texts of documents whose `label` is 0 or 1, with each class given up to half of the bound.
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarnhouse.llm.arrays import HashTable, Ragged, mix
+from tarnhouse.llm.memory import releases_memory
 from tarnhouse.llm.tasks import share, small_batches
 from tarnhouse.session import materialize_as_table
 
@@ -34,6 +35,7 @@ _PROFILES = (
 )
 
 
+@releases_memory
 def profile_sets(docs: DataFrame, sets_of: Callable[[pa.Array], Ragged], percent: int) -> DataFrame:
     """Store, for each row of `doc_id` and `text`, what is needed to find its copies and its cells.
 

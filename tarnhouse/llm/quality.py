@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from tarnhouse.llm.arrays import Ragged, bounds_of, mix
 from tarnhouse.llm.counting import slots_of
 from tarnhouse.llm.learning import Adam, SampleBound, labelled_sample, sigmoid
+from tarnhouse.llm.memory import releases_memory
 from tarnhouse.llm.tasks import per_text, share, slices
 from tarnhouse.llm.words import split_words
 
@@ -89,6 +90,7 @@ class QualityModel:
         }
 
 
+@releases_memory
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarnhouse.llm.decontamination import with_leaks
 from tarnhouse.llm.language_model import fit_language_model, with_pseudo_likelihood
 from tarnhouse.llm.learning import is_held_out
+from tarnhouse.llm.memory import release_memory
 from tarnhouse.llm.near_duplicates import jaccard_components
 from tarnhouse.llm.packing import cut_pieces, pack_pieces
 from tarnhouse.llm.quality import fit_quality, with_quality
@@ -110,6 +111,8 @@ def training_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFr
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = cut_pieces(docs, build_lookup(docs, tokenizer_path(TOKENIZER)), SEQUENCE_TOKENS, END_ID)
+    # Only tasks need the tokenizer from here on.
+    release_memory()
     digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack_pieces(digests, SEQUENCE_TOKENS)
 

@@ -146,7 +146,15 @@ def _read_tokenizer(file: str) -> Encode:
     tokenizer = Tokenizer.from_file(file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        # The model's own cache repeats the lookup's, and its threads keep it after the tokenizer is gone. A pickled
+        # tokenizer has it on again, so it is turned off at each call.
+        if resize_cache := getattr(tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
+        return [text.ids for text in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return encode
 
 
 def _split_for(encode: Encode) -> Split:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from tarnhouse.llm.arrays import Ragged, bounds_of, mix, ranges
 from tarnhouse.llm.counting import slots_of
 from tarnhouse.llm.learning import Adam, Examples, SampleBound, labelled_sample, sigmoid
+from tarnhouse.llm.memory import releases_memory
 from tarnhouse.llm.tasks import per_text, share, slices
 from tarnhouse.llm.words import split_terms
 
@@ -58,6 +59,7 @@ class ToxicityModel:
         return sigmoid(self.bias + _Passages.of(texts, self.features).worst(self.weights).times(self.weights))
 
 
+@releases_memory
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
